@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.schemas import COUNT, MONEY, PRICE
 
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-_HAS_FRACTION = r"\.0*+[1-9]\d*+\z"
+_PLAIN_WHOLE = r"\A[+-]?(?:\d++\.?0*+|\.0++)\z"
 
 
 def total(value: Column | str) -> Column:
@@ -36,5 +36,6 @@ def parse_price(text: Column, is_number: Column) -> Column:
 
 def parse_count(text: Column, is_number: Column) -> Column:
     """A count from plain decimal text or a stored number; fractions and overflow give null."""
-    value = F.when(is_number | text.rlike(_PLAIN_DECIMAL), text).try_cast("decimal(38,19)")
-    return F.when(~text.rlike(_HAS_FRACTION) & (value % 1 == 0), value).try_cast(COUNT)
+    with_exponent = is_number & F.upper(text).contains("E")
+    is_whole = text.rlike(_PLAIN_WHOLE) | (with_exponent & (text.try_cast("double") % 1 == 0))
+    return F.when(is_whole, text).try_cast("decimal(38,0)").try_cast(COUNT)

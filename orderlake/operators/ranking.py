@@ -1,14 +1,18 @@
 """Numbering all rows of a table without sending them through one task."""
 
 from collections.abc import Sequence
+from decimal import Context, Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderlake.functions.numbers import total
 from orderlake.operators.checkpoints import settle
 
+_EXACT = Context(prec=38)
+
 
 def rank_rows(frame: DataFrame, order: Sequence[Column], running: str | None = None) -> DataFrame:
     """Add ``ranking``: 1, 2, 3 and so on along ``order``, which must leave no ties.
@@ -22,18 +26,20 @@ def rank_rows(frame: DataFrame, order: Sequence[Column], running: str | None = N
     ranges = settle(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     amount = F.lit(0) if running is None else F.col(running)
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), total(amount).alias("amount"))
-    summaries = sorted(sizes.collect()) or [(0, 0, 0)]
-    numbers, rows, amounts = zip(*summaries)
+    summaries = {summary["_range"]: summary for summary in sizes.collect()}
+    count = max(summaries, default=0) + 1
 
-    def before_range(values: Sequence, name: str) -> Column:
-        starts = [str(start) for start in accumulate(values[:-1], initial=0)]
-        return F.map_from_arrays(F.lit(list(numbers)), F.lit(starts))[F.col("_range")].cast(sizes.schema[name].dataType)
+    def offsets(figure: str) -> Column:
+        """An array of the figure's sum before each range, followed by its sum over all."""
+        values = [Decimal(summaries[number][figure] if number in summaries else 0) for number in range(count)]
+        sums = " ".join(map(str, accumulate(values, _EXACT.add, initial=0)))
+        return F.split(F.lit(sums), " ").cast(ArrayType(sizes.schema[figure].dataType))
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {"ranking": before_range(rows, "rows") + F.row_number().over(so_far)}
+    added = {"ranking": offsets("rows")[F.col("_range")] + F.row_number().over(so_far)}
     if running is not None:
-        added["running_total"] = before_range(amounts, "amount") + F.sum(amount).over(so_far)
-        added["grand_total"] = F.lit(str(sum(amounts))).cast(sizes.schema["amount"].dataType)
+        added["running_total"] = offsets("amount")[F.col("_range")] + F.sum(amount).over(so_far)
+        added["grand_total"] = offsets("amount")[count]
     return ranges.withColumns(added).drop("_range")
 
 

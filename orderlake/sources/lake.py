@@ -28,6 +28,7 @@ LAYERS = {
     "dim": "gold/dimensions",
     "fact": "gold/facts",
     "agg": "gold/aggregations",
+    "report": "gold/reports",
 }
 
 # A table that appends and upserts have spread over more folders than this is rewritten into one.

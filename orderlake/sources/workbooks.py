@@ -6,6 +6,7 @@ and a task holds one file at a time, which the format limits to 1,048,576 rows.
 """
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.dates import utc_wall_clock
 from orderlake.functions.numbers import parse_count, parse_price
 from orderlake.functions.text import header_name
+from orderlake.operators.joins import union_all
 from orderlake.schemas import BRONZE, COUNT, ORDER_COLUMNS, PRICE, WORKBOOK_FILES
 from orderlake.sources import files, xlsx
 from orderlake.sources.tables import read_declared
@@ -65,7 +67,15 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per upload in a ``*.parquet`` table of uploads, a single .xlsx file or a folder tree of them."""
     if is_upload_table(path):
         return read_declared(spark, path, WORKBOOK_FILES)
-    return as_uploads(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(path), path)
+    scan = spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(path)
+    return as_uploads(union_all([scan, _empty_files(scan)]), path)
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives them no row, and a failed upload must not go unreported."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listed = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listed.join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
 
 def as_uploads(binary_files: DataFrame, landing: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """Building small tables for tests, and comparing results."""
 
+import itertools
 import math
+import os
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +22,7 @@ from pyspark.sql.types import StructType
 from orderlake.queries import statements
 from orderlake.queries.inputs import RAW_SCHEMAS
 from orderlake.schemas import BRONZE
+from orderlake.sources.lake import Draft
 
 # A made-up order line that breaks no rule.
 GOOD_LINE = {
@@ -128,3 +134,53 @@ def _alike(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-12, abs_tol=1e-14)
     return type(ours) is type(theirs) and ours == theirs
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_publishing(skip: int = 0) -> Iterator[None]:
+    """Expect the job in the block to be killed when it is about to publish, after ``skip`` publications."""
+    publish, attempts = Draft.publish, itertools.count()
+
+    def publish_or_stop(draft: Draft, *arguments) -> None:
+        if next(attempts) >= skip:
+            raise RuntimeError("stopped by the test")
+        publish(draft, *arguments)
+
+    with mock.patch.object(Draft, "publish", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def stop_after_publishing() -> Iterator[None]:
+    """Expect the stream in the block to be killed once it has published, before Spark has noted the batch as done."""
+    publish = Draft.publish
+
+    def publish_and_stop(draft: Draft, *arguments) -> None:
+        publish(draft, *arguments)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Draft, "publish", publish_and_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def edit_distance(one: str, other: str, limit: int = 3) -> int:
+    """The least number of insertions, deletions and replacements, or ``limit`` if it takes that many or more."""
+    shared = len(os.path.commonprefix([one, other]))
+    one, other = one[shared:], other[shared:]
+    if not limit or not one or not other:
+        return min(limit, len(one) + len(other))
+    rests = ((one[1:], other), (one, other[1:]), (one[1:], other[1:]))
+    return 1 + min(edit_distance(*rest, limit - 1) for rest in rests)
