@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.tuning import compiled_apart
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -17,17 +19,14 @@ WHITE_SPACE = (
 # character because Java then matches by table lookup, twice as fast as with ranges.
 _SMALL = string.ascii_lowercase + "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _CAPITAL = _SMALL.upper()
-_LETTER = _SMALL + _CAPITAL
-_JOINERS = "'-"
-_SIGN = string.digits + "".join("\\" + sign for sign in string.punctuation if sign not in _JOINERS)
+_SIGN = " " + string.digits + "".join("\\" + sign for sign in string.punctuation)
 
-_LATIN = rf"[{_LETTER}{_SIGN} {_JOINERS}]*"
+_LATIN = f"[{_SMALL}{_CAPITAL}{_SIGN}]*"
 _ALL_LATIN = rf"\A{_LATIN}+\z"
-_ALREADY_STANDARD = rf"\A(?! )(?:[{_CAPITAL}][{_SMALL}]*+(?![{_CAPITAL}])|[{_SIGN} {_JOINERS}]++)*+(?<! )\z"
-_NO_LETTER_AFTER_SIGN = rf"\A(?:[{_LETTER} {_JOINERS}]++|[{_SIGN}]++(?![{_LETTER}]))*+\z"
+_ALREADY_STANDARD = rf"\A(?! )(?:[{_CAPITAL}][{_SMALL}]*+(?![{_CAPITAL}])|[{_SIGN}]++)*+(?<! )\z"
 
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_WORD_WITH_TAIL = rf"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"
+_UNCASED_RUN = rf"[^ {_SMALL}{_CAPITAL}\p{{IsLowercase}}\p{{IsUppercase}}\p{{IsTitlecase}}]++"
+_WORD_BREAK = "- "
 
 
 def strip(text: Column) -> Column:
@@ -38,29 +37,16 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Lower every letter that follows a cased letter and capitalize the rest: ``O'Neil``, ``Net30Days``.
 
-    ``initcap`` starts a word only after a space, so it is given one word at a time.
+    ``initcap`` starts a word only after a space, so each run of digits and signs is lent a hyphen and a space. No
+    hyphen of the text itself is then followed by a space, and taking the loan back is exact.
     """
-    words = F.regexp_extract_all(text, F.lit(_WORD_WITH_TAIL), 0)
-    return F.array_join(F.transform(words, F.initcap), "")
+    broken_up = F.regexp_replace(text, _UNCASED_RUN, "$0" + _WORD_BREAK)
+    return F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
 
 
 def standardize(text: Column) -> Column:
-    """``title_case(strip(text))``, with two shortcuts that spare nearly all values the split into words."""
-    return (
-        F.when(text.rlike(_ALREADY_STANDARD), text)
-        .when(text.rlike(_NO_LETTER_AFTER_SIGN), _capitalize_after_joiners(F.trim(text)))
-        .otherwise(title_case(strip(text)))
-    )
-
-
-def _capitalize_after_joiners(text: Column) -> Column:
-    """``initcap`` with a space lent to each hyphen and apostrophe for the duration of the call."""
-    for joiner in _JOINERS:
-        text = F.replace(text, F.lit(joiner), F.lit(joiner + " "))
-    text = F.initcap(text)
-    for joiner in _JOINERS:
-        text = F.replace(text, F.lit(joiner + " "), F.lit(joiner))
-    return text
+    """``title_case(strip(text))``. Most values are typed that way already, and pass after one check."""
+    return compiled_apart(F.when(text.rlike(_ALREADY_STANDARD), text).otherwise(title_case(strip(text))))
 
 
 def comparison_key(text: Column) -> Column:
@@ -68,11 +54,9 @@ def comparison_key(text: Column) -> Column:
 
     It is the standardized text, lower-cased if that is Latin. Latin input thus never has to be title-cased.
     """
-    keys = F.transform(
-        F.array(title_case(strip(text))),
-        lambda titled: F.when(titled.rlike(_ALL_LATIN), F.lower(titled)).otherwise(titled),
-    )
-    return F.when(text.rlike(_ALL_LATIN), F.lower(F.trim(text))).when(text.isNotNull(), keys[0])
+    titled = title_case(strip(text))
+    key = F.when(text.rlike(_ALL_LATIN), F.lower(F.trim(text))).when(titled.rlike(_ALL_LATIN), F.lower(titled))
+    return compiled_apart(key.otherwise(titled))
 
 
 def comparison_key_of(cleaned: str) -> str:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.checkpoints import staging
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import union_all
 from orderlake.operators.parallel import side_by_side
@@ -25,7 +26,6 @@ from orderlake.plans.updates import (
 )
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, DIMENSIONS, ORDER_UPDATES
-from orderlake.sources.files import staging
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import read_declared
 

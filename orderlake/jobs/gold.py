@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import total
 from orderlake.jobs.silver import SILVER, load_silver, with_gate_failures, workbook_log
-from orderlake.operators.checkpoints import settle
+from orderlake.operators.checkpoints import settle, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
 from orderlake.operators.gates import GateError, key_report, require_not_null, require_unique
 from orderlake.operators.joins import join_on, union_all
@@ -22,7 +22,6 @@ from orderlake.plans.sketches import order_sketches
 from orderlake.plans.star import FACT, KEY_OF_DIMENSION, all_dimensions, procurement_fact
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import DIMENSION_KEYS
-from orderlake.sources.files import staging
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import spread
 from orderlake.sources.workbooks import bronze_rows, decode_workbooks, workbook_files
@@ -85,7 +84,8 @@ def publish_fact(spark: SparkSession, root: str) -> Outcome:
     fact = draft.replace(FACT, procurement_fact(draft.read(SILVER)))
     _forget_running_totals(draft)
     audit = draft.replace(FACT_AUDIT, fact_audit(fact))
-    return _conclude(draft, Outcome({FACT: fact}, audit, _run_gates(spark, [partial(require_not_null, fact, DIMENSION_KEYS)])))
+    failures = _run_gates(spark, [partial(require_not_null, fact, DIMENSION_KEYS)])
+    return _conclude(draft, Outcome({FACT: fact}, audit, failures))
 
 
 def publish_aggregations(spark: SparkSession, root: str) -> Outcome:
@@ -109,10 +109,12 @@ def refresh_gold(spark: SparkSession, root: str) -> Outcome:
     silver = draft.read(SILVER)
     star = draft.replace_all({**all_dimensions(silver), FACT: procurement_fact(silver)})
     _forget_running_totals(draft)
-    unique_keys = [partial(require_unique, star[name], key) for name, key in KEY_OF_DIMENSION.items()]
-    failures = _run_gates(spark, [partial(require_not_null, star[FACT], DIMENSION_KEYS), *unique_keys])
-    kpis = all_kpi_tables(star[FACT])
-    tables = {SILVER: silver, **star, **(kpis if failures else draft.replace_all(kpis))}
+    gates = [partial(require_not_null, star[FACT], DIMENSION_KEYS)]
+    gates += [partial(require_unique, star[name], key) for name, key in KEY_OF_DIMENSION.items()]
+    failures, kpis = side_by_side(
+        spark, [partial(_run_gates, spark, gates), lambda: draft.replace_all(all_kpi_tables(star[FACT]))]
+    )
+    tables = {SILVER: silver, **star, **kpis}
     published = (F.col("table_name") == SILVER) | F.lit(not failures)
     return _conclude(draft, Outcome(tables, table_sizes(tables).withColumn("published", published), failures))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs.silver import SILVER
+from orderlake.operators.checkpoints import Stage, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
 from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import side_by_side
@@ -21,7 +22,6 @@ from orderlake.plans.star import CARRIED_COLUMNS, FACT, procurement_fact
 from orderlake.plans.updates import VERSION, newest_order_versions, rows_of_versions
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, ORDER_UPDATES
-from orderlake.sources.files import Stage, staging
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import read_declared, spread
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.checkpoints import staging
 from orderlake.operators.joins import join_on
 from orderlake.operators.lineage import Run
 from orderlake.operators.parallel import side_by_side
@@ -13,7 +14,6 @@ from orderlake.plans.silver import build_silver, workbook_silver
 from orderlake.plans.star import gate_failure, key_gate_report
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE
-from orderlake.sources.files import staging
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import read_declared, spread
 from orderlake.sources.workbooks import LOADABLE, bronze_rows, decode_workbooks, workbook_files

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import ratio
-from orderlake.operators.checkpoints import settle
+from orderlake.operators.checkpoints import Stage, settle, staging
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on
 
@@ -41,7 +41,8 @@ def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_direct_levels:
     if 0 < len(shared) <= max_direct_levels:
         effects = _solve_directly(cells, [tuple(level) for level in shared], penalty)
     else:
-        effects = _solve_iteratively(cells, penalty)
+        with staging(fact.sparkSession) as stage:
+            effects = settle(_solve_iteratively(cells, penalty, stage))
     averages = (
         cells.select(_levels(*FACTORS), "rows", "days")
         .groupBy(*LEVEL)
@@ -118,14 +119,14 @@ def _explained_by_suppliers(cells: DataFrame, size: int, penalty: float) -> Data
     )
 
 
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
+def _solve_iteratively(cells: DataFrame, penalty: float, stage: Stage) -> DataFrame:
     """Preconditioned conjugate gradients with all vectors in a table, for any number of levels.
 
     No eigenvalue of the equations is below ``penalty``, so no effect is off by more than the residual's norm over it.
     """
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
     norms = [F.sqrt(F.sum(residual**2)), F.sum(residual**2 / diagonal)]
-    state = settle(
+    state = stage(
         cells.select(_levels(*FACTORS), "rows", "excess")
         .groupBy(*LEVEL)
         .agg((F.sum("rows") + penalty).alias("diagonal"), F.sum("excess").alias("residual"))
@@ -134,7 +135,7 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     norm, energy = state.agg(*norms).first()
     while norm is not None and norm / penalty > TOLERANCE_DAYS:
         pushed = F.col("through_cells") + penalty * direction
-        state = settle(join_on(state, _through_cells(cells, state), LEVEL))
+        state = stage(join_on(state, _through_cells(cells, state), LEVEL))
         step = energy / state.agg(F.sum(direction * pushed)).first()[0]
         moved = {"effect_days": F.col("effect_days") + step * direction, "residual": residual - step * pushed}
         state = state.withColumns(moved).drop("through_cells")

@@ -32,7 +32,6 @@ _DELIVERY_FACTORS = ("supplier_country", "warehouse_id", "carrier", "transport_m
 _INSPECTION_FACTORS = ("category",)
 
 _MAX_FACTOR_VALUES = 400
-_MIN_ORDERS_PER_VALUE = 10
 _PENALTY = 0.003
 
 

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.files import scratch_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -30,3 +36,20 @@ def settle(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for use by several later steps, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function that writes a frame to the shared folder and returns it as read back, until the block ends.
+
+    A staged table is read column by column and tells the planner its true size. Loops must stage and not ``settle``:
+    a checkpoint keeps the estimate of the plan behind it, which every join multiplies until planning stalls on it.
+    """
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+
+        def stage(frame: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield stage

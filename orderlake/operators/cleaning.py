@@ -3,11 +3,12 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_date
 from orderlake.functions.text import WHITE_SPACE, replace_whole, standardize
+from orderlake.functions.tuning import on_columns
 from orderlake.operators.checkpoints import settle
 from orderlake.rules import DATE_LAYOUTS
 from orderlake.schemas import MOMENT, TEXT
@@ -27,7 +28,7 @@ def normalize_headers(frame: DataFrame) -> DataFrame:
 
 def standardize_text(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Trim and title-case ``columns``. Null stays null and empty stays empty."""
-    return frame.withColumns({column: standardize(F.col(column)) for column in columns})
+    return frame.withColumns({column: on_columns(standardize, column) for column in columns})
 
 
 def map_values(frame: DataFrame, spellings: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -56,13 +57,13 @@ def map_values_from_table(frame: DataFrame, spellings: DataFrame, broadcast_byte
 
 def coerce_dates(frame: DataFrame, columns: Iterable[str], layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
     """Turn ``columns`` into timestamps. Unusable text becomes null and its row stays; typed columns are cast."""
-    schema = frame.schema
-    return frame.withColumns(
-        {
-            column: parse_date(F.col(column), layouts) if schema[column].dataType == TEXT else F.col(column).cast(MOMENT)
-            for column in columns
-        }
-    )
+
+    def as_moment(column: str) -> Column:
+        if frame.schema[column].dataType == TEXT:
+            return on_columns(parse_date, column, layouts=tuple(layouts))
+        return F.col(column).cast(MOMENT)
+
+    return frame.withColumns({column: as_moment(column) for column in columns})
 
 
 def fill_defaults(frame: DataFrame, defaults: Mapping[str, str | int]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.checkpoints import settle
+from orderlake.operators.checkpoints import settle, staging
 from orderlake.operators.joins import join_on
 
 
@@ -15,10 +15,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     with a third of all links is never gathered.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = settle(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _all_stars(edges):
-        edges = settle(_small_star(settle(_large_star(edges))))
-    return edges
+    with staging(links.sparkSession) as stage:
+        edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
+        while not _all_stars(edges):
+            edges = stage(_small_star(stage(_large_star(edges))))
+        return settle(edges)
 
 
 def _edge(node: str, root: str) -> Column:

@@ -7,12 +7,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.tuning import on_columns
+
 
 def flag_rows(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add one boolean column per rule. A rule that a null leaves undecided is false, so no flag is ever null."""
-    return frame.withColumns({name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()})
+    undecided = F.lit(False)
+    return frame.withColumns({name: F.coalesce(rule, undecided) for name, rule in rules.items()})
 
 
 def any_flag(frame: DataFrame, flags: Iterable[str], name: str) -> DataFrame:
     """Add the column ``name``, true where any of ``flags`` is."""
-    return frame.withColumn(name, reduce(or_, map(F.col, flags)))
+    return frame.withColumn(name, on_columns(_any_of, *flags))
+
+
+def _any_of(*flags: Column) -> Column:
+    return reduce(or_, flags)

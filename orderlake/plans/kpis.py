@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_key
 from orderlake.functions.numbers import money_total, ratio, safe_ratio, total
+from orderlake.functions.tuning import built_once, on_columns
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.gates import require_columns
 from orderlake.operators.joins import join_on, union_all
@@ -44,11 +45,13 @@ _RATIOS = {
 }
 
 
+@built_once
 def totals(*names: str) -> list[Column]:
     """The named additive aggregates over fact rows."""
     return [_TOTALS[name]().alias(name) for name in names]
 
 
+@built_once
 def measure(name: str) -> Column:
     """A measure from a row of totals. ``quality_issue_orders`` counts rows, so its rate per order may exceed 1."""
     if name not in _RATIOS:
@@ -111,7 +114,7 @@ KPI_TABLES = (SUPPLIER_PERFORMANCE, WAREHOUSE_PERFORMANCE, MONTHLY_PROCUREMENT,
 
 def by_month(fact: DataFrame) -> DataFrame:
     """The dated rows, with their ``order_month``."""
-    return keep_present(fact, "order_date").withColumn("order_month", month_key(F.col("order_date")))
+    return keep_present(fact, "order_date").withColumn("order_month", on_columns(month_key, "order_date"))
 
 
 def group_totals(fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> DataFrame:
@@ -127,14 +130,17 @@ def from_totals(sums: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> Da
 
 
 def kpi_table(fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> DataFrame:
-    """One KPI table in key order. A null key is a group, except that undated rows belong to no month."""
-    return from_totals(group_totals(fact, kpi, scope), kpi, scope).orderBy(*scope, F.asc_nulls_last(kpi.key))
+    """One KPI table. A null key is a group, except that undated rows belong to no month."""
+    return from_totals(group_totals(fact, kpi, scope), kpi, scope)
 
 
 def all_kpi_tables(fact: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The four KPI tables by name."""
+    """The four KPI tables by name, ready to be stored: each file will be in key order, at no further shuffle."""
     require_columns(fact, FACT_COLUMNS, "The fact")
-    return {kpi.name: kpi_table(fact, kpi, scope) for kpi in KPI_TABLES}
+    return {
+        kpi.name: kpi_table(fact, kpi, scope).sortWithinPartitions(*scope, F.asc_nulls_last(kpi.key))
+        for kpi in KPI_TABLES
+    }
 
 
 def totals_change(withdrawn: DataFrame, added: DataFrame, kpi: KpiTable) -> DataFrame:

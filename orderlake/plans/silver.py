@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import elapsed_days
 from orderlake.functions.text import comparison_key, comparison_key_of, digest, standardize
+from orderlake.functions.tuning import built_once, on_columns
 from orderlake.operators.cleaning import (
     coerce_dates,
     drop_duplicate_rows,
@@ -79,13 +80,16 @@ def clean_orders_with_aliases(bronze: DataFrame, aliases: DataFrame, rules: Rule
 def effective_aliases(aliases: DataFrame) -> DataFrame:
     """One replacement per column and standardized spelling: the latest entry's, and of those the smallest."""
     usable = keep_present(aliases, "variant_text", "canonical_text").where(F.col("field_name").isin(*TEXT_COLUMNS))
-    per_moment = usable.groupBy("field_name", standardize(F.col("variant_text")).alias("variant_text"), "added_at").agg(
-        F.min("canonical_text").alias("canonical_text")
+    per_moment = (
+        standardize_text(usable, ["variant_text"])
+        .groupBy("field_name", "variant_text", "added_at")
+        .agg(F.min("canonical_text").alias("canonical_text"))
     )
     return newest(per_moment, ["field_name", "variant_text"], ["added_at"], ["canonical_text"])
 
 
-def quality_rules(rules: Rulebook = STANDARD) -> dict[str, Column]:
+@built_once
+def quality_rules(mismatch_status: str = REJECTED) -> dict[str, Column]:
     """The ten conditions that flag a cleaned row."""
     ordered_at, due_at, arrived_at = map(F.col, DATE_COLUMNS)
     inspection = F.col("inspection_status")
@@ -98,28 +102,34 @@ def quality_rules(rules: Rulebook = STANDARD) -> dict[str, Column]:
         "supplier_missing": F.isnull("supplier_name"),
         "warehouse_missing": F.isnull("warehouse_city"),
         "product_missing": F.isnull("product_name"),
-        "defect_mismatch": (inspection == rules.mismatch_status) & (F.col("defect_count") == 0),
+        "defect_mismatch": (inspection == mismatch_status) & (F.col("defect_count") == 0),
         "inspection_failed": inspection == REJECTED,
     }
 
 
 def flag_orders(orders: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
     """Add the ten validation flags and ``has_quality_issue``."""
-    return any_flag(flag_rows(orders, quality_rules(rules)), QUALITY_ISSUES, "has_quality_issue")
+    return any_flag(flag_rows(orders, quality_rules(rules.mismatch_status)), QUALITY_ISSUES, "has_quality_issue")
 
 
-def add_delivery_days(orders: DataFrame) -> DataFrame:
-    """Add the days from promise to arrival and from order to arrival."""
+@built_once
+def _measures() -> dict[str, Column]:
     ordered_at, due_at, arrived_at = map(F.col, DATE_COLUMNS)
-    return orders.withColumns(
-        {"delivery_delay_days": elapsed_days(arrived_at, due_at), "lead_time_days": elapsed_days(arrived_at, ordered_at)}
-    )
+    goods = (F.col("quantity_received") * F.col("unit_cost")).cast(MONEY)
+    return {
+        "delivery_delay_days": elapsed_days(arrived_at, due_at),
+        "lead_time_days": elapsed_days(arrived_at, ordered_at),
+        "procurement_cost": goods,
+        "total_cost": (goods + F.col("shipping_cost")).cast(MONEY),
+    }
 
 
-def add_costs(orders: DataFrame) -> DataFrame:
-    """Add the cost of what was received, without and with shipping. Flagged prices count too."""
-    goods = (F.col("quantity_received") * F.col("unit_cost")).cast(MONEY)
-    return orders.withColumns({"procurement_cost": goods, "total_cost": (goods + F.col("shipping_cost")).cast(MONEY)})
+def add_measures(orders: DataFrame) -> DataFrame:
+    """Add the days from promise and from order to arrival, and the cost of what was received.
+
+    ``procurement_cost`` is the goods alone, flagged prices included. ``total_cost`` adds shipping.
+    """
+    return orders.withColumns(_measures())
 
 
 def enrich_orders(
@@ -130,8 +140,7 @@ def enrich_orders(
     return (
         orders.transform(flag_orders, rules)
         .transform(stamp_lineage, run, per)
-        .transform(add_delivery_days)
-        .transform(add_costs)
+        .transform(add_measures)
         .select(*SILVER_COLUMNS, *[f"`{column.replace('`', '``')}`" for column in others])
     )
 
@@ -156,7 +165,7 @@ def narrow_silver(bronze: DataFrame, strings: Collection[str] = (), rules: Ruleb
     not title-cased and cross the shuffle as one digest.
     """
     flagged = flag_orders(comparable_orders(bronze, {*strings, "inspection_status"}, rules), rules)
-    return add_costs(add_delivery_days(collapse_repeats(flagged, strings, (*RULE_COLUMNS, "has_quality_issue"))))
+    return add_measures(collapse_repeats(flagged, strings, (*RULE_COLUMNS, "has_quality_issue")))
 
 
 def comparable_orders(bronze: DataFrame, readable: Collection[str] = (), rules: Rulebook = STANDARD) -> DataFrame:
@@ -175,7 +184,7 @@ def comparable_orders(bronze: DataFrame, readable: Collection[str] = (), rules:
         for column, known in rules.spellings.items()
     }
     defaults = {column: as_stored(column, value) for column, value in rules.defaults.items()}
-    texts = {column: (comparison_key if column in keyed else standardize)(F.col(column)) for column in TEXT_COLUMNS}
+    texts = {column: on_columns(comparison_key if column in keyed else standardize, column) for column in TEXT_COLUMNS}
     return _apply_rules(bronze.withColumns(texts), replace(rules, spellings=spellings, defaults=defaults))
 
 
@@ -187,7 +196,7 @@ def collapse_repeats(orders: DataFrame, strings: Collection[str] = (), derived:
     dropped = [column for column in STRING_COLUMNS if column not in strings]
     compared = [column for column in orders.columns if column not in (*dropped, *derived)]
     return (
-        orders.groupBy(*compared, digest(*map(F.col, dropped)).alias("_rest"))
+        orders.groupBy(*compared, on_columns(digest, *dropped).alias("_rest"))
         .agg(F.count("*").alias("copies"), *[F.max(column).alias(column) for column in derived])
         .drop("_rest")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import date_key
 from orderlake.functions.numbers import safe_ratio, total
+from orderlake.functions.tuning import on_columns
 from orderlake.operators.calendar import calendar, date_bounds, date_spine
 from orderlake.operators.gates import require_columns
 from orderlake.schemas import DATE_COLUMNS, DIMENSIONS, FACT_COLUMNS, SUPPLIER, TEXT, Dimension
@@ -46,8 +47,8 @@ def add_fact_columns(silver: DataFrame) -> DataFrame:
     """Add the order's date key and the defects per unit received."""
     return silver.withColumns(
         {
-            "date_id": date_key(F.col("order_date")),
-            "defect_rate": safe_ratio(F.col("defect_count"), F.col("quantity_received")),
+            "date_id": on_columns(date_key, "order_date"),
+            "defect_rate": on_columns(safe_ratio, "defect_count", "quantity_received"),
         }
     )
 

@@ -12,7 +12,7 @@ from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.versions import newest
-from orderlake.plans.silver import add_costs, collapse_repeats, comparable_orders, standardize_orders
+from orderlake.plans.silver import add_measures, collapse_repeats, comparable_orders, standardize_orders
 from orderlake.plans.star import DIMENSION_COLUMNS, MEMBER, dimension_members
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import ORDER_COLUMNS
@@ -61,7 +61,7 @@ def order_change_report(bronze: DataFrame, updates: DataFrame, rules: Rulebook =
         "cost_after": money_total(F.when(after, F.col("total_cost"))),
     }
     return (
-        add_costs(collapse_repeats(comparable_orders(sides, rules=rules), ["order_id"], ["before", "after"]))
+        add_measures(collapse_repeats(comparable_orders(sides, rules=rules), ["order_id"], ["before", "after"]))
         .groupBy("order_id")
         .agg(change_type.alias("change_type"), *[figure.alias(name) for name, figure in figures.items()])
         .join(orders, "order_id")

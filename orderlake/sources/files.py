@@ -1,14 +1,10 @@
 """The few file operations that Spark has no Python API for, on whatever file system a path names."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-from orderlake.operators.checkpoints import fresh_folder
-
-Stage = Callable[[DataFrame], DataFrame]
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -52,21 +48,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
-    """Yield a function that writes a frame to the shared folder and returns it as read back from there.
-
-    A staged table survives the loss of executors, is read column by column, and tells the planner its true size. The
-    folder is new, and is removed again when the block ends.
-    """
-    folder = fresh_folder(spark, "staging")
-
-    def stage(frame: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield the path of a new folder inside ``parent``, and remove that folder again when the block ends."""
+    folder = f"{parent}/staging-{uuid.uuid4().hex}"
     try:
-        yield stage
+        yield folder
     finally:
         system, location = _locate(spark, folder)
         system.delete(location, True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlake.sources.files import Stage, staging
+from orderlake.operators.checkpoints import Stage, staging
 from orderlake.sources.lake import Draft, Lake
 
 BatchHandler = Callable[[DataFrame, Draft, Stage], object]

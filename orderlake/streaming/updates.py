@@ -9,12 +9,12 @@ from orderlake.functions.numbers import ratio
 from orderlake.functions.text import digest
 from orderlake.jobs.merge import apply_updates
 from orderlake.jobs.silver import SILVER
+from orderlake.operators.checkpoints import Stage
 from orderlake.plans.audits import check_against_dimensions
 from orderlake.plans.silver import enrich_orders, flag_orders, standardize_orders
 from orderlake.plans.star import DIMENSION_COLUMNS
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import DIMENSION_KEYS, DIMENSIONS, ORDER_COLUMNS, ORDER_UPDATES
-from orderlake.sources.files import Stage
 from orderlake.sources.lake import Draft, Lake
 from orderlake.streaming.runner import CATCH_UP, Pace, first_arrivals, parquet_stream, start
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.checkpoints import Stage
 from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import side_by_side
 from orderlake.plans.outcomes import SLOT, upload_outcomes, upload_timeline
 from orderlake.schemas import JOB_EVENTS, UPLOAD_NOTICES
-from orderlake.sources.files import Stage
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.notices import SILVER_JOB, SUCCEEDED, UPLOAD, job_state_changes, notice_records
 from orderlake.sources.workbooks import workbook_files

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.jobs.silver import with_gate_failures, workbook_log
+from orderlake.operators.checkpoints import Stage
 from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import side_by_side
 from orderlake.operators.versions import newest, not_superseded
@@ -20,7 +21,6 @@ from orderlake.plans.silver import workbook_silver
 from orderlake.plans.star import FACT, KEY_OF_DIMENSION, all_dimensions, procurement_fact
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import WORKBOOK_FILES
-from orderlake.sources.files import Stage
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import spread
 from orderlake.sources.workbooks import FOLDER_OPTIONS, as_uploads, bronze_rows, decode_workbooks, is_upload_table

@@ -3,8 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.checkpoints import staging
 from orderlake.sources import lake as lake_module
-from orderlake.sources.files import staging
 from orderlake.sources.lake import ConcurrentWriteError
 from tests.support import frame, tuples
 
