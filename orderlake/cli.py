@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.jobs import dimensions, gold, merge, reports, silver
 from orderlake.operators.gates import GateError
+from orderlake.queries.catalog import QUERIES
 from orderlake.rules import LEGACY, STANDARD
 from orderlake.session import build_session
 from orderlake.sources.lake import Lake
@@ -18,11 +20,25 @@ from orderlake.streaming import updates, uploads, workbooks
 from orderlake.streaming.runner import Pace
 
 
+def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query on a folder of raw tables, print its first rows, and optionally store them all."""
+    result = QUERIES[query](spark, data_dir)
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def list_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """List the published tables and the folders that hold them."""
     return {table: "\n".join(folders) for table, folders in sorted(Lake(spark, root).draft().folders().items())}
 
 
+def list_unused(spark: SparkSession, root: str) -> str:
+    """List the folders that no published table uses. They may be deleted once no job or reader is running."""
+    return "\n".join(Lake(spark, root).unused_folders())
+
+
 def show_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Print the first rows of a published table."""
     return Lake(spark, root).read(table)
@@ -59,7 +75,9 @@ COMMANDS: dict[str, Callable] = {
     "stream-quality": updates.monitor_daily_quality,
     "stream-checks": updates.check_arriving_rows,
     "buckets": workbooks.bucket_gold_status,
+    "query": run_query,
     "tables": list_tables,
+    "unused": list_unused,
     "show": show_table,
     "compact": compact_table,
 }
@@ -76,6 +94,10 @@ _ARGUMENTS = {
     "workbooks_path": {"workbooks_path": {"help": "the uploads that the notices announce"}},
     "names": {"names": {"nargs": "+", "choices": reports.REPORTS, "metavar": "report", "help": "%(choices)s"}},
     "name": {"name": {"choices": reports.PREDICTIONS}},
+    "query": {"query": {"choices": QUERIES, "metavar": "query", "help": "%(choices)s"}},
+    "data_dir": {"data_dir": {"help": "the folder that holds the raw tables, each as <name>.parquet"}},
+    "output": {"--output": {"help": "a new folder for the whole result, as Parquet"}},
+    "aliases_path": {"--aliases": {"dest": "aliases_path", "help": "Parquet table of spellings to replace"}},
     "cutoff": {"cutoff": {"type": date.fromisoformat, "help": "the first day to predict, as yyyy-mm-dd"}},
     "gold": {"--gold": {"action": "store_true", "help": "refresh each bucket's Gold after its Silver"}},
     "job_name": {"--job-name": {"default": argparse.SUPPRESS, "help": "the Silver job's name on the event bus"}},
@@ -114,6 +136,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("max_files"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"orderlake {command}")
     try:
         _present(COMMANDS[command](spark, **arguments))

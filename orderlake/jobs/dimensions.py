@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import staging
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import union_all
@@ -53,7 +54,10 @@ def merge_dimensions(spark: SparkSession, updates_path: str, root: str, rules: R
         statements = stage(dimension_statements(read_declared(spark, updates_path, ORDER_UPDATES), rules))
         summary = statement_summary(statements)
         news = stage(not_superseded(newest_members(summary), before, MEMBER_KEY, VERSION))
-        writes = [partial(draft.upsert, each.table, from_members(news, each, VERSION), [each.key]) for each in DIMENSIONS]
+        writes = [
+            partial(draft.upsert, dimension.table, from_members(news, dimension, VERSION), [dimension.key])
+            for dimension in DIMENSIONS
+        ]
         record = partial(draft.upsert, CONTRADICTIONS, contradictions(statements, summary), [*MEMBER_KEY, *VERSION])
         side_by_side(spark, [*writes, record])
     draft.publish()
@@ -67,5 +71,5 @@ def _with_version(frame: DataFrame) -> DataFrame:
 
 
 def _stored_members(draft: Draft) -> DataFrame:
-    stored = [_with_version(draft.read(each.table)).select(*as_member(each), *VERSION) for each in DIMENSIONS]
+    stored = [_with_version(draft.read(each.table)).select(*named(as_member(each)), *VERSION) for each in DIMENSIONS]
     return keep_present(union_all(stored), "key_value")

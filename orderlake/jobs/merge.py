@@ -41,7 +41,9 @@ def seed_fact(
     draft.publish()
 
 
-def merge_updates(spark: SparkSession, updates_path: str, root: str, rules: Rulebook = STANDARD) -> dict[str, DataFrame]:
+def merge_updates(
+    spark: SparkSession, updates_path: str, root: str, rules: Rulebook = STANDARD
+) -> dict[str, DataFrame]:
     """Merge a table of follow-up sheets into Silver, the fact and the KPI tables, whichever the lake holds.
 
     Returns the groups that were replaced, by KPI table. Rows without an ``order_id`` are stored apart. Sheets may be

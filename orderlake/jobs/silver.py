@@ -13,7 +13,7 @@ from orderlake.operators.parallel import side_by_side
 from orderlake.plans.silver import build_silver, workbook_silver
 from orderlake.plans.star import gate_failure, key_gate_report
 from orderlake.rules import STANDARD, Rulebook
-from orderlake.schemas import BRONZE
+from orderlake.schemas import BRONZE, NAME_ALIASES
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import read_declared, spread
 from orderlake.sources.workbooks import LOADABLE, bronze_rows, decode_workbooks, workbook_files
@@ -36,15 +36,22 @@ class SilverLoad:
 
 
 def load_silver(
-    spark: SparkSession, bronze_path: str, root: str, rules: Rulebook = STANDARD, run: Run | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    root: str,
+    rules: Rulebook = STANDARD,
+    run: Run | None = None,
+    aliases_path: str | None = None,
 ) -> SilverLoad:
     """Replace the stored Silver table with the cleaned, distinct, flagged and costed rows of a Bronze table.
 
-    Rows are counted from the Parquet files, because counters kept in tasks would count a retried stage twice.
+    ``aliases_path`` names a table of spellings to use in place of the rulebook's. Rows are counted from the Parquet
+    files, because counters kept in tasks would count a retried stage twice.
     """
     run = run or Run()
     bronze = read_declared(spark, bronze_path, BRONZE)
-    stored = Lake(spark, root).write(SILVER, build_silver(spread(bronze), rules, run))
+    aliases = read_declared(spark, aliases_path, NAME_ALIASES) if aliases_path else None
+    stored = Lake(spark, root).write(SILVER, build_silver(spread(bronze), rules, run, aliases))
     rows_read, rows_written = side_by_side(spark, [bronze.count, stored.count])
     load = SilverLoad(run.batch_id, rows_read, rows_read - rows_written, rows_written)
     log.info("%s", load)

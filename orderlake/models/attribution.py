@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import ratio
+from orderlake.functions.shapes import by_column
 from orderlake.operators.checkpoints import Stage, settle, staging
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on
@@ -53,7 +54,7 @@ def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_direct_levels:
 
 def _levels(*factors: str) -> Column:
     """One row per factor of a cell."""
-    return F.inline(F.array(*[F.struct(F.lit(name).alias("factor"), F.col(name).alias("factor_value")) for name in factors]))
+    return by_column(factors, *LEVEL)
 
 
 def _solve_directly(cells: DataFrame, shared: list[tuple[str, str | None]], penalty: float) -> DataFrame:

@@ -9,49 +9,79 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import month_key, month_start
-from orderlake.functions.numbers import money_total
+from orderlake.functions.dates import month_key, month_number, month_start
+from orderlake.functions.numbers import money_total, ratio, total
 from orderlake.operators.checkpoints import settle
-from orderlake.plans.spend import monthly_category_spend
+from orderlake.operators.cleaning import keep_present
+from orderlake.schemas import MONEY
 
 _HISTORY_MONTHS = 48
 
 
-def category_spend_forecast(silver: DataFrame, cutoff: date, horizon: int = 6) -> DataFrame:
+def category_spend_forecast(silver: DataFrame, cutoff: date, horizon: int = 6, as_booked: bool = False) -> DataFrame:
     """Forecasts for ``horizon`` months from the month of ``cutoff``, from the four years of spend before that month.
 
     Each stands beside the month's actual spend and the spend a year earlier, the obvious guess that it must beat.
+    Spend counts goods received, so a month's figure keeps growing after the month. With ``as_booked``, the forecast
+    is what the books will show at the end of the horizon, when the last orders are still on their way.
     """
     start = cutoff.year * 12 + cutoff.month - 1
     month = F.col("month")
-    series = settle(
-        monthly_category_spend(silver)
-        .groupBy("category")
-        .agg(F.min(month).alias("first"), F.map_from_entries(F.collect_list(F.struct(month, "spend"))).alias("by_month"))
-        .where(F.col("first") < start)
+    arrivals = settle(
+        keep_present(silver, "order_date")
+        .withColumn("month", month_number(F.col("order_date")))
+        .groupBy("category", month, (month_number(F.col("actual_delivery")) - month).alias("months_to_arrive"))
+        .agg(F.count("*").alias("lines"), money_total("procurement_cost").alias("spend"))
     )
-    past_months = F.sequence(F.greatest("first", F.lit(start - _HISTORY_MONTHS)), F.lit(start - 1))
-    past = series.withColumn("past_months", past_months)
+    past = _spend_histories(arrivals, start)
     growth = _monthly_growth(past)
-    season = _season(past, growth, start)
+    season = F.lit(_season(past, growth, start))
+    received = F.lit(_received_shares(arrivals.where(month < start), horizon) if as_booked else [1.0] * horizon)
 
     def shape(at: Column) -> Column:
-        return F.exp((at - start) * growth) * F.lit(season)[at % 12]
+        return F.exp((at - start) * growth) * season[at % 12]
 
+    last = start + horizon - 1
+    forecast = F.col("level") * shape(month) * received[last - month]
     return (
         past.withColumn("level", _median(F.transform("past_months", lambda at: _spend(at) / shape(at))))
-        .withColumn("month", F.explode(F.sequence(F.lit(start), F.lit(start + horizon - 1))))
-        .groupBy("category", month_key(month_start(month)).alias("order_month"))
-        .agg(
-            money_total(F.try_element_at("by_month", month)).alias("actual_spend"),
-            money_total(F.try_element_at("by_month", month - 12)).alias("last_year_spend"),
-            F.greatest(F.sum(F.col("level") * shape(month)), F.lit(0.0)).alias("forecast_spend"),
+        .withColumn("month", F.explode(F.sequence(F.lit(start), F.lit(last))))
+        .select(
+            "category",
+            month_key(month_start(month)).alias("order_month"),
+            _exact_spend(month).alias("actual_spend"),
+            _exact_spend(month - 12).alias("last_year_spend"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_spend"),
         )
     )
 
 
+def _spend_histories(arrivals: DataFrame, start: int) -> DataFrame:
+    """One row per category that has a past: its spend ``by_month``, which the calendar bounds, and ``past_months``."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "spend")))
+    return (
+        arrivals.groupBy("category", "month")
+        .agg(F.sum("spend").alias("spend"))
+        .groupBy("category")
+        .agg(F.min("month").alias("first"), by_month.alias("by_month"))
+        .where(F.col("first") < start)
+        .withColumn("past_months", F.sequence(F.greatest("first", F.lit(start - _HISTORY_MONTHS)), F.lit(start - 1)))
+    )
+
+
+def _received_shares(arrivals: DataFrame, months: int) -> list[float]:
+    """The share of delivered lines that had arrived by the end of their order month, of the next month, and so on."""
+    waited, lines = F.col("months_to_arrive"), F.col("lines")
+    shares = [ratio(total(F.when(waited <= allowed, lines)), F.sum(lines)) for allowed in range(months)]
+    return [1.0 if share is None else share for share in arrivals.where(waited >= 0).agg(*shares).first()]
+
+
+def _exact_spend(month: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("by_month", month)).cast(MONEY)
+
+
 def _spend(month: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("by_month", month).cast("double"))
+    return _exact_spend(month).cast("double")
 
 
 def _median(values: Column) -> Column:

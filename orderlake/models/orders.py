@@ -68,12 +68,14 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
 
 def late_delivery_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """For each order placed from ``cutoff`` on, the probability that it arrives late, learned from earlier orders."""
-    return _risk(order_book(orders, cutoff), "was_late", "late_probability", _DELIVERY_FACTORS, prior_orders=8)
+    book = order_book(orders, cutoff)
+    return _risk(book, "was_late", "late_probability", _DELIVERY_FACTORS, prior_orders=8)
 
 
 def inspection_rejection_risk(orders: DataFrame, cutoff: date) -> DataFrame:
-    """For each order placed from ``cutoff`` on, the probability that it fails inspection, learned from earlier orders."""
-    return _risk(order_book(orders, cutoff), "was_rejected", "rejection_probability", _INSPECTION_FACTORS, prior_orders=30)
+    """For each order placed from ``cutoff`` on, the probability that it is rejected, learned from earlier orders."""
+    book = order_book(orders, cutoff)
+    return _risk(book, "was_rejected", "rejection_probability", _INSPECTION_FACTORS, prior_orders=30)
 
 
 def lead_time_prediction(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -119,8 +121,10 @@ def _with_features(book: DataFrame, factors: Sequence[str], prior_orders: int) -
     """
     label = F.col("label")
     deviation = label - book.agg(F.avg(label)).first()[0]
-    records = keep_present(book, "supplier_id").groupBy("supplier_id").agg(
-        F.sum(deviation).alias("deviations"), F.count(label).alias("labels")
+    records = (
+        keep_present(book, "supplier_id")
+        .groupBy("supplier_id")
+        .agg(F.sum(deviation).alias("deviations"), F.count(label).alias("labels"))
     )
     other_labels = F.zeroifnull("labels") - label.isNotNull().cast("int")
     numbers = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import date_key, day_of
 from orderlake.functions.numbers import total
+from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.joins import union_all
 
@@ -41,7 +42,7 @@ def calendar_columns(day: Column) -> dict[str, Column]:
 
 def calendar(spine: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Describe each ``date`` of a spine."""
-    return spine.select(*scope, *[column.alias(name) for name, column in calendar_columns(F.col("date")).items()])
+    return spine.select(*scope, *named(calendar_columns(F.col("date"))))
 
 
 def fill_gaps(series: DataFrame, keys: Sequence[str], step: str) -> DataFrame:

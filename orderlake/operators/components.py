@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.shapes import fan_out
 from orderlake.operators.checkpoints import settle, staging
 from orderlake.operators.joins import join_on
 
@@ -22,12 +23,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         return settle(edges)
 
 
-def _edge(node: str, root: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(root).alias("root"))
+def _edge(node: str, root: str) -> dict[str, Column]:
+    return {"node": F.col(node), "root": F.col(root)}
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.inline(F.array(_edge("node", "root"), _edge("root", "node"))))
+    return edges.select(fan_out([_edge("node", "root"), _edge("root", "node")]))
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -43,13 +44,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    rewired = F.inline(F.array(_edge("node", "smallest"), _edge("root", "smallest")))
+    rewired = fan_out([_edge("node", "smallest"), _edge("root", "smallest")])
     return _with_smallest_neighbour(edges).select(rewired).where(F.col("node") != F.col("root")).distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    degrees = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("root") < F.col("node")).alias("has_root")
-    )
+    has_root = F.bool_or(F.col("root") < F.col("node"))
+    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), has_root.alias("has_root"))
     return degrees.where(F.col("has_root") & (F.col("degree") > 1)).isEmpty()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import total
+from orderlake.functions.shapes import fan_out
 from orderlake.operators.joins import join_on
 
 
@@ -28,10 +29,8 @@ def null_counters(columns: Iterable[str]) -> list[Column]:
 
 def null_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, in the order given, with its number of ``null_rows``."""
-    counts = [
-        F.struct(F.lit(column).alias("field_name"), F.col(f"null_{column}").alias("null_rows")) for column in columns
-    ]
-    return frame.agg(*null_counters(columns)).select(F.inline(F.array(*counts)))
+    counts = fan_out({"field_name": F.lit(column), "null_rows": F.col(f"null_{column}")} for column in columns)
+    return frame.agg(*null_counters(columns)).select(counts)
 
 
 def require_not_null(frame: DataFrame, columns: Sequence[str]) -> None:

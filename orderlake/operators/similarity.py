@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.shapes import fan_out
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.joins import union_all
 
@@ -78,7 +79,7 @@ def _chunk_signatures(rows: DataFrame) -> DataFrame:
     also cut as one that is up to two characters shorter would be, for each way the two chunks can have grown.
     """
     growths = [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2)]
-    growth = F.array(*[F.struct(F.lit(one).alias("grown_1"), F.lit(two).alias("grown_2")) for one, two in growths])
+    growth = fan_out({"grown_1": F.lit(one), "grown_2": F.lit(two)} for one, two in growths)
     first, second, shift = F.col("first"), F.col("second"), F.col("grown_1")
     grown = shift + F.col("grown_2")
     length = F.length("text") - grown
@@ -92,7 +93,7 @@ def _chunk_signatures(rows: DataFrame) -> DataFrame:
         _between("text", start_of(second + 1) + grown, F.length("text")),
     ]
     return (
-        rows.select("id", "text", F.inline(growth))
+        rows.select("id", "text", growth)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_CHUNKS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_CHUNKS - 1))))
         .select("id", F.xxhash64(length, first, second, *remains).alias("signature"))

@@ -9,7 +9,7 @@ from orderlake.operators.joins import join_on
 
 
 def newest(frame: DataFrame, keys: Sequence[str], version: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per key: its greatest ``version``, compared column by column with null oldest, and that row's ``carry``."""
+    """Per key, the greatest ``version``, compared column by column with null oldest, and that row's ``carry``."""
     return frame.groupBy(*keys).agg(F.max(F.struct(*version, *carry)).alias("_newest")).select(*keys, "_newest.*")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_key
 from orderlake.functions.numbers import money_total
+from orderlake.functions.shapes import fan_out, named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.gates import grain_counters, null_counters, orphans
@@ -47,16 +48,21 @@ def table_sizes(tables: Mapping[str, DataFrame], groups: DataFrame | None = None
 
     With ``groups``, the figures are per row of that frame, and zero for a group that a table lacks.
     """
-    spark = next(iter(tables.values())).sparkSession
-    scope = [] if groups is None else groups.columns
-    names = F.explode(F.lit(list(tables))).alias("table_name")
-    parts = [(spark.range(1, numPartitions=1) if groups is None else groups).select(*scope, names)]
+    if groups is None:
+        groups = next(iter(tables.values())).sparkSession.range(1, numPartitions=1).select()
+    scope = groups.columns
     costed = [name for name, table in tables.items() if "total_cost" in table.columns]
-    for name, table in tables.items():
-        cost = F.col("total_cost") if name in costed else F.lit(None).cast(MONEY)
-        parts.append(table.select(*scope, F.lit(name).alias("table_name"), F.lit(1).alias("row"), cost.alias("cost")))
-    cost = F.when(F.col("table_name").isin(costed), money_total("cost"))
-    return union_all(parts).groupBy(*scope, "table_name").agg(F.count("row").alias("row_count"), cost.alias("total_cost"))
+    counted, cost, no_cost = F.lit(True).alias("counted"), F.col("total_cost"), F.lit(None).cast(MONEY)
+    placeholders = groups.select(*scope, F.explode(F.lit(list(tables))).alias("table_name"))
+    rows = [
+        table.select(*scope, counted, *named({"table_name": F.lit(name), "cost": cost if name in costed else no_cost}))
+        for name, table in tables.items()
+    ]
+    sizes = {
+        "row_count": F.count("counted"),
+        "total_cost": F.when(F.col("table_name").isin(costed), money_total("cost")),
+    }
+    return union_all([*rows, placeholders]).groupBy(*scope, "table_name").agg(*named(sizes))
 
 
 def repeated_order_ids(fact: DataFrame) -> DataFrame:
@@ -88,15 +94,15 @@ def dimension_conflicts(silver: DataFrame) -> DataFrame:
 def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The fact's keys that their dimension lacks. The fact is summed per key first, so no join meets a hot key."""
 
-    def labelled_key(table: str) -> list[Column]:
-        return [F.lit(table).alias("dimension"), F.col(KEY_OF_DIMENSION[table]).cast("string").alias("key_value")]
+    def labelled_key(table: str) -> dict[str, Column]:
+        return {"dimension": F.lit(table), "key_value": F.col(KEY_OF_DIMENSION[table]).cast("string")}
 
     used = (
-        fact.select(F.inline(F.array(*[F.struct(*labelled_key(table)) for table in dimensions])), "total_cost")
+        fact.select(fan_out(map(labelled_key, dimensions)), "total_cost")
         .groupBy("dimension", "key_value")
         .agg(F.count("*").alias("row_count"), *totals("total_cost"))
     )
-    known = union_all(dimension.select(*labelled_key(table)) for table, dimension in dimensions.items())
+    known = union_all(dimension.select(*named(labelled_key(table))) for table, dimension in dimensions.items())
     return orphans(used, known, ["dimension", "key_value"])
 
 

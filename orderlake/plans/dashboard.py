@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_of, month_key
 from orderlake.functions.numbers import money_total, safe_ratio, total
+from orderlake.functions.shapes import by_column, grouping_name, named
 from orderlake.operators.calendar import calendar_columns
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
@@ -73,10 +74,9 @@ def procurement_trend(fact: DataFrame) -> DataFrame:
 
 def ordered_vs_received(lines: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
     """Quantities ordered and received along each axis, all in one pass."""
-    places = [F.struct(F.lit(axis).alias("axis"), F.col(axis).cast("string").alias("axis_value")) for axis in axes]
     return (
         lines.withColumn("order_month", month_key(F.col("order_date")))
-        .select(F.inline(F.array(*places)), "quantity_ordered", "quantity_received")
+        .select(by_column(axes, "axis", "axis_value"), "quantity_ordered", "quantity_received")
         .groupBy("axis", "axis_value")
         .agg(*totals("total_quantity_ordered", "total_quantity_received"))
         .select("*", measure("fulfillment_rate"))
@@ -132,15 +132,13 @@ def dashboard_slices(lines: DataFrame) -> DataFrame:
         .groupBy(*FILTERS, F.when(spans, F.col("order_id")).alias("spanning_order"))
         .agg(F.count(F.when(~spans, F.col("order_id"))).alias("whole_orders"), *add_up)
     )
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in FILTERS])
     orders = total("whole_orders") + F.count_distinct("spanning_order")
     # A cube of no rows has no overall row, so one cell without rows is added and its other groups are dropped again.
     empty_cell = lines.sparkSession.range(1, numPartitions=1).toDF("fact_rows")
     return (
         union_all([cells, empty_cell])
         .cube(*FILTERS)
-        .agg(grouped_by.alias("grouped_by"), orders.alias("total_orders"), *add_up)
-        .where((F.col("fact_rows") > 0) | (F.col("grouped_by") == ""))
-        .replace("", "all", "grouped_by")
+        .agg(grouping_name(FILTERS).alias("grouped_by"), orders.alias("total_orders"), *add_up)
+        .where((F.col("fact_rows") > 0) | (F.col("grouped_by") == "all"))
         .select("grouped_by", *FILTERS, *_headlines())
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_of
 from orderlake.functions.numbers import ratio
+from orderlake.functions.shapes import fan_out
 from orderlake.operators.calendar import fill_gaps
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.quantiles import percentiles
@@ -14,6 +15,8 @@ from orderlake.schemas import DATE_COLUMNS
 CANCELLED = "Cancelled"
 LANE = ("supplier_country", "warehouse_city", "transport_mode", "carrier")
 
+_BACKLOG_AMOUNTS = ("opened", "quantity", "overdue", "overdue_tomorrow")
+
 
 def supplier_on_time_in_full(fact: DataFrame) -> DataFrame:
     """Per supplier, the share of whole orders that arrived on time and in full.
@@ -49,24 +52,10 @@ def open_order_backlog(fact: DataFrame) -> DataFrame:
     A line changes the backlog on three days only: when it is ordered, when it falls due and when it arrives. These
     changes are summed per day and then accumulated, so the work does not grow with how long lines stay open.
     """
-    ordered, due, arrived = (day_of(F.col(column)) for column in DATE_COLUMNS)
-    ever_open = ordered.isNotNull() & ~F.col("order_status").eqNullSafe(CANCELLED) & (arrived.isNull() | (arrived > ordered))
-    ever_overdue = ever_open & due.isNotNull() & (arrived.isNull() | (arrived > F.date_add(due, 1)))
-    opened, quantity = F.when(ever_open, 1), F.when(ever_open, F.col("quantity_ordered"))
-    amounts = ("opened", "quantity", "overdue", "overdue_tomorrow")
-
-    def change(day: Column, **moves: Column) -> Column:
-        return F.struct(day.alias("backlog_day"), *[F.lit(moves.get(name)).cast("long").alias(name) for name in amounts])
-
-    changes = F.array(
-        change(ordered, opened=opened, quantity=quantity, overdue=F.when(ever_overdue & (due < ordered), 1)),
-        change(due, overdue_tomorrow=F.when(ever_overdue & (due >= ordered), 1)),
-        change(arrived, opened=-opened, quantity=-quantity, overdue=F.when(ever_overdue, -1)),
-    )
     daily = (
-        fact.select("warehouse_id", F.inline(changes))
+        fact.select("warehouse_id", _backlog_changes())
         .groupBy("warehouse_id", "backlog_day")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .agg(*[F.sum(name).alias(name) for name in _BACKLOG_AMOUNTS])
     )
     so_far = Window.partitionBy("warehouse_id").orderBy("backlog_day")
     tomorrow = F.col("overdue_tomorrow")
@@ -79,6 +68,31 @@ def open_order_backlog(fact: DataFrame) -> DataFrame:
     )
 
 
+def _backlog_changes() -> Column:
+    """A row for each of a line's three days, with what the line adds to the backlog then, possibly nothing.
+
+    Falling overdue is booked on the due day as ``overdue_tomorrow``, so that the days span exactly the calendar.
+    """
+    ordered, due, arrived = (day_of(F.col(column)) for column in DATE_COLUMNS)
+
+    def still_out_on(day: Column) -> Column:
+        return day.isNotNull() & (arrived.isNull() | (arrived > day))
+
+    def change(day: Column, **moves: Column) -> dict[str, Column]:
+        return {"backlog_day": day, **{name: F.lit(moves.get(name)).cast("long") for name in _BACKLOG_AMOUNTS}}
+
+    ever_open = still_out_on(ordered) & ~F.col("order_status").eqNullSafe(CANCELLED)
+    ever_overdue = ever_open & still_out_on(F.date_add(due, 1))
+    opened, quantity = F.when(ever_open, 1), F.when(ever_open, F.col("quantity_ordered"))
+    return fan_out(
+        [
+            change(ordered, opened=opened, quantity=quantity, overdue=F.when(ever_overdue & (due < ordered), 1)),
+            change(due, overdue_tomorrow=F.when(ever_overdue & (due >= ordered), 1)),
+            change(arrived, opened=-opened, quantity=-quantity, overdue=F.when(ever_overdue, -1)),
+        ]
+    )
+
+
 def lane_performance(silver: DataFrame) -> DataFrame:
     """Per route, mode and carrier: the share of late lines, the median lead time and the freight per unit.
 
@@ -106,7 +120,7 @@ def lane_performance(silver: DataFrame) -> DataFrame:
 def lead_time_percentiles(fact: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile of the lead time per transport mode, overall and per supplier."""
     groupings = {"transport_mode": F.lit(None), "transport_mode,supplier_id": F.col("supplier_id")}
-    groups = [F.struct(F.lit(name).alias("grouped_by"), who.alias("supplier_id")) for name, who in groupings.items()]
-    rows = fact.where(F.col("lead_time_days") >= 0).select(F.inline(F.array(*groups)), "transport_mode", "lead_time_days")
+    groups = fan_out({"grouped_by": F.lit(name), "supplier_id": supplier} for name, supplier in groupings.items())
+    rows = fact.where(F.col("lead_time_days") >= 0).select(groups, "transport_mode", "lead_time_days")
     keys = ["grouped_by", "transport_mode", "supplier_id"]
     return percentiles(rows, keys, "lead_time_days", {"p50_days": 50, "p90_days": 90, "p99_days": 99})

@@ -1,16 +1,36 @@
-"""What became of each announced upload within the hour that follows it."""
+"""The uploads that notices announce, and what became of each within the hour that follows it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.shapes import fan_out
 from orderlake.operators.cleaning import keep_present
-from orderlake.operators.joins import union_all
+from orderlake.operators.joins import join_on, union_all
 from orderlake.sources.notices import FAILED_STATES, SUCCEEDED, UPLOAD
 
 # One object during one clock hour. All uploads in a slot are settled by the events of that hour and the next.
 SLOT = ("bucket_name", "object_key", "slot_hour")
 
 
+def load_requests(records: DataFrame, workbooks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One request per upload that ``records`` name, with its workbook if there is one.
+
+    ``deliveries`` and ``first_received_at`` carry on from the ``earlier`` requests, which other notices gave.
+    """
+    announced = records.select(*UPLOAD).distinct()
+    requests = records.groupBy(*UPLOAD).agg(
+        F.count_distinct("notice_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
+    )
+    if earlier is not None:
+        requests = (
+            requests.unionByName(join_on(earlier.drop("workbook_id"), announced, UPLOAD, "left_semi"))
+            .groupBy(*UPLOAD)
+            .agg(F.sum("deliveries").alias("deliveries"), F.min("first_received_at").alias("first_received_at"))
+        )
+    matches = join_on(workbooks.withColumnRenamed("uploaded_at", "event_time"), announced, UPLOAD, "left_semi")
+    return requests.join(matches.groupBy(*UPLOAD).agg(F.max("workbook_id").alias("workbook_id")), list(UPLOAD), "left")
+
+
 def _clock_hour(moment: Column) -> Column:
     return F.unix_date(moment.cast("date")).cast("long") * 24 + F.hour(moment)
 
@@ -19,8 +39,9 @@ def upload_timeline(uploads: DataFrame, job_events: DataFrame) -> DataFrame:
     """Uploads and job events in one table, each under every ``SLOT`` that it matters to."""
     hour = _clock_hour(F.col("event_time"))
     announced = uploads.select(*UPLOAD, hour.alias("slot_hour"), F.lit(True).alias("is_upload"))
+    both_slots = F.explode(F.array(hour - 1, hour)).alias("slot_hour")
     observed = keep_present(job_events, "bucket_name", "object_key").select(
-        *UPLOAD, F.explode(F.array(hour - 1, hour)).alias("slot_hour"), F.lit(False).alias("is_upload"), "run_id", "run_state"
+        *UPLOAD, both_slots, F.lit(False).alias("is_upload"), "run_id", "run_state"
     )
     return union_all([announced, observed])
 
@@ -72,11 +93,10 @@ def _run_sightings(timeline: DataFrame) -> DataFrame:
     out_of_reach = following - F.expr("INTERVAL 1 HOUR 1 MICROSECOND")
     has_gap = F.coalesce(last <= out_of_reach, F.lit(True))
     steps = ((following, 1), (F.when(has_gap, out_of_reach), -1), (F.when(has_gap, last), 1))
-    sightings = [F.struct(moment.alias("event_time"), F.lit(runs).alias("runs")) for moment, runs in steps]
-    return keep_present(
+    return (
         keep_present(timeline, "run_id")
         .groupBy(*SLOT, "run_id")
         .agg(F.max(F.when(in_own_hour, time)).alias("last"), F.min(F.when(~in_own_hour, time)).alias("following"))
-        .select(*SLOT, F.inline(F.array(*sightings))),
-        "event_time",
+        .select(*SLOT, fan_out({"event_time": moment, "runs": F.lit(runs)} for moment, runs in steps))
+        .where(time.isNotNull())
     )

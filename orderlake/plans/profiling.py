@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_date
 from orderlake.functions.numbers import total
+from orderlake.functions.shapes import fan_out
 from orderlake.functions.text import replace_whole, standardize
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
@@ -126,11 +127,10 @@ def infer_date_layouts(
     keep their value. ``declared_date`` is the rulebook's reading, and ``differs`` marks where guessing departs from it.
     """
     column_key = ["workbook_id", "field_name"]
-    dates = [
-        F.struct(F.lit(name).alias("field_name"), F.col(name).alias("raw_text"), F.col(f"{name}_kind").alias("kind"))
-        for name in DATE_COLUMNS
-    ]
-    filled = settle(keep_present(cells.select("workbook_id", "sheet_row", F.inline(F.array(*dates))), "raw_text"))
+    dates = fan_out(
+        {"field_name": F.lit(name), "raw_text": F.col(name), "kind": F.col(f"{name}_kind")} for name in DATE_COLUMNS
+    )
+    filled = settle(keep_present(cells.select("workbook_id", "sheet_row", dates), "raw_text"))
     readings = {layout: parse_date(F.col("raw_text"), [layout]) for layout in layouts}
     first_fit = F.coalesce(*[F.when(reading.isNotNull(), layout) for layout, reading in readings.items()])
     guesses = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_of, month_key
 from orderlake.functions.numbers import money_total, ratio, total
+from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.plans.kpis import measure, totals
@@ -86,13 +87,14 @@ def quality_issue_patterns(
     values = cells.unpivot(["row_count", "issue_rows"], CIRCUMSTANCES, "column", "value")
     common_values = values.groupBy("column", "value").agg(*add_up).where(is_common)
     common = dict(common_values.groupBy("column").agg(F.collect_list("value")).collect())
+    only_common = {name: F.when(F.col(name).isin(common.get(name, [])), F.col(name)) for name in CIRCUMSTANCES}
 
     subsets = [list(subset) for size in range(1, max_size + 1) for subset in combinations(CIRCUMSTANCES, size)]
     blanks = sum(F.isnull(column).cast("int") for column in CIRCUMSTANCES)
     observed = F.col("issue_rows").cast("decimal(38,0)") * all_rows
     expected = F.col("row_count").cast("decimal(38,0)") * all_issues
     return (
-        cells.groupBy(*[F.when(F.col(name).isin(common.get(name, [])), F.col(name)).alias(name) for name in CIRCUMSTANCES])
+        cells.groupBy(*named(only_common))
         .agg(*add_up)
         .groupingSets(subsets, *CIRCUMSTANCES)
         .agg(*add_up, F.bit_count(F.grouping_id()).alias("left_open"))

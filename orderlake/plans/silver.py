@@ -145,9 +145,12 @@ def enrich_orders(
     )
 
 
-def build_silver(bronze: DataFrame, rules: Rulebook = STANDARD, run: Run | None = None) -> DataFrame:
+def build_silver(
+    bronze: DataFrame, rules: Rulebook = STANDARD, run: Run | None = None, aliases: DataFrame | None = None
+) -> DataFrame:
     """The whole Silver table. Its only shuffle is the one that removes repeats."""
-    return enrich_orders(clean_orders(bronze, rules), rules, run)
+    orders = clean_orders(bronze, rules) if aliases is None else clean_orders_with_aliases(bronze, aliases, rules)
+    return enrich_orders(orders, rules, run)
 
 
 def workbook_silver(sheet_rows: DataFrame, rules: Rulebook = STANDARD, run: Run | None = None) -> DataFrame:

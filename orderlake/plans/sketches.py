@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_key
+from orderlake.functions.shapes import grouping_name, named
 
 GRAIN = ("warehouse_id", "order_month")
 
@@ -22,20 +23,16 @@ def order_sketches(fact: DataFrame) -> DataFrame:
         # Hashing first makes the empty text count; a sketch would ignore it.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG_REGISTERS)
 
-    return (
-        fact.withColumn("order_month", month_key(F.col("order_date")))
-        .groupBy(*GRAIN)
-        .agg(F.count("*").alias("row_count"), sketch("order_id").alias("orders"), sketch("product_id").alias("products"))
-    )
+    summary = {"row_count": F.count("*"), "orders": sketch("order_id"), "products": sketch("product_id")}
+    return fact.withColumn("order_month", month_key(F.col("order_date"))).groupBy(*GRAIN).agg(*named(summary))
 
 
 def approx_order_counts(sketches: DataFrame) -> DataFrame:
     """Estimates per warehouse and month, per warehouse, per month and overall, from the sketches alone."""
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in GRAIN])
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "products")]
-    return (
-        sketches.cube(*GRAIN)
-        .agg(grouped_by.alias("grouped_by"), F.sum("row_count").alias("row_count"), *estimates)
-        .replace("", "all", "grouped_by")
-        .select("grouped_by", *GRAIN, "row_count", "approx_orders", "approx_products")
-    )
+    figures = {
+        "row_count": F.sum("row_count"),
+        "approx_orders": F.hll_sketch_estimate(F.hll_union_agg("orders")),
+        "approx_products": F.hll_sketch_estimate(F.hll_union_agg("products")),
+    }
+    levels = sketches.cube(*GRAIN).agg(grouping_name(GRAIN).alias("grouped_by"), *named(figures))
+    return levels.select("grouped_by", *GRAIN, *figures)

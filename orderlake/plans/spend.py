@@ -22,7 +22,7 @@ def _spend() -> Column:
     return money_total("procurement_cost").alias("spend")
 
 
-def monthly_category_spend(silver: DataFrame) -> DataFrame:
+def _monthly_category_spend(silver: DataFrame) -> DataFrame:
     """The ``spend`` of each ``category`` in each ``month`` in which it has rows, as a ``month_number``."""
     month = month_number(F.col("order_date")).alias("month")
     return keep_present(silver, "order_date").groupBy("category", month).agg(_spend())
@@ -37,7 +37,7 @@ def spend_growth(silver: DataFrame) -> DataFrame:
         earlier = F.lag("spend", months).over(in_time)
         return F.when(earlier > 0, ratio(F.col("spend") - earlier, earlier))
 
-    return fill_gaps(monthly_category_spend(silver), ["category"], "month").select(
+    return fill_gaps(_monthly_category_spend(silver), ["category"], "month").select(
         "category",
         month_key(month_start(F.col("month"))).alias("order_month"),
         "spend",
@@ -77,7 +77,9 @@ def supplier_spend_concentration(fact: DataFrame) -> DataFrame:
     so_far, everything = F.col("running_total"), F.col("grand_total")
     before = (so_far - F.col("spend")) * 100
     spend_class = (
-        F.when(before < everything * CLASS_A_PERCENT, "A").when(before < everything * CLASS_B_PERCENT, "B").otherwise("C")
+        F.when(before < everything * CLASS_A_PERCENT, "A")
+        .when(before < everything * CLASS_B_PERCENT, "B")
+        .otherwise("C")
     )
     return rank_rows(suppliers, [F.desc("spend"), F.asc("supplier_id")], running="spend").select(
         "supplier_id",
@@ -100,7 +102,8 @@ def unit_cost_changes(fact: DataFrame) -> DataFrame:
         .where(price > 0)
         .groupBy("supplier_id", "product_id", day_of(F.col("order_date")).alias("order_day"))
         .agg(F.max(price).alias("unit_cost"))
-        .withColumns({"previous_day": F.lag("order_day").over(purchases), "previous_unit_cost": F.lag(price).over(purchases)})
+        .withColumn("previous_day", F.lag("order_day").over(purchases))
+        .withColumn("previous_unit_cost", F.lag(price).over(purchases))
         .where(price != previous)
         .withColumn("price_change", ratio(price - previous, previous))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import date_key
 from orderlake.functions.numbers import safe_ratio, total
-from orderlake.functions.tuning import on_columns
+from orderlake.functions.shapes import fan_out, named
+from orderlake.functions.tuning import built_once, on_columns
 from orderlake.operators.calendar import calendar, date_bounds, date_spine
 from orderlake.operators.gates import require_columns
 from orderlake.schemas import DATE_COLUMNS, DIMENSIONS, FACT_COLUMNS, SUPPLIER, TEXT, Dimension
@@ -28,7 +29,8 @@ MEMBER = ("dimension", "key_value", "member_name", "member_detail")
 
 def entity_dimension(silver: DataFrame, dimension: Dimension, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct combinations of key and attributes, by key. A key with conflicting attributes keeps all its rows."""
-    return silver.select(*scope, *dimension.columns).distinct().orderBy(*scope, F.asc_nulls_last(dimension.key))
+    columns = [*scope, *dimension.columns]
+    return silver.select(*columns).distinct().orderBy(*map(F.asc_nulls_last, columns))
 
 
 def date_dimension(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -59,10 +61,11 @@ def procurement_fact(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return add_fact_columns(silver).select(*scope, *FACT_COLUMNS)
 
 
-def as_member(dimension: Dimension) -> list[Column]:
+@built_once
+def as_member(dimension: Dimension) -> dict[str, Column]:
     """A dimension's columns under the names in ``MEMBER``."""
     values = [F.lit(dimension.table), *map(F.col, dimension.columns), F.lit(None).cast(TEXT)]
-    return [value.alias(name) for name, value in zip(MEMBER, values)]
+    return dict(zip(MEMBER, values))
 
 
 def from_members(members: DataFrame, dimension: Dimension, carry: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +76,7 @@ def from_members(members: DataFrame, dimension: Dimension, carry: Sequence[str]
 
 def dimension_members(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Three rows per order row, one for each dimension, so that a single pass serves all of them."""
-    return orders.select(*carry, F.inline(F.array(*[F.struct(*as_member(dimension)) for dimension in DIMENSIONS])))
+    return orders.select(*carry, fan_out(map(as_member, DIMENSIONS)))
 
 
 def key_gate_report(silver: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -94,11 +97,11 @@ def key_gate_report(silver: DataFrame, scope: Sequence[str]) -> DataFrame:
     conflicts = {f"conflicting_{each.entity}s": F.count_if(of(each) & (F.col("variants") > 1)) for each in DIMENSIONS}
     counts = {"silver_rows": total(F.when(of(SUPPLIER), rows)), **nulls, **conflicts}
     first_null_key = F.coalesce(*[F.when(F.col(name) > 0, each.key) for name, each in zip(nulls, DIMENSIONS)])
-    passed = F.greatest(*nulls, *conflicts) == 0
     return (
         keys.groupBy(*scope)
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .select(*scope, "silver_rows", *nulls, first_null_key.alias("first_null_key"), *conflicts, passed.alias("passed"))
+        .agg(*named(counts))
+        .select(*scope, "silver_rows", *nulls, first_null_key.alias("first_null_key"), *conflicts)
+        .withColumn("passed", F.greatest(*nulls, *conflicts) == 0)
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import money_total
+from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.components import connected_components
@@ -54,5 +55,5 @@ def supplier_identity_groups(sightings: DataFrame, fact: DataFrame) -> DataFrame
         .join(roots, F.col("supplier_id") == F.col("node"), "left")
         .select("supplier_id", F.coalesce("root", "supplier_id").alias("group_id"), "spend")
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), money_total("spend").alias("group_spend"))
+    groups = members.groupBy("group_id").agg(*named({"group_size": F.count("*"), "group_spend": money_total("spend")}))
     return join_on(members.drop("spend"), groups, ["group_id"])

@@ -4,13 +4,14 @@ A sheet gives all lines of each order it names, so the unit of change is the who
 by its upload time and id, never by when it is applied.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import money_total
+from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
-from orderlake.operators.joins import join_on, union_all
+from orderlake.operators.joins import join_on
 from orderlake.operators.versions import newest
 from orderlake.plans.silver import add_measures, collapse_repeats, comparable_orders, standardize_orders
 from orderlake.plans.star import DIMENSION_COLUMNS, MEMBER, dimension_members
@@ -49,9 +50,8 @@ def order_change_report(bronze: DataFrame, updates: DataFrame, rules: Rulebook =
     )
     stored = join_on(bronze.select(*ORDER_COLUMNS), orders.select("order_id"), ["order_id"], "left_semi")
     offered = rows_of_versions(updates, orders).drop(*VERSION)
-    sides = union_all(
-        side.withColumns({"before": F.lit(side is stored), "after": F.lit(side is offered)}) for side in (stored, offered)
-    )
+    yes, no = F.lit(True), F.lit(False)
+    sides = stored.withColumns({"before": yes, "after": no}).union(offered.withColumns({"before": no, "after": yes}))
     before, after = F.col("before"), F.col("after")
     change_type = F.when(~F.bool_or(before), "new").when(F.bool_and(before & after), "unchanged").otherwise("changed")
     figures = {
@@ -63,7 +63,7 @@ def order_change_report(bronze: DataFrame, updates: DataFrame, rules: Rulebook =
     return (
         add_measures(collapse_repeats(comparable_orders(sides, rules=rules), ["order_id"], ["before", "after"]))
         .groupBy("order_id")
-        .agg(change_type.alias("change_type"), *[figure.alias(name) for name, figure in figures.items()])
+        .agg(change_type.alias("change_type"), *named(figures))
         .join(orders, "order_id")
         .select("order_id", "change_type", "versions", "upload_id", *figures)
     )
@@ -95,11 +95,7 @@ def contradictions(statements: DataFrame, summary: DataFrame) -> DataFrame:
 
 def member_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The members after a merge, each marked ``inserted``, ``updated`` or ``unchanged`` against those before it."""
-
-    def attributes() -> Column:
-        return F.struct(*MEMBER_ATTRIBUTES)
-
-    earlier = F.col("earlier")
-    change_type = F.when(earlier.isNull(), "inserted").when(earlier == attributes(), "unchanged").otherwise("updated")
-    joined = join_on(after, before.select(*MEMBER_KEY, attributes().alias("earlier")), MEMBER_KEY, "left")
+    attributes, earlier = F.struct(*MEMBER_ATTRIBUTES), F.col("earlier")
+    change_type = F.when(earlier.isNull(), "inserted").when(earlier == attributes, "unchanged").otherwise("updated")
+    joined = join_on(after, before.select(*MEMBER_KEY, attributes.alias("earlier")), MEMBER_KEY, "left")
     return joined.select(*MEMBER, "upload_id", change_type.alias("change_type"))

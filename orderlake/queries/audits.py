@@ -64,7 +64,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     history = raw(spark, data_dir)
     dimensions = {dimension.table: dimension_of(history, dimension) for dimension in DIMENSIONS}
     dimensions[DIM_DATE] = date_dimension(cleaned(spark, data_dir, *DATE_COLUMNS))
-    return audits.orphan_keys(lines_of(raw(spark, data_dir, UPDATES).select(*ORDER_COLUMNS), *DIMENSION_KEYS), dimensions)
+    sheets = raw(spark, data_dir, UPDATES).select(*ORDER_COLUMNS)
+    return audits.orphan_keys(lines_of(sheets, *DIMENSION_KEYS), dimensions)
 
 
 def fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def orders_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issues_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers ranked by their number of flagged rows."""
-    return dashboard.issues_by_supplier(lines(spark, data_dir, "supplier_id"), dimension_of(raw(spark, data_dir), SUPPLIER))
+    fact = lines(spark, data_dir, "supplier_id")
+    return dashboard.issues_by_supplier(fact, dimension_of(raw(spark, data_dir), SUPPLIER))
 
 
 def procurement_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,14 @@ def inspection_rejection_risk(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def category_spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each category's spend for the next six months, beside the actual spend and last year's."""
-    return forecast.category_spend_forecast(lines(spark, data_dir, "category"), cutoff)
+    """Each category's spend for the next six months as booked at their end, beside the actual and last year's."""
+    return forecast.category_spend_forecast(lines(spark, data_dir, "category"), cutoff, as_booked=True)
 
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers in five segments with similar fulfilment, delay, defect and quality figures."""
-    return segments.supplier_segments(kpi_table(lines(spark, data_dir, "order_id", "supplier_id"), SUPPLIER_PERFORMANCE))
+    fact = lines(spark, data_dir, "order_id", "supplier_id")
+    return segments.supplier_segments(kpi_table(fact, SUPPLIER_PERFORMANCE))
 
 
 def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

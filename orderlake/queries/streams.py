@@ -26,8 +26,8 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One load request for each file that the upload notices announce."""
-    lake = new_lake(spark)
-    uploads.dispatch_uploads(spark, path_of(data_dir, NOTICES), path_of(data_dir, WORKBOOKS), lake.root).awaitTermination()
+    lake, notices = new_lake(spark), path_of(data_dir, NOTICES)
+    uploads.dispatch_uploads(spark, notices, path_of(data_dir, WORKBOOKS), lake.root).awaitTermination()
     return lake.read(uploads.LOAD_REQUESTS)
 
 
@@ -40,8 +40,8 @@ def stream_gold_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each announced upload, whether the Silver job loaded it within an hour."""
-    lake = new_lake(spark)
-    uploads.track_upload_outcomes(spark, path_of(data_dir, NOTICES), path_of(data_dir, EVENTS), lake.root).awaitTermination()
+    lake, notices = new_lake(spark), path_of(data_dir, NOTICES)
+    uploads.track_upload_outcomes(spark, notices, path_of(data_dir, EVENTS), lake.root).awaitTermination()
     return lake.read(uploads.UPLOAD_OUTCOMES)
 
 

@@ -26,7 +26,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact and the monthly table, merge the sheets, and return all months, marking those that were replaced."""
+    """Store the fact and the monthly table, merge the sheets, and return all months, marking the replaced ones."""
     lake, monthly = new_lake(spark), MONTHLY_PROCUREMENT
     seed_fact(spark, path_of(data_dir, ORDERS), lake.root, [monthly])
     touched = merge_updates(spark, path_of(data_dir, UPDATES), lake.root)[monthly.name]

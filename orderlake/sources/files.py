@@ -19,6 +19,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def all_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in the order of names."""
+    system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the top, as Spark reports the files that it reads."""
     system, location = _locate(spark, path)

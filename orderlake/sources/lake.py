@@ -30,10 +30,15 @@ LAYERS = {
     "agg": "gold/aggregations",
     "report": "gold/reports",
 }
+_CONTROL = "control"
 
-# A table that appends and upserts have spread over more folders than this is rewritten into one.
-MAX_FOLDERS = 256
+# Once appends and upserts have added this many folders to a table, they are folded into one. Older folders are not
+# touched, so a stream writes each row twice at most, however large its table grows.
+MAX_LOOSE_FOLDERS = 128
 
+# A table's catalog entry. "versions" are its folders, oldest first, of which the first "folded" ones are left alone.
+# "withdrawals" are the versions that also took back all earlier rows with certain values of "key".
+_NEW_TABLE = {"schema": StructType().jsonValue(), "versions": [], "folded": 1, "withdrawals": [], "key": None}
 _VERSION = "lake_version"
 _PUBLISHING = threading.Lock()
 
@@ -56,7 +61,7 @@ class Lake:
 
     def folder(self, table: str) -> str:
         """The folder under which all versions of a table lie."""
-        return f"{self.root}/{LAYERS.get(table.split('_')[0], 'control')}/{table}"
+        return f"{self.root}/{LAYERS.get(table.split('_')[0], _CONTROL)}/{table}"
 
     def draft(self) -> "Draft":
         """A consistent view of the lake as it is now, in which to prepare changes."""
@@ -73,6 +78,13 @@ class Lake:
         draft.publish()
         return stored
 
+    def unused_folders(self) -> list[str]:
+        """The version folders that no published table uses: history, blocked runs, and jobs that are still running."""
+        draft = Lake(self.spark, files.qualified(self.spark, self.root)).draft()
+        layers = {*LAYERS.values(), _CONTROL}
+        found = [path for layer in layers for path in files.all_matches(self.spark, f"{self.root}/{layer}/*/*=*")]
+        return sorted(set(found).difference(draft.withdrawal_folders(), *draft.folders().values()))
+
     def compact(self, table: str) -> None:
         """Rewrite a table into a single folder of plain Parquet files."""
         draft = self.draft()
@@ -97,12 +109,17 @@ class Draft:
         return table in self._tables
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders in use, by table. Any other version folder is history."""
+        """The folders that hold each table's rows."""
         return {
             table: [f"{self._lake.folder(table)}/{_VERSION}={version}" for version in entry["versions"]]
             for table, entry in self._tables.items()
         }
 
+    def withdrawal_folders(self) -> set[str]:
+        """The folders in use that hold the keys of withdrawn rows."""
+        versions = {version for entry in self._tables.values() for version in entry["withdrawals"]}
+        return {f"{self._withdrawals_folder}/{_VERSION}={version}" for version in versions}
+
     def last_batch(self, stream_id: str) -> int:
         """The number of the last micro-batch that a stream has published, or -1."""
         return self._base["batches"].get(stream_id, -1)
@@ -111,16 +128,7 @@ class Draft:
         """A table with this draft's changes: the rows of its folders, less those that a later version withdrew."""
         if not self.has(table):
             raise LookupError(f"{table} has not been published under {self._lake.root}")
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(self._lake.folder(table), entry["versions"], schema)
-        if entry["withdrawals"]:
-            key = entry["key"]
-            withdrawn = self._scan(self._withdrawals_folder, entry["withdrawals"], [schema[name] for name in key])
-            cutoffs = withdrawn.groupBy(*key).agg(F.max(_VERSION).alias("_valid_from"))
-            still_valid = F.col("_valid_from").isNull() | (F.col(_VERSION) >= F.col("_valid_from"))
-            rows = join_on(rows, cutoffs, key, "left").where(still_valid)
-        return rows.drop(_VERSION, "_valid_from")
+        return self._valid_rows(table, self._tables[table])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -167,12 +175,40 @@ class Draft:
         """Make all changes visible at once. A stream passes its id and batch number, to be recorded with them."""
         before = self._base["tables"]
         changed = [table for table in {*before, *self._tables} if before.get(table) != self._tables.get(table)]
+        for table in filter(self.has, changed):
+            self._fold_loose_folders(table)
         with _PUBLISHING:
             while not self._try_to_publish(changed, batches or {}):
                 continue
-        for table in changed:
-            if self.has(table) and len(self._tables[table]["versions"]) > MAX_FOLDERS:
-                self._lake.compact(table)
+
+    def _valid_rows(self, table: str, entry: Mapping) -> DataFrame:
+        rows = self._scan(self._lake.folder(table), entry["versions"], StructType.fromJson(entry["schema"]))
+        if entry["withdrawals"]:
+            still_valid = F.col("_valid_from").isNull() | (F.col(_VERSION) >= F.col("_valid_from"))
+            rows = join_on(rows, self._withdrawn_keys(entry), entry["key"], "left").where(still_valid)
+        return rows.drop(_VERSION, "_valid_from")
+
+    def _withdrawn_keys(self, entry: Mapping) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        withdrawn = self._scan(self._withdrawals_folder, entry["withdrawals"], [schema[name] for name in entry["key"]])
+        return withdrawn.groupBy(*entry["key"]).agg(F.max(_VERSION).alias("_valid_from"))
+
+    def _fold_loose_folders(self, table: str) -> None:
+        entry = self._tables[table]
+        folded, loose = entry["versions"][: entry["folded"]], entry["versions"][entry["folded"] :]
+        if len(loose) < MAX_LOOSE_FOLDERS:
+            return
+
+        def part(versions: list[str]) -> dict:
+            withdrawals = [version for version in entry["withdrawals"] if version in versions]
+            return {**entry, "versions": versions, "withdrawals": withdrawals, "folded": len(folded) + 1}
+
+        news, version = part(loose), self._new_version()
+        self._tables[table] = part(folded)
+        self._add(table, self._valid_rows(table, news), version)
+        if news["withdrawals"]:
+            self._write(self._withdrawals_folder, version, self._withdrawn_keys(news).drop("_valid_from"))
+            self._withdraw(table, version, entry["key"])
 
     def _try_to_publish(self, changed: Sequence[str], batches: Mapping[str, int]) -> bool:
         current = self._lake.catalog()
@@ -191,7 +227,7 @@ class Draft:
 
     @property
     def _withdrawals_folder(self) -> str:
-        return f"{self._lake.root}/control/withdrawn_keys"
+        return self._lake.folder("withdrawn_keys")
 
     def _new_version(self) -> str:
         """A name that sorts after every version in the draft and that no other attempt at the job can have used."""
@@ -201,8 +237,10 @@ class Draft:
 
     def _add(self, table: str, rows: DataFrame, version: str) -> DataFrame:
         stored = self._write(self._lake.folder(table), version, rows)
-        entry = self._tables.get(table, {"versions": [], "withdrawals": [], "key": None})
-        self._tables[table] = {**entry, "schema": stored.schema.jsonValue(), "versions": [*entry["versions"], version]}
+        entry = self._tables.get(table, _NEW_TABLE)
+        earlier = [field for field in StructType.fromJson(entry["schema"]) if field.name not in stored.columns]
+        schema = StructType([*stored.schema, *earlier])
+        self._tables[table] = {**entry, "schema": schema.jsonValue(), "versions": [*entry["versions"], version]}
         return stored
 
     def _withdraw(self, table: str, version: str, key: Sequence[str]) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.dates import utc_wall_clock
 from orderlake.functions.numbers import parse_count, parse_price
 from orderlake.functions.text import header_name
+from orderlake.functions.tuning import built_once
 from orderlake.operators.joins import union_all
 from orderlake.schemas import BRONZE, COUNT, ORDER_COLUMNS, PRICE, WORKBOOK_FILES
 from orderlake.sources import files, xlsx
@@ -53,7 +54,8 @@ FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup":
 
 _BLOCK_ROWS = 1_000
 _BLOCK_FIELDS = (
-    "error string, raw_headers array<string>, rows array<struct<sheet_row: bigint, cells: array<string>, kinds: string>>"
+    "error string, raw_headers array<string>, "
+    "rows array<struct<sheet_row: bigint, cells: array<string>, kinds: string>>"
 )
 _MAX_COLUMNS = 16_384
 
@@ -101,7 +103,7 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     A block has the upload's columns but its bytes, the file's ``status``, ``error``, ``raw_headers``, ``headers``,
     ``missing_columns`` and ``extra_columns``, and ``rows``.
     """
-    required = F.lit(list(ORDER_COLUMNS))
+    required = _order_columns()
     named = F.array_compact("headers")
     return (
         _unzip(uploads)
@@ -160,6 +162,12 @@ def _has_value(cell: Column) -> Column:
     return ~cell.isin(*MISSING_MARKERS)
 
 
+@built_once
+def _order_columns() -> Column:
+    return F.lit(list(ORDER_COLUMNS))
+
+
+@built_once
 def _data_rows() -> Column:
     """The rows of a block that have a value under some header; null if the file is not loadable."""
 
@@ -183,38 +191,33 @@ def sheet_cells(blocks: DataFrame, keep: Sequence[str] = ("workbook_id",)) -> Da
     def position(name: Column) -> Column:
         return F.array_position("headers", name).cast("int")
 
-    def cell(at: Column) -> Column:
-        return F.try_element_at("cells", at)
-
-    rows = (
-        blocks.withColumns(
-            {
-                "positions": F.transform(F.lit(list(ORDER_COLUMNS)), position),
-                "extra_positions": F.transform("extra_columns", position),
-                "rows": _data_rows(),
-            }
-        )
-        .select(*keep, "positions", "extra_columns", "extra_positions", F.inline_outer("rows"))
-        .where(F.col("sheet_row").isNotNull())
+    layout = {
+        "positions": F.transform(_order_columns(), position),
+        "extra_positions": F.transform("extra_columns", position),
+    }
+    aligned = [f"try_element_at(cells, positions[{index}]) AS {name}" for index, name in enumerate(ORDER_COLUMNS)]
+    kinds = [f"substring(kinds, positions[{index}], 1) AS {name}_kind" for index, name in enumerate(ORDER_COLUMNS)]
+    extras = "zip_with(extra_columns, extra_positions, (name, at) -> concat(name, '=', try_element_at(cells, at)))"
+    return (
+        blocks.withColumns({**layout, "rows": _data_rows()})
+        .select(*keep, *layout, "extra_columns", F.inline_outer("rows"))
+        .where(F.isnotnull("sheet_row"))
         .withColumn("cells", F.transform("cells", lambda text: F.when(_has_value(text), text)))
-    )
-    positions = {column: F.col("positions")[index] for index, column in enumerate(ORDER_COLUMNS)}
-    extras = F.zip_with("extra_columns", "extra_positions", lambda name, at: F.concat(name, F.lit("="), cell(at)))
-    return rows.select(
-        *keep,
-        "sheet_row",
-        *[cell(at).alias(column) for column, at in positions.items()],
-        *[F.substring("kinds", at, 1).alias(f"{column}_kind") for column, at in positions.items()],
-        F.sort_array(F.array_compact(extras)).alias("extra_cells"),
+        .selectExpr(*keep, "sheet_row", *aligned, *kinds, f"sort_array(array_compact({extras})) AS extra_cells")
     )
 
 
 def bronze_rows(blocks: DataFrame, keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
     """The data rows of the loadable files in the Bronze schema, with ``sheet_row`` and ``extra_cells``."""
+    typed = sheet_cells(blocks, keep).withColumns(_typed_numbers())
+    return typed.select(*keep, "sheet_row", *ORDER_COLUMNS, "extra_cells")
+
+
+@built_once
+def _typed_numbers() -> dict[str, Column]:
     parsers = {COUNT: parse_count, PRICE: parse_price}
-    numbers = {
+    return {
         field.name: parsers[field.dataType](F.col(field.name), F.col(f"{field.name}_kind") == xlsx.NUMBER_CELL)
         for field in BRONZE
         if field.dataType in parsers
     }
-    return sheet_cells(blocks, keep).withColumns(numbers).select(*keep, "sheet_row", *ORDER_COLUMNS, "extra_cells")

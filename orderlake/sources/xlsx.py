@@ -9,6 +9,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -19,6 +20,8 @@ TEXT_CELL, NUMBER_CELL, DATE_CELL = "t", "n", "d"
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
+_CHUNK_BYTES = 1 << 16
+
 SheetRow = tuple[int, dict[int, tuple[str, str]]]
 
 
@@ -39,31 +42,40 @@ def first_sheet(content: bytes) -> Iterator[SheetRow]:
         tab = book.find(f"{namespace}sheets/{namespace}sheet")
         _, sheet_part = related[next(value for name, value in tab.items() if name.endswith("}id"))]
 
-        strings = [_text(item, namespace) for item in _elements(archive, parts.get("sharedStrings"), f"{namespace}si")]
+        items = _children(archive, parts.get("sharedStrings"), f"{namespace}sst")
+        strings = [_text(item, namespace) for item in items]
         date_styles = _date_styles(archive, parts.get("styles"), namespace)
         settings = book.find(f"{namespace}workbookPr")
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-
-        number = 0
-        for row in _elements(archive, sheet_part, f"{namespace}row"):
-            number, column, cells = int(row.get("r", number + 1)), -1, {}
-            for cell in row:
-                address = cell.get("r")
-                column = _column_index(address) if address else column + 1
-                stored_as, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-                if stored_as == "inlineStr":
-                    cells[column] = ("".join(_text(item, namespace) for item in cell), TEXT_CELL)
-                elif not stored or stored_as == "e":
-                    continue
-                elif stored_as == "s":
-                    cells[column] = (strings[int(stored)], TEXT_CELL)
-                elif stored_as != "n":
-                    cells[column] = (stored, TEXT_CELL)
-                elif cell.get("s", "0") in date_styles:
-                    cells[column] = _date_cell(stored, from_1904)
-                else:
-                    cells[column] = (stored, NUMBER_CELL)
-            yield number, cells
+        rows = _children(archive, sheet_part, f"{namespace}worksheet/{namespace}sheetData")
+        yield from _cell_texts(rows, namespace, strings, date_styles, from_1904)
+
+
+def _cell_texts(
+    rows: Iterator[Element], namespace: str, strings: list[str], date_styles: set[str], from_1904: bool
+) -> Iterator[SheetRow]:
+    value_tag, columns, number = f"{namespace}v", {}, 0
+    for row in rows:
+        number, column, cells = int(row.get("r", number + 1)), -1, {}
+        for cell in row:
+            letters = cell.get("r", "").rstrip(digits)
+            if letters not in columns:
+                columns[letters] = _column_index(letters)
+            column = columns[letters] if letters else column + 1
+            stored_as, stored = cell.get("t", "n"), cell.findtext(value_tag)
+            if stored_as == "inlineStr":
+                cells[column] = ("".join(_text(item, namespace) for item in cell), TEXT_CELL)
+            elif not stored or stored_as == "e":
+                continue
+            elif stored_as == "s":
+                cells[column] = (strings[int(stored)], TEXT_CELL)
+            elif stored_as != "n":
+                cells[column] = (stored, TEXT_CELL)
+            elif cell.get("s", "0") in date_styles:
+                cells[column] = _date_cell(stored, from_1904)
+            else:
+                cells[column] = (stored, NUMBER_CELL)
+        yield number, cells
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -79,20 +91,29 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[Element]:
-    """Stream a part's elements with one tag, freeing each after use."""
+def _children(archive: zipfile.ZipFile, part: str | None, path: str) -> Iterator[Element]:
+    """Stream the children of the element at ``path`` in a part. The last one of a chunk may be unfinished and waits."""
     if part is None:
         return
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.findall(path):
+        yield from parent
 
 
 def _text(item: Element, namespace: str) -> str:
     """The plain or rich text of a string item, without phonetic guides."""
-    return "".join(piece.findtext(f"{namespace}t", "") for piece in (item, *item.findall(f"{namespace}r")))
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    return text
 
 
 def _date_styles(archive: zipfile.ZipFile, part: str | None, namespace: str) -> set[str]:
@@ -108,9 +129,9 @@ def _date_styles(archive: zipfile.ZipFile, part: str | None, namespace: str) ->
     return {str(position) for position, number_format in enumerate(formats) if is_date.get(number_format)}
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 

@@ -41,7 +41,8 @@ CATCH_UP = Pace()
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace = CATCH_UP) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder. Naming it by a glob lets it be a single file too."""
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return pace.reader(spark).schema(schema).parquet(f"{folder}{slash}{{{name}}}" if name.endswith(".parquet") else path)
+    pattern = f"{folder}{slash}{{{name}}}" if name.endswith(".parquet") else path
+    return pace.reader(spark).schema(schema).parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.dates import day_of
 from orderlake.functions.numbers import ratio
+from orderlake.functions.shapes import named
 from orderlake.functions.text import digest
 from orderlake.jobs.merge import apply_updates
 from orderlake.jobs.silver import SILVER
@@ -53,7 +54,8 @@ def merge_arriving_updates(
     def merge(batch: DataFrame, draft: Draft, stage: Stage) -> None:
         apply_updates(draft, stage(batch), stage, rules)
 
-    return start(parquet_stream(spark, updates_path, ORDER_UPDATES, pace), Lake(spark, root), "order_merge", merge, pace)
+    updates = parquet_stream(spark, updates_path, ORDER_UPDATES, pace)
+    return start(updates, Lake(spark, root), "order_merge", merge, pace)
 
 
 def monitor_daily_quality(
@@ -71,9 +73,8 @@ def monitor_daily_quality(
         "null_key_rows": F.greatest(*map(F.isnull, DIMENSION_KEYS)),
         "old_order_rows": F.datediff(upload_day, day_of(F.col("order_date"))) > OLD_ORDER_DAYS,
     }
-    rows = flag_orders(standardize_orders(parquet_stream(spark, updates_path, ORDER_UPDATES, pace), rules), rules).select(
-        *SHEET_ROW, upload_day.alias("upload_day"), "warehouse_id", *[sign.alias(name) for name, sign in signs.items()]
-    )
+    orders = standardize_orders(parquet_stream(spark, updates_path, ORDER_UPDATES, pace), rules)
+    rows = flag_orders(orders, rules).select(*SHEET_ROW, upload_day.alias("upload_day"), "warehouse_id", *named(signs))
 
     def revise(batch: DataFrame, draft: Draft, _: Stage) -> None:
         counts = [F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in signs]]
@@ -107,10 +108,13 @@ def check_arriving_rows(
     view = lake.draft()
     dimensions = {dimension.table: view.read(dimension.table) for dimension in DIMENSIONS}
     checks = [f"{dimension.entity}_check" for dimension in DIMENSIONS]
-    updates = parquet_stream(spark, updates_path, ORDER_UPDATES, pace).select(*SHEET_ROW, "order_id", *DIMENSION_COLUMNS)
+    any_fails = F.greatest(*[F.col(name) != "ok" for name in checks])
 
     def check(batch: DataFrame, draft: Draft, _: Stage) -> None:
-        failures = check_against_dimensions(batch, dimensions).where(F.greatest(*[F.col(name) != "ok" for name in checks]))
-        draft.upsert(FAILED_CHECKS, failures.select(*SHEET_ROW, "order_id", *DIMENSION_KEYS, *checks).distinct(), SHEET_ROW)
+        failures = check_against_dimensions(batch, dimensions).where(any_fails)
+        entries = failures.select(*SHEET_ROW, "order_id", *DIMENSION_KEYS, *checks).distinct()
+        draft.upsert(FAILED_CHECKS, entries, SHEET_ROW)
 
-    return start(standardize_orders(updates, rules), lake, "dimension_checks", check, pace)
+    updates = parquet_stream(spark, updates_path, ORDER_UPDATES, pace)
+    orders = standardize_orders(updates.select(*SHEET_ROW, "order_id", *DIMENSION_COLUMNS), rules)
+    return start(orders, lake, "dimension_checks", check, pace)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators.checkpoints import Stage
 from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import side_by_side
-from orderlake.plans.outcomes import SLOT, upload_outcomes, upload_timeline
+from orderlake.plans.outcomes import SLOT, load_requests, upload_outcomes, upload_timeline
 from orderlake.schemas import JOB_EVENTS, UPLOAD_NOTICES
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.notices import SILVER_JOB, SUCCEEDED, UPLOAD, job_state_changes, notice_records
@@ -32,28 +32,13 @@ def dispatch_uploads(
     that name no upload are stored with their reason.
     """
 
-    def request_loads(records: DataFrame, draft: Draft) -> None:
-        requests = records.groupBy(*UPLOAD).agg(
-            F.count_distinct("notice_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
-        )
-        announced = records.select(*UPLOAD)
-        if draft.has(LOAD_REQUESTS):
-            earlier = join_on(draft.read(LOAD_REQUESTS).drop("workbook_id"), announced, UPLOAD, "left_semi")
-            requests = (
-                requests.unionByName(earlier)
-                .groupBy(*UPLOAD)
-                .agg(F.sum("deliveries").alias("deliveries"), F.min("first_received_at").alias("first_received_at"))
-            )
-        uploads = workbook_files(spark, workbooks_path).withColumnRenamed("uploaded_at", "event_time")
-        matches = join_on(uploads, announced, UPLOAD, "left_semi")
-        workbooks = matches.groupBy(*UPLOAD).agg(F.max("workbook_id").alias("workbook_id"))
-        draft.upsert(LOAD_REQUESTS, requests.join(workbooks, list(UPLOAD), "left"), UPLOAD)
-
     def dispatch(batch: DataFrame, draft: Draft, stage: Stage) -> None:
         records = stage(batch.distinct())
         unusable = records.where(F.isnotnull("problem")).drop(*UPLOAD)
-        usable = records.where(F.isnull("problem"))
-        side_by_side(spark, [partial(request_loads, usable, draft), partial(draft.append, UNUSABLE_NOTICES, unusable)])
+        earlier = draft.read(LOAD_REQUESTS) if draft.has(LOAD_REQUESTS) else None
+        requests = load_requests(records.where(F.isnull("problem")), workbook_files(spark, workbooks_path), earlier)
+        store_requests = partial(draft.upsert, LOAD_REQUESTS, requests, UPLOAD)
+        side_by_side(spark, [store_requests, partial(draft.append, UNUSABLE_NOTICES, unusable)])
 
     notices = parquet_stream(spark, notices_path, UPLOAD_NOTICES, pace)
     return start(notice_records(notices), Lake(spark, root), "upload_dispatch", dispatch, pace)
@@ -73,7 +58,12 @@ def request_gold_refreshes(
 
 
 def track_upload_outcomes(
-    spark: SparkSession, notices_path: str, events_path: str, root: str, pace: Pace = CATCH_UP, job_name: str = SILVER_JOB
+    spark: SparkSession,
+    notices_path: str,
+    events_path: str,
+    root: str,
+    pace: Pace = CATCH_UP,
+    job_name: str = SILVER_JOB,
 ) -> StreamingQuery:
     """Keep one outcome per announced upload: whether the Silver job loaded it within an hour.
 

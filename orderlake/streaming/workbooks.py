@@ -64,14 +64,16 @@ def ingest_workbooks(
         silver_draft.publish()
         _refresh_gold(draft, stage(with_gate_failures(entries.where(F.isnull("problem")), silver)), silver, stage)
 
-    return start(_arrivals(spark, landing, pace), lake, "workbooks_to_gold" if gold else "workbooks_to_silver", load, pace)
+    name = "workbooks_to_gold" if gold else "workbooks_to_silver"
+    return start(_arrivals(spark, landing, pace), lake, name, load, pace)
 
 
 def _arrivals(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
     if is_upload_table(landing):
         return parquet_stream(spark, landing, WORKBOOK_FILES, pace)
     schema = "path string, modificationTime timestamp_ltz, length long, content binary"
-    return as_uploads(pace.reader(spark).format("binaryFile").schema(schema).options(**FOLDER_OPTIONS).load(landing), landing)
+    found = pace.reader(spark).format("binaryFile").schema(schema).options(**FOLDER_OPTIONS).load(landing)
+    return as_uploads(found, landing)
 
 
 def _load_silver(draft: Draft, entries: DataFrame, silver: DataFrame) -> None:
@@ -117,9 +119,10 @@ def bucket_gold_status(spark: SparkSession, root: str) -> DataFrame:
     view = Lake(spark, root).draft()
     silver_sources = view.read(SILVER_SOURCES).select(*BUCKET, F.col("workbook_id").alias("silver_workbook_id"))
     gold_sources = view.read(GOLD_SOURCES).select(*BUCKET, F.col("workbook_id").alias("gold_workbook_id"))
-    sizes = table_sizes({table: view.read(stored) for table, stored in BUCKET_GOLD.items()}, gold_sources.select(*BUCKET))
+    tables = {table: view.read(stored) for table, stored in BUCKET_GOLD.items()}
     return (
-        sizes.join(silver_sources, BUCKET)
+        table_sizes(tables, gold_sources.select(*BUCKET))
+        .join(silver_sources, BUCKET)
         .join(gold_sources, BUCKET)
         .select(*BUCKET, "table_name", "silver_workbook_id", "gold_workbook_id", "row_count", "total_cost")
     )

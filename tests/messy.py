@@ -51,7 +51,7 @@ def _line(chance: random.Random) -> dict:
 
 def _respelled(values: dict, chance: random.Random) -> dict:
     texts = [name for name in TEXT_COLUMNS if values[name] is not None]
-    return {**values, **{name: chance.choice(" \t\xa0") + values[name].upper() + chance.choice(" \n") for name in texts}}
+    return values | {name: chance.choice(" \t\xa0") + values[name].upper() + chance.choice(" \n") for name in texts}
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -66,8 +66,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         lines = [_respelled(values, chance) for values in orders if values["order_id"] == resent][:6]
         lines += [_line(chance) for _ in range(chance.randrange(4))]
         lines += [{**lines[-1], "order_id": f"NEW{upload_id % 9}", "supplier_id": "S9", "order_date": "2025-01-02"}] * 2
-        version = {"upload_id": upload_id, "uploaded_at": datetime(2024, 4, 1) + timedelta(hours=8 * chance.randrange(9))}
-        updates += [{**version, "sheet_row": number, **values} for number, values in enumerate(lines[upload_id % 3 :], 2)]
+        uploaded_at = datetime(2024, 4, 1) + timedelta(hours=8 * chance.randrange(9))
+        for number, values in enumerate(lines[upload_id % 3 :], 2):
+            updates.append({"upload_id": upload_id, "uploaded_at": uploaded_at, "sheet_row": number, **values})
     updates += updates[10:40]
 
     def some_time() -> datetime:
@@ -82,11 +83,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     notices = []
     for notice_id in range(90):
         records = [
-            {"eventTime": f"{moment.isoformat()}Z", "s3": {"bucket": {"name": bucket}, "object": {"key": quote_plus(key)}}}
+            {
+                "eventTime": f"{moment.isoformat()}Z",
+                "s3": {"bucket": {"name": bucket}, "object": {"key": quote_plus(key)}},
+            }
             for bucket, key, moment in chance.choices(uploads, k=chance.randrange(4))
         ]
         payload = json.dumps({"Records": records + records[:1] + [{"s3": {}}]})
-        notices.append({"notice_id": notice_id, "received_at": some_time(), "payload": payload[: chance.choice([None] * 5 + [-1])]})
+        received_at, end = some_time(), chance.choice([None] * 5 + [-1])
+        notices.append({"notice_id": notice_id, "received_at": received_at, "payload": payload[:end]})
     events = [
         {
             "event_id": f"E{number}",

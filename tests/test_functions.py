@@ -123,6 +123,7 @@ def test_counts_from_cells(spark):
 
 
 def test_prices_from_cells(spark):
-    cells = [("2.00005", False), ("-2.00005", False), (".5", False), ("1.2E-3", True), ("1e3", False), ("1" * 15, False)]
+    cells = [("2.00005", False), ("-2.00005", False), (".5", False), ("1.2E-3", True)]
+    cells += [("1e3", False), ("1" * 15, False)]
     expected = [Decimal("2.0001"), Decimal("-2.0001"), Decimal("0.5"), Decimal("0.0012"), None, None]
     assert evaluate(spark, parse_price, cells, "a string, b boolean") == expected

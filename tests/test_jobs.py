@@ -11,7 +11,7 @@ from orderlake.plans.silver import build_silver, narrow_silver
 from orderlake.plans.star import FACT
 from orderlake.queries import dashboard as dashboard_queries
 from orderlake.queries import gold as gold_queries
-from orderlake.queries.inputs import ORDERS, UPDATES
+from orderlake.queries.inputs import ALIASES, ORDERS, UPDATES
 from orderlake.rules import LEGACY, STANDARD, Rulebook
 from orderlake.schemas import RULE_COLUMNS
 from tests.messy import messy_tables
@@ -76,11 +76,18 @@ def test_other_columns_pass_through_and_count_in_the_comparison(spark):
 
 @pytest.mark.parametrize(
     "rules",
-    [LEGACY, Rulebook({"transport_mode": {"Truck": "SEA", "Lorry": "Sea"}}, {"carrier": "UNKNOWN", "buyer_name": "Иван Петров"})],
+    [
+        LEGACY,
+        Rulebook(
+            spellings={"transport_mode": {"Truck": "SEA", "Lorry": "Sea"}},
+            defaults={"carrier": "UNKNOWN", "buyer_name": "Иван Петров"},
+        ),
+    ],
     ids=["legacy", "own"],
 )
 def test_narrow_silver_has_the_rows_of_silver_under_any_rulebook(spark, rules):
-    rows = [line(transport_mode=mode, carrier=carrier) for mode in ("truck", "lorry", "sea") for carrier in (None, "unknown")]
+    modes = ("truck", "lorry", "sea")
+    rows = [line(transport_mode=mode, carrier=carrier) for mode in modes for carrier in (None, "unknown")]
     rows += [line(buyer_name=name) for name in (None, "ИВАН ПЕТРОВ", "nan")] + messy_tables(seed=2)[ORDERS]
     narrow = narrow_silver(frame(spark, rows), ["order_id"], rules).drop("copies")
     assert_same_rows(narrow, build_silver(frame(spark, rows), rules).select(narrow.columns))
@@ -109,7 +116,8 @@ def test_failed_gates_leave_the_last_good_gold(spark, bronze, lake, tmp_path):
     load_silver(spark, deliver(tmp_path / "bad", ORDERS, bad), lake.root)
     before = lake.catalog()
 
-    dimensions, fact, everything = (job(spark, lake.root) for job in (gold.publish_dimensions, gold.publish_fact, gold.refresh_gold))
+    jobs = (gold.publish_dimensions, gold.publish_fact, gold.refresh_gold)
+    dimensions, fact, everything = (job(spark, lake.root) for job in jobs)
     assert dimensions.failures == ("dim_supplier has 1 repeated key(s)",)
     assert fact.failures == ("product_id is null on 1 row(s)",) and fact.tables[FACT].count() == 2
     with pytest.raises(GateError, match="product_id is null.*supplier_id is not unique"):
@@ -155,6 +163,19 @@ def test_command_line_reports_a_failed_gate_in_its_exit_status(spark, lake, tmp_
     assert "gold/dimensions/dim_date" in listed and FACT not in listed
 
 
+def test_command_line_loads_silver_with_an_alias_table(spark, bronze, lake, tmp_path):
+    aliases = deliver(tmp_path, ALIASES, [("transport_mode", "sea", "Ocean", None)])
+    assert main(["silver", bronze, lake.root, "--aliases", aliases]) == 0
+    modes = {mode for (mode,) in tuples(lake.read(SILVER), "transport_mode")}
+    assert modes == {"Truck", "By Road", "Air", "Ocean", "Rail", None}
+
+
+def test_command_line_runs_a_query_and_stores_its_result(spark, bronze, tmp_path):
+    output = str(tmp_path / "result")
+    assert main(["query", "duplicate_report", str(tmp_path / "good"), "--output", output]) == 0
+    assert tuples(spark.read.parquet(output)) == [(6, 5, 1, 0, 1)]
+
+
 def test_command_line_chooses_the_rulebook():
     assert build_parser().parse_args(["silver", "in", "out"]).rules is STANDARD
     assert build_parser().parse_args(["silver", "in", "out", "--legacy-rules"]).rules is LEGACY

@@ -47,15 +47,40 @@ def test_upserts_replace_whole_groups_and_leave_other_files_alone(lake, table):
         lake.draft().upsert("log", table(), ["amount"])
 
 
-def test_a_scattered_table_is_compacted_into_plain_parquet(spark, lake, table, monkeypatch):
-    monkeypatch.setattr(lake_module, "MAX_FOLDERS", 2)
-    for amount in range(3):
+def test_a_scattered_table_is_folded_as_it_grows_and_compacts_into_plain_parquet(spark, lake, table, monkeypatch):
+    monkeypatch.setattr(lake_module, "MAX_LOOSE_FOLDERS", 2)
+    lake.write("fact_a", table(("a", -1), ("b", -1), ("only 3", -1)))
+    (first,) = lake.draft().folders()["fact_a"]
+    for amount in range(5):
         draft = lake.draft()
         draft.upsert("fact_a", table(("a", amount), (f"only {amount}", amount)), ["id"])
         draft.publish()
+    expected = [("a", 4), ("b", -1), *[(f"only {amount}", amount) for amount in range(5)]]
+    folders = lake.draft().folders()["fact_a"]
+    assert (folders[0], len(folders)) == (first, 4)
+    assert tuples(lake.read("fact_a")) == expected
+
+    lake.compact("fact_a")
     (folder,) = lake.draft().folders()["fact_a"]
     assert "/gold/facts/fact_a/" in folder
-    assert tuples(spark.read.parquet(folder)) == [("a", 2), ("only 0", 0), ("only 1", 1), ("only 2", 2)]
+    assert tuples(spark.read.parquet(folder)) == expected
+
+
+def test_only_replaced_and_unpublished_folders_are_unused(lake, table):
+    lake.write("dim_a", table(("old", 1)))
+    abandoned, draft = lake.draft(), lake.draft()
+    abandoned.append("dim_a", table(("never seen", 2)))
+    draft.replace("dim_a", table(("new", 3)))
+    draft.upsert("dim_a", table(("new", 4)), ["id"])
+    draft.publish()
+    assert lake.unused_folders() == [f"file:{folder}" for folder in abandoned.folders()["dim_a"]]
+
+
+def test_added_rows_may_lack_a_column(lake, table):
+    draft = lake.draft()
+    draft.append("log", table(("a", 1)))
+    draft.append("log", table(("b", 2)).drop("amount"))
+    assert tuples(draft.read("log")) == [("a", 1), ("b", None)]
 
 
 def test_jobs_may_share_a_lake_but_not_a_table(lake, table):

@@ -30,7 +30,7 @@ def test_the_newest_version_wins_and_other_rows_keep_their_lineage(spark, lake,
     for path in (newer, older, newer):
         merge_updates(spark, path, lake.root)
 
-    merged = lake.read(SILVER).selectExpr("order_id", "quantity_received", "upload_id", "etl_batch_id = 'first' AS kept")
+    merged = lake.read(SILVER).selectExpr("order_id", "quantity_received", "upload_id", "etl_batch_id = 'first'")
     assert tuples(merged) == [("A", 7, 1, False), ("B", 10, None, True), ("C", 10, 2, False), (None, 10, None, True)]
     assert tuples(lake.read(UPDATES_WITHOUT_ORDER), "upload_id", "defect_count") == [(1, 9)]
 

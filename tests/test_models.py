@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from orderlake.models import attribution, segments
+from orderlake.models import attribution, forecast, segments
 from orderlake.queries import analysis, dashboard, predictions
 from orderlake.queries.inputs import ORDERS, lines
 from tests.messy import messy_tables
@@ -55,7 +55,8 @@ def test_rejected_orders_are_ranked_first(spark, data_root, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_predicted_lead_times_beat_the_promise(spark, data_root, scale):
     scored = predictions.lead_time_prediction(spark, data_root / scale).toPandas().dropna()
-    error, promise_error = ((scored[days] - scored.actual_days).abs().mean() for days in ("predicted_days", "promised_days"))
+    error = (scored.predicted_days - scored.actual_days).abs().mean()
+    promise_error = (scored.promised_days - scored.actual_days).abs().mean()
     assert error <= 0.93 * promise_error
 
 
@@ -77,7 +78,8 @@ def test_scored_orders_and_their_outcomes_follow_from_silver(spark, messy_dir):
             was_rejected = "Rejected" in statuses if statuses & {"Rejected", "Passed"} else None
             expected["late_probability"].append((order_id, was_late))
             expected["rejection_probability"].append((order_id, was_rejected))
-            expected["predicted_days"].append((order_id, took if took >= 0 else None, None if pd.isna(promised) else promised))
+            days = (took if took >= 0 else None, None if pd.isna(promised) else promised)
+            expected["predicted_days"].append((order_id, *days))
     for name, model in ORDER_MODELS.items():
         scored = tuples(model(spark, messy_dir, cutoff))
         assert [row[:-1] for row in scored] == expected[name]
@@ -91,7 +93,7 @@ def test_predictions_ignore_what_happens_to_the_scored_orders(spark, data_root,
     hindsight = {"actual_delivery": "2025-12-31", "quantity_received": 1, "defect_count": 99, "order_status": "Lost"}
     rows = []
     for row in read_rows(data_dir, ORDERS):
-        altered = [{**row, **hindsight, "inspection_status": "Rejected", "remarks": remark} for remark in ("one", "two")]
+        altered = [{**row, **hindsight, "inspection_status": "Rejected", "remarks": note} for note in ("one", "two")]
         rows += altered if row["order_id"] in before else [row]
     deliver(tmp_path, ORDERS, rows)
     assert dict(tuples(model(spark, tmp_path), "order_id", name)) == pytest.approx(before, abs=1e-9)
@@ -113,19 +115,33 @@ def test_models_give_no_rows_for_no_rows(spark, tmp_path):
         assert query(spark, tmp_path).collect() == []
 
 
+def mid_month(month: int) -> str:
+    return f"{2021 + month // 12}-{month % 12 + 1:02d}-15"
+
+
+def test_the_booked_forecast_leaves_out_what_will_still_be_on_its_way(spark, tmp_path):
+    waits = [(month, month + wait) for month in range(42) for wait in (0, 1, 2, 3)] + [(42, 60)]
+    deliver(tmp_path, ORDERS, [line(order_date=mid_month(at), actual_delivery=mid_month(by)) for at, by in waits])
+    for as_booked, expected in ((False, [80] * 6), (True, [80, 80, 80, 60, 40, 20])):
+        months = forecast.category_spend_forecast(lines(spark, tmp_path, "category"), date(2024, 7, 1), 6, as_booked)
+        assert [row[-1] for row in tuples(months)] == pytest.approx(expected)
+
+
 def test_the_forecast_continues_growth_and_season_whatever_follows_the_cutoff(spark, tmp_path):
     def price(month: int) -> float:
         return round(100 * 1.01**month * (3 if month % 12 == 9 else 1), 4)
 
-    rows = [line(order_date=f"{2021 + month // 12}-{month % 12 + 1:02d}-15", unit_cost=price(month)) for month in range(42)]
+    rows = [line(order_date=mid_month(month), unit_cost=price(month)) for month in range(42)]
     rows[20] = {**rows[20], "quantity_received": 10_000}
     rows += [line(order_date="2024-07-01", unit_cost=10**6), line(order_date="2024-08-01", category="Too New")]
-    rows += [line(order_date="2019-01-01", category=None), line(order_date="2024-06-01", category="Refunds", unit_cost=-5)]
-    deliver(tmp_path, ORDERS, rows)
+    rows += [line(order_date="2019-01-01", category=None)]
+    rows += [line(order_date="2024-06-01", category="Refunds", unit_cost=-5)]
+    deliver(tmp_path, ORDERS, [{**row, "actual_delivery": row["order_date"]} for row in rows])
     result = tuples(predictions.category_spend_forecast(spark, tmp_path))
     assert [row[0] for row in result] == ["Hardware"] * 6 + ["Refunds"] * 6 + [None] * 6
     assert (result[0][1], result[0][2], float(result[0][3])) == ("2024-07", 10**7, pytest.approx(10 * price(30)))
-    assert [row[4] for row in result] == pytest.approx([10 * price(month) for month in range(42, 48)] + [0] * 12, rel=1e-4)
+    expected = [10 * price(month) for month in range(42, 48)] + [0] * 12
+    assert [row[4] for row in result] == pytest.approx(expected, rel=1e-4)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -141,7 +157,8 @@ def test_segments_explain_much_of_the_spread(spark, data_root, scale):
 @pytest.mark.parametrize("points", [1, 2])
 def test_equal_suppliers_share_a_segment(spark, points):
     rows = [(f"S{number}", 0.1, float(number % points), 0.0, 1.0) for number in range(6)] + [(None, 9.0, 9.0, 9.0, 9.0)]
-    performance = frame(spark, rows, ", ".join(["supplier_id string", *[f"{name} double" for name in segments.FIGURES]]))
+    schema = ", ".join(["supplier_id string", *[f"{name} double" for name in segments.FIGURES]])
+    performance = frame(spark, rows, schema)
     pairs = set(tuples(segments.supplier_segments(performance), "avg_delivery_delay_days", "segment"))
     assert len(pairs) == len({segment for _, segment in pairs}) == points
 
@@ -154,9 +171,15 @@ def test_delay_effects_equal_the_dense_ridge_solution(spark, data_dir, max_direc
     delays = np.array([row["delivery_delay_days"] for row in fact])
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (delays - delays.mean()))
 
-    result = attribution.delay_attribution(lines(spark, data_dir, *attribution.FACTORS), max_direct_levels=max_direct_levels)
+    silver = lines(spark, data_dir, *attribution.FACTORS)
+    result = attribution.delay_attribution(silver, max_direct_levels=max_direct_levels)
     assert {row[:2]: row[2:] for row in tuples(result)} == {
-        level: (rows.sum(), pytest.approx(rows @ delays / rows.sum()), pytest.approx(delays.mean()), pytest.approx(effect, abs=0.005))
+        level: (
+            rows.sum(),
+            pytest.approx(rows @ delays / rows.sum()),
+            pytest.approx(delays.mean()),
+            pytest.approx(effect, abs=0.005),
+        )
         for level, rows, effect in zip(levels, design.T, effects)
     }
 
@@ -168,7 +191,9 @@ def test_sketched_counts_are_close_to_the_exact_ones(spark, data_dir):
     estimated = by_group(dicts(dashboard.approx_order_counts(spark, data_dir)))
     exact = by_group(run_statement(data_dir, "exact_order_counts"))
     assert estimated.keys() == exact.keys()
-    counts = [(estimated[group][f"approx_{name}"], exact[group][name]) for group in exact for name in ("orders", "products")]
+    counts = [
+        (estimated[group][f"approx_{name}"], exact[group][name]) for group in exact for name in ("orders", "products")
+    ]
     assert all(abs(estimate - true) <= (max(0.05 * true, 2) if true else 0) for estimate, true in counts)
 
 

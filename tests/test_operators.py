@@ -37,7 +37,8 @@ def test_typed_dates_are_only_cast(spark):
 
 @pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_spellings_are_broadcast_only_if_they_fit(spark, capsys, limit, strategy):
-    spellings = frame(spark, [("mode", "Truck", "Road")], "field_name string, variant_text string, canonical_text string")
+    schema = "field_name string, variant_text string, canonical_text string"
+    spellings = frame(spark, [("mode", "Truck", "Road")], schema)
     result = map_values_from_table(frame(spark, [("Truck",), ("Air",), (None,)], "mode string"), spellings, limit)
     result.explain()
     assert strategy in capsys.readouterr().out
@@ -101,7 +102,8 @@ def test_ranking_and_running_totals_span_many_partitions(spark):
     chance = random.Random(1)
     rows = [(number, Decimal(chance.randrange(50) * 10**24 + 1).scaleb(-4)) for number in range(3000)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = rank_rows(frame(spark, rows, "id int, amount decimal(38,4)"), [F.desc("amount"), F.asc("id")], "amount")
+        amounts = frame(spark, rows, "id int, amount decimal(38,4)")
+        ranked = rank_rows(amounts, [F.desc("amount"), F.asc("id")], "amount")
         result = tuples(ranked, "ranking", "id", "running_total", "grand_total")
     rows.sort(key=lambda row: (-row[1], row[0]))
     sums = [Decimal(f"{units}E-4") for units in accumulate(int(amount.scaleb(4)) for _, amount in rows)]
@@ -110,14 +112,16 @@ def test_ranking_and_running_totals_span_many_partitions(spark):
 
 def test_ranking_puts_nulls_last_and_can_stop_at_the_top(spark):
     rows = frame(spark, [(None, 5), ("b", 5), ("a", None), ("c", 9)], "name string, score int")
-    assert tuples(rank_descending(rows, F.col("score"), "name"), "ranking", "name") == [(1, "c"), (2, "b"), (3, None), (4, "a")]
+    ranked = rank_descending(rows, F.col("score"), "name")
+    assert tuples(ranked, "ranking", "name") == [(1, "c"), (2, "b"), (3, None), (4, "a")]
     assert tuples(rank_descending(rows, F.col("score"), "name", top=2), "ranking", "name") == [(1, "c"), (2, "b")]
 
 
 def test_lower_median_within_and_across_bands(spark):
     chance = random.Random(2)
+    levels = [1, 10**6, 10**6, 10**17]
     groups = {
-        size: [Decimal(chance.choice([1, 10**6, 10**6, 10**17]) + chance.randrange(900)).scaleb(-4) for _ in range(size)]
+        size: [Decimal(chance.choice(levels) + chance.randrange(900)).scaleb(-4) for _ in range(size)]
         for size in range(1, 60)
     }
     rows = frame(spark, [(size, price) for size in groups for price in groups[size]], "id int, price decimal(18,4)")

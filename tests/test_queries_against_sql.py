@@ -1,21 +1,16 @@
 """Every query that SQL can state is compared with DuckDB: on sample tables, on messy ones and on empty ones."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from orderlake.queries import analysis, audits, dashboard, gold, silver, statements, streams, updates
+from orderlake.queries import statements
+from orderlake.queries.catalog import QUERIES
 from orderlake.queries.inputs import RAW_SCHEMAS
 from orderlake.schemas import LINEAGE_COLUMNS
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, deliver, dicts, run_statement
 
-QUERIES = {
-    name: function
-    for module in (silver, gold, audits, dashboard, analysis, updates, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
 STATED = sorted(statements.names() & set(QUERIES))
 STATED_BUT_FOR_LINEAGE = {
     "silver_orders": "silver_rows",
@@ -36,14 +31,27 @@ def data_dir(request, data_root, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future rows of the selected queries. Small queries leave most cores idle, so several run at a time."""
+
+    def rows_of(name: str) -> list[dict]:
+        return dicts(QUERIES[name](spark, str(data_dir)))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(rows_of, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), run_statement(data_dir, name))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_statement(data_dir, name))
 
 
 @pytest.mark.parametrize("name", STATED_BUT_FOR_LINEAGE)
-def test_silver_matches_its_statement_and_has_lineage(spark, data_dir, name):
-    rows = dicts(QUERIES[name](spark, str(data_dir)))
+def test_silver_matches_its_statement_and_has_lineage(results, data_dir, name):
+    rows = results[name].result()
     lineage = [row.pop(column) for row in rows for column in LINEAGE_COLUMNS]
     assert None not in lineage
     assert_same_rows(rows, run_statement(data_dir, STATED_BUT_FOR_LINEAGE[name]))

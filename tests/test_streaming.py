@@ -98,9 +98,10 @@ def record(time="2025-01-02T03:04:05.000Z", bucket="b", key="k"):
 def test_unusable_payloads_are_kept_with_their_reason(spark):
     # Messages spoiled on purpose for this test.
     whole = json.dumps({"Records": [record()]})
-    payloads = dict.fromkeys(["", whole[:-1], whole[:-2], whole + " x", f"{whole},{whole}", whole.replace('"', "'")], "not_json")
-    payloads |= dict.fromkeys(['{"Event": "Test"}', '{"Records": []}', '{"Records": 5}', "null", f"[{whole}]"], "no_records")
-    payloads[json.dumps({"Records": record()})] = "no_records"
+    not_json = ["", whole[:-1], whole[:-2], whole + " x", f"{whole},{whole}", whole.replace('"', "'")]
+    no_records = ['{"Event": "Test"}', '{"Records": []}', '{"Records": 5}', "null", f"[{whole}]"]
+    no_records.append(json.dumps({"Records": record()}))
+    payloads = dict.fromkeys(not_json, "not_json") | dict.fromkeys(no_records, "no_records")
     notices = frame(spark, [(1, datetime(2025, 1, 1), payload) for payload in payloads], UPLOAD_NOTICES)
     assert tuples(notice_records(notices), "evidence", "problem") == sorted(payloads.items())
 
@@ -128,7 +129,8 @@ def test_gold_follows_silver_and_survives_bad_late_and_interrupted_loads(spark,
         workbooks.ingest_workbooks(spark, landing, lake.root, gold=True, pace=FILE_BY_FILE).awaitTermination()
 
     def facts():
-        return tuples(workbooks.bucket_gold_status(spark, lake.root).where(F.col("table_name") == FACT).drop("table_name"))
+        status = workbooks.bucket_gold_status(spark, lake.root)
+        return tuples(status.where(F.col("table_name") == FACT).drop("table_name"))
 
     run(upload(1, workbook(line()), day=2), upload(2, workbook(line()), "west"), upload(3, b"", "north"))
     assert facts() == [("east", 1, 1, 1, Decimal(25)), ("west", 2, 2, 1, Decimal(25))]
@@ -183,7 +185,8 @@ def test_sample_buckets_end_with_their_newest_fitting_workbook(spark, data_root)
     assert_same_rows(streams.stream_silver_ingest(spark, data_dir).drop(*LINEAGE_COLUMNS), expected)
     status = tuples(streams.stream_gold_refresh(spark, data_dir))
     assert len(status) == 9 * len(newest_passing)
+    cost_of = {key: sum(row["total_cost"] or 0 for row in rows) for key, rows in rows_of.items()}
     assert [row for row in status if row[1] == FACT] == sorted(
-        (bucket, FACT, newest_loadable[bucket], key, len(rows_of[key]), sum(row["total_cost"] or 0 for row in rows_of[key]))
+        (bucket, FACT, newest_loadable[bucket], key, len(rows_of[key]), cost_of[key])
         for bucket, key in newest_passing.items()
     )

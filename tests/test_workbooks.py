@@ -75,7 +75,8 @@ def test_every_kind_of_cell(spark):
         "unit_cost": ("7.12345", Decimal("7.1235")),
         "shipping_cost": (number("1.5E-2"), Decimal("0.015")),
     }
-    values = {**line(), **{name: cell for name, (cell, _) in cells.items()}, "zone": "b", "a": 5, "gap": "null", "": "x"}
+    values = {**line(), **{name: cell for name, (cell, _) in cells.items()}}
+    values |= {"zone": "b", "a": 5, "gap": "null", "": "x"}
     shared = ['<r><t>Acme</t></r><r><t xml:space="preserve"> &amp; Co </t></r><rPh><t>akume</t></rPh>']
     content = workbook(values, headers=["Zone", *ORDER_COLUMNS, "", "Gap", "A"], shared=shared)
     expected = {**line(), **{name: value for name, (_, value) in cells.items()}}
@@ -104,7 +105,8 @@ def test_cells_and_rows_without_addresses(spark):
         return "<row>" + "".join(f'<c t="inlineStr"><is><t>{value}</t></is></c>' for value in values) + "</row>"
 
     tab = f'<worksheet xmlns="{MAIN}"><sheetData>{row(ORDER_COLUMNS)}{row(["A", "TBD"])}</sheetData></worksheet>'
-    assert tuples(bronze_rows(blocks_of(spark, package(tab))), "sheet_row", "order_id", "order_date") == [(2, "A", "TBD")]
+    rows = bronze_rows(blocks_of(spark, package(tab)))
+    assert tuples(rows, "sheet_row", "order_id", "order_date") == [(2, "A", "TBD")]
 
 
 def test_a_long_sheet_comes_back_whole(spark):

@@ -20,7 +20,8 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 BUILT_IN_DATE, CUSTOM_DATE, DAYS_LABEL = 1, 2, 3
 _STYLES = (
     f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>'
-    '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
+    '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
+    '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
     '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
 )
 
@@ -63,7 +64,9 @@ def package(first_tab: str, shared: Sequence[str] = (), from_1904: bool = False)
     """A workbook whose first tab is stored as ``sheet2.xml``, behind a decoy in ``sheet1.xml``."""
 
     def links(**targets: tuple[str, str]) -> str:
-        items = [f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()]
+        items = [
+            f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        ]
         return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
     parts = {
@@ -108,7 +111,8 @@ def read_plainly(content: bytes) -> tuple[str, list[dict]]:
         grid = _grid(zipfile.ZipFile(io.BytesIO(content)))
     except zipfile.BadZipFile:
         return "unreadable", []
-    names = {letters: text.strip().lower().replace(" ", "_") for letters, text in grid.pop(1, {}).items() if text.strip()}
+    headers = grid.pop(1, {})
+    names = {letters: text.strip().lower().replace(" ", "_") for letters, text in headers.items() if text.strip()}
     if len(set(names.values())) < len(names):
         return "duplicate_header", []
     if not set(ORDER_COLUMNS) <= set(names.values()):
@@ -141,7 +145,8 @@ def _grid(archive: zipfile.ZipFile) -> dict[int, dict[str, str]]:
         return "".join(node.data for piece in element.getElementsByTagName(tag) for node in piece.childNodes)
 
     tab = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    (link,) = [link for link in elements("xl/_rels/workbook.xml.rels", "Relationship") if link.getAttribute("Id") == tab]
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    (link,) = [link for link in links if link.getAttribute("Id") == tab]
     from_1904 = elements("xl/workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     shared = [text_of(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
