@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import total
-from orderlake.jobs.silver import SILVER, load_silver, with_gate_failures, workbook_log
+from orderlake.jobs.silver import SILVER, load_silver, publish_silver, with_gate_failures, workbook_log
 from orderlake.operators.checkpoints import settle, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
 from orderlake.operators.gates import GateError, key_report, require_not_null, require_unique
@@ -82,7 +82,7 @@ def publish_fact(spark: SparkSession, root: str) -> Outcome:
     """Build the fact from stored Silver, audit it, and publish it with its audit unless a dimension id is null."""
     draft = Lake(spark, root).draft()
     fact = draft.replace(FACT, procurement_fact(draft.read(SILVER)))
-    _forget_running_totals(draft)
+    _forget_old_fact(draft)
     audit = draft.replace(FACT_AUDIT, fact_audit(fact))
     failures = _run_gates(spark, [partial(require_not_null, fact, DIMENSION_KEYS)])
     return _conclude(draft, Outcome({FACT: fact}, audit, failures))
@@ -108,7 +108,7 @@ def refresh_gold(spark: SparkSession, root: str) -> Outcome:
     draft = Lake(spark, root).draft()
     silver = draft.read(SILVER)
     star = draft.replace_all({**all_dimensions(silver), FACT: procurement_fact(silver)})
-    _forget_running_totals(draft)
+    _forget_old_fact(draft)
     gates = [partial(require_not_null, star[FACT], DIMENSION_KEYS)]
     gates += [partial(require_unique, star[name], key) for name, key in KEY_OF_DIMENSION.items()]
     failures, kpis = side_by_side(
@@ -138,8 +138,7 @@ def backfill(spark: SparkSession, source: str, root: str, rules: Rulebook = STAN
         orders = stage(standardize_orders(bronze_rows(blocks).drop("sheet_row"), rules))
         entries = draft.replace(BACKFILL_LOG, with_gate_failures(workbook_log(blocks), orders))
         accepted = join_on(orders, entries.where(is_accepted).select("workbook_id"), ["workbook_id"], "left_semi")
-        draft.replace(SILVER, enrich_orders(drop_duplicate_rows(accepted.drop("workbook_id")), rules))
-    draft.publish()
+        publish_silver(draft, enrich_orders(drop_duplicate_rows(accepted.drop("workbook_id")), rules))
     outcome = refresh_gold(spark, root)
     counts = entries.agg(
         F.count_if(is_accepted).alias("accepted_workbooks"), F.count_if(~is_accepted).alias("rejected_workbooks")
@@ -161,10 +160,10 @@ def _run_gates(spark: SparkSession, gates: Iterable[Callable[[], None]]) -> tupl
     return tuple(filter(None, side_by_side(spark, [partial(failure_of, gate) for gate in gates])))
 
 
-def _forget_running_totals(draft: Draft) -> None:
-    """Totals kept by merges describe the fact that is being replaced. The next merge starts them afresh."""
-    for kpi in KPI_TABLES:
-        draft.forget(kpi.totals_table)
+def _forget_old_fact(draft: Draft) -> None:
+    """Drop the audit and the running totals of the fact that is being replaced. The next merge starts new totals."""
+    for table in (FACT_AUDIT, *[kpi.totals_table for kpi in KPI_TABLES]):
+        draft.forget(table)
 
 
 def _conclude(draft: Draft, outcome: Outcome) -> Outcome:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs.silver import SILVER
+from orderlake.jobs.silver import NEWEST_VERSIONS, SILVER
 from orderlake.operators.checkpoints import Stage, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
 from orderlake.operators.joins import join_on
@@ -25,8 +25,6 @@ from orderlake.schemas import BRONZE, ORDER_UPDATES
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import read_declared, spread
 
-# The cleaned rows of the newest version of every order that a sheet has ever named.
-NEWEST_VERSIONS = "newest_order_versions"
 UPDATES_WITHOUT_ORDER = "updates_without_order"
 
 
@@ -37,6 +35,7 @@ def seed_fact(
     draft = Lake(spark, root).draft()
     bronze = spread(read_declared(spark, bronze_path, BRONZE))
     draft.replace(FACT, procurement_fact(narrow_silver(bronze, CARRIED_COLUMNS, rules)))
+    draft.forget(NEWEST_VERSIONS)
     side_by_side(spark, [partial(_start_totals, draft, kpi) for kpi in kpis])
     draft.publish()
 

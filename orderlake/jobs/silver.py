@@ -14,7 +14,7 @@ from orderlake.plans.silver import build_silver, workbook_silver
 from orderlake.plans.star import gate_failure, key_gate_report
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, NAME_ALIASES
-from orderlake.sources.lake import Lake
+from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import read_declared, spread
 from orderlake.sources.workbooks import LOADABLE, bronze_rows, decode_workbooks, workbook_files
 
@@ -22,6 +22,9 @@ SILVER = "silver_orders"
 WORKBOOK_SILVER = "silver_workbook_orders"
 WORKBOOK_LOG = "workbook_log"
 
+# Kept by merges: the cleaned rows of the newest version of every order that a follow-up sheet has named.
+NEWEST_VERSIONS = "newest_order_versions"
+
 log = logging.getLogger(__name__)
 
 
@@ -51,13 +54,21 @@ def load_silver(
     run = run or Run()
     bronze = read_declared(spark, bronze_path, BRONZE)
     aliases = read_declared(spark, aliases_path, NAME_ALIASES) if aliases_path else None
-    stored = Lake(spark, root).write(SILVER, build_silver(spread(bronze), rules, run, aliases))
+    stored = publish_silver(Lake(spark, root).draft(), build_silver(spread(bronze), rules, run, aliases))
     rows_read, rows_written = side_by_side(spark, [bronze.count, stored.count])
     load = SilverLoad(run.batch_id, rows_read, rows_read - rows_written, rows_written)
     log.info("%s", load)
     return load
 
 
+def publish_silver(draft: Draft, silver: DataFrame) -> DataFrame:
+    """Publish a draft with a new Silver. The sheets merged into the old one are forgotten along with it."""
+    stored = draft.replace(SILVER, silver)
+    draft.forget(NEWEST_VERSIONS)
+    draft.publish()
+    return stored
+
+
 def load_workbooks(
     spark: SparkSession, source: str, root: str, rules: Rulebook = STANDARD, run: Run | None = None
 ) -> DataFrame:

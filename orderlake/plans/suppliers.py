@@ -43,9 +43,9 @@ def supplier_identity_groups(sightings: DataFrame, fact: DataFrame) -> DataFrame
     """
     name_key = F.regexp_replace(F.lower("supplier_name"), r"[^\p{L}\p{Nd}]+", "").alias("name_key")
     sightings = settle(keep_present(sightings, "supplier_id").select("supplier_id", name_key).distinct())
-    named = sightings.where(F.col("name_key") != "")
-    anchors = named.groupBy("name_key").agg(F.min("supplier_id").alias("anchor_id"))
-    roots = connected_components(join_on(named, anchors, ["name_key"]), "supplier_id", "anchor_id")
+    with_name = sightings.where(F.col("name_key") != "")
+    anchors = with_name.groupBy("name_key").agg(F.min("supplier_id").alias("anchor_id"))
+    roots = connected_components(join_on(with_name, anchors, ["name_key"]), "supplier_id", "anchor_id")
 
     costs = keep_present(fact, "supplier_id").select("supplier_id", "procurement_cost")
     members = settle(

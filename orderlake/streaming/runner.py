@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.operators.checkpoints import Stage, staging
+from orderlake.sources.files import all_matches
 from orderlake.sources.lake import Draft, Lake
 
 BatchHandler = Callable[[DataFrame, Draft, Stage], object]
@@ -55,6 +56,15 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
+def has_run(lake: Lake, name: str) -> bool:
+    """Whether the stream has been started on this lake before."""
+    return bool(all_matches(lake.spark, _checkpoint(lake, name)))
+
+
+def _checkpoint(lake: Lake, name: str) -> str:
+    return f"{lake.root}/_streams/{name}"
+
+
 def start(stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Let ``handle`` prepare a draft from each micro-batch, and publish that with the batch's number.
 
@@ -72,5 +82,5 @@ def start(stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, pace:
             handle(batch, draft, stage)
         draft.publish({stream_id: number})
 
-    writer = stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", f"{lake.root}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", _checkpoint(lake, name))
     return writer.trigger(**pace.trigger()).start()

@@ -17,7 +17,7 @@ from orderlake.plans.star import DIMENSION_COLUMNS
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import DIMENSION_KEYS, DIMENSIONS, ORDER_COLUMNS, ORDER_UPDATES
 from orderlake.sources.lake import Draft, Lake
-from orderlake.streaming.runner import CATCH_UP, Pace, first_arrivals, parquet_stream, start
+from orderlake.streaming.runner import CATCH_UP, Pace, first_arrivals, has_run, parquet_stream, start
 
 SHEET_ROW = ("upload_id", "sheet_row")
 
@@ -35,7 +35,11 @@ def append_to_silver(
     """Build up Silver from the sheets alone, adding each distinct cleaned row once, whichever sheets carry it.
 
     The stream remembers a 32-byte digest of every row that it has passed, so a batch never reads the stored table.
+    It therefore refuses a lake whose Silver it did not start.
     """
+    lake, name = Lake(spark, root), "silver_append"
+    if lake.draft().has(SILVER) and not has_run(lake, name):
+        raise ValueError(f"{root} already holds Silver rows, which this stream would add a second time")
     orders = standardize_orders(parquet_stream(spark, updates_path, ORDER_UPDATES, pace).select(*ORDER_COLUMNS), rules)
     content = digest(*[F.col(column).cast("string") for column in ORDER_COLUMNS])
     unseen = first_arrivals(orders.withColumn("_content", content), ["_content"]).drop("_content")
@@ -43,7 +47,7 @@ def append_to_silver(
     def append(batch: DataFrame, draft: Draft, _: Stage) -> None:
         draft.append(SILVER, enrich_orders(batch, rules))
 
-    return start(unseen, Lake(spark, root), "silver_append", append, pace)
+    return start(unseen, lake, name, append, pace)
 
 
 def merge_arriving_updates(

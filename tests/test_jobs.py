@@ -12,8 +12,9 @@ from orderlake.plans.star import FACT
 from orderlake.queries import dashboard as dashboard_queries
 from orderlake.queries import gold as gold_queries
 from orderlake.queries.inputs import ALIASES, ORDERS, UPDATES
+from orderlake.queries.silver import stamp_lineage
 from orderlake.rules import LEGACY, STANDARD, Rulebook
-from orderlake.schemas import RULE_COLUMNS
+from orderlake.schemas import LINEAGE_COLUMNS, RULE_COLUMNS
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, deliver, dicts, frame, line, sheet, stop_before_publishing, tuples
 
@@ -69,6 +70,11 @@ def test_gold_of_the_worked_example(spark, bronze, lake):
     assert lake.read("dim_date").count() == 47
 
 
+def test_all_rows_of_a_run_get_one_stamp(spark, bronze, tmp_path):
+    stamps = tuples(stamp_lineage(spark, tmp_path / "good"), *LINEAGE_COLUMNS)
+    assert stamps == stamps[:1] * 5 and None not in stamps[0]
+
+
 def test_other_columns_pass_through_and_count_in_the_comparison(spark):
     rows = frame(spark, [line(), line()]).selectExpr("*", "cast(monotonically_increasing_id() AS string) AS `p.o.`")
     assert build_silver(rows).select("`p.o.`").count() == 2

@@ -35,6 +35,14 @@ def test_the_newest_version_wins_and_other_rows_keep_their_lineage(spark, lake,
     assert tuples(lake.read(UPDATES_WITHOUT_ORDER), "upload_id", "defect_count") == [(1, 9)]
 
 
+def test_a_reloaded_silver_is_not_held_to_the_sheets_merged_before(spark, lake, tmp_path, sheets):
+    history = deliver(tmp_path, ORDERS, [line()])
+    for upload_id, day in ((2, "2025-02-01"), (1, "2025-01-01")):
+        load_silver(spark, history, lake.root)
+        merge_updates(spark, sheets(sheet(upload_id, day, line())), lake.root)
+    assert tuples(lake.read(SILVER), "upload_id") == [(1,)]
+
+
 def test_merging_needs_something_to_merge_into(spark, lake, sheets):
     with pytest.raises(LookupError):
         merge_updates(spark, sheets([]), lake.root)

@@ -91,6 +91,12 @@ def test_a_running_stream_publishes_after_each_batch_with_the_recommended_settin
         query.stop()
 
 
+def test_appending_refuses_a_silver_table_from_elsewhere(spark, lake, tmp_path):
+    lake.write(SILVER, frame(spark, [line()]))
+    with pytest.raises(ValueError, match="already holds Silver rows"):
+        updates.append_to_silver(spark, deliver(tmp_path, UPDATES, []), lake.root)
+
+
 def record(time="2025-01-02T03:04:05.000Z", bucket="b", key="k"):
     return {"eventTime": time, "s3": {"bucket": {"name": bucket}, "object": {"key": key}}}
 

@@ -9,7 +9,7 @@ from orderlake.jobs.silver import SILVER, WORKBOOK_LOG, WORKBOOK_SILVER, load_wo
 from orderlake.plans.profiling import infer_date_layouts
 from orderlake.plans.star import FACT
 from orderlake.queries import workbooks as queries
-from orderlake.queries.inputs import UPDATES, WORKBOOKS
+from orderlake.queries.inputs import UPDATES, WORKBOOKS, path_of
 from orderlake.schemas import LINEAGE_COLUMNS, ORDER_COLUMNS, WORKBOOK_FILES
 from orderlake.sources.workbooks import bronze_rows, decode_workbooks, intake_report, sheet_cells, workbook_files
 from tests.support import assert_same_rows, deliver, dicts, frame, line, read_rows, run_statement, tuples
@@ -232,3 +232,21 @@ def test_silver_from_sample_workbooks_matches_sql_over_the_plain_rows(spark, dat
     assert_same_rows(silver.drop(*LINEAGE_COLUMNS), list(expected.values()))
     loads = tuples(silver.select("workbook_id", *LINEAGE_COLUMNS).distinct())
     assert len(loads) == len({key for key, *_ in loads}) == len({uuid.UUID(batch_id) for _, batch_id, _ in loads})
+
+
+def test_backfill_of_the_sample_equals_the_rows_of_the_workbooks_that_sql_lets_pass(spark, data_root, sample, tmp_path):
+    rows = {(key, row["sheet_row"]): {"upload_id": key, **row} for key, (_, rows) in sample.items() for row in rows}
+    deliver(tmp_path, UPDATES, rows.values())
+    rejected = {key for key, (status, _) in sample.items() if status != "loadable"}
+    rejected |= {row["upload_id"] for row in run_statement(tmp_path, "upload_gate_report") if not row["passed"]}
+    expected = {}
+    for row in run_statement(tmp_path, "enriched_rows"):
+        workbook_id, sheet_row, _ = row.pop("upload_id"), row.pop("sheet_row"), row.pop("uploaded_at")
+        row["extra_cells"] = rows[workbook_id, sheet_row]["extra_cells"]
+        if workbook_id not in rejected:
+            expected[repr(row)] = row
+
+    outcome = backfill(spark, path_of(data_root / "sf0.1", WORKBOOKS), str(tmp_path / "lake"))
+    assert_same_rows(outcome.tables[SILVER].drop(*LINEAGE_COLUMNS), list(expected.values()))
+    counts = set(tuples(outcome.report, "accepted_workbooks", "rejected_workbooks"))
+    assert counts == {(len(sample) - len(rejected), len(rejected))}
