@@ -108,7 +108,7 @@ def _risk(book: DataFrame, outcome: str, name: str, factors: Sequence[str], prio
     probability = F.lit((happened + 1) / (known + 2))
     if 0 < happened < known:
         book = _with_features(book, factors, prior_orders)
-        model = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-5).fit(keep_present(book, "label"))
+        model = LogisticRegression(regParam=_PENALTY, maxIter=20).fit(keep_present(book, "label"))
         book, probability = model.transform(book), vector_to_array("probability")[1]
     return book.where(~F.col("is_past")).select("order_id", outcome, probability.alias(name))
 

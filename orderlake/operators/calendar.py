@@ -10,6 +10,7 @@ from orderlake.functions.numbers import total
 from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.joins import union_all
+from orderlake.operators.parallel import before_expanding
 
 
 def date_bounds(frame: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +54,7 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
     series = settle(series)
     amounts = [column for column in series.columns if column not in (*keys, step)]
     bounds = {"_first": series.agg(F.min(step)).scalar(), "_last": series.agg(F.max(step)).scalar()}
-    groups = series.select(*keys).distinct().withColumns(bounds)
+    groups = before_expanding(series.select(*keys).distinct(), *keys).withColumns(bounds)
     grid = groups.select(*keys, F.explode(F.sequence("_first", "_last")).alias(step))
     return (
         union_all([series.where(F.col(step).isNotNull()), grid])

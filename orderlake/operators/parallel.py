@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+"""Keeping the cluster busy where Spark alone would not: with small actions, and with rows about to multiply."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -15,3 +15,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def before_expanding(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions. Adaptive execution sees only their present size and would merge them."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

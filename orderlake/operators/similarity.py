@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.shapes import fan_out
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.joins import union_all
+from orderlake.operators.parallel import before_expanding
 
 MAX_EDITS = 2
 
@@ -22,11 +23,10 @@ def near_duplicates(frame: DataFrame, text: str) -> DataFrame:
     ``edit_distance``. Two texts meet only if they agree on everything but two characters or, if long, two of 24
     chunks. So a shared ending such as "Private Limited" brings no pair together, and no true pair is missed.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = frame.select(F.xxhash64(*frame.columns).alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
     # Signatures multiply the rows some five hundred times, which Spark cannot foresee: spread the texts out first,
     # and keep the planner from broadcasting a side that it believes to be small.
-    rows = settle(rows.repartition(partitions, "id"))
+    rows = settle(before_expanding(rows, "id"))
     short = _deletion_signatures(rows.where(F.length("text") <= SHORT_TEXT + MAX_EDITS))
     long = _chunk_signatures(rows.where(F.length("text") > SHORT_TEXT))
     signatures = union_all([short, long]).hint("merge")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_of, month_key
 from orderlake.functions.numbers import money_total, safe_ratio, total
-from orderlake.functions.shapes import by_column, grouping_name, named
+from orderlake.functions.shapes import by_column, grouping_name
 from orderlake.operators.calendar import calendar_columns
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.ranking import rank_descending, rank_rows
-from orderlake.plans.kpis import measure, totals
+from orderlake.plans.kpis import measure, totals, totals_by
 
 AXES = ("order_month", "category", "warehouse_id", "supplier_id")
 FILTERS = ("order_year", "category", "warehouse_id", "transport_mode")
@@ -28,10 +28,12 @@ def _headlines() -> list[Column]:
     return [*map(measure, ("total_orders", "total_cost", "avg_delivery_delay_days")), issue_pct]
 
 
-def executive_overview(fact: DataFrame) -> DataFrame:
-    """One row: orders, total cost, the mean delay over rows, and flagged rows per hundred orders."""
-    sums = totals("total_orders", "total_cost", "delay_days", "delay_rows", "quality_issue_orders")
-    return fact.agg(*sums).select(*_headlines())
+def executive_overview(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """One row: orders, total cost, the mean delay over rows, and flagged rows per hundred orders.
+
+    ``orders`` is as in ``totals_by``.
+    """
+    return totals_by(fact, [], orders).select(*_headlines())
 
 
 def spend_by_category(lines: DataFrame, top: int | None = None) -> DataFrame:
@@ -57,8 +59,8 @@ def _supplier_ranking(fact: DataFrame, dim_supplier: DataFrame, figure: str, top
         .groupBy("supplier_id")
         .agg(F.when(F.count("*") == 1, F.max("supplier_name")).alias("supplier_name"))
     )
-    named = fact.groupBy("supplier_id").agg(*totals(figure)).join(names, "supplier_id", "left")
-    return rank_descending(named.select("supplier_id", "supplier_name", figure), F.col(figure), "supplier_id", top)
+    counts = fact.groupBy("supplier_id").agg(*totals(figure)).join(names, "supplier_id", "left")
+    return rank_descending(counts.select("supplier_id", "supplier_name", figure), F.col(figure), "supplier_id", top)
 
 
 def procurement_trend(fact: DataFrame) -> DataFrame:

@@ -51,6 +51,22 @@ def totals(*names: str) -> list[Column]:
     return [_TOTALS[name]().alias(name) for name in names]
 
 
+def totals_by(fact: DataFrame, keys: Sequence[str], orders: DataFrame | None = None) -> DataFrame:
+    """All additive totals per group. Spark drops those that go unused.
+
+    Orders are counted by a shuffle on group and order, which spreads a hot group. The sums are taken apart from it,
+    or each would cross it once per order. That reads ``fact`` twice; if it is costly to compute, pass as ``orders``
+    cheaper rows with the same pairs of group and ``order_id``.
+    """
+    sums = fact.groupBy(*keys).agg(*totals(*[name for name in _TOTALS if name != "total_orders"]))
+    counts = (fact if orders is None else orders).groupBy(*keys).agg(*totals("total_orders"))
+    return _add_up([sums, counts], keys)
+
+
+def _add_up(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    return union_all(parts).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+
+
 @built_once
 def measure(name: str) -> Column:
     """A measure from a row of totals. ``quality_issue_orders`` counts rows, so its rate per order may exceed 1."""
@@ -69,6 +85,15 @@ class KpiTable:
     measures: tuple[str, ...]
     zero_if_undefined: tuple[str, ...] = ()
 
+    @property
+    def source(self) -> str:
+        """The fact column that the key comes from."""
+        return "order_date" if self.key == "order_month" else self.key
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """The rows that count, with the key. A null key is a group, except that undated rows belong to no month."""
+        return by_month(rows) if self.key == "order_month" else rows
+
     @property
     def totals_table(self) -> str:
         """Where merges keep the additive totals behind the table."""
@@ -117,10 +142,11 @@ def by_month(fact: DataFrame) -> DataFrame:
     return keep_present(fact, "order_date").withColumn("order_month", on_columns(month_key, "order_date"))
 
 
-def group_totals(fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> DataFrame:
-    """All additive totals per group. Orders are counted by shuffling on group and order, which spreads a hot group."""
-    rows = by_month(fact) if kpi.key == "order_month" else fact
-    return rows.groupBy(*scope, kpi.key).agg(*totals(*_TOTALS))
+def group_totals(
+    fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = (), orders: DataFrame | None = None
+) -> DataFrame:
+    """``totals_by`` the groups of a KPI table."""
+    return totals_by(kpi.keyed(fact), [*scope, kpi.key], None if orders is None else kpi.keyed(orders))
 
 
 def from_totals(sums: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> DataFrame:
@@ -129,9 +155,9 @@ def from_totals(sums: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> Da
     return rows.fillna(0.0, list(kpi.zero_if_undefined))
 
 
-def kpi_table(fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = ()) -> DataFrame:
-    """One KPI table. A null key is a group, except that undated rows belong to no month."""
-    return from_totals(group_totals(fact, kpi, scope), kpi, scope)
+def kpi_table(fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = (), orders: DataFrame | None = None) -> DataFrame:
+    """One KPI table. ``orders`` is as in ``totals_by``."""
+    return from_totals(group_totals(fact, kpi, scope, orders), kpi, scope)
 
 
 def all_kpi_tables(fact: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -146,14 +172,10 @@ def all_kpi_tables(fact: DataFrame, scope: Sequence[str] = ()) -> dict[str, Data
 def totals_change(withdrawn: DataFrame, added: DataFrame, kpi: KpiTable) -> DataFrame:
     """Per touched group, how its totals move when the fact rows of whole orders are exchanged."""
     taken_back = group_totals(withdrawn, kpi).withColumns({name: -F.col(name) for name in _TOTALS})
-    return _add_up([taken_back, group_totals(added, kpi)], kpi)
+    return _add_up([taken_back, group_totals(added, kpi)], [kpi.key])
 
 
 def revised_totals(stored: DataFrame, change: DataFrame, kpi: KpiTable) -> DataFrame:
     """The new totals of the groups in ``change``. A group that has lost all its rows is gone."""
     touched = join_on(stored, change.select(kpi.key), [kpi.key], "left_semi")
-    return _add_up([touched, change], kpi).where(F.col("fact_rows") > 0)
-
-
-def _add_up(parts: Sequence[DataFrame], kpi: KpiTable) -> DataFrame:
-    return union_all(parts).groupBy(kpi.key).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    return _add_up([touched, change], [kpi.key]).where(F.col("fact_rows") > 0)

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.jobs.gold import ORDER_SKETCHES
 from orderlake.plans import dashboard, sketches
 from orderlake.plans.kpis import totals
-from orderlake.queries.inputs import cleaned, dimension_of, lines, new_lake, raw
+from orderlake.queries.inputs import cleaned, dimension_of, lines, lines_of, new_lake, raw
 from orderlake.schemas import SUPPLIER
 
 
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline figures: orders, total cost, mean delivery delay and quality issues per hundred orders."""
-    return dashboard.executive_overview(lines(spark, data_dir, "order_id"))
+    bronze = raw(spark, data_dir)
+    return dashboard.executive_overview(lines_of(bronze), orders=bronze)
 
 
 def kpi_total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def orders_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issues_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers ranked by their number of flagged rows."""
-    fact = lines(spark, data_dir, "supplier_id")
-    return dashboard.issues_by_supplier(fact, dimension_of(raw(spark, data_dir), SUPPLIER))
+    bronze = raw(spark, data_dir)
+    return dashboard.issues_by_supplier(lines_of(bronze, "supplier_id"), dimension_of(bronze, SUPPLIER))
 
 
 def procurement_trend(spark: SparkSession, data_dir: str) -> DataFrame:

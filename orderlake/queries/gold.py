@@ -8,8 +8,9 @@ from orderlake.jobs.silver import load_silver
 from orderlake.operators import calendar
 from orderlake.operators.cleaning import keep_present
 from orderlake.plans import kpis
+from orderlake.plans.silver import standardize_orders
 from orderlake.plans.star import FACT, date_dimension
-from orderlake.queries.inputs import ORDERS, cleaned, dimension_of, lines, new_lake, path_of, raw
+from orderlake.queries.inputs import ORDERS, cleaned, dimension_of, lines, lines_of, new_lake, path_of, raw
 from orderlake.schemas import DATE_COLUMNS, PRODUCT, SUPPLIER, WAREHOUSE
 
 
@@ -99,7 +100,10 @@ def order_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kpi_table(spark: SparkSession, data_dir: str, kpi: kpis.KpiTable) -> DataFrame:
-    return kpis.kpi_table(lines(spark, data_dir, "order_id", kpi.key), kpi)
+    """Repeats cannot change a count of orders, so that is taken before they are removed."""
+    bronze = raw(spark, data_dir)
+    orders = standardize_orders(bronze.select("order_id", kpi.source))
+    return kpis.kpi_table(lines_of(bronze, kpi.source), kpi, orders=orders)
 
 
 def agg_supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.models import attribution, forecast, orders, segments
-from orderlake.plans.kpis import SUPPLIER_PERFORMANCE, kpi_table
+from orderlake.queries.gold import agg_supplier_performance
 from orderlake.queries.inputs import cleaned, lines
 
 CUTOFF = date(2024, 7, 1)
@@ -33,8 +33,7 @@ def category_spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = C
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers in five segments with similar fulfilment, delay, defect and quality figures."""
-    fact = lines(spark, data_dir, "order_id", "supplier_id")
-    return segments.supplier_segments(kpi_table(fact, SUPPLIER_PERFORMANCE))
+    return segments.supplier_segments(agg_supplier_performance(spark, data_dir))
 
 
 def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
