@@ -58,7 +58,7 @@ PREDICTIONS: dict[str, Callable[[DataFrame, date], DataFrame]] = {
 
 
 def publish_reports(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Compute some ``REPORTS`` from one state of the lake, and publish them together as ``report_<name>``."""
+    """Compute some reports from one state of the lake, and publish them together as ``report_<name>``."""
     draft = Lake(spark, root).draft()
     stored = draft.replace_all({f"report_{name}": _plan(draft, name) for name in names})
     draft.publish()
@@ -66,7 +66,7 @@ def publish_reports(spark: SparkSession, root: str, names: Iterable[str]) -> dic
 
 
 def publish_prediction(spark: SparkSession, root: str, name: str, cutoff: date) -> DataFrame:
-    """Fit one of the ``PREDICTIONS`` and publish its result as ``report_<name>``."""
+    """Fit one of the prediction models and publish its result as ``report_<name>``."""
     lake = Lake(spark, root)
     return lake.write(f"report_{name}", PREDICTIONS[name](lake.read(SILVER), cutoff))
 

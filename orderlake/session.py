@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -18,7 +17,7 @@ RECOMMENDED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
+    # Recording the Python call site of every column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,8 +25,10 @@ _STARTUP_SETTINGS = {
 def build_session(name: str = "orderlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, except where ``settings`` or ``spark-submit`` give others."""
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
-    for setting, value in RECOMMENDED_SETTINGS.items():
-        if not given.contains(setting):
+    context, recommended = spark.sparkContext, dict(RECOMMENDED_SETTINGS)
+    if context.master.startswith("local"):
+        recommended["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for setting, value in recommended.items():
+        if not context.getConf().contains(setting):
             spark.conf.set(setting, value)
     return spark

@@ -6,10 +6,9 @@ of a job's tables together. A job that fails a gate or is stopped never gets tha
 tables. Nothing under the root is ever changed or deleted.
 """
 
-import json
-import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import side_by_side
 from orderlake.schemas import TEXT
 from orderlake.sources import files
+from orderlake.sources.catalog import Catalog, StoredTable, publish_changes, read_catalog
 
 # Where a table lies under the root, by the first word of its name. Logs and work lists lie under "control".
 LAYERS = {
@@ -36,15 +36,8 @@ _CONTROL = "control"
 # touched, so a stream writes each row twice at most, however large its table grows.
 MAX_LOOSE_FOLDERS = 128
 
-# A table's catalog entry. "versions" are its folders, oldest first, of which the first "folded" ones are left alone.
-# "withdrawals" are the versions that also took back all earlier rows with certain values of "key".
-_NEW_TABLE = {"schema": StructType().jsonValue(), "versions": [], "folded": 1, "withdrawals": [], "key": None}
 _VERSION = "lake_version"
-_PUBLISHING = threading.Lock()
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table while this one was writing it. Running the job again is safe."""
+_WITHDRAWN_KEYS = "withdrawn_keys"
 
 
 class Lake:
@@ -54,14 +47,14 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def catalog(self) -> dict:
-        """The newest catalog: its number, the folders of each table, and the last batch of each stream."""
-        newest = files.last_match(self.spark, f"{self.root}/_catalog/*.json")
-        return json.loads(files.read_text(self.spark, newest)) if newest else {"number": 0, "tables": {}, "batches": {}}
+    def catalog(self) -> Catalog:
+        """What is published now."""
+        return read_catalog(self.spark, self.root)
 
-    def folder(self, table: str) -> str:
-        """The folder under which all versions of a table lie."""
-        return f"{self.root}/{LAYERS.get(table.split('_')[0], _CONTROL)}/{table}"
+    def folder(self, table: str, version: str | None = None) -> str:
+        """The folder of one version of a table, or the one under which all its versions lie."""
+        parent = f"{self.root}/{LAYERS.get(table.split('_')[0], _CONTROL)}/{table}"
+        return parent if version is None else f"{parent}/{_VERSION}={version}"
 
     def draft(self) -> "Draft":
         """A consistent view of the lake as it is now, in which to prepare changes."""
@@ -80,10 +73,13 @@ class Lake:
 
     def unused_folders(self) -> list[str]:
         """The version folders that no published table uses: history, blocked runs, and jobs that are still running."""
-        draft = Lake(self.spark, files.qualified(self.spark, self.root)).draft()
-        layers = {*LAYERS.values(), _CONTROL}
-        found = [path for layer in layers for path in files.all_matches(self.spark, f"{self.root}/{layer}/*/*=*")]
-        return sorted(set(found).difference(draft.withdrawal_folders(), *draft.folders().values()))
+        lake = Lake(self.spark, files.qualified(self.spark, self.root))
+        patterns = [f"{lake.root}/{layer}/*/{_VERSION}=*" for layer in (*LAYERS.values(), _CONTROL)]
+        unused = {path for pattern in patterns for path in files.all_matches(self.spark, pattern)}
+        for name, table in lake.catalog().tables.items():
+            unused -= {lake.folder(name, version) for version in table.versions}
+            unused -= {lake.folder(_WITHDRAWN_KEYS, version) for version in table.withdrawals}
+        return sorted(unused)
 
     def compact(self, table: str) -> None:
         """Rewrite a table into a single folder of plain Parquet files."""
@@ -102,7 +98,7 @@ class Draft:
     def __init__(self, lake: Lake):
         self._lake = lake
         self._base = lake.catalog()
-        self._tables = dict(self._base["tables"])
+        self._tables = dict(self._base.tables)
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -110,19 +106,11 @@ class Draft:
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold each table's rows."""
-        return {
-            table: [f"{self._lake.folder(table)}/{_VERSION}={version}" for version in entry["versions"]]
-            for table, entry in self._tables.items()
-        }
-
-    def withdrawal_folders(self) -> set[str]:
-        """The folders in use that hold the keys of withdrawn rows."""
-        versions = {version for entry in self._tables.values() for version in entry["withdrawals"]}
-        return {f"{self._withdrawals_folder}/{_VERSION}={version}" for version in versions}
+        return {name: self._paths(name, table.versions) for name, table in self._tables.items()}
 
     def last_batch(self, stream_id: str) -> int:
         """The number of the last micro-batch that a stream has published, or -1."""
-        return self._base["batches"].get(stream_id, -1)
+        return self._base.batches.get(stream_id, -1)
 
     def read(self, table: str) -> DataFrame:
         """A table with this draft's changes: the rows of its folders, less those that a later version withdrew."""
@@ -149,7 +137,7 @@ class Draft:
         existed, version = self.has(table), self._new_version()
         stored = self._add(table, rows, version)
         if existed:
-            self._write(self._withdrawals_folder, version, stored.select(*key).distinct())
+            self._write(_WITHDRAWN_KEYS, version, stored.select(*key).distinct())
             self._withdraw(table, version, key)
         return stored
 
@@ -161,7 +149,7 @@ class Draft:
         existing, version = [table for table in tables if self.has(table)], self._new_version()
         writes = [partial(self._add, table, rows, version) for table, rows in tables.items()]
         if existing:
-            writes.append(partial(self._write, self._withdrawals_folder, version, groups))
+            writes.append(partial(self._write, _WITHDRAWN_KEYS, version, groups))
         stored = dict(zip(tables, side_by_side(self._lake.spark, writes)))
         for table in existing:
             self._withdraw(table, version, groups.columns)
@@ -173,87 +161,67 @@ class Draft:
 
     def publish(self, batches: Mapping[str, int] | None = None) -> None:
         """Make all changes visible at once. A stream passes its id and batch number, to be recorded with them."""
-        before = self._base["tables"]
+        before = self._base.tables
         changed = [table for table in {*before, *self._tables} if before.get(table) != self._tables.get(table)]
         for table in filter(self.has, changed):
             self._fold_loose_folders(table)
-        with _PUBLISHING:
-            while not self._try_to_publish(changed, batches or {}):
-                continue
+        changes = {table: self._tables.get(table) for table in changed}
+        publish_changes(self._lake.spark, self._lake.root, self._base, changes, batches or {})
 
-    def _valid_rows(self, table: str, entry: Mapping) -> DataFrame:
-        rows = self._scan(self._lake.folder(table), entry["versions"], StructType.fromJson(entry["schema"]))
-        if entry["withdrawals"]:
+    def _valid_rows(self, table: str, entry: StoredTable) -> DataFrame:
+        rows = self._scan(table, entry.versions, entry.schema)
+        if entry.withdrawals:
             still_valid = F.col("_valid_from").isNull() | (F.col(_VERSION) >= F.col("_valid_from"))
-            rows = join_on(rows, self._withdrawn_keys(entry), entry["key"], "left").where(still_valid)
+            rows = join_on(rows, self._withdrawn_keys(entry), entry.key, "left").where(still_valid)
         return rows.drop(_VERSION, "_valid_from")
 
-    def _withdrawn_keys(self, entry: Mapping) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        withdrawn = self._scan(self._withdrawals_folder, entry["withdrawals"], [schema[name] for name in entry["key"]])
-        return withdrawn.groupBy(*entry["key"]).agg(F.max(_VERSION).alias("_valid_from"))
+    def _withdrawn_keys(self, entry: StoredTable) -> DataFrame:
+        withdrawn = self._scan(_WITHDRAWN_KEYS, entry.withdrawals, [entry.schema[name] for name in entry.key])
+        return withdrawn.groupBy(*entry.key).agg(F.max(_VERSION).alias("_valid_from"))
 
     def _fold_loose_folders(self, table: str) -> None:
         entry = self._tables[table]
-        folded, loose = entry["versions"][: entry["folded"]], entry["versions"][entry["folded"] :]
-        if len(loose) < MAX_LOOSE_FOLDERS:
+        if len(entry.versions) - entry.folded < MAX_LOOSE_FOLDERS:
             return
 
-        def part(versions: list[str]) -> dict:
-            withdrawals = [version for version in entry["withdrawals"] if version in versions]
-            return {**entry, "versions": versions, "withdrawals": withdrawals, "folded": len(folded) + 1}
-
-        news, version = part(loose), self._new_version()
-        self._tables[table] = part(folded)
-        self._add(table, self._valid_rows(table, news), version)
-        if news["withdrawals"]:
-            self._write(self._withdrawals_folder, version, self._withdrawn_keys(news).drop("_valid_from"))
-            self._withdraw(table, version, entry["key"])
-
-    def _try_to_publish(self, changed: Sequence[str], batches: Mapping[str, int]) -> bool:
-        current = self._lake.catalog()
-        overtaken = [table for table in changed if current["tables"].get(table) != self._base["tables"].get(table)]
-        if overtaken:
-            raise ConcurrentWriteError(f"Another job has published {', '.join(sorted(overtaken))} meanwhile")
-        tables = {table: entry for table, entry in current["tables"].items() if table not in changed}
-        tables.update({table: self._tables[table] for table in changed if self.has(table)})
-        number = current["number"] + 1
-        catalog = {"number": number, "tables": tables, "batches": {**current["batches"], **batches}}
-        path = f"{self._lake.root}/_catalog/{number:012d}.json"
-        created = files.create_text(self._lake.spark, path, json.dumps(catalog))
-        if not created and self._lake.catalog()["number"] < number:
-            raise OSError(f"Cannot create {path}")
-        return created
-
-    @property
-    def _withdrawals_folder(self) -> str:
-        return self._lake.folder("withdrawn_keys")
+        def part(versions: list[str]) -> StoredTable:
+            withdrawals = [version for version in entry.withdrawals if version in versions]
+            return replace(entry, versions=versions, withdrawals=withdrawals, folded=entry.folded + 1)
+
+        loose, version = part(entry.versions[entry.folded :]), self._new_version()
+        self._tables[table] = part(entry.versions[: entry.folded])
+        self._add(table, self._valid_rows(table, loose), version)
+        if loose.withdrawals:
+            self._write(_WITHDRAWN_KEYS, version, self._withdrawn_keys(loose).select(*entry.key))
+            self._withdraw(table, version, entry.key)
 
     def _new_version(self) -> str:
         """A name that sorts after every version in the draft and that no other attempt at the job can have used."""
-        versions = [version for entry in list(self._tables.values()) for version in entry["versions"]]
+        versions = [version for entry in list(self._tables.values()) for version in entry.versions]
         newest = int(max(versions, default="0").split("-")[0])
-        return f"{max(newest, self._base['number']) + 1:012d}-{uuid.uuid4().hex[:12]}"
+        return f"{max(newest, self._base.number) + 1:012d}-{uuid.uuid4().hex[:12]}"
 
     def _add(self, table: str, rows: DataFrame, version: str) -> DataFrame:
-        stored = self._write(self._lake.folder(table), version, rows)
-        entry = self._tables.get(table, _NEW_TABLE)
-        earlier = [field for field in StructType.fromJson(entry["schema"]) if field.name not in stored.columns]
-        schema = StructType([*stored.schema, *earlier])
-        self._tables[table] = {**entry, "schema": schema.jsonValue(), "versions": [*entry["versions"], version]}
+        stored = self._write(table, version, rows)
+        entry = self._tables.get(table, StoredTable())
+        schema = StructType([*stored.schema, *[field for field in entry.schema if field.name not in stored.columns]])
+        self._tables[table] = replace(entry, schema_json=schema.json(), versions=[*entry.versions, version])
         return stored
 
     def _withdraw(self, table: str, version: str, key: Sequence[str]) -> None:
         entry = self._tables[table]
-        if entry["key"] not in (None, list(key)):
-            raise ValueError(f"{table} is upserted by {entry['key']}; compact it before using another key")
-        self._tables[table] = {**entry, "key": list(key), "withdrawals": [*entry["withdrawals"], version]}
+        if entry.key not in (None, list(key)):
+            raise ValueError(f"{table} is upserted by {entry.key}; compact it before using another key")
+        self._tables[table] = replace(entry, key=list(key), withdrawals=[*entry.withdrawals, version])
+
+    def _paths(self, table: str, versions: Iterable[str]) -> list[str]:
+        return [self._lake.folder(table, version) for version in versions]
 
-    def _write(self, folder: str, version: str, rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{_VERSION}={version}"
+    def _write(self, table: str, version: str, rows: DataFrame) -> DataFrame:
+        path = self._lake.folder(table, version)
         rows.write.parquet(path)
         return self._lake.spark.read.schema(rows.schema).parquet(path)
 
-    def _scan(self, folder: str, versions: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
+    def _scan(self, table: str, versions: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
         reader = self._lake.spark.read.schema(StructType([*fields, StructField(_VERSION, TEXT)]))
-        return reader.option("basePath", folder).parquet(*[f"{folder}/{_VERSION}={version}" for version in versions])
+        return reader.option("basePath", self._lake.folder(table)).parquet(*self._paths(table, versions))

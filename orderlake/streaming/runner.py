@@ -50,10 +50,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass one row per key, however much later its copies arrive. The state holds the keys and nothing else.
 
     Streaming deduplication combines nothing before its shuffle, so all copies of a hot key would meet in one task.
-    Salting a first pass with the source partition leaves at most one copy per partition for the second.
+    Salting a first pass with the source partition leaves at most one copy per partition for the second. The state's
+    partitions are then merged into one per core, so that each does not write a small file of its own.
     """
     salted = stream.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    unique = salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    return unique.coalesce(stream.sparkSession.sparkContext.defaultParallelism)
 
 
 def has_run(lake: Lake, name: str) -> bool:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.checkpoints import staging
 from orderlake.sources import lake as lake_module
-from orderlake.sources.lake import ConcurrentWriteError
+from orderlake.sources.catalog import ConcurrentWriteError
 from tests.support import frame, tuples
 
 
