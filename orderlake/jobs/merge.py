@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from orderlake.jobs.silver import NEWEST_VERSIONS, SILVER
 from orderlake.operators.checkpoints import Stage, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
-from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import side_by_side
 from orderlake.operators.versions import not_superseded
 from orderlake.plans.kpis import KPI_TABLES, KpiTable, from_totals, group_totals, revised_totals, totals_change
@@ -75,7 +74,7 @@ def apply_updates(draft: Draft, updates: DataFrame, stage: Stage, rules: Ruleboo
     replacements = {SILVER: silver, FACT: procurement_fact(silver)}
     revisions = []
     if kpis:
-        withdrawn = stage(join_on(draft.read(FACT), order_ids, ["order_id"], "left_semi"))
+        withdrawn = stage(draft.read(FACT, only=order_ids))
         revisions = [partial(_revise_kpi, draft, kpi, withdrawn, replacements[FACT]) for kpi in kpis]
     held = {table: rows for table, rows in replacements.items() if draft.has(table)}
     touched = side_by_side(spark, [*revisions, partial(draft.replace_groups, held, order_ids)])
@@ -88,8 +87,9 @@ def _record_newest_versions(draft: Draft, updates: DataFrame, stage: Stage, rule
     One version's rows may come in several merges, so those stored earlier are added to the ones that arrive now.
     """
     winners = newest_order_versions(updates)
-    stored = draft.read(NEWEST_VERSIONS) if draft.has(NEWEST_VERSIONS) else None
+    stored = draft.read(NEWEST_VERSIONS, only=winners.select("order_id")) if draft.has(NEWEST_VERSIONS) else None
     if stored is not None:
+        stored = stage(stored)
         winners = stage(not_superseded(winners, stored, ["order_id"], VERSION, keep_ties=True))
     rows = standardize_orders(rows_of_versions(spread(updates), winners), rules)
     if stored is not None:
@@ -104,7 +104,7 @@ def _start_totals(draft: Draft, kpi: KpiTable) -> None:
 
 def _revise_kpi(draft: Draft, kpi: KpiTable, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
     change = draft.replace(f"last_change_by_{kpi.key}", totals_change(withdrawn, added, kpi))
-    totals = revised_totals(draft.read(kpi.totals_table), change, kpi)
     groups = change.select(kpi.key)
+    totals = revised_totals(draft.read(kpi.totals_table, only=groups), change, kpi)
     draft.replace_groups({kpi.totals_table: totals, kpi.name: from_totals(totals, kpi)}, groups)
     return groups

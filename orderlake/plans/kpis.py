@@ -15,7 +15,7 @@ from orderlake.functions.numbers import money_total, ratio, safe_ratio, total
 from orderlake.functions.tuning import built_once, on_columns
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.gates import require_columns
-from orderlake.operators.joins import join_on, union_all
+from orderlake.operators.joins import union_all
 from orderlake.schemas import FACT_COLUMNS
 
 _TOTALS = {
@@ -176,6 +176,5 @@ def totals_change(withdrawn: DataFrame, added: DataFrame, kpi: KpiTable) -> Data
 
 
 def revised_totals(stored: DataFrame, change: DataFrame, kpi: KpiTable) -> DataFrame:
-    """The new totals of the groups in ``change``. A group that has lost all its rows is gone."""
-    touched = join_on(stored, change.select(kpi.key), [kpi.key], "left_semi")
-    return _add_up([touched, change], [kpi.key]).where(F.col("fact_rows") > 0)
+    """The ``stored`` totals after ``change``. A group that has lost all its rows is gone."""
+    return _add_up([stored, change], [kpi.key]).where(F.col("fact_rows") > 0)

@@ -15,18 +15,18 @@ SLOT = ("bucket_name", "object_key", "slot_hour")
 def load_requests(records: DataFrame, workbooks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """One request per upload that ``records`` name, with its workbook if there is one.
 
-    ``deliveries`` and ``first_received_at`` carry on from the ``earlier`` requests, which other notices gave.
+    ``deliveries`` and ``first_received_at`` carry on from ``earlier`` requests for these uploads.
     """
-    announced = records.select(*UPLOAD).distinct()
     requests = records.groupBy(*UPLOAD).agg(
         F.count_distinct("notice_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
     )
     if earlier is not None:
         requests = (
-            requests.unionByName(join_on(earlier.drop("workbook_id"), announced, UPLOAD, "left_semi"))
+            requests.unionByName(earlier.drop("workbook_id"))
             .groupBy(*UPLOAD)
             .agg(F.sum("deliveries").alias("deliveries"), F.min("first_received_at").alias("first_received_at"))
         )
+    announced = records.select(*UPLOAD).distinct()
     matches = join_on(workbooks.withColumnRenamed("uploaded_at", "event_time"), announced, UPLOAD, "left_semi")
     return requests.join(matches.groupBy(*UPLOAD).agg(F.max("workbook_id").alias("workbook_id")), list(UPLOAD), "left")
 

@@ -112,11 +112,15 @@ class Draft:
         """The number of the last micro-batch that a stream has published, or -1."""
         return self._base.batches.get(stream_id, -1)
 
-    def read(self, table: str) -> DataFrame:
-        """A table with this draft's changes: the rows of its folders, less those that a later version withdrew."""
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """A table with this draft's changes: the rows of its folders, less those that a later version withdrew.
+
+        ``only`` holds values of the key that the table is upserted by. Their rows are picked straight from the scan,
+        so that looking up a few keys does not shuffle the whole table against all keys ever withdrawn.
+        """
         if not self.has(table):
             raise LookupError(f"{table} has not been published under {self._lake.root}")
-        return self._valid_rows(table, self._tables[table])
+        return self._valid_rows(table, self._tables[table], only)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -168,16 +172,16 @@ class Draft:
         changes = {table: self._tables.get(table) for table in changed}
         publish_changes(self._lake.spark, self._lake.root, self._base, changes, batches or {})
 
-    def _valid_rows(self, table: str, entry: StoredTable) -> DataFrame:
-        rows = self._scan(table, entry.versions, entry.schema)
+    def _valid_rows(self, table: str, entry: StoredTable, only: DataFrame | None = None) -> DataFrame:
+        rows = _matching(self._scan(table, entry.versions, entry.schema), only)
         if entry.withdrawals:
             still_valid = F.col("_valid_from").isNull() | (F.col(_VERSION) >= F.col("_valid_from"))
-            rows = join_on(rows, self._withdrawn_keys(entry), entry.key, "left").where(still_valid)
+            rows = join_on(rows, self._withdrawn_keys(entry, only), entry.key, "left").where(still_valid)
         return rows.drop(_VERSION, "_valid_from")
 
-    def _withdrawn_keys(self, entry: StoredTable) -> DataFrame:
+    def _withdrawn_keys(self, entry: StoredTable, only: DataFrame | None = None) -> DataFrame:
         withdrawn = self._scan(_WITHDRAWN_KEYS, entry.withdrawals, [entry.schema[name] for name in entry.key])
-        return withdrawn.groupBy(*entry.key).agg(F.max(_VERSION).alias("_valid_from"))
+        return _matching(withdrawn, only).groupBy(*entry.key).agg(F.max(_VERSION).alias("_valid_from"))
 
     def _fold_loose_folders(self, table: str) -> None:
         entry = self._tables[table]
@@ -225,3 +229,7 @@ class Draft:
     def _scan(self, table: str, versions: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
         reader = self._lake.spark.read.schema(StructType([*fields, StructField(_VERSION, TEXT)]))
         return reader.option("basePath", self._lake.folder(table)).parquet(*self._paths(table, versions))
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else join_on(rows, keys, keys.columns, "left_semi")

@@ -35,8 +35,10 @@ def dispatch_uploads(
     def dispatch(batch: DataFrame, draft: Draft, stage: Stage) -> None:
         records = stage(batch.distinct())
         unusable = records.where(F.isnotnull("problem")).drop(*UPLOAD)
-        earlier = draft.read(LOAD_REQUESTS) if draft.has(LOAD_REQUESTS) else None
-        requests = load_requests(records.where(F.isnull("problem")), workbook_files(spark, workbooks_path), earlier)
+        usable = records.where(F.isnull("problem"))
+        announced = usable.select(*UPLOAD).distinct()
+        earlier = draft.read(LOAD_REQUESTS, only=announced) if draft.has(LOAD_REQUESTS) else None
+        requests = load_requests(usable, workbook_files(spark, workbooks_path), earlier)
         store_requests = partial(draft.upsert, LOAD_REQUESTS, requests, UPLOAD)
         side_by_side(spark, [store_requests, partial(draft.append, UNUSABLE_NOTICES, unusable)])
 

@@ -1,6 +1,7 @@
 """What must hold of the physical plans for the jobs to keep working on a large cluster."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from orderlake.plans.kpis import MONTHLY_PROCUREMENT, kpi_table
 from orderlake.plans.silver import build_silver, narrow_silver
 from orderlake.plans.star import FACT, procurement_fact
 from orderlake.queries.inputs import raw
-from tests.support import settings
+from tests.support import settings, tuples
 
 
 @pytest.fixture
@@ -49,6 +50,18 @@ def test_reports_on_stored_tables_prune_columns_and_push_filters(bronze, lake, p
     assert "PushedFilters: [IsNotNull(order_date)]" in plan_of(kpi_table(fact, MONTHLY_PROCUREMENT), "formatted")
 
 
+def test_a_few_keys_are_picked_from_a_merged_table_before_any_shuffle(spark, lake, plan_of):
+    draft = lake.draft()
+    for amount in (1, 2):
+        draft.upsert("log", spark.range(100).withColumn("amount", F.lit(amount)), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        picked = draft.read("log", only=spark.range(2))
+        steps = re.findall(r"[+:]- (\w+)", plan_of(picked))
+    assert "SortMergeJoin" in steps
+    assert [above for above, step in pairwise(steps) if step == "FileScan"] == ["BroadcastHashJoin"] * 2
+    assert tuples(picked) == [(0, 2), (1, 2)]
+
+
 @pytest.mark.parametrize(
     "report",
     [spend.supplier_spend_concentration, quality.supplier_rolling_quality, delivery.lead_time_percentiles],
