@@ -74,7 +74,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-merge": updates.merge_arriving_updates,
     "stream-quality": updates.monitor_daily_quality,
     "stream-checks": updates.check_arriving_rows,
-    "buckets": workbooks.bucket_gold_status,
+    "bucket-silver": workbooks.bucket_silver_status,
+    "bucket-gold": workbooks.bucket_gold_status,
     "query": run_query,
     "tables": list_tables,
     "unused": list_unused,

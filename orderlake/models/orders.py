@@ -82,7 +82,8 @@ def lead_time_prediction(orders: DataFrame, cutoff: date) -> DataFrame:
     """For each order placed from ``cutoff`` on, the days it will take to arrive, learned from earlier orders.
 
     The model learns by how much orders overrun their promise. It aims at the typical order and not the mean: extreme
-    overruns are clipped for the fit, and the median of what the fit leaves is added.
+    overruns are clipped for the fit, and the median of what the fit leaves is added. All medians are of days or tenths
+    of days, so they are exact from a small table of counts.
     """
     book = settle(order_book(orders, cutoff))
     actual = F.when(F.col("is_past"), F.col("actual_days"))
@@ -95,8 +96,8 @@ def lead_time_prediction(orders: DataFrame, cutoff: date) -> DataFrame:
         book = _with_features(book.withColumn("label", label), _DELIVERY_FACTORS, prior_orders=5)
         model = LinearRegression(solver="normal", regParam=_PENALTY).fit(keep_present(book, "label"))
         book = model.transform(book)
-        leftover = book.agg(F.percentile_approx(overrun - F.col("prediction"), 0.5)).first()[0]
-        expected = F.round(expected + F.col("prediction") + round(leftover, 2))
+        leftover = book.agg(F.median(F.round(overrun - F.col("prediction"), 1))).first()[0]
+        expected = F.round(expected + F.col("prediction") + leftover)
     predicted = F.greatest(expected, F.lit(0.0)).alias("predicted_days")
     return book.where(~F.col("is_past")).select("order_id", "actual_days", "promised_days", predicted)
 

@@ -10,6 +10,13 @@ from orderlake.schemas import DIMENSIONS
 from orderlake.streaming import updates, uploads, workbooks
 
 
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket after all workbooks have arrived: which one its Silver holds, and how many were turned away."""
+    root = new_lake(spark).root
+    workbooks.ingest_workbooks(spark, path_of(data_dir, WORKBOOKS), root).awaitTermination()
+    return workbooks.bucket_silver_status(spark, root)
+
+
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's Silver after all workbooks have arrived: the rows of its newest loadable one."""
     lake = new_lake(spark)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.numbers import total
 from orderlake.jobs.silver import with_gate_failures, workbook_log
 from orderlake.operators.checkpoints import Stage
-from orderlake.operators.joins import join_on
+from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.parallel import side_by_side
 from orderlake.operators.versions import newest, not_superseded
 from orderlake.plans.audits import table_sizes
@@ -45,7 +46,8 @@ def ingest_workbooks(
     """Keep each bucket's Silver at its newest loadable workbook and, with ``gold``, its Gold at the newest that passes.
 
     ``landing`` is a folder with one subfolder of .xlsx files per bucket, or a ``*.parquet`` table of uploads. A file
-    that is broken, fails a gate, or arrives after a newer one leaves the tables as they were.
+    that is broken, fails a gate, or arrives after a newer one leaves the tables as they were. In a folder, Spark
+    reads each path once and passes over files of zero bytes, so a corrected workbook needs a new name.
     """
     lake = Lake(spark, root)
 
@@ -114,6 +116,19 @@ def _rows_of(sources: DataFrame, silver: DataFrame) -> DataFrame:
     return join_on(silver, sources.select("workbook_id"), ["workbook_id"], "left_semi")
 
 
+def bucket_silver_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per bucket, the workbook that its Silver holds, that table's rows, and the files that could not be loaded."""
+    view = Lake(spark, root).draft()
+    parts = [
+        view.read(SILVER_SOURCES),
+        view.read(BUCKET_SILVER).groupBy(*BUCKET).agg(F.count("*").alias("silver_rows")),
+        view.read(FAILED_LOADS).groupBy(*BUCKET).agg(F.count("*").alias("failed_loads")),
+    ]
+    source = [F.max(name).alias(name) for name in ARRIVAL]
+    counts = [total(name).alias(name) for name in ("silver_rows", "failed_loads")]
+    return union_all(parts).groupBy(*BUCKET).agg(*source, *counts)
+
+
 def bucket_gold_status(spark: SparkSession, root: str) -> DataFrame:
     """Per bucket with Gold, the size of its nine tables and its two source workbooks, which differ if Gold is stale."""
     view = Lake(spark, root).draft()

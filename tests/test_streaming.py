@@ -160,6 +160,16 @@ def test_gold_follows_silver_and_survives_bad_late_and_interrupted_loads(spark,
         assert_same_rows(lake.read(stored).drop("bucket_name"), expected[table])
 
 
+def test_every_bucket_has_a_status_even_without_silver(spark, tmp_path):
+    east = [upload(1, workbook(line(), line(order_id="B")), day=2), upload(2, workbook(line())), upload(3, b"", day=3)]
+    deliver(tmp_path, WORKBOOKS, [*east, upload(4, workbook(), "west"), upload(5, b"", "north")])
+    assert tuples(streams.stream_ingest(spark, tmp_path)) == [
+        ("east", datetime(2025, 1, 2), 1, 2, 1),
+        ("north", None, None, 0, 1),
+        ("west", datetime(2025, 1, 1), 4, 0, 0),
+    ]
+
+
 def test_workbooks_dropped_into_a_folder_are_loaded_once(spark, lake, tmp_path):
     folder = tmp_path / "landing" / "east"
     folder.mkdir(parents=True)
