@@ -16,7 +16,8 @@ from orderlake.operators.cleaning import drop_duplicate_rows
 from orderlake.operators.parallel import side_by_side
 from orderlake.operators.versions import not_superseded
 from orderlake.plans.kpis import KPI_TABLES, KpiTable, from_totals, group_totals, revised_totals, totals_change
-from orderlake.plans.silver import enrich_orders, narrow_silver, standardize_orders
+from orderlake.plans.narrow import narrow_silver
+from orderlake.plans.silver import enrich_orders, standardize_orders
 from orderlake.plans.star import CARRIED_COLUMNS, FACT, procurement_fact
 from orderlake.plans.updates import VERSION, newest_order_versions, rows_of_versions
 from orderlake.rules import STANDARD, Rulebook

@@ -65,16 +65,16 @@ def require_unique(frame: DataFrame, key: str) -> None:
         raise GateError(f"{key} is not unique: {repeated} value(s) repeat, such as {example!r}")
 
 
-def grain_counters(key: str) -> list[Column]:
-    """The aggregates of ``grain_report``, for use beside others in one pass."""
-    rows, distinct = F.count("*"), F.count_distinct(key)
-    has_null = (F.count(key) < rows).cast("long")
-    return [rows.alias("row_count"), distinct.alias("unique_keys"), (rows - distinct - has_null).alias("repeat_rows")]
+def repeat_rows(rows: Column, distinct_keys: Column, null_rows: Column) -> Column:
+    """The number of rows beyond the first of each key, null counting as one key."""
+    return rows - distinct_keys - (null_rows > 0).cast("long")
 
 
 def grain_report(frame: DataFrame, key: str) -> DataFrame:
-    """One row: rows, distinct non-null keys, and rows beyond the first of each key, null counting as one key."""
-    return frame.agg(*grain_counters(key))
+    """One row: the rows, the distinct non-null keys, and the ``repeat_rows``."""
+    rows, distinct = F.count("*"), F.count_distinct(key)
+    repeats = repeat_rows(rows, distinct, F.count_if(F.isnull(key)))
+    return frame.agg(rows.alias("row_count"), distinct.alias("unique_keys"), repeats.alias("repeat_rows"))
 
 
 def orphans(frame: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

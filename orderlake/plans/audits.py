@@ -10,7 +10,7 @@ from orderlake.functions.numbers import money_total
 from orderlake.functions.shapes import fan_out, named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
-from orderlake.operators.gates import grain_counters, null_counters, orphans
+from orderlake.operators.gates import null_counters, orphans, repeat_rows
 from orderlake.operators.joins import join_on, union_all
 from orderlake.plans.kpis import totals
 from orderlake.plans.star import KEY_OF_DIMENSION, MEMBER, dimension_members
@@ -35,11 +35,18 @@ def control_totals(fact: DataFrame) -> DataFrame:
     return fact.agg(*_control_counters())
 
 
-def fact_audit(fact: DataFrame) -> DataFrame:
-    """One row, from one pass: the fact's grain, its null keys and its control totals."""
-    null_keys = null_counters((*DIMENSION_KEYS, "order_date", "date_id"))
-    return fact.agg(*grain_counters("order_id"), *null_keys, *_control_counters()).withColumnsRenamed(
-        {"row_count": "fact_rows", "unique_keys": "unique_order_ids", "repeat_rows": "duplicate_order_ids"}
+def fact_audit(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """One row: the fact's grain, its null keys and its control totals. ``orders`` is as in ``totals_by``."""
+    keys = (*DIMENSION_KEYS, "order_date", "date_id")
+    sums = fact.agg(*totals("fact_rows"), *null_counters((*keys, "order_id")), *_control_counters())
+    halves = union_all([sums, (fact if orders is None else orders).agg(*totals("total_orders"))])
+    return halves.agg(*[F.max(name).alias(name) for name in halves.columns]).select(
+        "fact_rows",
+        F.col("total_orders").alias("unique_order_ids"),
+        repeat_rows(F.col("fact_rows"), F.col("total_orders"), F.col("null_order_id")).alias("duplicate_order_ids"),
+        *[f"null_{key}" for key in keys],
+        *_CONTROL_SUMS,
+        "quality_issue_rows",
     )
 
 

@@ -13,7 +13,7 @@ from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.gates import null_counts
 from orderlake.operators.joins import join_on, union_all
-from orderlake.plans.silver import STRING_COLUMNS, collapse_repeats, comparable_orders
+from orderlake.plans.narrow import STRING_COLUMNS, collapse_repeats, comparable_orders
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import DATE_COLUMNS, ORDER_COLUMNS
 from orderlake.sources.xlsx import DATE_CELL, TEXT_CELL

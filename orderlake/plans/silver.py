@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import elapsed_days
-from orderlake.functions.text import comparison_key, comparison_key_of, digest, standardize
-from orderlake.functions.tuning import built_once, on_columns
+from orderlake.functions.tuning import built_once
 from orderlake.operators.cleaning import (
     coerce_dates,
     drop_duplicate_rows,
@@ -27,29 +26,20 @@ from orderlake.operators.gates import require_columns
 from orderlake.operators.lineage import Run, stamp_lineage
 from orderlake.operators.versions import newest
 from orderlake.rules import REJECTED, STANDARD, Rulebook
-from orderlake.schemas import (
-    BRONZE,
-    DATE_COLUMNS,
-    MONEY,
-    ORDER_COLUMNS,
-    RULE_COLUMNS,
-    SILVER_COLUMNS,
-    TEXT,
-    TEXT_COLUMNS,
-)
+from orderlake.schemas import DATE_COLUMNS, MONEY, ORDER_COLUMNS, RULE_COLUMNS, SILVER_COLUMNS, TEXT_COLUMNS
 
 # Late delivery is a quality issue. A missing warehouse city is a gap in our own records and is not.
 QUALITY_ISSUES = tuple(rule for rule in RULE_COLUMNS if rule != "warehouse_missing")
 
-STRING_COLUMNS = tuple(field.name for field in BRONZE if field.dataType == TEXT and field.name not in DATE_COLUMNS)
-
 
 def standardize_orders(bronze: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
     """Clean whichever order columns ``bronze`` has, row by row. Repeats stay, and other columns pass through."""
-    return _apply_rules(standardize_text(bronze, _present(TEXT_COLUMNS, bronze)), rules)
+    return apply_rules(standardize_text(bronze, _present(TEXT_COLUMNS, bronze)), rules)
+
 
+def apply_rules(orders: DataFrame, rules: Rulebook) -> DataFrame:
+    """Replace spellings, parse dates and fill in defaults, once the text is standardized."""
 
-def _apply_rules(orders: DataFrame, rules: Rulebook) -> DataFrame:
     def applicable(by_column: Mapping) -> dict:
         return {column: by_column[column] for column in _present(by_column, orders)}
 
@@ -74,7 +64,7 @@ def clean_orders_with_aliases(bronze: DataFrame, aliases: DataFrame, rules: Rule
     """``clean_orders`` with a maintained table of spellings in place of the rulebook's."""
     require_columns(bronze, ORDER_COLUMNS, "Bronze")
     respelled = map_values_from_table(standardize_text(bronze, TEXT_COLUMNS), effective_aliases(aliases))
-    return drop_duplicate_rows(_apply_rules(respelled, replace(rules, spellings={})))
+    return drop_duplicate_rows(apply_rules(respelled, replace(rules, spellings={})))
 
 
 def effective_aliases(aliases: DataFrame) -> DataFrame:
@@ -158,48 +148,3 @@ def workbook_silver(sheet_rows: DataFrame, rules: Rulebook = STANDARD, run: Run
     source = [column for column in sheet_rows.columns if column not in (*ORDER_COLUMNS, "sheet_row", "extra_cells")]
     silver = enrich_orders(clean_orders(sheet_rows.drop("sheet_row"), rules), rules, run, per="workbook_id")
     return silver.select(*source, *SILVER_COLUMNS, "extra_cells")
-
-
-def narrow_silver(bronze: DataFrame, strings: Collection[str] = (), rules: Rulebook = STANDARD) -> DataFrame:
-    """The rows of ``build_silver`` for a report that runs straight on raw data and needs only some of the text.
-
-    Of the ids and texts only ``strings`` are kept; dates, numbers, flags and measures all are; lineage is not.
-    ``copies`` counts the raw rows behind each row. The other texts still decide which rows are repeats, but they are
-    not title-cased and cross the shuffle as one digest.
-    """
-    flagged = flag_orders(comparable_orders(bronze, {*strings, "inspection_status"}, rules), rules)
-    return add_measures(collapse_repeats(flagged, strings, (*RULE_COLUMNS, "has_quality_issue")))
-
-
-def comparable_orders(bronze: DataFrame, readable: Collection[str] = (), rules: Rulebook = STANDARD) -> DataFrame:
-    """``standardize_orders``, except that text columns outside ``readable`` hold comparison keys.
-
-    Two keys are equal, null or empty exactly when the cleaned values are.
-    """
-    require_columns(bronze, ORDER_COLUMNS, "Bronze")
-    keyed = [column for column in TEXT_COLUMNS if column not in readable]
-
-    def as_stored(column: str, value):
-        return comparison_key_of(value) if column in keyed else value
-
-    spellings = {
-        column: {as_stored(column, variant): as_stored(column, target) for variant, target in known.items()}
-        for column, known in rules.spellings.items()
-    }
-    defaults = {column: as_stored(column, value) for column, value in rules.defaults.items()}
-    texts = {column: on_columns(comparison_key if column in keyed else standardize, column) for column in TEXT_COLUMNS}
-    return _apply_rules(bronze.withColumns(texts), replace(rules, spellings=spellings, defaults=defaults))
-
-
-def collapse_repeats(orders: DataFrame, strings: Collection[str] = (), derived: Collection[str] = ()) -> DataFrame:
-    """One row per distinct row, with its number of ``copies`` and without the ids and texts outside ``strings``.
-
-    ``derived`` columns follow from the others. They are left out of the comparison, so Spark drops the unused ones.
-    """
-    dropped = [column for column in STRING_COLUMNS if column not in strings]
-    compared = [column for column in orders.columns if column not in (*dropped, *derived)]
-    return (
-        orders.groupBy(*compared, on_columns(digest, *dropped).alias("_rest"))
-        .agg(F.count("*").alias("copies"), *[F.max(column).alias(column) for column in derived])
-        .drop("_rest")
-    )

@@ -13,7 +13,8 @@ from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on
 from orderlake.operators.versions import newest
-from orderlake.plans.silver import add_measures, collapse_repeats, comparable_orders, standardize_orders
+from orderlake.plans.narrow import collapse_repeats, comparable_orders
+from orderlake.plans.silver import add_measures, standardize_orders
 from orderlake.plans.star import DIMENSION_COLUMNS, MEMBER, dimension_members
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import ORDER_COLUMNS

@@ -70,7 +70,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's grain, null keys and control totals."""
-    return audits.fact_audit(lines(spark, data_dir, "order_id", *DIMENSION_KEYS))
+    bronze = raw(spark, data_dir)
+    return audits.fact_audit(lines_of(bronze, *DIMENSION_KEYS), orders=bronze)
 
 
 def grain_report(spark: SparkSession, data_dir: str) -> DataFrame:

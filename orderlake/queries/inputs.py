@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
 from orderlake.operators.checkpoints import fresh_folder
-from orderlake.plans.silver import narrow_silver, standardize_orders
+from orderlake.plans.narrow import narrow_silver
+from orderlake.plans.silver import standardize_orders
 from orderlake.plans.star import add_fact_columns, entity_dimension
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import read_declared, spread

@@ -1,6 +1,7 @@
 -- Every title-cased row with its three dates parsed.
 -- uses: titled_rows, usable_dates
-SELECT titled_rows.* REPLACE (ordered.moment AS order_date, due.moment AS expected_delivery, arrived.moment AS actual_delivery)
+SELECT titled_rows.* REPLACE (ordered.moment AS order_date, due.moment AS expected_delivery,
+       arrived.moment AS actual_delivery)
 FROM titled_rows
 LEFT JOIN usable_dates AS ordered ON ordered.text = titled_rows.order_date
 LEFT JOIN usable_dates AS due ON due.text = titled_rows.expected_delivery

@@ -10,6 +10,7 @@ SELECT
     coalesce(sum(total_defects), 0)::BIGINT AS total_defects,
     coalesce(sum(quality_issue_orders), 0)::BIGINT AS quality_issue_orders
 FROM (VALUES ('agg_supplier_performance', 'supplier'), ('agg_warehouse_performance', 'warehouse'),
-             ('agg_monthly_procurement', 'month'), ('agg_transport_performance', 'transport')) AS built(table_name, axis)
+             ('agg_monthly_procurement', 'month'), ('agg_transport_performance', 'transport'))
+                 AS built(table_name, axis)
 LEFT JOIN (SELECT * FROM kpi_measures WHERE NOT merged) USING (axis)
 GROUP BY table_name

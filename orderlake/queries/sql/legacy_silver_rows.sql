@@ -23,7 +23,8 @@ FROM (
         order_id, order_date, expected_delivery, actual_delivery, supplier_id, supplier_country, product_id,
         warehouse_id, quantity_ordered, quantity_received, unit_cost, shipping_cost, defect_count,
         coalesce(COLUMNS(['supplier_name', 'product_name', 'category', 'warehouse_city', 'carrier', 'transport_mode',
-                          'order_status', 'payment_terms', 'buyer_name', 'priority', 'inspection_status', 'remarks']), 'Nan')
+                          'order_status', 'payment_terms', 'buyer_name', 'priority', 'inspection_status', 'remarks']),
+                          'Nan')
     FROM respelled_rows
     WHERE upload_id IS NULL
 )

@@ -10,7 +10,8 @@ gapless AS (
     FROM (
         SELECT * FROM monthly
         UNION ALL
-        SELECT category, unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH) FROM monthly)), 0
+        SELECT category, unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)
+        FROM monthly)), 0
         FROM (SELECT DISTINCT category FROM monthly)
     )
     GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: titled_rows
-SELECT order_id, product_id, supplier_name, product_name, category, warehouse_city, carrier, transport_mode, order_status,
+SELECT order_id, product_id, supplier_name, product_name, category, warehouse_city, carrier, transport_mode,
+       order_status,
        payment_terms, buyer_name, priority, inspection_status, remarks
 FROM titled_rows
 WHERE upload_id IS NULL

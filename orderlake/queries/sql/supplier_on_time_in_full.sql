@@ -4,7 +4,8 @@ SELECT supplier_id, count(*) AS total_orders, count(*) FILTER (gaps = 0) AS judg
        count(*) FILTER (gaps + late + short = 0) AS otif_orders, otif_orders / nullif(judged_orders, 0) AS otif_rate
 FROM (
     SELECT supplier_id, order_id,
-           count(*) FILTER (delivery_delay_days IS NULL OR quantity_ordered IS NULL OR quantity_received IS NULL) AS gaps,
+           count(*) FILTER (delivery_delay_days IS NULL OR quantity_ordered IS NULL OR quantity_received IS NULL)
+               AS gaps,
            count(*) FILTER (is_delayed) AS late,
            count(*) FILTER (quantity_received < quantity_ordered) AS short
     FROM silver_rows

@@ -9,7 +9,8 @@ SELECT
             regexp_extract_all(
                 regexp_replace(
                     COLUMNS(['supplier_name', 'product_name', 'category', 'warehouse_city', 'carrier', 'transport_mode',
-                             'order_status', 'payment_terms', 'buyer_name', 'priority', 'inspection_status', 'remarks']),
+                             'order_status', 'payment_terms', 'buyer_name', 'priority', 'inspection_status',
+                             'remarks']),
                     '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'),
                 '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+'),
             lambda word: upper(word[1]) || lower(word[2:])),

@@ -1,7 +1,8 @@
 -- uses: enriched_rows
 WITH sheets AS (
     SELECT *,
-           count(DISTINCT (supplier_name, supplier_country)) OVER (PARTITION BY upload_id, supplier_id) > 1 AS supplier_varies,
+           count(DISTINCT (supplier_name, supplier_country))
+               OVER (PARTITION BY upload_id, supplier_id) > 1 AS supplier_varies,
            count(DISTINCT (product_name, category)) OVER (PARTITION BY upload_id, product_id) > 1 AS product_varies,
            count(DISTINCT [warehouse_city]) OVER (PARTITION BY upload_id, warehouse_id) > 1 AS warehouse_varies
     FROM (SELECT DISTINCT * EXCLUDE (uploaded_at, sheet_row) FROM enriched_rows WHERE upload_id IS NOT NULL)

@@ -52,11 +52,13 @@ MISSING_MARKERS = (
 LOADABLE = "loadable"
 FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 
-_BLOCK_ROWS = 1_000
+# Small, because Spark reads staged blocks back some thousands at a time.
+_BLOCK_ROWS = 128
 _BLOCK_FIELDS = (
     "error string, raw_headers array<string>, "
     "rows array<struct<sheet_row: bigint, cells: array<string>, kinds: string>>"
 )
+# The width of a sheet in the .xlsx format.
 _MAX_COLUMNS = 16_384
 
 
@@ -130,30 +132,35 @@ def _unzip(uploads: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
     blank = (None, xlsx.TEXT_CELL)
 
-    def blocks_of(content: bytes) -> list[dict]:
+    def blocks_of(content: bytes) -> Iterator[dict]:
         headers, rows = [], []
+        for number, cells in xlsx.first_sheet(content):
+            if number == 1:
+                width = min(max(cells, default=-1) + 1, _MAX_COLUMNS)
+                headers = [cells.get(column, blank)[0] for column in range(width)]
+            elif cells and headers:
+                texts, kinds = zip(*[cells.get(column, blank) for column in range(len(headers))])
+                rows.append((number, texts, "".join(kinds)))
+            if len(rows) == _BLOCK_ROWS:
+                yield {"raw_headers": headers, "rows": rows}
+                rows = []
+        yield {"raw_headers": headers, "rows": rows}
+
+    def decode_one(upload: dict) -> list[pa.RecordBatch]:
+        """A file's blocks are held back until all of it has proved intact."""
+        blocks = blocks_of(upload.pop("file_bytes"))
         try:
-            for number, cells in xlsx.first_sheet(content):
-                if number == 1:
-                    width = min(max(cells, default=-1) + 1, _MAX_COLUMNS)
-                    headers = [cells.get(column, blank)[0] for column in range(width)]
-                elif cells and headers:
-                    texts, kinds = zip(*[cells.get(column, blank) for column in range(len(headers))])
-                    rows.append((number, texts, "".join(kinds)))
+            return [pa.RecordBatch.from_pylist([{**upload, **block}], arrow_schema) for block in blocks]
         except MemoryError:
             raise
         except Exception as error:
             # Damaged bytes surface as almost any exception from zipfile, zlib or the XML reader.
-            return [{"error": f"{type(error).__name__}: {error}"}]
-        starts = range(0, max(len(rows), 1), _BLOCK_ROWS)
-        return [{"raw_headers": headers, "rows": rows[start : start + _BLOCK_ROWS]} for start in starts]
+            return [pa.RecordBatch.from_pylist([{**upload, "error": f"{type(error).__name__}: {error}"}], arrow_schema)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(batch.num_rows):
-                (upload,) = batch.slice(index, 1).to_pylist()
-                for block in blocks_of(upload.pop("file_bytes")):
-                    yield pa.RecordBatch.from_pylist([{**upload, **block}], arrow_schema)
+                yield from decode_one(batch.slice(index, 1).to_pylist()[0])
 
     return uploads.mapInArrow(decode, schema)
 

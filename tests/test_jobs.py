@@ -7,7 +7,8 @@ from orderlake.jobs import gold, reports
 from orderlake.jobs.silver import SILVER, SilverLoad, load_silver
 from orderlake.operators.gates import GateError
 from orderlake.operators.lineage import Run
-from orderlake.plans.silver import build_silver, narrow_silver
+from orderlake.plans.narrow import narrow_silver
+from orderlake.plans.silver import build_silver
 from orderlake.plans.star import FACT
 from orderlake.queries import dashboard as dashboard_queries
 from orderlake.queries import gold as gold_queries

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import join_on
 from orderlake.plans import dashboard, delivery, quality, spend
 from orderlake.plans.kpis import MONTHLY_PROCUREMENT, kpi_table
-from orderlake.plans.silver import build_silver, narrow_silver
+from orderlake.plans.narrow import narrow_silver
+from orderlake.plans.silver import build_silver
 from orderlake.plans.star import FACT, procurement_fact
 from orderlake.queries.inputs import raw
 from tests.support import settings, tuples

@@ -37,6 +37,7 @@ def test_every_file_gets_a_status_and_none_stops_the_scan(spark):
     # Files damaged on purpose for this test.
     broken = [b"", b"order_id;order_date\n", good[:-40], good.replace(b"not an order", b"NOT AN ORDER")]
     broken += [package(sheet_xml([ORDER_COLUMNS, ["PO1"]])[:-5]), workbook(line(remarks=Cell('t="s"', "<v>7</v>")))]
+    broken.append(package(sheet_xml([ORDER_COLUMNS, ["PO1"]]).replace('row r="2"', f'row r="{2**70}"')))
     files = [
         workbook(line(), line(), headers=[" Order ID\xa0", *ORDER_COLUMNS[:0:-1], "Zone  B", " ", "", "Ähm."]),
         workbook(),
@@ -51,7 +52,7 @@ def test_every_file_gets_a_status_and_none_stops_the_scan(spark):
         (2, "duplicate_header", ["order_date", "order_id"], ["note"], None),
         (3, "missing_columns", ["remarks"], [], None),
         (4, "missing_columns", sorted(ORDER_COLUMNS), [], None),
-        *[(workbook_id, "unreadable", None, None, None) for workbook_id in range(5, 11)],
+        *[(workbook_id, "unreadable", None, None, None) for workbook_id in range(5, 12)],
     ]
     assert tuples(bronze_rows(blocks_of(spark, *files)), "workbook_id", "sheet_row") == [(0, 2), (0, 3)]
 
