@@ -82,6 +82,6 @@ def header_name(header: Column) -> Column:
 
 def digest(*texts: Column) -> Column:
     """SHA-256 of a sequence of texts, telling null from empty and one value's end from the next one's start."""
-    escape, escaped, absent = F.lit("\0"), F.lit("\0\1"), F.lit("\0\2")
+    escape, escaped, absent = F.lit("|"), F.lit("|1"), F.lit("|0")
     parts = [F.coalesce(F.replace(text, escape, escaped), absent) for text in texts]
-    return compiled_apart(F.unhex(F.sha2(F.concat_ws("\0\3", *parts), 256)))
+    return compiled_apart(F.unhex(F.sha2(F.concat_ws("|,", *parts), 256)))

@@ -38,8 +38,9 @@ def control_totals(fact: DataFrame) -> DataFrame:
 def fact_audit(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """One row: the fact's grain, its null keys and its control totals. ``orders`` is as in ``totals_by``."""
     keys = (*DIMENSION_KEYS, "order_date", "date_id")
-    sums = fact.agg(*totals("fact_rows"), *null_counters((*keys, "order_id")), *_control_counters())
-    halves = union_all([sums, (fact if orders is None else orders).agg(*totals("total_orders"))])
+    sums = fact.agg(*totals("fact_rows"), *null_counters(keys), *_control_counters())
+    ids = (fact if orders is None else orders).agg(*totals("total_orders"), *null_counters(["order_id"]))
+    halves = union_all([sums, ids])
     return halves.agg(*[F.max(name).alias(name) for name in halves.columns]).select(
         "fact_rows",
         F.col("total_orders").alias("unique_order_ids"),

@@ -67,7 +67,7 @@ def test_header_names(spark):
 
 
 def test_digest_keeps_nulls_and_boundaries_apart(spark):
-    texts = [None, "", "a", "\0", "\0\1", "\0\2", "\0\3", "a\0\3"]
+    texts = [None, "", "a", "\0", "\0\1", "\0\2", "\0\3", "a\0\3", "|", "|1", "|0", "|,", "a|,", ","]
     pairs = [(one, other) for one in texts for other in texts]
     assert len(set(evaluate(spark, digest, pairs, "a string, b string"))) == len(pairs)
 
