@@ -82,7 +82,7 @@ def publish_fact(spark: SparkSession, root: str) -> Outcome:
     """Build the fact from stored Silver, audit it, and publish it with its audit unless a dimension id is null."""
     draft = Lake(spark, root).draft()
     fact = draft.replace(FACT, procurement_fact(draft.read(SILVER)))
-    _forget_old_fact(draft)
+    forget_old_fact(draft)
     audit = draft.replace(FACT_AUDIT, fact_audit(fact))
     failures = _run_gates(spark, [partial(require_not_null, fact, DIMENSION_KEYS)])
     return _conclude(draft, Outcome({FACT: fact}, audit, failures))
@@ -108,7 +108,7 @@ def refresh_gold(spark: SparkSession, root: str) -> Outcome:
     draft = Lake(spark, root).draft()
     silver = draft.read(SILVER)
     star = draft.replace_all({**all_dimensions(silver), FACT: procurement_fact(silver)})
-    _forget_old_fact(draft)
+    forget_old_fact(draft)
     gates = [partial(require_not_null, star[FACT], DIMENSION_KEYS)]
     gates += [partial(require_unique, star[name], key) for name, key in KEY_OF_DIMENSION.items()]
     failures, kpis = side_by_side(
@@ -160,7 +160,7 @@ def _run_gates(spark: SparkSession, gates: Iterable[Callable[[], None]]) -> tupl
     return tuple(filter(None, side_by_side(spark, [partial(failure_of, gate) for gate in gates])))
 
 
-def _forget_old_fact(draft: Draft) -> None:
+def forget_old_fact(draft: Draft) -> None:
     """Drop the audit and the running totals of the fact that is being replaced. The next merge starts new totals."""
     for table in (FACT_AUDIT, *[kpi.totals_table for kpi in KPI_TABLES]):
         draft.forget(table)

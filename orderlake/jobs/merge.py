@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.jobs.gold import forget_old_fact
 from orderlake.jobs.silver import NEWEST_VERSIONS, SILVER
 from orderlake.operators.checkpoints import Stage, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
+from orderlake.operators.joins import union_all
 from orderlake.operators.parallel import side_by_side
 from orderlake.operators.versions import not_superseded
 from orderlake.plans.kpis import KPI_TABLES, KpiTable, from_totals, group_totals, revised_totals, totals_change
@@ -36,6 +38,7 @@ def seed_fact(
     bronze = spread(read_declared(spark, bronze_path, BRONZE))
     draft.replace(FACT, procurement_fact(narrow_silver(bronze, CARRIED_COLUMNS, rules)))
     draft.forget(NEWEST_VERSIONS)
+    forget_old_fact(draft)
     side_by_side(spark, [partial(_start_totals, draft, kpi) for kpi in kpis])
     draft.publish()
 
@@ -87,15 +90,13 @@ def _record_newest_versions(draft: Draft, updates: DataFrame, stage: Stage, rule
 
     One version's rows may come in several merges, so those stored earlier are added to the ones that arrive now.
     """
-    winners = newest_order_versions(updates)
-    stored = draft.read(NEWEST_VERSIONS, only=winners.select("order_id")) if draft.has(NEWEST_VERSIONS) else None
-    if stored is not None:
-        stored = stage(stored)
+    winners, earlier_rows = newest_order_versions(updates), []
+    if draft.has(NEWEST_VERSIONS):
+        stored = stage(draft.read(NEWEST_VERSIONS, only=winners.select("order_id")))
         winners = stage(not_superseded(winners, stored, ["order_id"], VERSION, keep_ties=True))
-    rows = standardize_orders(rows_of_versions(spread(updates), winners), rules)
-    if stored is not None:
-        rows = rows.unionByName(rows_of_versions(stored, winners))
-    return draft.upsert(NEWEST_VERSIONS, drop_duplicate_rows(rows), ["order_id"])
+        earlier_rows = [rows_of_versions(stored, winners)]
+    new_rows = standardize_orders(rows_of_versions(spread(updates), winners), rules)
+    return draft.upsert(NEWEST_VERSIONS, drop_duplicate_rows(union_all([new_rows, *earlier_rows])), ["order_id"])
 
 
 def _start_totals(draft: Draft, kpi: KpiTable) -> None:

@@ -43,6 +43,13 @@ def test_a_reloaded_silver_is_not_held_to_the_sheets_merged_before(spark, lake,
     assert tuples(lake.read(SILVER), "upload_id") == [(1,)]
 
 
+def test_a_new_fact_does_not_inherit_the_totals_of_the_old_one(spark, lake, tmp_path, sheets):
+    seed_fact(spark, deliver(tmp_path / "old", ORDERS, [line(unit_cost=99)]), lake.root, [MONTHLY_PROCUREMENT])
+    seed_fact(spark, deliver(tmp_path / "new", ORDERS, [line()]), lake.root, kpis=())
+    merge_updates(spark, sheets(sheet(1, "2025-01-01", line(order_id="PO2"))), lake.root)
+    assert tuples(lake.read(MONTHLY_PROCUREMENT.name), "total_orders", "total_cost") == [(2, 50)]
+
+
 def test_merging_needs_something_to_merge_into(spark, lake, sheets):
     with pytest.raises(LookupError):
         merge_updates(spark, sheets([]), lake.root)

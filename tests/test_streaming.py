@@ -15,7 +15,7 @@ from orderlake.plans.star import FACT
 from orderlake.queries import streams
 from orderlake.queries.inputs import EVENTS, NOTICES, ORDERS, UPDATES, WORKBOOKS, dimension_of, path_of, raw
 from orderlake.queries.workbooks import silver_from_workbooks
-from orderlake.schemas import DIMENSIONS, LINEAGE_COLUMNS, UPLOAD_NOTICES
+from orderlake.schemas import DATE_COLUMNS, DIMENSIONS, LINEAGE_COLUMNS, UPLOAD_NOTICES
 from orderlake.session import RECOMMENDED_SETTINGS
 from orderlake.sources.lake import Lake
 from orderlake.sources.notices import notice_records
@@ -185,6 +185,26 @@ def test_workbooks_dropped_into_a_folder_are_loaded_once(spark, lake, tmp_path):
     assert [row[:2] for row in drop("c.xlsx", workbook(line(order_id="C")))] == [("east", "C")]
 
 
+def gold_sizes(silver: list[dict]) -> dict[str, tuple]:
+    """The rows and the total cost of the nine Gold tables of some Silver rows that pass the gates."""
+
+    def values(column: str) -> int:
+        return len({row[column] for row in silver})
+
+    dated = [row for row in silver if row["order_date"]]
+    days = [row[column].toordinal() for row in silver for column in DATE_COLUMNS if row[column]]
+    cost, dated_cost = (sum(row["total_cost"] or 0 for row in rows) for rows in (silver, dated))
+    return {
+        **{dimension.table: (values(dimension.key), None) for dimension in DIMENSIONS},
+        "dim_date": (max(days) - min(days) + 1 if days else 0, None),
+        FACT: (len(silver), cost),
+        "agg_supplier_performance": (values("supplier_id"), cost),
+        "agg_warehouse_performance": (values("warehouse_id"), cost),
+        "agg_transport_performance": (values("transport_mode"), cost),
+        "agg_monthly_procurement": (len({f"{row['order_date']:%Y-%m}" for row in dated}), dated_cost),
+    }
+
+
 def test_sample_buckets_end_with_their_newest_fitting_workbook(spark, data_root):
     data_dir = data_root / "sf0.1"
     silver = dicts(silver_from_workbooks(spark, data_dir).drop(*LINEAGE_COLUMNS))
@@ -199,10 +219,8 @@ def test_sample_buckets_end_with_their_newest_fitting_workbook(spark, data_root)
 
     expected = [{"bucket_name": bucket, **row} for bucket, key in newest_loadable.items() for row in rows_of[key]]
     assert_same_rows(streams.stream_silver_ingest(spark, data_dir).drop(*LINEAGE_COLUMNS), expected)
-    status = tuples(streams.stream_gold_refresh(spark, data_dir))
-    assert len(status) == 9 * len(newest_passing)
-    cost_of = {key: sum(row["total_cost"] or 0 for row in rows) for key, rows in rows_of.items()}
-    assert [row for row in status if row[1] == FACT] == sorted(
-        (bucket, FACT, newest_loadable[bucket], key, len(rows_of[key]), cost_of[key])
+    assert tuples(streams.stream_gold_refresh(spark, data_dir)) == sorted(
+        (bucket, table, newest_loadable[bucket], key, *size)
         for bucket, key in newest_passing.items()
+        for table, size in gold_sizes(rows_of[key]).items()
     )
