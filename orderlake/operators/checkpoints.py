@@ -1,5 +1,8 @@
 """Intermediate results that outlive an executor, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.sources.files import scratch_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
+    """The folder that every executor can reach. Only a session in one JVM falls back on a temporary one, until exit."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="orderlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -44,12 +49,26 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
     A staged table is read column by column and tells the planner its true size. Loops must stage and not ``settle``:
     a checkpoint keeps the estimate of the plan behind it, which every join multiplies until planning stalls on it.
+    The shuffles behind a staged table are never read again, so their disk is freed at once.
     """
     with scratch_folder(spark, shared_folder(spark)) as folder:
 
         def stage(frame: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            frame.write.parquet(path)
+            with _freeing_shuffles(frame.sparkSession):
+                frame.write.parquet(path)
             return spark.read.schema(frame.schema).parquet(path)
 
         yield stage
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
