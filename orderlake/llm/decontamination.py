@@ -13,6 +13,8 @@ MASKS = ("111111", "1110111", "10101111", "1010100111", "1101001001001")
 # A seed with its surroundings takes some 350 bytes, so this many are under 100 MB.
 MAX_BROADCAST_SEEDS = 250_000
 
+_STRETCH = 128
+
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MASKS, window: int = 17, min_equal: int = 13
@@ -29,20 +31,31 @@ def find_overlaps(
     """
     if not masks or any(len(mask) > window or mask[0] + mask[-1] != "11" for mask in masks):
         raise ValueError("Every mask must fit the window, and begin and end with a 1")
-    size = F.size("words")
+    size = F.col("n_words")
     needed = F.least(F.lit(min_equal), size, F.greatest(F.ceil(size * min_equal / window), F.lit(8))).cast("int")
-    test_seeds = _seeds(benchmark, F.col("item_id"), masks).select(
-        "seed", "item_id", needed.alias("needed"), _surroundings(window).alias("expected")
+    span = F.lit([len(mask) for mask in masks])[F.col("mask")]
+    surroundings = F.slice("words", F.col("at") + 1, 2 * window - 1)
+    test_seeds = (
+        _seeds(_stretches(benchmark, F.col("item_id"), window), masks, window)
+        .select("seed", "item_id", span.alias("span"), needed.alias("needed"), surroundings.alias("expected"))
+        .where(F.get("expected", window - 2 + F.col("span")).isNotNull())
     )
-    train_seeds = _seeds(documents, row_key(), masks)
+    stretches = _stretches(documents, row_key(), window)
+    train_seeds = _seeds(stretches, masks, window)
     if test_seeds.count() <= MAX_BROADCAST_SEEDS:
-        hits = train_seeds.join(F.broadcast(test_seeds), "seed").withColumn("found", _surroundings(window))
+        test_seeds = F.broadcast(test_seeds)
     else:
-        hits = _shuffled_hits(documents, train_seeds, test_seeds, window)
+        # Seeds travel without their words, which are fetched again for those that hit.
+        hitting = train_seeds.select("row_key", "first", "at", "seed").join(test_seeds, "seed", "left_semi")
+        train_seeds = hitting.distinct().join(stretches, ["row_key", "first"])
+    place = F.col("first") + F.col("at")
     return (
-        hits.where(_verified(window))
+        train_seeds.join(test_seeds, "seed")
+        # Through a generator, or the verification would move into the join and keep that from being compiled.
+        .withColumn("found", F.explode(F.array(surroundings)))
+        .where(_verified(window))
         .groupBy("row_key", "item_id")
-        .agg(F.min("at").alias("first_word"), F.max(F.col("at") + F.col("span") - 1).alias("last_word"))
+        .agg(F.min(place).alias("first_word"), F.max(place + F.col("span") - 1).alias("last_word"))
     )
 
 
@@ -64,37 +77,35 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **matching) ->
     )
 
 
-def _word_hashes() -> Column:
+def _stretches(texts: DataFrame, key: Column, window: int) -> DataFrame:
+    """Each text's hashed ``words`` in stretches, so that no row is large. A stretch starts at word ``first``, and has
+    ``window - 1`` more words on either side, which are null beyond the text."""
     words = F.array_remove(F.split(F.lower(text_of()), r"[^\p{L}\p{N}]"), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    margin = F.array_repeat(F.lit(None).cast("long"), window - 1)
 
+    def cut(padded: Column) -> Column:
+        n_words = F.size(padded) - 2 * (window - 1)
 
-def _seeds(texts: DataFrame, key: Column, masks: Sequence[str]) -> DataFrame:
-    """A row for each position and mask. Inside one generated stage, ``words`` is passed on and never copied."""
+        def stretch(first: Column) -> Column:
+            own = F.slice(padded, first + 1, _STRETCH + 2 * (window - 1))
+            return F.struct(n_words.alias("n_words"), first.alias("first"), own.alias("words"))
 
-    def seed(number: int, mask: str) -> Column:
-        chosen = [F.get("words", F.col("at") + offset) for offset, bit in enumerate(mask) if bit == "1"]
-        return F.xxhash64(F.lit(number), *chosen)
+        return F.when(n_words > 0, F.transform(F.sequence(F.lit(0), n_words - 1, F.lit(_STRETCH)), stretch))
 
-    positions = texts.select(key, _word_hashes().alias("words")).select("*", F.posexplode_outer("words").alias("at", "word"))
-    seeds = F.array(*[seed(number, mask) for number, mask in enumerate(masks)])
-    seeded = positions.select("*", F.posexplode(seeds).alias("mask", "seed"))
-    spans = F.lit([len(mask) for mask in masks])
-    return seeded.withColumn("span", spans[F.col("mask")]).where(F.col("at") + F.col("span") <= F.size("words"))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return texts.select(key, F.inline(bind(F.concat(margin, hashes, margin), cut)))
 
 
-def _surroundings(window: int) -> Column:
-    """The words from ``window - 1`` before a position to as many after it, with null beyond the text."""
-    return F.array(*[F.get("words", F.col("at") + offset) for offset in range(1 - window, window)])
+def _seeds(stretches: DataFrame, masks: Sequence[str], window: int) -> DataFrame:
+    """A row for each position ``at`` in a stretch and each ``mask``."""
 
+    def seed(number: int, mask: str) -> Column:
+        chosen = [F.get("words", F.col("at") + offset) for offset, bit in enumerate(mask, window - 1) if bit == "1"]
+        return F.xxhash64(F.lit(number), *chosen)
 
-def _shuffled_hits(documents: DataFrame, train_seeds: DataFrame, test_seeds: DataFrame, window: int) -> DataFrame:
-    """Seeds travel without their documents' words, which are fetched once for each document that has a hit."""
-    matching = train_seeds.select("row_key", "at", "span", "seed").join(test_seeds.select("seed"), "seed", "left_semi")
-    by_document = matching.groupBy("row_key").agg(F.collect_set(F.struct("at", "span", "seed")).alias("hits"))
-    hits = documents.select(row_key(), "text").join(by_document, "row_key").withColumn("words", _word_hashes())
-    hits = hits.select("row_key", "words", F.inline("hits")).withColumn("found", _surroundings(window))
-    return hits.drop("words").join(test_seeds, "seed")
+    positions = stretches.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - (2 * window - 1))))
+    seeds = F.array(*[seed(number, mask) for number, mask in enumerate(masks)])
+    return positions.select("*", F.posexplode(seeds).alias("mask", "seed"))
 
 
 def _verified(window: int) -> Column:
