@@ -5,10 +5,8 @@ and all effects are fitted together by ridge regression. The rows are first redu
 values, which loses nothing that the fit needs.
 """
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +19,14 @@ from orderlake.operators.joins import join_on
 FACTORS = ("supplier_id", "transport_mode", "warehouse_id")
 LEVEL = ["factor", "factor_value"]
 
-# Up to this many transport modes and warehouses, the equations are solved directly, with a matrix of at most 8 MB.
-MAX_DIRECT_LEVELS = 1_000
 TOLERANCE_DAYS = 0.005
 
 
-def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_direct_levels: int = MAX_DIRECT_LEVELS) -> DataFrame:
+def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_steps: int = 500) -> DataFrame:
     """Per factor and value: its rows, their plain mean delay, and its ``effect_days`` on top of ``baseline_days``.
 
-    The effects minimize the squared residuals plus ``penalty`` times the squared effects.
+    The effects minimize the squared residuals plus ``penalty`` times the squared effects. It is an error if they
+    are not within the tolerance after ``max_steps``.
     """
     cells = settle(
         keep_present(fact, "delivery_delay_days")
@@ -38,12 +35,8 @@ def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_direct_levels:
     )
     baseline = cells.agg(ratio(F.sum("days"), F.sum("rows"))).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("days") - F.col("rows") * baseline)
-    shared = cells.select(_levels(*FACTORS[1:])).distinct().take(max_direct_levels + 1)
-    if 0 < len(shared) <= max_direct_levels:
-        effects = _solve_directly(cells, [tuple(level) for level in shared], penalty)
-    else:
-        with staging(fact.sparkSession) as stage:
-            effects = settle(_solve_iteratively(cells, penalty, stage))
+    with staging(fact.sparkSession) as stage:
+        effects = settle(_solve(cells, penalty, max_steps, stage))
     averages = (
         cells.select(_levels(*FACTORS), "rows", "days")
         .groupBy(*LEVEL)
@@ -57,70 +50,7 @@ def _levels(*factors: str) -> Column:
     return by_column(factors, *LEVEL)
 
 
-def _solve_directly(cells: DataFrame, shared: list[tuple[str, str | None]], penalty: float) -> DataFrame:
-    """Eliminate the suppliers from the normal equations and solve what is left for the few ``shared`` levels.
-
-    No two suppliers share a row, so each supplier's effect follows from the shared effects alone. Putting that into
-    the other equations (the Schur complement) leaves a small dense system, however many suppliers there are.
-    """
-    size = len(shared)
-    numbered = pa.table(
-        {"factor": [name for name, _ in shared], "factor_value": pa.array([value for _, value in shared], pa.string())}
-    ).append_column("position", pa.array(range(size), pa.int32()))
-    positions = F.broadcast(cells.sparkSession.createDataFrame(numbered))
-    for factor, name in zip(FACTORS[1:], ("mode", "site")):
-        own = positions.where(F.col("factor") == factor).select("factor_value", "position").toDF(factor, name)
-        cells = join_on(cells, own, [factor])
-
-    # The matrix of the equations, with their right-hand side as one more column.
-    system = penalty * np.eye(size, size + 1)
-    for mode, site, rows, excess in cells.groupBy("mode", "site").agg(F.sum("rows"), F.sum("excess")).collect():
-        system[np.ix_([mode, site], [mode, site, size])] += (rows, rows, excess)
-    for row, column, value in _explained_by_suppliers(cells, size, penalty).collect():
-        system[row, column] -= value
-    effect = F.lit(np.linalg.solve(system[:, :size], system[:, size]).tolist())
-
-    unexplained = F.col("excess") - F.col("rows") * (effect[F.col("mode")] + effect[F.col("site")])
-    suppliers = cells.groupBy(F.lit(FACTORS[0]).alias("factor"), F.col(FACTORS[0]).alias("factor_value")).agg(
-        (F.sum(unexplained) / (F.sum("rows") + penalty)).alias("effect_days")
-    )
-    levels = cells.sparkSession.createDataFrame(numbered)
-    return suppliers.unionByName(levels.select(*LEVEL, effect[F.col("position")].alias("effect_days")))
-
-
-def _explained_by_suppliers(cells: DataFrame, size: int, penalty: float) -> DataFrame:
-    """The entries that eliminating the suppliers takes off the system. Each task multiplies out its own suppliers."""
-
-    def multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((size, size + 1))
-        for batch in batches:
-            usage = batch["usage"]
-            supplier, entries = usage.value_parent_indices().to_numpy(), usage.flatten()
-            counts = np.zeros((batch.num_rows, size))
-            counts[supplier, entries.field("position").to_numpy()] = entries.field("rows").to_numpy()
-            weighted = counts / (batch["rows"].to_numpy() + penalty)[:, None]
-            product += weighted.T @ np.column_stack([counts, batch["excess"].to_numpy()])
-        row, column = np.nonzero(product)
-        yield pa.record_batch({"row": row, "column": column, "value": product[row, column]})
-
-    # Every cell is listed under its mode and under its warehouse, so a supplier's sums come out doubled.
-    return (
-        cells.withColumn("position", F.explode(F.array("mode", "site")))
-        .groupBy("supplier_id", "position")
-        .agg(F.sum("rows").alias("rows"), F.sum("excess").alias("excess"))
-        .groupBy("supplier_id")
-        .agg(
-            F.collect_list(F.struct("position", "rows")).alias("usage"),
-            (F.sum("rows") / 2).alias("rows"),
-            (F.sum("excess") / 2).alias("excess"),
-        )
-        .mapInArrow(multiply_out, "row long, column long, value double")
-        .groupBy("row", "column")
-        .agg(F.sum("value"))
-    )
-
-
-def _solve_iteratively(cells: DataFrame, penalty: float, stage: Stage) -> DataFrame:
+def _solve(cells: DataFrame, penalty: float, max_steps: int, stage: Stage) -> DataFrame:
     """Preconditioned conjugate gradients with all vectors in a table, for any number of levels.
 
     No eigenvalue of the equations is below ``penalty``, so no effect is off by more than the residual's norm over it.
@@ -134,7 +64,10 @@ def _solve_iteratively(cells: DataFrame, penalty: float, stage: Stage) -> DataFr
         .withColumns({"effect_days": F.lit(0.0), "direction": residual / diagonal})
     )
     norm, energy = state.agg(*norms).first()
-    while norm is not None and norm / penalty > TOLERANCE_DAYS:
+    steps = 0
+    while norm is not None and not norm / penalty <= TOLERANCE_DAYS:
+        if (steps := steps + 1) > max_steps or math.isnan(norm):
+            raise ArithmeticError(f"The effects may still be off by {norm / penalty:.3g} days after {steps - 1} steps")
         pushed = F.col("through_cells") + penalty * direction
         state = stage(join_on(state, _through_cells(cells, state), LEVEL))
         step = energy / state.agg(F.sum(direction * pushed)).first()[0]

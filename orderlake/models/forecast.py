@@ -15,15 +15,15 @@ from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.schemas import MONEY
 
-_HISTORY_MONTHS = 48
 
-
-def category_spend_forecast(silver: DataFrame, cutoff: date, horizon: int = 6, as_booked: bool = False) -> DataFrame:
-    """Forecasts for ``horizon`` months from the month of ``cutoff``, from the four years of spend before that month.
+def category_spend_forecast(
+    silver: DataFrame, cutoff: date, horizon: int = 6, booked_on: date | None = None
+) -> DataFrame:
+    """Forecasts for ``horizon`` months from the month of ``cutoff``, from all spend before that month.
 
     Each stands beside the month's actual spend and the spend a year earlier, the obvious guess that it must beat.
-    Spend counts goods received, so a month's figure keeps growing after the month. With ``as_booked``, the forecast
-    is what the books will show at the end of the horizon, when the last orders are still on their way.
+    Spend counts goods received, so a month's figure keeps growing after the month. With ``booked_on``, the forecast
+    is what the books will show at the end of that day's month, when the last orders are still on their way.
     """
     start = cutoff.year * 12 + cutoff.month - 1
     month = F.col("month")
@@ -36,13 +36,16 @@ def category_spend_forecast(silver: DataFrame, cutoff: date, horizon: int = 6, a
     past = _spend_histories(arrivals, start)
     growth = _monthly_growth(past)
     season = F.lit(_season(past, growth, start))
-    received = F.lit(_received_shares(arrivals.where(month < start), horizon) if as_booked else [1.0] * horizon)
+    received = F.lit([1.0] * horizon)
+    if booked_on is not None:
+        waits = [booked_on.year * 12 + booked_on.month - 1 - each for each in range(start, start + horizon)]
+        received = F.lit(_received_shares(arrivals.where(month < start), waits))
 
     def shape(at: Column) -> Column:
         return F.exp((at - start) * growth) * season[at % 12]
 
     last = start + horizon - 1
-    forecast = F.col("level") * shape(month) * received[last - month]
+    forecast = F.col("level") * shape(month) * received[month - start]
     return (
         past.withColumn("level", _median(F.transform("past_months", lambda at: _spend(at) / shape(at))))
         .withColumn("month", F.explode(F.sequence(F.lit(start), F.lit(last))))
@@ -65,14 +68,14 @@ def _spend_histories(arrivals: DataFrame, start: int) -> DataFrame:
         .groupBy("category")
         .agg(F.min("month").alias("first"), by_month.alias("by_month"))
         .where(F.col("first") < start)
-        .withColumn("past_months", F.sequence(F.greatest("first", F.lit(start - _HISTORY_MONTHS)), F.lit(start - 1)))
+        .withColumn("past_months", F.sequence("first", F.lit(start - 1)))
     )
 
 
-def _received_shares(arrivals: DataFrame, months: int) -> list[float]:
-    """The share of delivered lines that had arrived by the end of their order month, of the next month, and so on."""
+def _received_shares(arrivals: DataFrame, waits: list[int]) -> list[float]:
+    """The share of delivered lines that had arrived within each of so many months after their order month."""
     waited, lines = F.col("months_to_arrive"), F.col("lines")
-    shares = [ratio(total(F.when(waited <= allowed, lines)), F.sum(lines)) for allowed in range(months)]
+    shares = [ratio(total(F.when(waited <= allowed, lines)), F.sum(lines)) for allowed in waits]
     return [1.0 if share is None else share for share in arrivals.where(waited >= 0).agg(*shares).first()]
 
 

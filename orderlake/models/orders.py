@@ -1,21 +1,21 @@
 """Predicting, when an order is placed, whether it will be late, how long it will take and whether it will be rejected.
 
-All three are linear models over what is known at that moment: the route, the kind of goods, the season, the order's
-size and the supplier's track record. Suppliers are too many for one coefficient each, so the track record is a joined
-aggregate, and a model has a few hundred coefficients at any scale.
+All three are linear models over what is known at that moment: the route, the kind of goods, the season, the supplier
+and the order's size. Each value of a factor enters by its track record, a joined aggregate. So any number of suppliers
+or warehouses are told apart, and a model has about ten coefficients at any scale.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import elapsed_days
+from orderlake.functions.shapes import fan_out
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on
@@ -28,10 +28,11 @@ TRAITS = ("supplier_id", "supplier_country", "category", "warehouse_id", "carrie
 KNOWN_AT_ORDER_TIME = ("order_id", "order_date", "expected_delivery", "product_id", "quantity_ordered", *TRAITS)
 INPUT_COLUMNS = (*KNOWN_AT_ORDER_TIME, "actual_delivery", "inspection_status")
 
-_DELIVERY_FACTORS = ("supplier_country", "warehouse_id", "carrier", "transport_mode", "priority", "month")
-_INSPECTION_FACTORS = ("category",)
+_ROUTE = ("supplier_country", "warehouse_id", "carrier", "transport_mode")
+_DELIVERY_FACTORS = ("supplier_id", *_ROUTE, "priority", "month")
+_INSPECTION_FACTORS = ("supplier_id", "category")
 
-_MAX_FACTOR_VALUES = 400
+_FOLDS = 10
 _PENALTY = 0.003
 
 
@@ -39,7 +40,8 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
     """One row per dated order, from cleaned rows: what was known when it was placed, and how it turned out.
 
     Lines are told apart by what was known at order time alone, so neither repeats nor later entries such as remarks
-    can reach a prediction through the number of lines. ``is_past`` marks the orders placed before ``cutoff``.
+    can reach a prediction through the number of lines. ``is_past`` marks the orders placed before ``cutoff``. Each
+    trait is the set of values that the order's lines have.
     """
     inspection = F.col("inspection_status")
     lines = (
@@ -54,8 +56,8 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
     lead_time = F.max(elapsed_days(F.col("arrived_at"), F.col("order_date")))
     book = lines.groupBy("order_id").agg(
         (placed_at < F.lit(cutoff.isoformat()).cast(MOMENT)).alias("is_past"),
-        F.month(placed_at).alias("month"),
-        *[F.min(trait).alias(trait) for trait in TRAITS],
+        F.array(F.month(placed_at).cast("string")).alias("month"),
+        *[F.collect_set(trait).alias(trait) for trait in TRAITS],
         F.count("*").alias("lines"),
         F.sum("quantity_ordered").alias("units"),
         elapsed_days(F.max("expected_delivery"), placed_at).alias("promised_days"),
@@ -117,26 +119,28 @@ def _risk(book: DataFrame, outcome: str, name: str, factors: Sequence[str], prio
 def _with_features(book: DataFrame, factors: Sequence[str], prior_orders: int) -> DataFrame:
     """Add ``features`` to an order book whose ``label`` is filled on the orders to learn from.
 
-    A supplier's track record is how far its labels lie from the overall mean, shrunk as if it had ``prior_orders``
-    more average orders. An order's own label is left out of its record, and an unseen supplier's record is 0.
+    A value's track record is how far the labels of its orders lie from the overall mean, shrunk as if it had
+    ``prior_orders`` more average ones; an unseen value's is 0. An order has the mean record of its lines' values. The
+    orders to learn from are split into folds, and each sees records that leave out its own fold.
     """
     label = F.col("label")
-    deviation = label - book.agg(F.avg(label)).first()[0]
-    records = (
-        keep_present(book, "supplier_id")
-        .groupBy("supplier_id")
-        .agg(F.sum(deviation).alias("deviations"), F.count(label).alias("labels"))
-    )
-    other_labels = F.zeroifnull("labels") - label.isNotNull().cast("int")
-    numbers = {
-        "track_record": (F.zeroifnull("deviations") - F.zeroifnull(deviation)) / (other_labels + prior_orders),
-        **{f"log_{size}": _log_size(size) for size in ("lines", "units", "promised_days")},
-    }
-    values = F.array(F.lit("order"), *[F.concat_ws("=", F.lit(factor), F.col(factor)) for factor in factors])
-    book = settle(join_on(book, records, ["supplier_id"], "left").withColumns({**numbers, "values": values}))
-    past = keep_present(book, "label")
-    one_hot = CountVectorizer(inputCol="values", outputCol="one_hot", vocabSize=_MAX_FACTOR_VALUES).fit(past)
-    return VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol="features").transform(one_hot.transform(book))
+    deviation = (label - book.agg(F.avg(label)).first()[0]).alias("deviation")
+    fold = F.when(label.isNotNull(), F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).alias("fold")
+    traits = fan_out({"factor": F.lit(factor), "values": F.col(factor)} for factor in factors)
+    levels = book.select("order_id", deviation, fold, traits).withColumn("value", F.explode("values")).drop("values")
+
+    def record_without(left_out: int) -> Column:
+        others = F.when(F.col("fold") != left_out, F.col("deviation"))
+        return F.zeroifnull(F.sum(others)) / (F.count(others) + prior_orders)
+
+    records = levels.groupBy("factor", "value").agg(F.array(*map(record_without, range(_FOLDS + 1))).alias("records"))
+    record = F.col("records")[F.coalesce("fold", F.lit(_FOLDS))]
+    means = [F.avg(F.when(F.col("factor") == factor, record)).alias(f"of_{factor}") for factor in factors]
+    by_order = join_on(levels, records, ["factor", "value"]).groupBy("order_id").agg(*means)
+    sizes = map(_log_size, ("lines", "units", "promised_days"))
+    numbers = [*[F.zeroifnull(f"of_{factor}") for factor in factors], *sizes]
+    featured = book.drop(*TRAITS).join(by_order, "order_id", "left")
+    return settle(featured.withColumn("features", array_to_vector(F.array(*numbers))))
 
 
 def _log_size(column: str) -> Column:

@@ -27,8 +27,8 @@ def inspection_rejection_risk(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def category_spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each category's spend for the next six months as booked at their end, beside the actual and last year's."""
-    return forecast.category_spend_forecast(lines(spark, data_dir, "category"), cutoff, as_booked=True)
+    """Each category's spend for the next six months, beside the actual and last year's."""
+    return forecast.category_spend_forecast(lines(spark, data_dir, "category"), cutoff)
 
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,34 @@ def test_models_give_no_rows_for_no_rows(spark, tmp_path):
         assert query(spark, tmp_path).collect() == []
 
 
+def test_hundreds_of_warehouses_are_all_told_apart(spark, tmp_path):
+    rows = []
+    for site in range(600):
+        arrival = "2024-01-20" if site % 2 else "2024-01-09"
+        rows += [line(order_id=f"{site}/{each}", warehouse_id=f"W{site}", actual_delivery=arrival) for each in range(6)]
+        rows.append(line(order_id=str(site), warehouse_id=f"W{site}", order_date="2024-08-01"))
+    deliver(tmp_path, ORDERS, rows)
+    risks = tuples(predictions.late_delivery_risk(spark, tmp_path), "order_id", "late_probability")
+    assert len(risks) == 600 and all(abs(risk - int(site) % 2) < 0.2 for site, risk in risks)
+
+
+def test_every_category_of_an_order_bears_on_its_risk(spark, tmp_path):
+    past = enumerate([("Bolts", "Passed"), ("Glass", "Rejected")] * 60)
+    rows = [line(order_id=str(key), category=name, inspection_status=status) for key, (name, status) in past]
+    new = [("mixed", "P1", "Bolts"), ("mixed", "P2", "Glass"), ("plain", "P1", "Bolts"), ("plain", "P2", "Bolts")]
+    rows += [line(order_id=key, product_id=item, category=name, order_date="2024-08-01") for key, item, name in new]
+    deliver(tmp_path, ORDERS, rows)
+    risks = dict(tuples(predictions.inspection_rejection_risk(spark, tmp_path), "order_id", "rejection_probability"))
+    assert risks["mixed"] > risks["plain"] + 0.2
+
+
+def test_the_forecast_uses_all_of_a_long_history(spark, tmp_path):
+    # Dear months are the majority of all sixty, but not of the last forty-eight.
+    rows = [line(order_date=mid_month(month - 18), unit_cost=3 if month < 34 else 2) for month in range(60)]
+    deliver(tmp_path, ORDERS, rows)
+    assert [row[-1] for row in tuples(predictions.category_spend_forecast(spark, tmp_path))] == pytest.approx([30] * 6)
+
+
 def mid_month(month: int) -> str:
     return f"{2021 + month // 12}-{month % 12 + 1:02d}-15"
 
@@ -122,8 +150,8 @@ def mid_month(month: int) -> str:
 def test_the_booked_forecast_leaves_out_what_will_still_be_on_its_way(spark, tmp_path):
     waits = [(month, month + wait) for month in range(42) for wait in (0, 1, 2, 3)] + [(42, 60)]
     deliver(tmp_path, ORDERS, [line(order_date=mid_month(at), actual_delivery=mid_month(by)) for at, by in waits])
-    for as_booked, expected in ((False, [80] * 6), (True, [80, 80, 80, 60, 40, 20])):
-        months = forecast.category_spend_forecast(lines(spark, tmp_path, "category"), date(2024, 7, 1), 6, as_booked)
+    for booked_on, expected in ((None, [80] * 6), (date(2024, 12, 31), [80, 80, 80, 60, 40, 20])):
+        months = forecast.category_spend_forecast(lines(spark, tmp_path, "category"), date(2024, 7, 1), 6, booked_on)
         assert [row[-1] for row in tuples(months)] == pytest.approx(expected)
 
 
@@ -163,8 +191,12 @@ def test_equal_suppliers_share_a_segment(spark, points):
     assert len(pairs) == len({segment for _, segment in pairs}) == points
 
 
-@pytest.mark.parametrize("max_direct_levels", [attribution.MAX_DIRECT_LEVELS, 0], ids=["direct", "iterative"])
-def test_delay_effects_equal_the_dense_ridge_solution(spark, data_dir, max_direct_levels):
+def test_delay_effects_that_have_not_converged_are_an_error(spark, messy_dir):
+    with pytest.raises(ArithmeticError, match="after 1 steps"):
+        attribution.delay_attribution(lines(spark, messy_dir, *attribution.FACTORS), max_steps=1)
+
+
+def test_delay_effects_equal_the_dense_ridge_solution(spark, data_dir):
     fact = [row for row in run_statement(data_dir, "fact_procurement") if row["delivery_delay_days"] is not None]
     levels = list({(factor, row[factor]) for row in fact for factor in attribution.FACTORS})
     design = np.array([[row[factor] == value for factor, value in levels] for row in fact], dtype=float)
@@ -172,7 +204,7 @@ def test_delay_effects_equal_the_dense_ridge_solution(spark, data_dir, max_direc
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (delays - delays.mean()))
 
     silver = lines(spark, data_dir, *attribution.FACTORS)
-    result = attribution.delay_attribution(silver, max_direct_levels=max_direct_levels)
+    result = attribution.delay_attribution(silver)
     assert {row[:2]: row[2:] for row in tuples(result)} == {
         level: (
             rows.sum(),
