@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.shapes import fan_out
+from orderlake.functions.shapes import fan_out, named
 from orderlake.operators.checkpoints import settle
-from orderlake.operators.joins import union_all
+from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.parallel import before_expanding
 
 MAX_EDITS = 2
@@ -14,29 +14,19 @@ MAX_EDITS = 2
 # of signatures of a text has a fixed bound.
 SHORT_TEXT = 80
 _CHUNKS = 24
+# More texts than this under one chunk signature are not paired, but told apart by what was blanked out.
+CROWD = 16
 
 
 def near_duplicates(frame: DataFrame, text: str) -> DataFrame:
     """Every pair of rows whose ``text`` differs by at most two insertions, deletions or replacements.
 
     The rows must be distinct. The result has the two rows as the structs ``a`` and ``b``, with ``a < b``, and their
-    ``edit_distance``. Two texts meet only if they agree on everything but two characters or, if long, two of 24
-    chunks. So a shared ending such as "Private Limited" brings no pair together, and no true pair is missed.
+    ``edit_distance``. No true pair is missed.
     """
     rows = frame.select(F.xxhash64(*frame.columns).alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
-    # Signatures multiply the rows some five hundred times, which Spark cannot foresee: spread the texts out first,
-    # and keep the planner from broadcasting a side that it believes to be small.
-    rows = settle(before_expanding(rows, "id"))
-    short = _deletion_signatures(rows.where(F.length("text") <= SHORT_TEXT + MAX_EDITS))
-    long = _chunk_signatures(rows.where(F.length("text") > SHORT_TEXT))
-    signatures = union_all([short, long]).hint("merge")
-    candidates = (
-        signatures.toDF("id_1", "signature")
-        .join(signatures.toDF("id_2", "signature"), "signature")
-        .where(F.col("id_1") < F.col("id_2"))
-        .select("id_1", "id_2")
-        .distinct()
-    )
+    rows = settle(rows)
+    candidates = settle(candidate_pairs(rows.select("id", "text")))
     return (
         candidates.join(rows.toDF("id_1", "text_1", "row_1"), "id_1")
         .join(rows.toDF("id_2", "text_2", "row_2"), "id_2")
@@ -49,6 +39,58 @@ def near_duplicates(frame: DataFrame, text: str) -> DataFrame:
     )
 
 
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """From ``id`` and ``text``, the pairs ``id_1 < id_2`` that may be within two edits.
+
+    Short texts meet if they agree on all but two characters, and long ones if on all but two of 24 chunks. Where a
+    crowd agrees like that, say on a long common ending, the search is repeated among them on the two chunks alone.
+    That shortens the texts twelve times, so it soon ends.
+    """
+    items, found = texts.withColumn("crowd", F.lit(0).cast("long")), []
+    while True:
+        # Signatures multiply the rows some five hundred times, which Spark cannot foresee: spread the texts out first,
+        # and keep the planner from broadcasting a side that it believes to be small.
+        items = settle(before_expanding(items, "id", "crowd"))
+        found.append(_deletion_signatures(items.where(F.length("text") <= SHORT_TEXT + MAX_EDITS)))
+        long = items.where(F.length("text") > SHORT_TEXT)
+        if long.isEmpty():
+            break
+        chunked = _chunk_signatures(long).hint("merge")
+        shared = settle(_shared_signatures(chunked))
+        found.append(chunked.join(shared.where(F.col("texts") <= CROWD), "signature").select("id", "signature"))
+        items = _differing_parts(join_on(chunked, shared.where(F.col("texts") > CROWD), ["signature"]))
+    signatures = union_all(found).repartition("signature").distinct().hint("merge")
+    return (
+        signatures.toDF("id_1", "signature")
+        .join(signatures.toDF("id_2", "signature"), "signature")
+        .where(F.col("id_1") < F.col("id_2"))
+        .select("id_1", "id_2")
+        .distinct()
+    )
+
+
+def _shared_signatures(chunked: DataFrame) -> DataFrame:
+    """The signatures of several texts, and how many characters all their blanked-out parts begin and end with alike."""
+
+    def alike(texts: Column) -> Column:
+        same = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda low, high: low.eqNullSafe(high))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+    text, shortest = F.col("text"), F.min(F.length("text"))
+    head = F.least(alike(text), shortest)
+    tail = F.least(alike(F.reverse(text)), shortest - head)
+    figures = {"texts": F.count("*"), "head": head, "tail": tail, "several": F.min("id") < F.max("id")}
+    return chunked.groupBy("signature").agg(*named(figures)).where("several")
+
+
+def _differing_parts(crowded: DataFrame) -> DataFrame:
+    """What is left of each crowd's texts without their common ends. Crowds that are left with the same count once."""
+    core = _between("text", F.col("head"), F.length("text") - F.col("tail")).alias("text")
+    parts = settle(crowded.select("signature", "id", core).distinct())
+    crowds = parts.groupBy("signature").agg(F.bit_xor(F.xxhash64("id", "text")).alias("crowd"))
+    return join_on(parts, crowds, ["signature"]).drop("signature").distinct()
+
+
 def _between(text: str, start: Column, end: Column) -> Column:
     """``text[start:end]``."""
     return F.substring(text, start + 1, end - start)
@@ -65,15 +107,15 @@ def _deletion_signatures(rows: DataFrame) -> DataFrame:
 
     first, second = F.col("first"), F.col("second")
     return (
-        rows.select("id", "text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("first"))
-        .select("id", "first", without("text", first).alias("rest"))
-        .select("id", "rest", F.explode(F.sequence(first, F.length("rest"))).alias("second"))
-        .select("id", F.xxhash64(without("rest", second)).alias("signature"))
+        rows.select("id", "crowd", "text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("first"))
+        .select("id", "crowd", "first", without("text", first).alias("rest"))
+        .select("id", "crowd", "rest", F.explode(F.sequence(first, F.length("rest"))).alias("second"))
+        .select("id", F.xxhash64("crowd", without("rest", second)).alias("signature"))
     )
 
 
 def _chunk_signatures(rows: DataFrame) -> DataFrame:
-    """A hash of what remains when two chunks are blanked out, for each choice of the two.
+    """A hash of what remains when two chunks are blanked out, and as ``text`` those two, for each choice of them.
 
     Two edits touch at most two chunks of the shorter text and leave the rest intact, though shifted. So each text is
     also cut as one that is up to two characters shorter would be, for each way the two chunks can have grown.
@@ -92,9 +134,13 @@ def _chunk_signatures(rows: DataFrame) -> DataFrame:
         _between("text", start_of(first + 1) + shift, start_of(second) + shift),
         _between("text", start_of(second + 1) + grown, F.length("text")),
     ]
+    blanked = F.concat(
+        _between("text", start_of(first), start_of(first + 1) + shift),
+        _between("text", start_of(second) + shift, start_of(second + 1) + grown),
+    )
     return (
-        rows.select("id", "text", growth)
+        rows.select("id", "crowd", "text", growth)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_CHUNKS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_CHUNKS - 1))))
-        .select("id", F.xxhash64(length, first, second, *remains).alias("signature"))
+        .select("id", F.xxhash64("crowd", length, first, second, *remains).alias("signature"), blanked.alias("text"))
     )

@@ -18,7 +18,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.lineage import Run, stamp_lineage
 from orderlake.operators.quantiles import lower_median
 from orderlake.operators.ranking import rank_descending, rank_rows
-from orderlake.operators.similarity import SHORT_TEXT, near_duplicates
+from orderlake.operators.similarity import SHORT_TEXT, candidate_pairs, near_duplicates
 from orderlake.operators.versions import newest, not_superseded
 from tests.support import edit_distance, frame, settings, tuples
 
@@ -156,7 +156,18 @@ def test_near_duplicates_equal_brute_force(spark, length):
     assert found == [pair for pair in distances if pair[2] <= 2]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_long_names_with_one_ending_are_not_all_paired(spark):
+    chance = random.Random(1)
+    ending = " manufacturing and trading company of the northern provinces, private limited by shares"
+    heads = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(300)]
+    names = [head + ending for head in (*heads, heads[0][1:], f"x{heads[1][1:7]}y")] + [heads[2] + ending[:-2]]
+    texts = frame(spark, list(enumerate(names)), "id long, text string")
+    assert {(0, 300), (1, 301), (2, 302)} <= set(pairs := tuples(candidate_pairs(texts)))
+    assert len(pairs) < len(names)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
