@@ -45,7 +45,7 @@ def show_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, root: str, table: str) -> None:
-    """Rewrite a table that merges or streams have added to into one folder of plain Parquet files."""
+    """Write each partition of a table that streams have spread over several folders into one."""
     Lake(spark, root).compact(table)
 
 
@@ -62,8 +62,11 @@ COMMANDS: dict[str, Callable] = {
     "sketches": gold.publish_sketches,
     "seed-fact": merge.seed_fact,
     "merge": merge.merge_updates,
+    "refresh-incrementally": merge.refresh_incrementally,
     "seed-dimensions": dimensions.seed_dimensions,
     "merge-dimensions": dimensions.merge_dimensions,
+    "seed-history": dimensions.seed_history,
+    "merge-history": dimensions.merge_history,
     "report": reports.publish_reports,
     "predict": reports.publish_prediction,
     "stream-workbooks": workbooks.ingest_workbooks,
@@ -76,6 +79,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-checks": updates.check_arriving_rows,
     "bucket-silver": workbooks.bucket_silver_status,
     "bucket-gold": workbooks.bucket_gold_status,
+    "corrections": workbooks.workbook_corrections,
     "query": run_query,
     "tables": list_tables,
     "unused": list_unused,
@@ -90,8 +94,8 @@ _ARGUMENTS = {
     "updates_path": {"updates_path": {"help": "Parquet table of follow-up sheet rows"}},
     "notices_path": {"notices_path": {"help": "Parquet table of upload notices"}},
     "events_path": {"events_path": {"help": "Parquet table of job events"}},
-    "source": {"source": {"help": "an .xlsx file, a folder of them, or a *.parquet table of uploads"}},
-    "landing": {"landing": {"help": "a folder with one subfolder of .xlsx files per bucket, or a *.parquet table"}},
+    "source": {"source": {"help": "an .xlsx file, a folder of them, or a Parquet table of uploads"}},
+    "landing": {"landing": {"help": "a folder with one subfolder of .xlsx files per bucket, or a Parquet table"}},
     "workbooks_path": {"workbooks_path": {"help": "the uploads that the notices announce"}},
     "names": {"names": {"nargs": "+", "choices": reports.REPORTS, "metavar": "report", "help": "%(choices)s"}},
     "name": {"name": {"choices": reports.PREDICTIONS}},
@@ -101,6 +105,7 @@ _ARGUMENTS = {
     "aliases_path": {"--aliases": {"dest": "aliases_path", "help": "Parquet table of spellings to replace"}},
     "cutoff": {"cutoff": {"type": date.fromisoformat, "help": "the first day to predict, as yyyy-mm-dd"}},
     "gold": {"--gold": {"action": "store_true", "help": "refresh each bucket's Gold after its Silver"}},
+    "corrections": {"--corrections": {"action": "store_true", "help": "log what each upload changes in its file"}},
     "job_name": {"--job-name": {"default": argparse.SUPPRESS, "help": "the Silver job's name on the event bus"}},
     "rules": {
         "--legacy-rules": {

@@ -15,6 +15,7 @@ from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import union_all
 from orderlake.operators.parallel import side_by_side
 from orderlake.operators.versions import not_superseded
+from orderlake.plans.history import member_versions
 from orderlake.plans.star import as_member, from_members
 from orderlake.plans.updates import (
     MEMBER_KEY,
@@ -24,19 +25,27 @@ from orderlake.plans.updates import (
     member_changes,
     newest_members,
     statement_summary,
+    with_version,
 )
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, DIMENSIONS, ORDER_UPDATES
 from orderlake.sources.lake import Draft, Lake
+from orderlake.sources.layout import by_key
 from orderlake.sources.tables import read_declared
 
 CONTRADICTIONS = "dimension_contradictions"
+HISTORY = "dim_member_history"
+# Every believed statement, also those that changed nothing: a late sheet may fall between two of them.
+STATEMENTS = "member_statements"
+
+BY_MEMBER = by_key(*MEMBER_KEY)
+BY_STATEMENT = by_key(*MEMBER_KEY, *VERSION)
 
 
 def seed_dimensions(spark: SparkSession, bronze_path: str, root: str, rules: Rulebook = STANDARD) -> None:
     """Replace the three dimensions with what the order history says. It counts as older than any sheet."""
     draft = Lake(spark, root).draft()
-    history = _with_version(read_declared(spark, bronze_path, BRONZE))
+    history = with_version(read_declared(spark, bronze_path, BRONZE))
     with staging(spark) as stage:
         statements = stage(dimension_statements(history, rules))
         summary = statement_summary(statements)
@@ -55,21 +64,46 @@ def merge_dimensions(spark: SparkSession, updates_path: str, root: str, rules: R
         summary = statement_summary(statements)
         news = stage(not_superseded(newest_members(summary), before, MEMBER_KEY, VERSION))
         writes = [
-            partial(draft.upsert, dimension.table, from_members(news, dimension, VERSION), [dimension.key])
+            partial(draft.upsert, dimension.table, from_members(news, dimension, VERSION), by_key(dimension.key))
             for dimension in DIMENSIONS
         ]
-        record = partial(draft.upsert, CONTRADICTIONS, contradictions(statements, summary), [*MEMBER_KEY, *VERSION])
+        record = partial(draft.upsert, CONTRADICTIONS, contradictions(statements, summary), BY_STATEMENT)
         side_by_side(spark, [*writes, record])
     draft.publish()
     return member_changes(before, _stored_members(draft))
 
 
-def _with_version(frame: DataFrame) -> DataFrame:
-    """Give rows that come from no sheet the null version."""
-    absent = [ORDER_UPDATES[name] for name in VERSION if name not in frame.columns]
-    return frame.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+def seed_history(spark: SparkSession, bronze_path: str, root: str, rules: Rulebook = STANDARD) -> None:
+    """Start the stored history of the three dimensions with what the order history says."""
+    draft = Lake(spark, root).draft()
+    for table in (HISTORY, STATEMENTS):
+        draft.forget(table)
+    _record_history(draft, with_version(read_declared(spark, bronze_path, BRONZE)), rules)
+
+
+def merge_history(spark: SparkSession, updates_path: str, root: str, rules: Rulebook = STANDARD) -> None:
+    """Add whole sheets, in any order and any number of times, to the stored history of the three dimensions."""
+    _record_history(Lake(spark, root).draft(), read_declared(spark, updates_path, ORDER_UPDATES), rules)
+
+
+def _record_history(draft: Draft, rows: DataFrame, rules: Rulebook) -> None:
+    """Store the statements of some sources, and number the versions of the ids that they name afresh."""
+    with staging(rows.sparkSession) as stage:
+        statements = stage(dimension_statements(rows, rules))
+        summary = statement_summary(statements)
+        believed = summary.where(F.col("variants") == 1).drop("variants")
+        news, _ = side_by_side(
+            rows.sparkSession,
+            [
+                partial(draft.append_unseen, STATEMENTS, believed, BY_MEMBER, BY_STATEMENT.key),
+                partial(draft.upsert, CONTRADICTIONS, contradictions(statements, summary), BY_STATEMENT),
+            ],
+        )
+        named_ids = news.select(*MEMBER_KEY).distinct()
+        draft.replace_groups({HISTORY: member_versions(draft.read(STATEMENTS, only=named_ids))}, named_ids, BY_MEMBER)
+    draft.publish()
 
 
 def _stored_members(draft: Draft) -> DataFrame:
-    stored = [_with_version(draft.read(each.table)).select(*named(as_member(each)), *VERSION) for each in DIMENSIONS]
+    stored = [with_version(draft.read(each.table)).select(*named(as_member(each)), *VERSION) for each in DIMENSIONS]
     return keep_present(union_all(stored), "key_value")

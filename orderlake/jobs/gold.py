@@ -1,11 +1,11 @@
 """Building and publishing Gold from stored Silver. Gates run on the written files, before anyone can see them."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import total
@@ -23,12 +23,19 @@ from orderlake.plans.star import FACT, KEY_OF_DIMENSION, all_dimensions, procure
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import DIMENSION_KEYS
 from orderlake.sources.lake import Draft, Lake
+from orderlake.sources.orders import BY_ORDER_MONTH
 from orderlake.sources.tables import spread
 from orderlake.sources.workbooks import bronze_rows, decode_workbooks, workbook_files
 
 FACT_AUDIT = "audit_of_fact"
 BACKFILL_LOG = "backfill_log"
 ORDER_SKETCHES = "agg_order_sketches"
+DAY_MENTIONS = "mentions_by_day"
+# What is derived from the fact and would be wrong beside another one.
+FACT_SUMMARIES = (FACT_AUDIT, ORDER_SKETCHES, DAY_MENTIONS, *[kpi.totals_table for kpi in KPI_TABLES])
+
+# The mark that holds the fingerprint of the Silver which all of Gold agrees with.
+GOLD_SOURCE = "gold_source"
 
 # The sums that all four KPI tables have, and that the aggregation job reports for checking them against each other.
 _SHARED_SUMS = (
@@ -81,8 +88,7 @@ def publish_dimensions(spark: SparkSession, root: str) -> Outcome:
 def publish_fact(spark: SparkSession, root: str) -> Outcome:
     """Build the fact from stored Silver, audit it, and publish it with its audit unless a dimension id is null."""
     draft = Lake(spark, root).draft()
-    fact = draft.replace(FACT, procurement_fact(draft.read(SILVER)))
-    forget_old_fact(draft)
+    fact = replace_fact(draft, procurement_fact(draft.read(SILVER)), regroup=False)
     audit = draft.replace(FACT_AUDIT, fact_audit(fact))
     failures = _run_gates(spark, [partial(require_not_null, fact, DIMENSION_KEYS)])
     return _conclude(draft, Outcome({FACT: fact}, audit, failures))
@@ -106,17 +112,39 @@ def publish_sketches(spark: SparkSession, root: str) -> DataFrame:
 def refresh_gold(spark: SparkSession, root: str) -> Outcome:
     """Rebuild all nine Gold tables from stored Silver and publish them together if both key gates pass."""
     draft = Lake(spark, root).draft()
+    tables = build_gold(draft)
+    gates = [partial(require_not_null, tables[FACT], DIMENSION_KEYS)]
+    gates += [partial(require_unique, tables[name], key) for name, key in KEY_OF_DIMENSION.items()]
+    failures = _run_gates(spark, gates)
+    report = table_sizes(tables).withColumn("published", is_published(failures))
+    draft.set_mark(GOLD_SOURCE, draft.fingerprint(SILVER))
+    return _conclude(draft, Outcome(tables, report, failures))
+
+
+def build_gold(draft: Draft) -> dict[str, DataFrame]:
+    """Replace all nine Gold tables in a draft. Returns them and Silver by name."""
     silver = draft.read(SILVER)
-    star = draft.replace_all({**all_dimensions(silver), FACT: procurement_fact(silver)})
-    forget_old_fact(draft)
-    gates = [partial(require_not_null, star[FACT], DIMENSION_KEYS)]
-    gates += [partial(require_unique, star[name], key) for name, key in KEY_OF_DIMENSION.items()]
-    failures, kpis = side_by_side(
-        spark, [partial(_run_gates, spark, gates), lambda: draft.replace_all(all_kpi_tables(star[FACT]))]
-    )
-    tables = {SILVER: silver, **star, **kpis}
-    published = (F.col("table_name") == SILVER) | F.lit(not failures)
-    return _conclude(draft, Outcome(tables, table_sizes(tables).withColumn("published", published), failures))
+
+    def fact_and_kpis() -> dict[str, DataFrame]:
+        fact = replace_fact(draft, procurement_fact(silver), regroup=False)
+        return {FACT: fact, **draft.replace_all(all_kpi_tables(fact))}
+
+    steps = [partial(draft.replace_all, all_dimensions(silver)), fact_and_kpis]
+    dimensions, rest = side_by_side(silver.sparkSession, steps)
+    return {SILVER: silver, **dimensions, **rest}
+
+
+def replace_fact(draft: Draft, fact: DataFrame, regroup: bool = True) -> DataFrame:
+    """Store a new fact, and drop all that was derived from the old one but the KPI tables."""
+    for table in FACT_SUMMARIES:
+        draft.forget(table)
+    draft.set_mark(GOLD_SOURCE, -1)
+    return draft.replace(FACT, fact, BY_ORDER_MONTH, regroup)
+
+
+def is_published(failures: Sequence[str]) -> Column:
+    """For a row of ``table_sizes``: Silver is published in any case, and Gold unless a gate failed."""
+    return (F.col("table_name") == SILVER) | F.lit(not failures)
 
 
 def refresh_lake(spark: SparkSession, bronze_path: str, root: str, rules: Rulebook = STANDARD) -> Outcome:
@@ -129,7 +157,8 @@ def backfill(spark: SparkSession, source: str, root: str, rules: Rulebook = STAN
     """Build one Silver and Gold from a workbook or a whole archive of them.
 
     A file that cannot be loaded, or whose own rows fail a key gate, is set aside and logged with its reason. A row
-    that several accepted files carry counts once. The gates then apply again to the combined rows.
+    that several accepted files carry counts once. The gates then apply again to the combined rows. A source
+    without any acceptable workbook never replaces a stored Silver.
     """
     draft = Lake(spark, root).draft()
     is_accepted = F.isnull("problem") & F.isnull("failed_gate")
@@ -137,6 +166,8 @@ def backfill(spark: SparkSession, source: str, root: str, rules: Rulebook = STAN
         blocks = stage(decode_workbooks(spread(workbook_files(spark, source))))
         orders = stage(standardize_orders(bronze_rows(blocks).drop("sheet_row"), rules))
         entries = draft.replace(BACKFILL_LOG, with_gate_failures(workbook_log(blocks), orders))
+        if draft.has(SILVER) and entries.where(is_accepted).isEmpty():
+            raise GateError(f"{source} holds no acceptable workbook")
         accepted = join_on(orders, entries.where(is_accepted).select("workbook_id"), ["workbook_id"], "left_semi")
         publish_silver(draft, enrich_orders(drop_duplicate_rows(accepted.drop("workbook_id")), rules))
     outcome = refresh_gold(spark, root)
@@ -160,12 +191,6 @@ def _run_gates(spark: SparkSession, gates: Iterable[Callable[[], None]]) -> tupl
     return tuple(filter(None, side_by_side(spark, [partial(failure_of, gate) for gate in gates])))
 
 
-def forget_old_fact(draft: Draft) -> None:
-    """Drop the audit and the running totals of the fact that is being replaced. The next merge starts new totals."""
-    for table in (FACT_AUDIT, *[kpi.totals_table for kpi in KPI_TABLES]):
-        draft.forget(table)
-
-
 def _conclude(draft: Draft, outcome: Outcome) -> Outcome:
     if outcome.published:
         draft.publish()

@@ -1,34 +1,22 @@
-"""Merging follow-up sheets into the stored orders, so that each order stands in its newest version.
+"""Merging follow-up sheets into a lake, so that each order stands in its newest version."""
 
-A merge writes only the orders that the sheets name and the KPI groups that those orders touch. Stored Silver is not
-read at all, and the fact is scanned once, to find the rows that are withdrawn.
-"""
-
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.jobs.gold import forget_old_fact
-from orderlake.jobs.silver import NEWEST_VERSIONS, SILVER
+from orderlake.jobs.gold import FACT_AUDIT, ORDER_SKETCHES, Outcome, replace_fact
+from orderlake.jobs.incremental import merge_into_star
+from orderlake.jobs.orders import merge_orders, start_totals
+from orderlake.jobs.silver import NEWEST_MEMBERS, NEWEST_VERSIONS, SILVER
 from orderlake.operators.checkpoints import Stage, staging
-from orderlake.operators.cleaning import drop_duplicate_rows
-from orderlake.operators.joins import union_all
-from orderlake.operators.parallel import side_by_side
-from orderlake.operators.versions import not_superseded
-from orderlake.plans.kpis import KPI_TABLES, KpiTable, from_totals, group_totals, revised_totals, totals_change
+from orderlake.plans.kpis import KPI_TABLES, KpiTable
 from orderlake.plans.narrow import narrow_silver
-from orderlake.plans.silver import enrich_orders, standardize_orders
-from orderlake.plans.star import CARRIED_COLUMNS, FACT, procurement_fact
-from orderlake.plans.updates import VERSION, newest_order_versions, rows_of_versions
+from orderlake.plans.star import CARRIED_COLUMNS, DIM_DATE, procurement_fact
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, ORDER_UPDATES
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.tables import read_declared, spread
 
-UPDATES_WITHOUT_ORDER = "updates_without_order"
-
 
 def seed_fact(
     spark: SparkSession, bronze_path: str, root: str, kpis: Sequence[KpiTable] = KPI_TABLES, rules: Rulebook = STANDARD
@@ -36,20 +24,20 @@ def seed_fact(
     """Start a lake that keeps only the fact and some KPI tables, straight from Bronze and without key gates."""
     draft = Lake(spark, root).draft()
     bronze = spread(read_declared(spark, bronze_path, BRONZE))
-    draft.replace(FACT, procurement_fact(narrow_silver(bronze, CARRIED_COLUMNS, rules)))
+    replace_fact(draft, procurement_fact(narrow_silver(bronze, CARRIED_COLUMNS, rules)))
     draft.forget(NEWEST_VERSIONS)
-    forget_old_fact(draft)
-    side_by_side(spark, [partial(_start_totals, draft, kpi) for kpi in kpis])
+    start_totals(draft, kpis)
     draft.publish()
 
 
 def merge_updates(
     spark: SparkSession, updates_path: str, root: str, rules: Rulebook = STANDARD
-) -> dict[str, DataFrame]:
+) -> Mapping[str, DataFrame]:
     """Merge a table of follow-up sheets into Silver, the fact and the KPI tables, whichever the lake holds.
 
     Returns the groups that were replaced, by KPI table. Rows without an ``order_id`` are stored apart. Sheets may be
-    merged in any order and any number of times. The key gates don't apply; ``key_gate_report`` runs them per sheet.
+    merged in any order and any number of times. If the lake's Gold was published through a gate, the merge is that
+    of ``refresh_incrementally``. Otherwise no gate applies, and null ids form groups.
     """
     draft = Lake(spark, root).draft()
     with staging(spark) as stage:
@@ -58,55 +46,25 @@ def merge_updates(
     return touched
 
 
-def apply_updates(draft: Draft, updates: DataFrame, stage: Stage, rules: Rulebook = STANDARD) -> dict[str, DataFrame]:
-    """Make the changes of ``merge_updates`` in a draft."""
-    if not draft.has(SILVER) and not draft.has(FACT):
-        raise LookupError("The lake holds neither Silver nor a fact to merge into")
-    spark = updates.sparkSession
-    kpis = [kpi for kpi in KPI_TABLES if draft.has(kpi.name) and draft.has(FACT)]
-    set_aside = updates.where(F.isnull("order_id")).distinct()
-    orders, *_ = side_by_side(
-        spark,
-        [
-            partial(_record_newest_versions, draft, updates, stage, rules),
-            partial(draft.upsert, UPDATES_WITHOUT_ORDER, set_aside, ["upload_id", "sheet_row"]),
-            *[partial(_start_totals, draft, kpi) for kpi in kpis if not draft.has(kpi.totals_table)],
-        ],
-    )
-    order_ids = orders.select("order_id").distinct()
-    silver = enrich_orders(orders.drop("uploaded_at"), rules)
-    replacements = {SILVER: silver, FACT: procurement_fact(silver)}
-    revisions = []
-    if kpis:
-        withdrawn = stage(draft.read(FACT, only=order_ids))
-        revisions = [partial(_revise_kpi, draft, kpi, withdrawn, replacements[FACT]) for kpi in kpis]
-    held = {table: rows for table, rows in replacements.items() if draft.has(table)}
-    touched = side_by_side(spark, [*revisions, partial(draft.replace_groups, held, order_ids)])
-    return {kpi.name: groups for kpi, groups in zip(kpis, touched)}
-
-
-def _record_newest_versions(draft: Draft, updates: DataFrame, stage: Stage, rules: Rulebook) -> DataFrame:
-    """Store and return all cleaned rows of the orders in which these sheets bring the newest version.
+def refresh_incrementally(spark: SparkSession, updates_path: str, root: str, rules: Rulebook = STANDARD) -> Outcome:
+    """Gate follow-up sheets, merge them into Silver, and bring all nine Gold tables and the fact's audit up to date.
 
-    One version's rows may come in several merges, so those stored earlier are added to the ones that arrive now.
+    A sheet with a null id, or that describes an id in two ways, is stored apart with its reason. Silver is published
+    in any case, and Gold with it if the dimensions match every fact row. Stored sketches of the old fact are dropped.
     """
-    winners, earlier_rows = newest_order_versions(updates), []
-    if draft.has(NEWEST_VERSIONS):
-        stored = stage(draft.read(NEWEST_VERSIONS, only=winners.select("order_id")))
-        winners = stage(not_superseded(winners, stored, ["order_id"], VERSION, keep_ties=True))
-        earlier_rows = [rows_of_versions(stored, winners)]
-    new_rows = standardize_orders(rows_of_versions(spread(updates), winners), rules)
-    return draft.upsert(NEWEST_VERSIONS, drop_duplicate_rows(union_all([new_rows, *earlier_rows])), ["order_id"])
-
-
-def _start_totals(draft: Draft, kpi: KpiTable) -> None:
-    totals = draft.replace(kpi.totals_table, group_totals(draft.read(FACT), kpi))
-    draft.replace(kpi.name, from_totals(totals, kpi))
+    draft = Lake(spark, root).draft()
+    with staging(spark) as stage:
+        outcome, _ = merge_into_star(draft, read_declared(spark, updates_path, ORDER_UPDATES), stage, rules)
+    draft.publish()
+    return outcome
 
 
-def _revise_kpi(draft: Draft, kpi: KpiTable, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    change = draft.replace(f"last_change_by_{kpi.key}", totals_change(withdrawn, added, kpi))
-    groups = change.select(kpi.key)
-    totals = revised_totals(draft.read(kpi.totals_table, only=groups), change, kpi)
-    draft.replace_groups({kpi.totals_table: totals, kpi.name: from_totals(totals, kpi)}, groups)
-    return groups
+def apply_updates(draft: Draft, updates: DataFrame, stage: Stage, rules: Rulebook) -> Mapping[str, DataFrame]:
+    """Make the changes of ``merge_updates`` in a draft."""
+    if draft.has(SILVER) and (draft.has(DIM_DATE) or draft.has(FACT_AUDIT)):
+        outcome, change = merge_into_star(draft, updates, stage, rules)
+        return change.groups if outcome.published else {}
+    change = merge_orders(draft, updates, stage, rules)
+    for outdated in (ORDER_SKETCHES, NEWEST_MEMBERS):
+        draft.forget(outdated)
+    return change.groups if change else {}

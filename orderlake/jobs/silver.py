@@ -15,6 +15,8 @@ from orderlake.plans.star import gate_failure, key_gate_report
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, NAME_ALIASES
 from orderlake.sources.lake import Draft, Lake
+from orderlake.sources.layout import by_key
+from orderlake.sources.orders import BY_ORDER_MONTH
 from orderlake.sources.tables import read_declared, spread
 from orderlake.sources.workbooks import LOADABLE, bronze_rows, decode_workbooks, workbook_files
 
@@ -22,8 +24,12 @@ SILVER = "silver_orders"
 WORKBOOK_SILVER = "silver_workbook_orders"
 WORKBOOK_LOG = "workbook_log"
 
-# Kept by merges: the cleaned rows of the newest version of every order that a follow-up sheet has named.
+# Kept by merges: the cleaned rows of the newest version of every order that a follow-up sheet has named, and the
+# newest description of every supplier, product and warehouse.
 NEWEST_VERSIONS = "newest_order_versions"
+NEWEST_MEMBERS = "newest_members"
+
+BY_WORKBOOK = by_key("workbook_id")
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +69,9 @@ def load_silver(
 
 def publish_silver(draft: Draft, silver: DataFrame) -> DataFrame:
     """Publish a draft with a new Silver. The sheets merged into the old one are forgotten along with it."""
-    stored = draft.replace(SILVER, silver)
+    stored = draft.replace(SILVER, silver, BY_ORDER_MONTH)
     draft.forget(NEWEST_VERSIONS)
+    draft.forget(NEWEST_MEMBERS)
     draft.publish()
     return stored
 
@@ -80,9 +87,9 @@ def load_workbooks(
     draft = Lake(spark, root).draft()
     with staging(spark) as stage:
         blocks = stage(decode_workbooks(spread(workbook_files(spark, source))))
-        entries = draft.upsert(WORKBOOK_LOG, workbook_log(blocks), ["workbook_id"])
+        entries = draft.upsert(WORKBOOK_LOG, workbook_log(blocks), BY_WORKBOOK)
         loaded = entries.where(F.isnull("problem")).select("workbook_id")
-        draft.replace_groups({WORKBOOK_SILVER: workbook_silver(bronze_rows(blocks), rules, run)}, loaded)
+        draft.replace_groups({WORKBOOK_SILVER: workbook_silver(bronze_rows(blocks), rules, run)}, loaded, BY_WORKBOOK)
     draft.publish()
     return entries
 

@@ -1,6 +1,6 @@
 """Audits of the star schema: its grain, its keys, and whether the layers add up."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from orderlake.operators.gates import null_counters, orphans, repeat_rows
 from orderlake.operators.joins import join_on, union_all
 from orderlake.plans.kpis import totals
 from orderlake.plans.star import KEY_OF_DIMENSION, MEMBER, dimension_members
-from orderlake.schemas import DIMENSION_KEYS, DIMENSIONS, MONEY
+from orderlake.schemas import DIMENSION_KEYS, DIMENSIONS, MONEY, Dimension
 
 _CONTROL_SUMS = (
     "total_quantity_ordered",
@@ -51,6 +51,12 @@ def fact_audit(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     )
 
 
+def revised_audit(audit: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """A ``fact_audit`` after the fact rows of whole orders were exchanged. All its figures add up over orders."""
+    taken_back = fact_audit(withdrawn).withColumns({name: -F.col(name) for name in audit.columns})
+    return union_all([audit, taken_back, fact_audit(added)]).agg(*[F.sum(name).alias(name) for name in audit.columns])
+
+
 def table_sizes(tables: Mapping[str, DataFrame], groups: DataFrame | None = None) -> DataFrame:
     """Each table's ``row_count`` and summed ``total_cost``, null if it has no such column.
 
@@ -114,16 +120,34 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     return orphans(used, known, ["dimension", "key_value"])
 
 
-def check_against_dimensions(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``supplier_check``, ``product_check`` and ``warehouse_check`` to cleaned rows.
+def unmatched_rows(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, int]:
+    """For each dimension, the fact rows that it has no row for. A null id counts; an undated row needs no day."""
+    null_ids = fact.agg(*null_counters(DIMENSION_KEYS)).select(
+        fan_out({"dimension": F.lit(each.table), "row_count": F.col(f"null_{each.key}")} for each in DIMENSIONS)
+    )
+    counts = union_all([orphan_keys(fact, dimensions), null_ids]).groupBy("dimension").sum("row_count")
+    return dict.fromkeys(dimensions, 0) | dict(counts.collect())
+
+
+def dimension_lookups(dimensions: Mapping[str, DataFrame]) -> dict[str, list[DataFrame]]:
+    """Each dimension's distinct ids and distinct rows, computed once for any number of checks."""
+
+    def lookups(dimension: Dimension) -> list[DataFrame]:
+        stored, kinds = dimensions[dimension.table], {"_known": [dimension.key], "_alike": dimension.columns}
+        return [settle(stored.select(*columns, F.lit(True).alias(kind)).distinct()) for kind, columns in kinds.items()]
+
+    return {dimension.table: lookups(dimension) for dimension in DIMENSIONS}
+
+
+def check_against_dimensions(orders: DataFrame, lookups: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """Add ``supplier_check``, ``product_check`` and ``warehouse_check`` to cleaned rows, from ``dimension_lookups``.
 
     Each is ``missing`` without an id, ``unknown`` if the dimension lacks the id, ``mismatch`` if it has the id only
     with other attributes, and else ``ok``.
     """
     for dimension in DIMENSIONS:
-        stored = dimensions[dimension.table]
-        for marker, columns in (("_known", [dimension.key]), ("_alike", dimension.columns)):
-            orders = join_on(orders, stored.select(*columns, F.lit(True).alias(marker)).distinct(), columns, "left")
+        for lookup in lookups[dimension.table]:
+            orders = join_on(orders, lookup, lookup.columns[:-1], "left")
         verdict = (
             F.when(F.isnull(dimension.key), "missing")
             .when(F.isnull("_known"), "unknown")

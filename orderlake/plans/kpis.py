@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_key
 from orderlake.functions.numbers import money_total, ratio, safe_ratio, total
+from orderlake.functions.shapes import fan_out
 from orderlake.functions.tuning import built_once, on_columns
+from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.gates import require_columns
 from orderlake.operators.joins import union_all
@@ -160,12 +162,30 @@ def kpi_table(fact: DataFrame, kpi: KpiTable, scope: Sequence[str] = (), orders:
     return from_totals(group_totals(fact, kpi, scope, orders), kpi, scope)
 
 
+def all_group_totals(
+    fact: DataFrame, kpis: Sequence[KpiTable] = KPI_TABLES, scope: Sequence[str] = ()
+) -> dict[KpiTable, DataFrame]:
+    """``group_totals`` for several tables, computed at once in the same two scans of the fact."""
+
+    def group(kpi: KpiTable) -> dict[str, Column]:
+        key = on_columns(month_key, kpi.source) if kpi.key == "order_month" else F.col(kpi.key)
+        return {"kpi": F.lit(kpis.index(kpi)), "key": key}
+
+    sums = settle(totals_by(fact.select("*", fan_out(map(group, kpis))), [*scope, "kpi", "key"]))
+
+    def of(kpi: KpiTable) -> DataFrame:
+        own = sums.where(F.col("kpi") == kpis.index(kpi)).drop("kpi").withColumnRenamed("key", kpi.key)
+        return keep_present(own, kpi.key) if kpi.key == "order_month" else own
+
+    return {kpi: of(kpi) for kpi in kpis}
+
+
 def all_kpi_tables(fact: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The four KPI tables by name, ready to be stored: each file will be in key order, at no further shuffle."""
+    """The four KPI tables by name, each in the order of its key."""
     require_columns(fact, FACT_COLUMNS, "The fact")
     return {
-        kpi.name: kpi_table(fact, kpi, scope).sortWithinPartitions(*scope, F.asc_nulls_last(kpi.key))
-        for kpi in KPI_TABLES
+        kpi.name: from_totals(sums, kpi, scope).orderBy(*scope, F.asc_nulls_last(kpi.key))
+        for kpi, sums in all_group_totals(fact, KPI_TABLES, scope).items()
     }
 
 

@@ -13,9 +13,9 @@ SLOT = ("bucket_name", "object_key", "slot_hour")
 
 
 def load_requests(records: DataFrame, workbooks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One request per upload that ``records`` name, with its workbook if there is one.
+    """One request per upload that ``records`` or ``earlier`` requests name, with its workbook if there is one.
 
-    ``deliveries`` and ``first_received_at`` carry on from ``earlier`` requests for these uploads.
+    ``deliveries`` and ``first_received_at`` carry on from the earlier requests.
     """
     requests = records.groupBy(*UPLOAD).agg(
         F.count_distinct("notice_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
@@ -26,9 +26,8 @@ def load_requests(records: DataFrame, workbooks: DataFrame, earlier: DataFrame |
             .groupBy(*UPLOAD)
             .agg(F.sum("deliveries").alias("deliveries"), F.min("first_received_at").alias("first_received_at"))
         )
-    announced = records.select(*UPLOAD).distinct()
-    matches = join_on(workbooks.withColumnRenamed("uploaded_at", "event_time"), announced, UPLOAD, "left_semi")
-    return requests.join(matches.groupBy(*UPLOAD).agg(F.max("workbook_id").alias("workbook_id")), list(UPLOAD), "left")
+    matches = workbooks.groupBy(*UPLOAD).agg(F.max("workbook_id").alias("workbook_id"))
+    return requests.join(matches, list(UPLOAD), "left")
 
 
 def _clock_hour(moment: Column) -> Column:

@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import money_total
 from orderlake.functions.shapes import named
 from orderlake.operators.checkpoints import settle
-from orderlake.operators.cleaning import keep_present
+from orderlake.operators.cleaning import drop_duplicate_rows, keep_present
 from orderlake.operators.joins import join_on
 from orderlake.operators.versions import newest
 from orderlake.plans.narrow import collapse_repeats, comparable_orders
-from orderlake.plans.silver import add_measures, standardize_orders
+from orderlake.plans.silver import add_measures, flag_orders, standardize_orders
 from orderlake.plans.star import DIMENSION_COLUMNS, MEMBER, dimension_members
 from orderlake.rules import STANDARD, Rulebook
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import ORDER_COLUMNS, ORDER_UPDATES
 
 VERSION = ("uploaded_at", "upload_id")
 ORDER_VERSION = ("order_id", *VERSION)
 MEMBER_KEY, MEMBER_ATTRIBUTES = MEMBER[:2], MEMBER[2:]
 
 
+def with_version(frame: DataFrame) -> DataFrame:
+    """Give rows that come from no sheet the null version."""
+    absent = [ORDER_UPDATES[name] for name in VERSION if name not in frame.columns]
+    return frame.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def newest_order_versions(updates: DataFrame) -> DataFrame:
     """For each order that the sheets name, the newest sheet that names it."""
     return newest(keep_present(updates, "order_id"), ["order_id"], VERSION)
@@ -35,6 +41,12 @@ def rows_of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return join_on(rows.select(*ORDER_COLUMNS, *VERSION), wanted, ORDER_VERSION, "left_semi")
 
 
+def lines_of_versions(updates: DataFrame, versions: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
+    """The cleaned, distinct, flagged and costed rows of each of ``versions``."""
+    cleaned = standardize_orders(rows_of_versions(updates, versions), rules)
+    return add_measures(flag_orders(drop_duplicate_rows(cleaned), rules))
+
+
 def order_change_report(bronze: DataFrame, updates: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
     """A dry run of the merge: whether each order in the sheets is ``new``, ``changed`` or ``unchanged``.
 
@@ -72,7 +84,11 @@ def order_change_report(bronze: DataFrame, updates: DataFrame, rules: Rulebook =
 
 def dimension_statements(updates: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
     """What each sheet says about each filled id: one row per distinct set of cleaned attributes."""
-    cleaned = standardize_orders(updates.select(*VERSION, *DIMENSION_COLUMNS), rules)
+    return statements_of(standardize_orders(updates.select(*VERSION, *DIMENSION_COLUMNS), rules))
+
+
+def statements_of(cleaned: DataFrame) -> DataFrame:
+    """``dimension_statements`` for rows that are clean already."""
     return keep_present(dimension_members(cleaned, VERSION), "key_value").distinct()
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs.gold import publish_aggregations, publish_dimensions, publish_fact, refresh_lake
 from orderlake.jobs.merge import seed_fact
-from orderlake.jobs.silver import load_silver
+from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.operators import calendar
 from orderlake.operators.cleaning import keep_present
 from orderlake.plans import kpis
 from orderlake.plans.silver import standardize_orders
 from orderlake.plans.star import FACT, date_dimension
 from orderlake.queries.inputs import ORDERS, cleaned, dimension_of, lines, lines_of, new_lake, path_of, raw
-from orderlake.schemas import DATE_COLUMNS, PRODUCT, SUPPLIER, WAREHOUSE
+from orderlake.schemas import DATE_COLUMNS, LINEAGE_COLUMNS, PRODUCT, SUPPLIER, WAREHOUSE
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> str:
@@ -48,8 +48,10 @@ def gold_aggregations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze table as the jobs read it: checked for its columns and in its declared schema."""
-    return raw(spark, data_dir)
+    """Store Silver, and read its rows back as the Gold jobs do: from the published folders, in the stored schema."""
+    lake = new_lake(spark)
+    load_silver(spark, path_of(data_dir, ORDERS), lake.root)
+    return lake.read(SILVER).drop(*LINEAGE_COLUMNS)
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:

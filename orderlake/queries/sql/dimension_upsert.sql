@@ -1,17 +1,5 @@
--- uses: cleaned_rows
-WITH stated AS (
-    SELECT *
-    FROM (
-        SELECT DISTINCT uploaded_at, upload_id,
-               unnest(['dim_supplier', 'dim_product', 'dim_warehouse']) AS dimension,
-               unnest([supplier_id, product_id, warehouse_id]) AS key_value,
-               unnest([supplier_name, product_name, warehouse_city]) AS member_name,
-               unnest([supplier_country, category, NULL]) AS member_detail
-        FROM cleaned_rows
-    )
-    WHERE key_value IS NOT NULL
-    QUALIFY count(*) OVER (PARTITION BY uploaded_at, upload_id, dimension, key_value) = 1
-)
+-- uses: member_statements
+WITH stated AS (FROM member_statements)
 SELECT dimension, key_value, stated.member_name, stated.member_detail, stated.upload_id,
        CASE WHEN history.dimension IS NULL THEN 'inserted'
             WHEN stated.member_name IS DISTINCT FROM history.member_name

@@ -1 +1,2 @@
-SELECT * FROM purchase_orders
+-- uses: silver_rows
+SELECT * FROM silver_rows

@@ -31,6 +31,13 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.bucket_gold_status(spark, root)
 
 
+def stream_workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload as a version of its file: what it added, withdrew or failed to load, and whether it is in force."""
+    root, landing = new_lake(spark).root, path_of(data_dir, WORKBOOKS)
+    workbooks.ingest_workbooks(spark, landing, root, gold=True, corrections=True).awaitTermination()
+    return workbooks.workbook_corrections(spark, root)
+
+
 def stream_upload_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One load request for each file that the upload notices announce."""
     lake, notices = new_lake(spark), path_of(data_dir, NOTICES)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs.dimensions import merge_dimensions, seed_dimensions
-from orderlake.jobs.merge import merge_updates, seed_fact
+from orderlake.jobs.dimensions import HISTORY, merge_dimensions, merge_history, seed_dimensions, seed_history
+from orderlake.jobs.gold import refresh_lake
+from orderlake.jobs.merge import merge_updates, refresh_incrementally, seed_fact
 from orderlake.jobs.silver import SILVER, load_silver
-from orderlake.plans import updates
+from orderlake.plans import history, updates
 from orderlake.plans.kpis import MONTHLY_PROCUREMENT
-from orderlake.queries.inputs import ORDERS, UPDATES, new_lake, path_of, raw
+from orderlake.queries.inputs import ORDERS, UPDATES, lines, new_lake, path_of, raw
+from orderlake.schemas import DIMENSION_KEYS
 from orderlake.sources.tables import spread
 
 
@@ -39,3 +41,24 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_lake(spark).root
     seed_dimensions(spark, path_of(data_dir, ORDERS), root)
     return merge_dimensions(spark, path_of(data_dir, UPDATES), root)
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each supplier, product and warehouse, with the order lines reported while it was in force."""
+    lake = new_lake(spark)
+    seed_history(spark, path_of(data_dir, ORDERS), lake.root)
+    merge_history(spark, path_of(data_dir, UPDATES), lake.root)
+    silver, sheets = lines(spark, data_dir, "order_id", *DIMENSION_KEYS), spread(raw(spark, data_dir, UPDATES))
+    return history.with_usage(lake.read(HISTORY), history.merged_lines(silver, sheets))
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a lake, merge the sheets that pass the gates, and report each table's size before and after."""
+    root = new_lake(spark).root
+    refresh_lake(spark, path_of(data_dir, ORDERS), root)
+    return refresh_incrementally(spark, path_of(data_dir, UPDATES), root).report
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order month's figures as they stood after each upload day, and how far the sheets had moved its spend."""
+    return history.monthly_restatements(lines(spark, data_dir, "order_id"), spread(raw(spark, data_dir, UPDATES)))

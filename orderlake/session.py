@@ -7,11 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split the hot keys of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember the keys they have seen for good, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Some years of monthly partitions are listed sooner than a job to list them could be started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 _STARTUP_SETTINGS = {

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.sources import files
+from orderlake.sources.layout import WHOLE, Layout
 
 _PUBLISHING = threading.Lock()
+# Catalog files lie in folders of this many, so that finding the newest does not list them all.
+_SHELF = 1000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -19,17 +22,12 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and the ``versions`` whose folders hold its rows, oldest first.
-
-    Those in ``withdrawals`` also took back all earlier rows with certain values of ``key``. The first ``folded``
-    versions are large enough to be left alone.
-    """
+    """A table's schema and layout, the folders of each partition, and the bucket count of each period that is split."""
 
     schema_json: str = StructType().json()
-    versions: list[str] = field(default_factory=list)
-    withdrawals: list[str] = field(default_factory=list)
-    key: list[str] | None = None
-    folded: int = 1
+    layout: Layout = WHOLE
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -38,25 +36,29 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Catalog:
-    """One state of a lake: its tables by name, and the last micro-batch that each stream has published."""
+    """One state of a lake: its tables by name, and numbers that jobs keep, such as a stream's last micro-batch."""
 
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog:
     """The newest catalog under ``root``; an empty one if nothing has been published."""
-    newest = files.last_match(spark, f"{root}/_catalog/*.json")
+    shelves = reversed(files.all_matches(spark, f"{root}/_catalog/*"))
+    newest = next(filter(None, (files.last_match(spark, f"{shelf}/*.json") for shelf in shelves)), None)
     if newest is None:
         return Catalog()
     content = json.loads(files.read_text(spark, newest))
-    tables = {name: StoredTable(**entry) for name, entry in content["tables"].items()}
-    return Catalog(content["number"], tables, content["batches"])
+    tables = {
+        name: StoredTable(**{**entry, "layout": Layout(tuple(entry["layout"]["key"]), entry["layout"]["period"])})
+        for name, entry in content["tables"].items()
+    }
+    return Catalog(content["number"], tables, content["marks"])
 
 
 def publish_changes(
-    spark: SparkSession, root: str, base: Catalog, changes: Mapping[str, StoredTable | None], batches: Mapping[str, int]
+    spark: SparkSession, root: str, base: Catalog, changes: Mapping[str, StoredTable | None], marks: Mapping[str, int]
 ) -> None:
     """Create the next catalog with ``changes``, where None removes a table.
 
@@ -69,9 +71,9 @@ def publish_changes(
             if overtaken:
                 raise ConcurrentWriteError(f"Another job has published {', '.join(overtaken)} meanwhile")
             tables = {name: table for name, table in {**current.tables, **changes}.items() if table is not None}
-            following = Catalog(current.number + 1, tables, {**current.batches, **batches})
-            path = f"{root}/_catalog/{following.number:012d}.json"
-            if files.create_text(spark, path, json.dumps(asdict(following))):
+            following = Catalog(current.number + 1, tables, {**current.marks, **marks})
+            path = f"{root}/_catalog/{following.number // _SHELF:09d}/{following.number:012d}.json"
+            if files.create_file(spark, path, json.dumps(asdict(following)).encode()):
                 return
             if files.last_match(spark, path) is None:
                 raise OSError(f"Cannot create {path}")

@@ -25,6 +25,26 @@ def all_matches(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def files_under(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files at or below a path, listed only as far as the caller reads on."""
+    system, location = _locate(spark, path)
+    found = system.listFiles(location, True)
+    while found.hasNext():
+        yield found.next().getPath().toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the top, as Spark reports the files that it reads."""
     system, location = _locate(spark, path)
@@ -41,13 +61,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file that appears whole or not at all. False if ``path`` is taken already."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Create a small file that appears whole or not at all. False if ``path`` is taken already."""
     system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return not system.exists(location) and system.rename(pending, location)

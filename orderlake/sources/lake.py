@@ -4,22 +4,27 @@ Overwriting a Parquet folder destroys the old table before the new one exists. S
 and a small numbered catalog file says which folders make up each table. Creating the next catalog file publishes all
 of a job's tables together. A job that fails a gate or is stopped never gets that far, and readers keep the last good
 tables. Nothing under the root is ever changed or deleted.
+
+Every folder is plain Parquet whose rows all count. Changing some rows writes their partitions anew and no others.
 """
 
+import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+import zlib
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from orderlake.operators.joins import join_on
+from orderlake.operators.checkpoints import settle
+from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.parallel import side_by_side
-from orderlake.schemas import TEXT
 from orderlake.sources import files
 from orderlake.sources.catalog import Catalog, StoredTable, publish_changes, read_catalog
+from orderlake.sources.layout import ONLY_PARTITION, WHOLE, Layout, period_of
 
 # Where a table lies under the root, by the first word of its name. Logs and work lists lie under "control".
 LAYERS = {
@@ -32,12 +37,18 @@ LAYERS = {
 }
 _CONTROL = "control"
 
-# Once appends and upserts have added this many folders to a table, they are folded into one. Older folders are not
-# touched, so a stream writes each row twice at most, however large its table grows.
-MAX_LOOSE_FOLDERS = 128
+# A period is split into buckets of about this size when one that is twice as large has to be written anew.
+PARTITION_BYTES = 1 << 30
+# A partition that appends have spread over more folders than this is written into one.
+MAX_FOLDERS = 32
 
 _VERSION = "lake_version"
-_WITHDRAWN_KEYS = "withdrawn_keys"
+_PARTITION = "lake_partition"
+
+
+def index_of(table: str) -> str:
+    """The name of the table, if there is one, that says where ``table`` keeps each key. It goes when ``table`` does."""
+    return f"index_of_{table}"
 
 
 class Lake:
@@ -51,10 +62,9 @@ class Lake:
         """What is published now."""
         return read_catalog(self.spark, self.root)
 
-    def folder(self, table: str, version: str | None = None) -> str:
-        """The folder of one version of a table, or the one under which all its versions lie."""
-        parent = f"{self.root}/{LAYERS.get(table.split('_')[0], _CONTROL)}/{table}"
-        return parent if version is None else f"{parent}/{_VERSION}={version}"
+    def folder(self, table: str) -> str:
+        """The folder under which all versions of a table lie."""
+        return f"{self.root}/{LAYERS.get(table.split('_')[0], _CONTROL)}/{table}"
 
     def draft(self) -> "Draft":
         """A consistent view of the lake as it is now, in which to prepare changes."""
@@ -72,19 +82,19 @@ class Lake:
         return stored
 
     def unused_folders(self) -> list[str]:
-        """The version folders that no published table uses: history, blocked runs, and jobs that are still running."""
+        """The folders that no published table uses: history, blocked runs, and jobs that are still running."""
         lake = Lake(self.spark, files.qualified(self.spark, self.root))
+        used = {folder for folders in lake.draft().folders().values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
         patterns = [f"{lake.root}/{layer}/*/{_VERSION}=*" for layer in (*LAYERS.values(), _CONTROL)]
-        unused = {path for pattern in patterns for path in files.all_matches(self.spark, pattern)}
-        for name, table in lake.catalog().tables.items():
-            unused -= {lake.folder(name, version) for version in table.versions}
-            unused -= {lake.folder(_WITHDRAWN_KEYS, version) for version in table.withdrawals}
-        return sorted(unused)
+        versions = {path for pattern in patterns for path in files.all_matches(self.spark, pattern)}
+        parts = {path for each in versions & partly_used for path in files.all_matches(self.spark, f"{each}/*=*")}
+        return sorted((versions - partly_used | parts) - used)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table into a single folder of plain Parquet files."""
+        """Write each partition that appends have spread over several folders into one."""
         draft = self.draft()
-        draft.replace(table, draft.read(table))
+        draft.compact(table)
         draft.publish()
 
 
@@ -99,6 +109,7 @@ class Draft:
         self._lake = lake
         self._base = lake.catalog()
         self._tables = dict(self._base.tables)
+        self._marks: dict[str, int] = {}
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -106,130 +117,171 @@ class Draft:
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold each table's rows."""
-        return {name: self._paths(name, table.versions) for name, table in self._tables.items()}
+        return {name: self._paths(name, table.partitions) for name, table in self._tables.items()}
+
+    def mark(self, name: str) -> int:
+        """The number last published under a name, or -1."""
+        return self._base.marks.get(name, -1)
+
+    def set_mark(self, name: str, number: int) -> None:
+        """Have a number published under a name, together with this draft's tables."""
+        self._marks[name] = number
 
-    def last_batch(self, stream_id: str) -> int:
-        """The number of the last micro-batch that a stream has published, or -1."""
-        return self._base.batches.get(stream_id, -1)
+    def fingerprint(self, table: str) -> int:
+        """A number that changes whenever the table does."""
+        return zlib.crc32(repr(sorted(self._tables[table].partitions.items())).encode())
 
-    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
-        """A table with this draft's changes: the rows of its folders, less those that a later version withdrew.
+    def read(self, table: str, only: DataFrame | None = None, key: Sequence[str] | None = None) -> DataFrame:
+        """A table with this draft's changes, as a plain scan.
 
-        ``only`` holds values of the key that the table is upserted by. Their rows are picked straight from the scan,
-        so that looking up a few keys does not shuffle the whole table against all keys ever withdrawn.
+        With ``only``, just the rows that equal one of its rows on ``key``, by default all its columns. It must have the
+        columns of the table's layout, because no partition is opened but those that its rows fall into.
         """
         if not self.has(table):
             raise LookupError(f"{table} has not been published under {self._lake.root}")
-        return self._valid_rows(table, self._tables[table], only)
+        entry = self._tables[table]
+        if only is None:
+            return self._scan(table, entry.partitions)
+        key = key or only.columns
+        return join_on(self._scan(table, _partitions_of(only, entry)), only.select(*key), key, "left_semi")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
+    def replace(self, table: str, rows: DataFrame, layout: Layout = WHOLE, regroup: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table. Rows that come from a table of the same layout need no ``regroup``."""
         self.forget(table)
-        return self.append(table, rows)
+        return self._add(table, StoredTable(layout=layout), rows, regroup and layout.period is not None)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several tables, side by side."""
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, side_by_side(self._lake.spark, writes)))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be."""
-        return self._add(table, rows, self._new_version())
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows`` in place of all stored rows that share a ``key`` with one of them."""
-        existed, version = self.has(table), self._new_version()
-        stored = self._add(table, rows, version)
-        if existed:
-            self._write(_WITHDRAWN_KEYS, version, stored.select(*key).distinct())
-            self._withdraw(table, version, key)
+    def append(self, table: str, rows: DataFrame, layout: Layout = WHOLE) -> DataFrame:
+        """Add ``rows`` to the table, creating it with ``layout`` if need be."""
+        entry = self._tables.get(table, StoredTable(layout=layout))
+        stored = self._add(table, entry, rows, regroup=_is_partitioned(entry))
+        self.compact(table, MAX_FOLDERS)
         return stored
 
-    def replace_groups(self, tables: Mapping[str, DataFrame], groups: DataFrame) -> dict[str, DataFrame]:
-        """In each table, put the given rows in place of all stored rows whose key is a row of ``groups``.
+    def append_unseen(self, table: str, rows: DataFrame, layout: Layout, identity: Sequence[str]) -> DataFrame:
+        """Add and return the rows whose ``identity`` the table lacks. It is looked for in each row's own partition."""
+        if self.has(table):
+            rows = settle(rows)
+            nearby = self._scan(table, _partitions_of(rows, self._tables[table]))
+            rows = join_on(rows, nearby.select(*identity), identity, "left_anti")
+        return self.append(table, rows, layout)
+
+    def upsert(self, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Put ``rows`` in place of all stored rows that share a key with one of them."""
+        if not self.has(table):
+            return self.replace(table, rows, layout)
+        rows = settle(rows)
+        self.replace_groups({table: rows}, rows, layout)
+        return rows
 
-        A group without new rows disappears. Only the new rows and the keys are written, whatever a table's size.
+    def replace_groups(self, tables: Mapping[str, DataFrame], groups: DataFrame, layout: Layout) -> None:
+        """In each table, put the given rows in place of all stored rows whose key is in ``groups``.
+
+        ``groups`` lists each key under every period in which it had rows or gets some. A key without new rows goes.
         """
-        existing, version = [table for table in tables if self.has(table)], self._new_version()
-        writes = [partial(self._add, table, rows, version) for table, rows in tables.items()]
-        if existing:
-            writes.append(partial(self._write, _WITHDRAWN_KEYS, version, groups))
-        stored = dict(zip(tables, side_by_side(self._lake.spark, writes)))
-        for table in existing:
-            self._withdraw(table, version, groups.columns)
-        return stored
 
-    def forget(self, table: str) -> None:
-        """Take a table out of the catalog. Its files stay."""
-        self._tables.pop(table, None)
+        def exchange(table: str, rows: DataFrame) -> None:
+            def revise(stored: DataFrame) -> DataFrame:
+                return union_all([rows, join_on(stored, groups.select(*layout.key), layout.key, "left_anti")])
+
+            if not self.has(table):
+                self.replace(table, rows, layout)
+                return
+            entry = self._tables[table]
+            touched = _partitions_of(groups, entry) if entry.layout == layout else entry.partitions
+            self._rewrite(table, touched, layout, revise)
+
+        side_by_side(self._lake.spark, [partial(exchange, table, rows) for table, rows in tables.items()])
+
+    def compact(self, table: str, max_folders: int = 1) -> None:
+        """Write each partition that has more than ``max_folders`` folders into one."""
+        entry = self._tables[table]
+        if scattered := [name for name, folders in entry.partitions.items() if len(folders) > max_folders]:
+            self._rewrite(table, scattered, entry.layout, lambda stored: stored)
 
-    def publish(self, batches: Mapping[str, int] | None = None) -> None:
-        """Make all changes visible at once. A stream passes its id and batch number, to be recorded with them."""
+    def forget(self, table: str) -> None:
+        """Take a table and its index out of the catalog. Their files stay."""
+        for name in (table, index_of(table)):
+            self._tables.pop(name, None)
+
+    def undo(self, tables: Iterable[str]) -> None:
+        """Give up this draft's changes to some tables and their indexes."""
+        for table in tables:
+            self.forget(table)
+            before = self._base.tables
+            self._tables |= {name: before[name] for name in (table, index_of(table)) if name in before}
+
+    def publish(self) -> None:
+        """Make all changes visible at once."""
         before = self._base.tables
         changed = [table for table in {*before, *self._tables} if before.get(table) != self._tables.get(table)]
-        for table in filter(self.has, changed):
-            self._fold_loose_folders(table)
         changes = {table: self._tables.get(table) for table in changed}
-        publish_changes(self._lake.spark, self._lake.root, self._base, changes, batches or {})
-
-    def _valid_rows(self, table: str, entry: StoredTable, only: DataFrame | None = None) -> DataFrame:
-        rows = _matching(self._scan(table, entry.versions, entry.schema), only)
-        if entry.withdrawals:
-            still_valid = F.col("_valid_from").isNull() | (F.col(_VERSION) >= F.col("_valid_from"))
-            rows = join_on(rows, self._withdrawn_keys(entry, only), entry.key, "left").where(still_valid)
-        return rows.drop(_VERSION, "_valid_from")
-
-    def _withdrawn_keys(self, entry: StoredTable, only: DataFrame | None = None) -> DataFrame:
-        withdrawn = self._scan(_WITHDRAWN_KEYS, entry.withdrawals, [entry.schema[name] for name in entry.key])
-        return _matching(withdrawn, only).groupBy(*entry.key).agg(F.max(_VERSION).alias("_valid_from"))
+        publish_changes(self._lake.spark, self._lake.root, self._base, changes, self._marks)
 
-    def _fold_loose_folders(self, table: str) -> None:
+    def _rewrite(
+        self, table: str, touched: Collection[str], layout: Layout, revise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Write some partitions anew. If one has grown too large, its whole period is, into more buckets."""
         entry = self._tables[table]
-        if len(entry.versions) - entry.folded < MAX_LOOSE_FOLDERS:
-            return
-
-        def part(versions: list[str]) -> StoredTable:
-            withdrawals = [version for version in entry.withdrawals if version in versions]
-            return replace(entry, versions=versions, withdrawals=withdrawals, folded=entry.folded + 1)
-
-        loose, version = part(entry.versions[entry.folded :]), self._new_version()
-        self._tables[table] = part(entry.versions[: entry.folded])
-        self._add(table, self._valid_rows(table, loose), version)
-        if loose.withdrawals:
-            self._write(_WITHDRAWN_KEYS, version, self._withdrawn_keys(loose).select(*entry.key))
-            self._withdraw(table, version, entry.key)
-
-    def _new_version(self) -> str:
-        """A name that sorts after every version in the draft and that no other attempt at the job can have used."""
-        versions = [version for entry in list(self._tables.values()) for version in entry.versions]
-        newest = int(max(versions, default="0").split("-")[0])
-        return f"{max(newest, self._base.number) + 1:012d}-{uuid.uuid4().hex[:12]}"
-
-    def _add(self, table: str, rows: DataFrame, version: str) -> DataFrame:
-        stored = self._write(table, version, rows)
-        entry = self._tables.get(table, StoredTable())
+        buckets = {}
+        if layout.key and layout.period == entry.layout.period:
+            grown = {period_of(name) for name in touched if self._size(table, [name]) > 2 * PARTITION_BYTES}
+            buckets = entry.buckets | {period: self._buckets_for(table, period) for period in grown}
+        split = {period for period, count in buckets.items() if count != entry.buckets.get(period, 1)}
+        going = {name for name in entry.partitions if name in touched or period_of(name) in split}
+        staying = {name: folders for name, folders in entry.partitions.items() if name not in going}
+        rows = revise(self._scan(table, going))
+        self._add(table, StoredTable(entry.schema_json, layout, staying, buckets), rows, regroup=True)
+
+    def _buckets_for(self, table: str, period: str) -> int:
+        """As many as the period needs, unless that is under twice what it has: one hot key must not split it anew."""
+        entry = self._tables[table]
+        size = self._size(table, [name for name in entry.partitions if period_of(name) == period])
+        needed, present = math.ceil(size / PARTITION_BYTES), entry.buckets.get(period, 1)
+        return needed if needed > 2 * present else present
+
+    def _size(self, table: str, partitions: Iterable[str]) -> int:
+        return sum(files.size_of(self._lake.spark, path) for path in self._paths(table, partitions))
+
+    def _add(self, table: str, entry: StoredTable, rows: DataFrame, regroup: bool) -> DataFrame:
+        """Write ``rows`` under a name that no other attempt can have used, and make them and ``entry`` the table."""
+        spark, version = self._lake.spark, f"{_VERSION}={self._base.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._lake.folder(table)}/{version}"
+        placed = rows.withColumn(_PARTITION, entry.layout.partition(entry.buckets))
+        if regroup:
+            # Adaptive execution gives a small partition one file and splits a large one over many tasks.
+            order = map(F.asc_nulls_last, entry.layout.key)
+            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *order)
+        if _is_partitioned(entry):
+            placed.write.partitionBy(_PARTITION).parquet(path)
+            names = [folder.rpartition("=")[2] for folder in files.all_matches(spark, f"{path}/{_PARTITION}=*")]
+            written = {name: f"{version}/{_PARTITION}={name}" for name in names}
+        else:
+            placed.drop(_PARTITION).write.parquet(path)
+            written = {ONLY_PARTITION: version}
+        stored = spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
         schema = StructType([*stored.schema, *[field for field in entry.schema if field.name not in stored.columns]])
-        self._tables[table] = replace(entry, schema_json=schema.json(), versions=[*entry.versions, version])
+        added = {name: [*entry.partitions.get(name, []), folder] for name, folder in written.items()}
+        self._tables[table] = replace(entry, schema_json=schema.json(), partitions={**entry.partitions, **added})
         return stored
 
-    def _withdraw(self, table: str, version: str, key: Sequence[str]) -> None:
-        entry = self._tables[table]
-        if entry.key not in (None, list(key)):
-            raise ValueError(f"{table} is upserted by {entry.key}; compact it before using another key")
-        self._tables[table] = replace(entry, key=list(key), withdrawals=[*entry.withdrawals, version])
+    def _paths(self, table: str, partitions: Iterable[str]) -> list[str]:
+        parent, stored = self._lake.folder(table), self._tables[table].partitions
+        return [f"{parent}/{folder}" for name in sorted(partitions) for folder in stored.get(name, [])]
 
-    def _paths(self, table: str, versions: Iterable[str]) -> list[str]:
-        return [self._lake.folder(table, version) for version in versions]
+    def _scan(self, table: str, partitions: Iterable[str]) -> DataFrame:
+        return self._lake.spark.read.schema(self._tables[table].schema).parquet(*self._paths(table, partitions))
 
-    def _write(self, table: str, version: str, rows: DataFrame) -> DataFrame:
-        path = self._lake.folder(table, version)
-        rows.write.parquet(path)
-        return self._lake.spark.read.schema(rows.schema).parquet(path)
 
-    def _scan(self, table: str, versions: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
-        reader = self._lake.spark.read.schema(StructType([*fields, StructField(_VERSION, TEXT)]))
-        return reader.option("basePath", self._lake.folder(table)).parquet(*self._paths(table, versions))
+def _is_partitioned(entry: StoredTable) -> bool:
+    return entry.layout.period is not None or bool(entry.buckets)
 
 
-def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else join_on(rows, keys, keys.columns, "left_semi")
+def _partitions_of(rows: DataFrame, entry: StoredTable) -> set[str]:
+    if not _is_partitioned(entry):
+        return {ONLY_PARTITION}
+    return {name for (name,) in rows.select(entry.layout.partition(entry.buckets)).distinct().collect()}

@@ -7,9 +7,11 @@ from orderlake.functions.dates import utc_wall_clock
 
 UPLOAD = ("bucket_name", "object_key", "event_time")
 
-# The message schema. Records and their fields are variants at first, so that one of the wrong type spoils only itself.
-NOTICE_SCHEMA = "struct<Records: array<variant>>"
-RECORD_FIELDS = {"bucket_name": "$.s3.bucket.name", "object_key": "$.s3.object.key", "event_time": "$.eventTime"}
+# The message schema. Records are JSON text at first and their fields variants, so that a value of the wrong type
+# spoils only itself. Of a key that is repeated, the last value counts.
+NOTICE_SCHEMA = "Records array<string>"
+RECORD_SCHEMA = "eventTime variant, s3 struct<bucket: struct<name: variant>, object: struct<key: variant>>"
+RECORD_FIELDS = {"bucket_name": "s3.bucket.name", "object_key": "s3.object.key", "event_time": "eventTime"}
 
 # How the event bus labels a state change of the Silver job.
 JOB_SOURCE = "aws.glue"
@@ -19,7 +21,7 @@ SUCCEEDED = "SUCCEEDED"
 FAILED_STATES = ("FAILED", "TIMEOUT", "STOPPED")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_ISO_TIME = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def notice_records(notices: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def notice_records(notices: DataFrame) -> DataFrame:
     """
     # In brackets, text after the end of the message is a syntax error too.
     bracketed = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
-    is_json = F.try_parse_json(bracketed).isNotNull() & (F.json_array_length(bracketed) == 1)
+    is_json = F.size(F.from_json(bracketed, "array<string>", _STRICT_JSON)).eqNullSafe(1)
     records = F.when(F.col("is_json"), F.from_json("payload", NOTICE_SCHEMA, _STRICT_JSON)["Records"])
-    texts = {name: _text_at(F.col("record"), path) for name, path in RECORD_FIELDS.items()}
+    texts = {name: _as_text(F.col(f"fields.{path}")) for name, path in RECORD_FIELDS.items()}
     problem = (
         F.when(~F.col("is_json"), "not_json")
         .when(F.col("record_index").isNull(), "no_records")
@@ -43,17 +45,17 @@ def notice_records(notices: DataFrame) -> DataFrame:
     return (
         notices.withColumn("is_json", is_json)
         .select("*", F.posexplode_outer(records).alias("record_index", "record"))
+        .withColumn("fields", F.from_json("record", RECORD_SCHEMA, _STRICT_JSON))
         .withColumns(texts)
         .withColumns({"object_key": _url_decoded(F.col("object_key")), "event_time": _in_utc(F.col("event_time"))})
         .withColumn("problem", problem)
-        .withColumn("evidence", F.when(F.col("problem").isNotNull(), F.coalesce(F.to_json("record"), "payload")))
+        .withColumn("evidence", F.when(F.col("problem").isNotNull(), F.coalesce("record", "payload")))
         .select("notice_id", "received_at", "record_index", *UPLOAD, "problem", "evidence")
     )
 
 
-def _text_at(record: Column, path: str) -> Column:
-    """The non-empty JSON string at ``path``; null for anything else."""
-    value = F.try_variant_get(record, path, "variant")
+def _as_text(value: Column) -> Column:
+    """A non-empty JSON string; null for anything else."""
     return F.when(F.schema_of_variant(value) == "STRING", F.nullif(value.cast("string"), F.lit("")))
 
 
@@ -65,9 +67,10 @@ def _url_decoded(key: Column) -> Column:
 
 
 def _in_utc(text: Column) -> Column:
-    """An ISO 8601 time as UTC; one without an offset is taken to be in UTC already."""
-    minute, seconds, offset = (F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")) for group in (1, 2, 3))
-    complete = F.concat(minute, F.coalesce(seconds, F.lit(":00")), F.coalesce(offset, F.lit("Z")))
+    """An ISO 8601 time, with or without separators, as UTC; one without an offset is taken to be in UTC already."""
+    minute = F.when(text.rlike(_ISO_TIME), F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:"))
+    seconds, offset = (F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")) for group in (6, 7))
+    complete = F.concat(minute, F.coalesce(F.translate(seconds, ",", "."), F.lit("00")), F.coalesce(offset, F.lit("Z")))
     return utc_wall_clock(complete.try_cast("timestamp_ltz"))
 
 

@@ -1,15 +1,23 @@
 """Reading raw Parquet inputs with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from orderlake.operators.cleaning import normalize_headers
 from orderlake.operators.gates import require_columns
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder as ``schema``. Absent columns fail here instead of turning into nulls."""
-    require_columns(spark.read.parquet(path), schema.names, path)
-    return spark.read.schema(schema).parquet(path)
+    """Read a Parquet file or folder as ``schema``, also if its columns are still named like headers ("Order ID").
+
+    Absent columns fail here instead of turning into nulls.
+    """
+    found = spark.read.parquet(path)
+    renamed = normalize_headers(found)
+    require_columns(renamed, schema.names, path)
+    stored_as = dict(zip(renamed.columns, found.columns))
+    declared = StructType([StructField(stored_as[field.name], field.dataType) for field in schema])
+    return spark.read.schema(declared).parquet(path).toDF(*schema.names)
 
 
 def spread(scan: DataFrame) -> DataFrame:

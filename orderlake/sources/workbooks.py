@@ -2,11 +2,10 @@
 
 Executors unzip each file into blocks of cell text. Checking headers, aligning columns, recognizing missing values and
 typing numbers are Spark expressions over those blocks. A file cannot be split, so the scan is parallel across files,
-and a task holds one file at a time, which the format limits to 1,048,576 rows.
+and a task holds the bytes and the shared strings of one file at a time.
 """
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,9 +18,9 @@ from orderlake.functions.dates import utc_wall_clock
 from orderlake.functions.numbers import parse_count, parse_price
 from orderlake.functions.text import header_name
 from orderlake.functions.tuning import built_once
-from orderlake.operators.joins import union_all
 from orderlake.schemas import BRONZE, COUNT, ORDER_COLUMNS, PRICE, WORKBOOK_FILES
 from orderlake.sources import files, xlsx
+from orderlake.sources.folders import list_files, read_files
 from orderlake.sources.tables import read_declared
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -50,7 +49,7 @@ MISSING_MARKERS = (
 )
 
 LOADABLE = "loadable"
-FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
+WORKBOOK_SUFFIX = ".xlsx"
 
 # Small, because Spark reads staged blocks back some thousands at a time.
 _BLOCK_ROWS = 128
@@ -58,47 +57,59 @@ _BLOCK_FIELDS = (
     "error string, raw_headers array<string>, "
     "rows array<struct<sheet_row: bigint, cells: array<string>, kinds: string>>"
 )
-# The width of a sheet in the .xlsx format.
-_MAX_COLUMNS = 16_384
-
-
-def is_upload_table(path: str) -> bool:
-    """Whether a path names a Parquet table of uploads, as opposed to .xlsx files."""
+# Decoded blocks are held back, up to this size, until their file has proved intact. A larger file is read twice.
+HELD_BYTES = 64 << 20
+
+
+def is_upload_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a Parquet table of uploads, as opposed to .xlsx files. Fails if there is nothing there."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    for found in files.files_under(spark, path):
+        if found.lower().endswith(WORKBOOK_SUFFIX):
+            return False
+        if found.endswith(".parquet") and "file_bytes" in spark.read.parquet(found).columns:
+            return True
     return path.rstrip("/").endswith(".parquet")
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per upload in a ``*.parquet`` table of uploads, a single .xlsx file or a folder tree of them."""
-    if is_upload_table(path):
-        return read_declared(spark, path, WORKBOOK_FILES)
-    scan = spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(path)
-    return as_uploads(union_all([scan, _empty_files(scan)]), path)
+    """One row per upload in a Parquet table of uploads, a single .xlsx file or a folder tree of them.
 
-
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but gives them no row, and a failed upload must not go unreported."""
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    listed = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    A folder without any workbook is taken for a mistake, and fails.
+    """
+    if is_upload_table(spark, path):
+        return read_declared(spark, path, WORKBOOK_FILES)
+    found = landed_workbooks(spark, path)
+    if found.isEmpty():
+        raise FileNotFoundError(f"{path} holds no {WORKBOOK_SUFFIX} file")
+    return with_file_bytes(found)
 
 
-def as_uploads(binary_files: DataFrame, landing: str) -> DataFrame:
-    """Describe files found under ``landing`` as uploads.
+def landed_workbooks(spark: SparkSession, landing: str) -> DataFrame:
+    """The .xlsx files under ``landing`` as uploads without their bytes, with ``path``, ``modified_ns`` and ``length``.
 
     A file's id is the hash of its path, so a corrected file takes the place of the earlier one. Each subfolder of
     ``landing`` is a bucket; files directly in it belong to the bucket ``default``.
     """
-    inside = F.substr("path", F.lit(len(files.qualified(binary_files.sparkSession, landing)) + 2))
+    landing = files.qualified(spark, landing)
+    inside = F.substr("path", F.lit(len(landing) + 2))
     bucket, key = F.substring_index(inside, "/", 1), F.regexp_replace(inside, r"\A[^/]*/", "")
-    return binary_files.select(
+    return list_files(spark, landing, WORKBOOK_SUFFIX).select(
         F.xxhash64("path").alias("workbook_id"),
         F.when(inside.contains("/"), bucket).otherwise("default").alias("bucket_name"),
         F.when(inside != "", key).otherwise(F.substring_index("path", "/", -1)).alias("object_key"),
-        utc_wall_clock(F.col("modificationTime")).alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
+        utc_wall_clock(F.timestamp_micros(F.expr("modified_ns div 1000"))).alias("uploaded_at"),
+        "*",
     )
 
 
+def with_file_bytes(landed: DataFrame) -> DataFrame:
+    """Rows of ``landed_workbooks`` as whole uploads."""
+    described = landed.select(*WORKBOOK_FILES.names[:-1], "path")
+    return read_files(described).withColumnRenamed("content", "file_bytes").drop("path")
+
+
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
     """Decode the first tab of each upload into blocks of rows, at least one block per file, even a broken one.
 
@@ -133,29 +144,36 @@ def _unzip(uploads: DataFrame) -> DataFrame:
     blank = (None, xlsx.TEXT_CELL)
 
     def blocks_of(content: bytes) -> Iterator[dict]:
-        headers, rows = [], []
+        """Only columns that have a header are kept."""
+        columns, headers, rows = [], [], []
         for number, cells in xlsx.first_sheet(content):
             if number == 1:
-                width = min(max(cells, default=-1) + 1, _MAX_COLUMNS)
-                headers = [cells.get(column, blank)[0] for column in range(width)]
+                columns = sorted(cells)
+                headers = [cells[column][0] for column in columns]
             elif cells and headers:
-                texts, kinds = zip(*[cells.get(column, blank) for column in range(len(headers))])
+                texts, kinds = zip(*[cells.get(column, blank) for column in columns])
                 rows.append((number, texts, "".join(kinds)))
             if len(rows) == _BLOCK_ROWS:
                 yield {"raw_headers": headers, "rows": rows}
                 rows = []
         yield {"raw_headers": headers, "rows": rows}
 
-    def decode_one(upload: dict) -> list[pa.RecordBatch]:
-        """A file's blocks are held back until all of it has proved intact."""
-        blocks = blocks_of(upload.pop("file_bytes"))
+    def decode_one(upload: dict) -> Iterable[pa.RecordBatch]:
+        content, held, size = upload.pop("file_bytes"), [], 0
+
+        def as_batch(block: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{**upload, **block}], arrow_schema)
+
         try:
-            return [pa.RecordBatch.from_pylist([{**upload, **block}], arrow_schema) for block in blocks]
+            for batch in map(as_batch, blocks_of(content)):
+                if (size := size + batch.get_total_buffer_size()) <= HELD_BYTES:
+                    held.append(batch)
         except MemoryError:
             raise
         except Exception as error:
             # Damaged bytes surface as almost any exception from zipfile, zlib or the XML reader.
-            return [pa.RecordBatch.from_pylist([{**upload, "error": f"{type(error).__name__}: {error}"}], arrow_schema)]
+            return [as_batch({"error": f"{type(error).__name__}: {error}"})]
+        return held if size <= HELD_BYTES else map(as_batch, blocks_of(content))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

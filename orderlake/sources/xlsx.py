@@ -1,4 +1,4 @@
-"""Turning the bytes of one .xlsx file into rows of cell text. This is the only per-row Python in the package.
+"""Turning the bytes of one .xlsx file into rows of cell text.
 
 The module is sent to executors by value, so it imports nothing but the standard library.
 """
@@ -20,6 +20,10 @@ TEXT_CELL, NUMBER_CELL, DATE_CELL = "t", "n", "d"
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
+# How the format writes a UTF-16 unit that XML cannot hold, such as a carriage return.
+_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
+
+_SHEET_WIDTH = 16_384
 _CHUNK_BYTES = 1 << 16
 
 SheetRow = tuple[int, dict[int, tuple[str, str]]]
@@ -31,9 +35,6 @@ def first_sheet(content: bytes) -> Iterator[SheetRow]:
     Raises if the file is not an intact workbook, possibly after some rows.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        damaged = archive.testzip()
-        if damaged:
-            raise zipfile.BadZipFile(f"{damaged} is damaged")
         book_part = dict(_related_parts(archive, "").values())["officeDocument"]
         book = ElementTree.fromstring(archive.read(book_part))
         namespace = book.tag.removesuffix("workbook")
@@ -41,6 +42,7 @@ def first_sheet(content: bytes) -> Iterator[SheetRow]:
         parts = dict(related.values())
         tab = book.find(f"{namespace}sheets/{namespace}sheet")
         _, sheet_part = related[next(value for name, value in tab.items() if name.endswith("}id"))]
+        _check_intact(archive, set(archive.namelist()) - {sheet_part, parts.get("sharedStrings")})
 
         items = _children(archive, parts.get("sharedStrings"), f"{namespace}sst")
         strings = [_text(item, namespace) for item in items]
@@ -69,8 +71,10 @@ def _cell_texts(
                 continue
             elif stored_as == "s":
                 cells[column] = (strings[int(stored)], TEXT_CELL)
+            elif stored_as == "d":
+                cells[column] = _iso_cell(stored)
             elif stored_as != "n":
-                cells[column] = (stored, TEXT_CELL)
+                cells[column] = (_unescaped(stored), TEXT_CELL)
             elif cell.get("s", "0") in date_styles:
                 cells[column] = _date_cell(stored, from_1904)
             else:
@@ -78,6 +82,14 @@ def _cell_texts(
         yield number, cells
 
 
+def _check_intact(archive: zipfile.ZipFile, parts: set[str]) -> None:
+    """Reading a part to its end verifies its checksum."""
+    for part in parts:
+        with archive.open(part) as stream:
+            while stream.read(_CHUNK_BYTES):
+                pass
+
+
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """``{relationship id: (type, path in the archive)}`` for what a part refers to."""
     folder, name = posixpath.split(part)
@@ -113,7 +125,14 @@ def _text(item: Element, namespace: str) -> str:
     text = item.findtext(f"{namespace}t", "")
     for run in item.findall(f"{namespace}r"):
         text += run.findtext(f"{namespace}t", "")
-    return text
+    return _unescaped(text)
+
+
+def _unescaped(text: str) -> str:
+    def characters(escapes: re.Match) -> str:
+        return bytes.fromhex(escapes[0].replace("_x", "").replace("_", "")).decode("utf-16-be", "replace")
+
+    return _ESCAPES.sub(characters, text) if "_x" in text else text
 
 
 def _date_styles(archive: zipfile.ZipFile, part: str | None, namespace: str) -> set[str]:
@@ -133,9 +152,20 @@ def _column_index(letters: str) -> int:
     index = 0
     for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
+    if index > _SHEET_WIDTH:
+        raise ValueError(f"Column {letters} lies beyond the width of a sheet")
     return index - 1
 
 
+def _iso_cell(stored: str) -> tuple[str, str]:
+    """An ISO 8601 date cell in the same form as any other date cell. What is no date stays text."""
+    try:
+        moment = datetime.fromisoformat(stored.removesuffix("Z")) + timedelta(milliseconds=500)
+    except (OverflowError, ValueError):
+        return stored, TEXT_CELL
+    return moment.replace(tzinfo=None).isoformat(" ", "seconds"), DATE_CELL
+
+
 def _date_cell(serial: str, from_1904: bool) -> tuple[str, str]:
     """A day count as a timestamp, to the nearest second. The 1900 system counts a 29 February that never was."""
     days = float(serial)

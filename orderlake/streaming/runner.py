@@ -1,19 +1,24 @@
-"""What all streams share: a paced file source, removal of redeliveries, and publishing each batch exactly once."""
+"""What all streams share: a paced file source, and publishing each batch exactly once.
 
-from collections.abc import Callable, Sequence
+No stream has state of its own. What it must remember is in the lake's tables, and is published with its results.
+"""
+
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.operators.checkpoints import Stage, staging
-from orderlake.sources.files import all_matches
 from orderlake.sources.lake import Draft, Lake
 
 BatchHandler = Callable[[DataFrame, Draft, Stage], object]
 
+# By default Spark silently skips a new file that is dated over a week before the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,7 +34,12 @@ class Pace:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to the limit on files if there is one, and else to the limit on bytes."""
         limit = ("maxFilesPerTrigger", self.max_files) if self.max_files else ("maxBytesPerTrigger", self.max_bytes)
-        return spark.readStream.option(*limit)
+        return spark.readStream.option(*limit).option("maxFileAge", _ANY_AGE)
+
+    def batches_for(self, n_files: int, n_bytes: int) -> int:
+        """How many batches so many files of so many bytes take."""
+        needed = n_files / self.max_files if self.max_files else (n_bytes + 1) / self.max_bytes
+        return min(math.ceil(needed), n_files)
 
     def trigger(self) -> dict[str, object]:
         """The arguments for ``DataStreamWriter.trigger``."""
@@ -46,25 +56,9 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, pace: Pac
     return pace.reader(spark).schema(schema).parquet(pattern)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass one row per key, however much later its copies arrive. The state holds the keys and nothing else.
-
-    Streaming deduplication combines nothing before its shuffle, so all copies of a hot key would meet in one task.
-    Salting a first pass with the source partition leaves at most one copy per partition for the second. The state's
-    partitions are then merged into one per core, so that each does not write a small file of its own.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id())
-    unique = salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
-    return unique.coalesce(stream.sparkSession.sparkContext.defaultParallelism)
-
-
-def has_run(lake: Lake, name: str) -> bool:
-    """Whether the stream has been started on this lake before."""
-    return bool(all_matches(lake.spark, _checkpoint(lake, name)))
-
-
-def _checkpoint(lake: Lake, name: str) -> str:
-    return f"{lake.root}/_streams/{name}"
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream that has one row for every trigger, for jobs that must look for news themselves."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
 
 
 def start(stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -76,13 +70,18 @@ def start(stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, pace:
     def publish_batch(batch: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or name
         draft = lake.draft()
-        if number <= draft.last_batch(stream_id):
-            # The batch must still be computed, for its stateful steps to commit their state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with staging(lake.spark) as stage:
-            handle(batch, draft, stage)
-        draft.publish({stream_id: number})
-
-    writer = stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", _checkpoint(lake, name))
+        if number > draft.mark(stream_id):
+            with staging(lake.spark) as stage:
+                handle(batch, draft, stage)
+            draft.set_mark(stream_id, number)
+            draft.publish()
+
+    return for_each_batch(stream, lake, name, publish_batch, pace)
+
+
+def for_each_batch(
+    stream: DataFrame, lake: Lake, name: str, action: Callable[[DataFrame, int], None], pace: Pace
+) -> StreamingQuery:
+    """Start a stream whose progress is kept in the lake under ``name``."""
+    writer = stream.writeStream.foreachBatch(action).option("checkpointLocation", f"{lake.root}/_streams/{name}")
     return writer.trigger(**pace.trigger()).start()

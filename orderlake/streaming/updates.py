@@ -7,21 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import day_of
 from orderlake.functions.numbers import ratio
 from orderlake.functions.shapes import named
-from orderlake.functions.text import digest
 from orderlake.jobs.merge import apply_updates
 from orderlake.jobs.silver import SILVER
 from orderlake.operators.checkpoints import Stage
-from orderlake.plans.audits import check_against_dimensions
+from orderlake.operators.cleaning import drop_duplicate_rows
+from orderlake.plans.audits import check_against_dimensions, dimension_lookups
 from orderlake.plans.silver import enrich_orders, flag_orders, standardize_orders
 from orderlake.plans.star import DIMENSION_COLUMNS
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import DIMENSION_KEYS, DIMENSIONS, ORDER_COLUMNS, ORDER_UPDATES
-from orderlake.sources.lake import Draft, Lake
-from orderlake.streaming.runner import CATCH_UP, Pace, first_arrivals, has_run, parquet_stream, start
+from orderlake.sources.lake import Draft, Lake, index_of
+from orderlake.sources.layout import by_key, by_month
+from orderlake.sources.orders import BY_ORDER_MONTH
+from orderlake.sources.tables import spread
+from orderlake.streaming.runner import CATCH_UP, Pace, parquet_stream, start
 
 SHEET_ROW = ("upload_id", "sheet_row")
 
 DAILY_QUALITY = "daily_quality"
+COUNTED_ROWS = "counted_sheet_rows"
 SHEET_TALLIES = "sheet_tallies"
 FAILED_CHECKS = "failed_dimension_checks"
 
@@ -32,22 +36,18 @@ OLD_ORDER_DAYS = 90
 def append_to_silver(
     spark: SparkSession, updates_path: str, root: str, pace: Pace = CATCH_UP, rules: Rulebook = STANDARD
 ) -> StreamingQuery:
-    """Build up Silver from the sheets alone, adding each distinct cleaned row once, whichever sheets carry it.
+    """Add to Silver each distinct cleaned row of the sheets that it lacks, whichever sheets carry it.
 
-    The stream remembers a 32-byte digest of every row that it has passed, so a batch never reads the stored table.
-    It therefore refuses a lake whose Silver it did not start.
+    A batch is compared with just those partitions of Silver that its own rows fall into.
     """
-    lake, name = Lake(spark, root), "silver_append"
-    if lake.draft().has(SILVER) and not has_run(lake, name):
-        raise ValueError(f"{root} already holds Silver rows, which this stream would add a second time")
-    orders = standardize_orders(parquet_stream(spark, updates_path, ORDER_UPDATES, pace).select(*ORDER_COLUMNS), rules)
-    content = digest(*[F.col(column).cast("string") for column in ORDER_COLUMNS])
-    unseen = first_arrivals(orders.withColumn("_content", content), ["_content"]).drop("_content")
 
     def append(batch: DataFrame, draft: Draft, _: Stage) -> None:
-        draft.append(SILVER, enrich_orders(batch, rules))
+        silver = enrich_orders(drop_duplicate_rows(standardize_orders(spread(batch), rules)), rules)
+        draft.append_unseen(SILVER, silver, BY_ORDER_MONTH, ORDER_COLUMNS)
+        draft.forget(index_of(SILVER))
 
-    return start(unseen, lake, name, append, pace)
+    rows = parquet_stream(spark, updates_path, ORDER_UPDATES, pace).select(*ORDER_COLUMNS)
+    return start(rows, Lake(spark, root), "silver_append", append, pace)
 
 
 def merge_arriving_updates(
@@ -70,7 +70,7 @@ def monitor_daily_quality(
     A redelivered sheet adds nothing, and a late one revises its own day. Rows are tallied per sheet, and the days
     that a batch touches are summed again from those tallies, which keeps the count of distinct sheets exact.
     """
-    group = ["upload_day", "warehouse_id"]
+    group, by_upload_day = ["upload_day", "warehouse_id"], by_month("upload_day", "upload_day")
     upload_day = day_of(F.col("uploaded_at"))
     signs = {
         "issue_rows": F.col("has_quality_issue"),
@@ -82,11 +82,10 @@ def monitor_daily_quality(
 
     def revise(batch: DataFrame, draft: Draft, _: Stage) -> None:
         counts = [F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in signs]]
-        news = draft.append(SHEET_TALLIES, batch.groupBy(*group, "upload_id").agg(*counts))
-        days = news.agg(F.collect_set("upload_day")).first()[0]
+        unseen = draft.append_unseen(COUNTED_ROWS, batch.distinct(), by_month("upload_day", "upload_id"), SHEET_ROW)
+        news = draft.append(SHEET_TALLIES, unseen.groupBy(*group, "upload_id").agg(*counts), by_upload_day)
         figures = (
-            draft.read(SHEET_TALLIES)
-            .where(F.col("upload_day").isin(days))
+            draft.read(SHEET_TALLIES, only=news.select("upload_day").distinct())
             .groupBy(*group)
             .agg(
                 F.sum("row_count").alias("row_count"),
@@ -95,9 +94,9 @@ def monitor_daily_quality(
             )
             .withColumn("issue_share", ratio(F.col("issue_rows"), F.col("row_count")))
         )
-        draft.upsert(DAILY_QUALITY, figures, group)
+        draft.upsert(DAILY_QUALITY, figures, by_upload_day)
 
-    return start(first_arrivals(rows, SHEET_ROW), Lake(spark, root), "daily_quality", revise, pace)
+    return start(rows, Lake(spark, root), "daily_quality", revise, pace)
 
 
 def check_arriving_rows(
@@ -105,19 +104,18 @@ def check_arriving_rows(
 ) -> StreamingQuery:
     """Store the arriving rows whose supplier, product or warehouse is missing, unknown or described differently.
 
-    The dimensions are those published when the stream starts. The check needs no state: a redelivered row gets the
-    same verdict and takes the place of its earlier entry.
+    The dimensions are those published when the stream starts. A redelivered row is not stored again.
     """
     lake = Lake(spark, root)
     view = lake.draft()
-    dimensions = {dimension.table: view.read(dimension.table) for dimension in DIMENSIONS}
+    lookups = dimension_lookups({dimension.table: view.read(dimension.table) for dimension in DIMENSIONS})
     checks = [f"{dimension.entity}_check" for dimension in DIMENSIONS]
     any_fails = F.greatest(*[F.col(name) != "ok" for name in checks])
 
     def check(batch: DataFrame, draft: Draft, _: Stage) -> None:
-        failures = check_against_dimensions(batch, dimensions).where(any_fails)
+        failures = check_against_dimensions(batch, lookups).where(any_fails)
         entries = failures.select(*SHEET_ROW, "order_id", *DIMENSION_KEYS, *checks).distinct()
-        draft.upsert(FAILED_CHECKS, entries, SHEET_ROW)
+        draft.append_unseen(FAILED_CHECKS, entries, by_key("upload_id"), SHEET_ROW)
 
     updates = parquet_stream(spark, updates_path, ORDER_UPDATES, pace)
     orders = standardize_orders(updates.select(*SHEET_ROW, "order_id", *DIMENSION_COLUMNS), rules)

@@ -7,43 +7,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.checkpoints import Stage
-from orderlake.operators.joins import join_on
+from orderlake.operators.cleaning import keep_present
+from orderlake.operators.joins import union_all
 from orderlake.operators.parallel import side_by_side
 from orderlake.plans.outcomes import SLOT, load_requests, upload_outcomes, upload_timeline
-from orderlake.schemas import JOB_EVENTS, UPLOAD_NOTICES
+from orderlake.schemas import JOB_EVENTS, UPLOAD_NOTICES, WORKBOOK_FILES
 from orderlake.sources.lake import Draft, Lake
+from orderlake.sources.layout import Layout, by_month, by_week
 from orderlake.sources.notices import SILVER_JOB, SUCCEEDED, UPLOAD, job_state_changes, notice_records
-from orderlake.sources.workbooks import workbook_files
-from orderlake.streaming.runner import CATCH_UP, Pace, first_arrivals, parquet_stream, start
+from orderlake.sources.workbooks import is_upload_table, landed_workbooks
+from orderlake.streaming.runner import CATCH_UP, Pace, parquet_stream, start, ticks
 
 LOAD_REQUESTS = "load_requests"
+KNOWN_WORKBOOKS = "known_workbooks"
 UNUSABLE_NOTICES = "unusable_notices"
 REFRESH_REQUESTS = "refresh_requests"
 UPLOAD_TIMELINE = "upload_timeline"
 UPLOAD_OUTCOMES = "upload_outcomes"
 
+BY_UPLOAD = by_week("event_time", *UPLOAD)
+_BY_SLOT = Layout(SLOT, "slot_hour div (7 * 24)")
+
 
 def dispatch_uploads(
     spark: SparkSession, notices_path: str, workbooks_path: str, root: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep one Silver load request per uploaded file, however often and however late it is announced.
 
-    Every record of a notice counts. A request names its workbook if the upload table holds it. Payloads and records
-    that name no upload are stored with their reason.
+    Every record of a notice counts. The uploads are followed too, so a request names its workbook as soon as both are
+    there, whichever came first. Payloads and records that name no upload are stored with their reason.
     """
+    from_table = is_upload_table(spark, workbooks_path)
+
+    def described(uploads: DataFrame) -> DataFrame:
+        return uploads.withColumnRenamed("uploaded_at", "event_time").select(*UPLOAD, "workbook_id")
 
     def dispatch(batch: DataFrame, draft: Draft, stage: Stage) -> None:
-        records = stage(batch.distinct())
-        unusable = records.where(F.isnotnull("problem")).drop(*UPLOAD)
+        news = stage(batch.distinct())
+        records = keep_present(news, "notice_id").drop("workbook_id")
         usable = records.where(F.isnull("problem"))
-        announced = usable.select(*UPLOAD).distinct()
-        earlier = draft.read(LOAD_REQUESTS, only=announced) if draft.has(LOAD_REQUESTS) else None
-        requests = load_requests(usable, workbook_files(spark, workbooks_path), earlier)
-        store_requests = partial(draft.upsert, LOAD_REQUESTS, requests, UPLOAD)
-        side_by_side(spark, [store_requests, partial(draft.append, UNUSABLE_NOTICES, unusable)])
-
-    notices = parquet_stream(spark, notices_path, UPLOAD_NOTICES, pace)
-    return start(notice_records(notices), Lake(spark, root), "upload_dispatch", dispatch, pace)
+        landed = keep_present(news, "workbook_id") if from_table else landed_workbooks(spark, workbooks_path)
+        unusable = keep_present(records, "problem").drop(*UPLOAD)
+        landed, _ = side_by_side(
+            spark,
+            [
+                partial(draft.append_unseen, KNOWN_WORKBOOKS, described(landed), BY_UPLOAD, [*UPLOAD, "workbook_id"]),
+                partial(draft.append, UNUSABLE_NOTICES, unusable, by_month("received_at", "notice_id")),
+            ],
+        )
+        touched = usable.select(*UPLOAD).union(landed.select(*UPLOAD)).distinct()
+        earlier = draft.read(LOAD_REQUESTS, only=touched) if draft.has(LOAD_REQUESTS) else None
+        workbooks = draft.read(KNOWN_WORKBOOKS, only=touched)
+        draft.upsert(LOAD_REQUESTS, load_requests(usable, workbooks, earlier), BY_UPLOAD)
+
+    notices = notice_records(parquet_stream(spark, notices_path, UPLOAD_NOTICES, pace))
+    if from_table:
+        uploads = described(parquet_stream(spark, workbooks_path, WORKBOOK_FILES[:-1], pace))
+    else:
+        uploads = ticks(spark).select(F.lit(None).cast("long").alias("workbook_id"))
+    return start(union_all([notices, uploads]), Lake(spark, root), "upload_dispatch", dispatch, pace)
 
 
 def request_gold_refreshes(
@@ -51,10 +73,10 @@ def request_gold_refreshes(
 ) -> StreamingQuery:
     """Append one Gold refresh request for each event that reports a successful run of the Silver job."""
     changes = job_state_changes(parquet_stream(spark, events_path, JOB_EVENTS, pace), job_name)
-    requests = first_arrivals(changes.where(F.col("run_state") == SUCCEEDED).drop("run_state"), ["event_id"])
+    requests = changes.where(F.col("run_state") == SUCCEEDED).drop("run_state")
 
     def record(batch: DataFrame, draft: Draft, _: Stage) -> None:
-        draft.append(REFRESH_REQUESTS, batch)
+        draft.append_unseen(REFRESH_REQUESTS, batch.distinct(), by_week("event_time", "event_id"), ["event_id"])
 
     return start(requests, Lake(spark, root), "gold_triggers", record, pace)
 
@@ -77,11 +99,9 @@ def track_upload_outcomes(
     changes = job_state_changes(parquet_stream(spark, events_path, JOB_EVENTS, pace), job_name)
 
     def revise(batch: DataFrame, draft: Draft, _: Stage) -> None:
-        news = draft.append(UPLOAD_TIMELINE, batch.distinct())
-        first_hour, last_hour = news.agg(F.min("slot_hour"), F.max("slot_hour")).first()
-        nearby = draft.read(UPLOAD_TIMELINE).where(F.col("slot_hour").between(F.lit(first_hour), F.lit(last_hour)))
-        touched = join_on(nearby, news.select(*SLOT).distinct(), SLOT, "left_semi")
-        draft.upsert(UPLOAD_OUTCOMES, upload_outcomes(touched), UPLOAD)
+        news = draft.append(UPLOAD_TIMELINE, batch.distinct(), _BY_SLOT)
+        touched = draft.read(UPLOAD_TIMELINE, only=news.select(*SLOT).distinct())
+        draft.upsert(UPLOAD_OUTCOMES, upload_outcomes(touched), BY_UPLOAD)
 
     timeline = upload_timeline(records.where(F.isnull("problem")), changes)
     return start(timeline, Lake(spark, root), "upload_outcomes", revise, pace)

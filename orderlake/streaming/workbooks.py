@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.numbers import total
-from orderlake.jobs.silver import with_gate_failures, workbook_log
+from orderlake.jobs.silver import BY_WORKBOOK, with_gate_failures, workbook_log
 from orderlake.operators.checkpoints import Stage
 from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.parallel import side_by_side
@@ -23,11 +23,15 @@ from orderlake.plans.star import FACT, KEY_OF_DIMENSION, all_dimensions, procure
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import WORKBOOK_FILES
 from orderlake.sources.lake import Draft, Lake
+from orderlake.sources.layout import by_key
 from orderlake.sources.tables import spread
-from orderlake.sources.workbooks import FOLDER_OPTIONS, as_uploads, bronze_rows, decode_workbooks, is_upload_table
+from orderlake.sources.workbooks import bronze_rows, decode_workbooks, is_upload_table
+from orderlake.streaming.corrections import CORRECTION_LOG, log_corrections
+from orderlake.streaming.landing import watch_folder
 from orderlake.streaming.runner import CATCH_UP, Pace, parquet_stream, start
 
 BUCKET = ["bucket_name"]
+BY_BUCKET = by_key(*BUCKET)
 ARRIVAL = ["uploaded_at", "workbook_id"]
 
 BUCKET_SILVER = "silver_orders_by_bucket"
@@ -41,13 +45,19 @@ FAILED_GATES = "failed_gates"
 
 
 def ingest_workbooks(
-    spark: SparkSession, landing: str, root: str, gold: bool = False, pace: Pace = CATCH_UP, rules: Rulebook = STANDARD
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    gold: bool = False,
+    corrections: bool = False,
+    pace: Pace = CATCH_UP,
+    rules: Rulebook = STANDARD,
 ) -> StreamingQuery:
     """Keep each bucket's Silver at its newest loadable workbook and, with ``gold``, its Gold at the newest that passes.
 
-    ``landing`` is a folder with one subfolder of .xlsx files per bucket, or a ``*.parquet`` table of uploads. A file
-    that is broken, fails a gate, or arrives after a newer one leaves the tables as they were. In a folder, Spark
-    reads each path once and passes over files of zero bytes, so a corrected workbook needs a new name.
+    ``landing`` is a folder with one subfolder of .xlsx files per bucket, or a Parquet table of uploads. A file that is
+    written again under the same name is a new upload. One that is empty or broken, fails a gate, or arrives after a
+    newer one leaves the tables as they were. With ``corrections``, a log says what each upload changed in its file.
     """
     lake = Lake(spark, root)
 
@@ -55,27 +65,22 @@ def ingest_workbooks(
         blocks = stage(decode_workbooks(spread(uploads)))
         silver = workbook_silver(bronze_rows(blocks, [*BUCKET, "workbook_id"]), rules)
         entries = workbook_log(blocks)
-        if not gold:
+        if not gold and not corrections:
             _load_silver(draft, entries, silver)
             return
         silver = stage(silver)
-        # Silver is published first, on its own. If the job stops before Gold is, the batch is replayed: its
-        # workbooks are then no news to Silver, but still are to Gold.
+        # Silver is published first, on its own. If the job stops before the rest is, the batch is replayed: its
+        # workbooks are then no news to Silver, but still are to Gold and the log.
         silver_draft = lake.draft()
         _load_silver(silver_draft, entries, silver)
         silver_draft.publish()
-        _refresh_gold(draft, stage(with_gate_failures(entries.where(F.isnull("problem")), silver)), silver, stage)
+        steps = [step for step, wanted in ((_refresh_gold, gold), (log_corrections, corrections)) if wanted]
+        side_by_side(spark, [partial(step, draft, entries, silver, stage) for step in steps])
 
-    name = "workbooks_to_gold" if gold else "workbooks_to_silver"
-    return start(_arrivals(spark, landing, pace), lake, name, load, pace)
-
-
-def _arrivals(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
-    if is_upload_table(landing):
-        return parquet_stream(spark, landing, WORKBOOK_FILES, pace)
-    schema = "path string, modificationTime timestamp_ltz, length long, content binary"
-    found = pace.reader(spark).format("binaryFile").schema(schema).options(**FOLDER_OPTIONS).load(landing)
-    return as_uploads(found, landing)
+    name = ("workbooks_to_gold" if gold else "workbooks_to_silver") + ("_and_log" if corrections else "")
+    if is_upload_table(spark, landing):
+        return start(parquet_stream(spark, landing, WORKBOOK_FILES, pace), lake, name, load, pace)
+    return watch_folder(landing, lake, name, load, pace)
 
 
 def _load_silver(draft: Draft, entries: DataFrame, silver: DataFrame) -> None:
@@ -83,33 +88,34 @@ def _load_silver(draft: Draft, entries: DataFrame, silver: DataFrame) -> None:
         entries.sparkSession,
         [
             partial(_advance, draft, SILVER_SOURCES, entries.where(F.isnull("problem"))),
-            partial(draft.upsert, FAILED_LOADS, entries.where(F.isnotnull("problem")), ["workbook_id"]),
+            partial(draft.upsert, FAILED_LOADS, entries.where(F.isnotnull("problem")), BY_WORKBOOK),
         ],
     )
-    draft.replace_groups({BUCKET_SILVER: _rows_of(sources, silver)}, sources.select(*BUCKET))
+    draft.replace_groups({BUCKET_SILVER: _rows_of(sources, silver)}, sources, BY_BUCKET)
 
 
-def _refresh_gold(draft: Draft, loaded: DataFrame, silver: DataFrame, stage: Stage) -> None:
+def _refresh_gold(draft: Draft, entries: DataFrame, silver: DataFrame, stage: Stage) -> None:
+    loaded = stage(with_gate_failures(entries.where(F.isnull("problem")), silver))
     failed = loaded.where(F.isnotnull("failed_gate")).drop("problem", "detail")
     sources, _ = side_by_side(
         loaded.sparkSession,
         [
             partial(_advance, draft, GOLD_SOURCES, loaded.where(F.isnull("failed_gate"))),
-            partial(draft.upsert, FAILED_GATES, failed, ["workbook_id"]),
+            partial(draft.upsert, FAILED_GATES, failed, BY_WORKBOOK),
         ],
     )
     silver = stage(_rows_of(sources, silver))
     fact = procurement_fact(silver, BUCKET)
     tables = {**all_dimensions(silver, BUCKET), FACT: fact, **all_kpi_tables(fact, BUCKET)}
-    draft.replace_groups({BUCKET_GOLD[table]: rows for table, rows in tables.items()}, sources.select(*BUCKET))
+    draft.replace_groups({BUCKET_GOLD[table]: rows for table, rows in tables.items()}, sources, BY_BUCKET)
 
 
 def _advance(draft: Draft, sources_table: str, candidates: DataFrame) -> DataFrame:
     """Move each bucket on to its newest candidate if that is newer than its present source. Returns those moved."""
     offered = newest(candidates, BUCKET, ARRIVAL)
     if draft.has(sources_table):
-        offered = not_superseded(offered, draft.read(sources_table), BUCKET, ARRIVAL)
-    return draft.upsert(sources_table, offered, BUCKET)
+        offered = not_superseded(offered, draft.read(sources_table, only=offered.select(*BUCKET)), BUCKET, ARRIVAL)
+    return draft.upsert(sources_table, offered, BY_BUCKET)
 
 
 def _rows_of(sources: DataFrame, silver: DataFrame) -> DataFrame:
@@ -129,6 +135,18 @@ def bucket_silver_status(spark: SparkSession, root: str) -> DataFrame:
     return union_all(parts).groupBy(*BUCKET).agg(*source, *counts)
 
 
+def workbook_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged upload, what it changed in its file, and whether its bucket's Silver and Gold now come from it."""
+    view = Lake(spark, root).draft()
+    log = view.read(CORRECTION_LOG)
+    for flag, table in {"in_silver": SILVER_SOURCES, "in_gold": GOLD_SOURCES}.items():
+        sources = view.read(table) if view.has(table) else view.read(SILVER_SOURCES).limit(0)
+        in_force = sources.select("workbook_id", F.lit(True).alias(flag))
+        log = log.join(in_force, "workbook_id", "left").fillna(False, flag)
+    upload = ("workbook_id", "bucket_name", "object_key", "version", "status", "previous_workbook_id")
+    return log.select(*upload, "silver_rows", "rows_added", "rows_withdrawn", "cost_change", "in_silver", "in_gold")
+
+
 def bucket_gold_status(spark: SparkSession, root: str) -> DataFrame:
     """Per bucket with Gold, the size of its nine tables and its two source workbooks, which differ if Gold is stale."""
     view = Lake(spark, root).draft()

@@ -78,14 +78,22 @@ def _arrow_table(rows: Iterable[Mapping | Sequence], schema: StructType) -> pa.T
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def deliver(data_dir: Path, table: str, rows: Iterable[Mapping | Sequence]) -> str:
-    """Add one Parquet file to a raw table, and return the table's path."""
+def deliver(data_dir: Path, table: str, rows: Iterable[Mapping | Sequence], days_old: int = 0) -> str:
+    """Add one Parquet file, dated some days back, to a raw table, and return the table's path."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, RAW_SCHEMAS[table]), folder / f"{uuid.uuid4().hex}.parquet")
+    unfinished = folder / f".{uuid.uuid4().hex}"
+    pq.write_table(_arrow_table(rows, RAW_SCHEMAS[table]), unfinished)
+    backdate(unfinished, days_old)
+    unfinished.rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
+def backdate(path: Path, days: int) -> None:
+    """Set a file's modification time so many days back."""
+    os.utime(path, (path.stat().st_mtime - days * 86_400,) * 2)
+
+
 def read_rows(data_dir: Path, table: str) -> list[dict]:
     """A raw table as dictionaries."""
     return pq.read_table(data_dir / f"{table}.parquet").to_pylist()
@@ -115,24 +123,27 @@ def _order(values: Sequence) -> tuple:
     return tuple((value is None, value if value is not None else 0) for value in values)
 
 
-def assert_same_rows(actual: DataFrame | Sequence[Mapping], expected: DataFrame | Sequence[Mapping]) -> None:
-    """Equal as multisets of named values. Only floating-point numbers may differ, and only by rounding."""
+def assert_same_rows(
+    actual: DataFrame | Sequence[Mapping], expected: DataFrame | Sequence[Mapping], tolerance: float = 1e-14
+) -> None:
+    """The same columns in the same order, and the same rows in any. Floating-point numbers may differ by rounding."""
     actual, expected = (dicts(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert len(actual) == len(expected)
     if not expected:
         return
-    assert set(actual[0]) == set(expected[0])
+    assert list(actual[0]) == list(expected[0])
     floats = {name for row in expected for name, value in row.items() if isinstance(value, float)}
     names = sorted(expected[0], key=lambda name: name in floats)
     ordered = [sorted(rows, key=lambda row: _order([row[name] for name in names])) for rows in (actual, expected)]
     for ours, theirs in zip(*ordered):
-        differing = {name: (ours[name], theirs[name]) for name in names if not _alike(ours[name], theirs[name])}
+        pairs = {name: (ours[name], theirs[name]) for name in names}
+        differing = {name: pair for name, pair in pairs.items() if not _alike(*pair, tolerance)}
         assert not differing, f"{differing} in {ours}"
 
 
-def _alike(ours, theirs) -> bool:
+def _alike(ours, theirs, tolerance: float) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-12, abs_tol=1e-14)
+        return math.isclose(ours, theirs, rel_tol=1e-12, abs_tol=tolerance)
     return type(ours) is type(theirs) and ours == theirs
 
 

@@ -7,17 +7,29 @@ from orderlake.jobs import gold, reports
 from orderlake.jobs.silver import SILVER, SilverLoad, load_silver
 from orderlake.operators.gates import GateError
 from orderlake.operators.lineage import Run
+from orderlake.operators.parallel import side_by_side
 from orderlake.plans.narrow import narrow_silver
 from orderlake.plans.silver import build_silver
 from orderlake.plans.star import FACT
 from orderlake.queries import dashboard as dashboard_queries
 from orderlake.queries import gold as gold_queries
+from orderlake.queries.catalog import QUERIES
 from orderlake.queries.inputs import ALIASES, ORDERS, UPDATES
 from orderlake.queries.silver import stamp_lineage
 from orderlake.rules import LEGACY, STANDARD, Rulebook
 from orderlake.schemas import LINEAGE_COLUMNS, RULE_COLUMNS
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, deliver, dicts, frame, line, sheet, stop_before_publishing, tuples
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    dicts,
+    frame,
+    line,
+    read_rows,
+    sheet,
+    stop_before_publishing,
+    tuples,
+)
 
 _VARYING = (
     "order_id supplier_id warehouse_id transport_mode order_date expected_delivery actual_delivery "
@@ -108,6 +120,12 @@ def test_absent_bronze_columns_fail_the_run_and_keep_the_previous_silver(spark,
     assert lake.read(SILVER).count() == 5
 
 
+def test_bronze_columns_may_still_be_named_like_headers(spark, bronze, lake, tmp_path):
+    spark.read.parquet(bronze).withColumnRenamed("order_id", " Order ID").write.parquet(str(tmp_path / "typed"))
+    assert load_silver(spark, str(tmp_path / "typed"), lake.root).rows_written == 5
+    assert lake.read(SILVER).where("order_id IS NOT NULL").count() > 0
+
+
 def test_gold_jobs_name_all_absent_columns(spark, lake):
     silver = lake.write(SILVER, build_silver(frame(spark, WORKED_EXAMPLE)).drop("unit_cost", "priority"))
     with pytest.raises(GateError, match="unit_cost, priority"):
@@ -149,13 +167,15 @@ def test_dimensions_and_the_trend_come_in_order(spark, tmp_path):
     assert [row.month for row in dashboard_queries.procurement_trend(spark, tmp_path).collect()] == [12, 2, 10]
 
 
-def test_every_report_runs_on_stored_tables(spark, data_root, lake):
-    for command in (["refresh", str(data_root / "sf0.001" / f"{ORDERS}.parquet")], ["sketches"]):
+def test_every_report_gives_from_stored_tables_what_its_query_gives_from_raw_rows(spark, data_root, lake, tmp_path):
+    bronze = deliver(tmp_path, ORDERS, read_rows(data_root / "sf0.001", ORDERS))
+    deliver(tmp_path, UPDATES, [])
+    for command in (["refresh", bronze], ["sketches"]):
         assert main([*command, lake.root]) == 0
     stored = reports.publish_reports(spark, lake.root, reports.REPORTS)
-    assert len(stored) == len(reports.REPORTS)
-    for name in ("issues_by_supplier", "dashboard_slices"):
-        assert_same_rows(lake.read(f"report_{name}"), getattr(dashboard_queries, name)(spark, data_root / "sf0.001"))
+    queried = side_by_side(spark, [lambda name=name: dicts(QUERIES[name](spark, tmp_path)) for name in reports.REPORTS])
+    for name, expected in zip(reports.REPORTS, queried):
+        assert_same_rows(stored[f"report_{name}"], expected, tolerance=0.01 if name == "delay_attribution" else 1e-14)
     assert main(["predict", lake.root, "category_spend_forecast", "2024-07-01"]) == 0
 
 

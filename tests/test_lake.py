@@ -4,10 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.checkpoints import staging
+from orderlake.sources import catalog
 from orderlake.sources import lake as lake_module
 from orderlake.sources.catalog import ConcurrentWriteError
+from orderlake.sources.layout import Layout, by_key
 from tests.support import frame, tuples
 
+BY_ID = by_key("id")
+BY_TENS = Layout(("id",), "amount div 10")
+
 
 @pytest.fixture
 def table(spark):
@@ -37,33 +42,53 @@ def test_upserts_replace_whole_groups_and_leave_other_files_alone(lake, table):
     lake.write("log", table(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     files = {path: path.stat().st_mtime_ns for path in Path(lake.root).rglob("*.parquet")}
     draft = lake.draft()
-    draft.upsert("log", table(("a", 6), (None, 7)), ["id"])
-    draft.replace_groups({"log": table(("a", 8))}, table(("a", 0), ("b", 0)).select("id"))
+    draft.upsert("log", table(("a", 6), (None, 7)), BY_ID)
+    draft.replace_groups({"log": table(("a", 8))}, table(("a", 0), ("b", 0)).select("id"), BY_ID)
     draft.append("log", table(("a", 9)))
     draft.publish()
     assert tuples(lake.read("log")) == [("a", 8), ("a", 9), ("c", 4), (None, 7)]
     assert all(path.stat().st_mtime_ns == written for path, written in files.items())
-    with pytest.raises(ValueError, match="another key"):
-        lake.draft().upsert("log", table(), ["amount"])
 
 
-def test_a_scattered_table_is_folded_as_it_grows_and_compacts_into_plain_parquet(spark, lake, table, monkeypatch):
-    monkeypatch.setattr(lake_module, "MAX_LOOSE_FOLDERS", 2)
-    lake.write("fact_a", table(("a", -1), ("b", -1), ("only 3", -1)))
-    (first,) = lake.draft().folders()["fact_a"]
-    for amount in range(5):
+def test_only_touched_partitions_are_read_and_written_anew(spark, lake, table):
+    draft = lake.draft()
+    draft.replace("fact_a", table(("a", 1), ("b", 2), ("c", 11), ("d", None)), BY_TENS)
+    low, high = draft.folders()["fact_a"]
+    assert len(draft.read("fact_a", only=table(("c", 11))).inputFiles()) == 1
+    draft.upsert("fact_a", table(("c", 12), ("e", 25)), BY_TENS)
+    draft.publish()
+    folders = lake.draft().folders()["fact_a"]
+    assert len(folders) == 3 and low in folders and lake.unused_folders() == [f"file:{high}"]
+    expected = [("a", 1), ("b", 2), ("c", 12), ("d", None), ("e", 25)]
+    assert tuples(lake.read("fact_a")) == tuples(spark.read.parquet(*folders)) == expected
+
+
+def test_a_partition_that_has_grown_is_split_by_key(lake, table, monkeypatch):
+    rows = {f"key {number}": number for number in range(2000)}
+    lake.write("log", table(*rows.items()))
+    monkeypatch.setattr(lake_module, "PARTITION_BYTES", 5000)
+    draft = lake.draft()
+    draft.upsert("log", table(("key 1", -1)), BY_ID)
+    split = set(draft.folders()["log"])
+    draft.upsert("log", table(("key 2", -2)), BY_ID)
+    assert len(split) > 2 and len(split - set(draft.folders()["log"])) == 1
+    assert tuples(draft.append_unseen("log", table(("key 3", -3), ("new", 0)), BY_ID, ["id"])) == [("new", 0)]
+    assert tuples(draft.read("log")) == sorted({**rows, "key 1": -1, "key 2": -2, "new": 0}.items())
+
+
+def test_a_scattered_partition_is_folded_as_it_grows_and_compacts_into_one_folder(spark, lake, table, monkeypatch):
+    monkeypatch.setattr(lake_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(catalog, "_SHELF", 2)
+    for amount in range(4):
         draft = lake.draft()
-        draft.upsert("fact_a", table(("a", amount), (f"only {amount}", amount)), ["id"])
+        draft.append("fact_a", table(("a", amount)))
         draft.publish()
-    expected = [("a", 4), ("b", -1), *[(f"only {amount}", amount) for amount in range(5)]]
-    folders = lake.draft().folders()["fact_a"]
-    assert (folders[0], len(folders)) == (first, 4)
-    assert tuples(lake.read("fact_a")) == expected
+    assert len(lake.draft().folders()["fact_a"]) == 2
 
     lake.compact("fact_a")
     (folder,) = lake.draft().folders()["fact_a"]
     assert "/gold/facts/fact_a/" in folder
-    assert tuples(spark.read.parquet(folder)) == expected
+    assert tuples(spark.read.parquet(folder)) == [("a", amount) for amount in range(4)]
 
 
 def test_only_replaced_and_unpublished_folders_are_unused(lake, table):
@@ -71,7 +96,7 @@ def test_only_replaced_and_unpublished_folders_are_unused(lake, table):
     abandoned, draft = lake.draft(), lake.draft()
     abandoned.append("dim_a", table(("never seen", 2)))
     draft.replace("dim_a", table(("new", 3)))
-    draft.upsert("dim_a", table(("new", 4)), ["id"])
+    draft.append("dim_a", table(("new", 4)))
     draft.publish()
     assert lake.unused_folders() == [f"file:{folder}" for folder in abandoned.folders()["dim_a"]]
 

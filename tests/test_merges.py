@@ -1,12 +1,25 @@
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
-from orderlake.jobs.dimensions import CONTRADICTIONS, merge_dimensions, seed_dimensions
-from orderlake.jobs.gold import refresh_lake
-from orderlake.jobs.merge import UPDATES_WITHOUT_ORDER, merge_updates, seed_fact
+from orderlake.jobs.dimensions import (
+    CONTRADICTIONS,
+    HISTORY,
+    merge_dimensions,
+    merge_history,
+    seed_dimensions,
+    seed_history,
+)
+from orderlake.jobs.gold import FACT_AUDIT, ORDER_SKETCHES, publish_sketches, refresh_lake
+from orderlake.jobs.incremental import REJECTED_SHEETS
+from orderlake.jobs.merge import merge_updates, refresh_incrementally, seed_fact
+from orderlake.jobs.orders import UPDATES_WITHOUT_ORDER
 from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.operators.lineage import Run
+from orderlake.plans.audits import fact_audit, orphan_keys
 from orderlake.plans.kpis import MONTHLY_PROCUREMENT, all_kpi_tables
-from orderlake.plans.star import FACT, procurement_fact
+from orderlake.plans.star import DIM_DATE, FACT, KEY_OF_DIMENSION, date_dimension, procurement_fact
 from orderlake.queries.inputs import ORDERS, UPDATES
 from orderlake.schemas import LINEAGE_COLUMNS
 from tests.messy import messy_tables
@@ -60,10 +73,10 @@ def test_only_touched_months_are_replaced(spark, lake, tmp_path, sheets):
     seed_fact(spark, deliver(tmp_path, ORDERS, history), lake.root, [MONTHLY_PROCUREMENT])
     path = sheets(sheet(1, "2025-01-01", line(order_id="PO1", order_date="2024-04-01"), history[1]))
 
+    january, february, march = lake.draft().folders()[FACT]
     touched = merge_updates(spark, path, lake.root)[MONTHLY_PROCUREMENT.name]
     assert tuples(touched) == [("2024-01",), ("2024-02",), ("2024-04",)]
-    written = spark.read.parquet(lake.draft().folders()[MONTHLY_PROCUREMENT.name][-1])
-    assert tuples(written, "order_month") == [("2024-02",), ("2024-04",)]
+    assert {january, february, march} & set(lake.draft().folders()[FACT]) == {march}
     once = lake.read(MONTHLY_PROCUREMENT.name)
     assert tuples(once, "order_month", "total_orders") == [("2024-02", 1), ("2024-03", 1), ("2024-04", 1)]
 
@@ -71,20 +84,92 @@ def test_only_touched_months_are_replaced(spark, lake, tmp_path, sheets):
     assert_same_rows(lake.read(MONTHLY_PROCUREMENT.name), once)
 
 
-def test_merged_gold_equals_a_rebuild_also_after_a_refresh_in_between(spark, lake, tmp_path, sheets):
+def test_a_merge_opens_no_partition_but_those_of_its_orders(spark, lake, tmp_path, sheets):
+    history = [line(order_id=f"PO{month}", order_date=f"2024-0{month}-01") for month in (1, 2, 3)]
+    refresh_lake(spark, deliver(tmp_path, ORDERS, history), lake.root)
+    merge_updates(spark, sheets([]), lake.root)
+    march = [file for table in (SILVER, FACT) for file in Path(lake.draft().folders()[table][-1]).glob("*.parquet")]
+    contents = {file: file.read_bytes() for file in march}
+    for file in march:
+        file.write_bytes(b"spoiled for this test, so that any read of it fails")
+    merge_updates(spark, sheets(sheet(1, "2025-01-01", line(order_id="PO1", order_date="2024-02-09"))), lake.root)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    for table in (SILVER, FACT):
+        months = lake.read(table).selectExpr("order_id", "month(order_date)")
+        assert tuples(months) == [("PO1", 2), ("PO2", 2), ("PO3", 3)]
+        assert "Join" not in lake.read(table)._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_gold_follows_from_silver(lake, *also: str) -> None:
+    silver = lake.read(SILVER)
+    fact = procurement_fact(silver)
+    others = {FACT_AUDIT: fact_audit(fact), DIM_DATE: date_dimension(silver)}
+    for table, rebuilt in {FACT: fact, **all_kpi_tables(fact), **{name: others[name] for name in also}}.items():
+        assert_same_rows(lake.read(table), rebuilt)
+
+
+def test_an_ungated_lake_equals_a_rebuild_also_after_a_reload_in_between(spark, lake, tmp_path, sheets):
     updates = messy_tables(seed=5)[UPDATES]
     history = [line(order_id=row["order_id"], quantity_received=row["sheet_row"]) for row in updates[:40]]
-    refresh_lake(spark, deliver(tmp_path / "earlier", ORDERS, [line(unit_cost=99)]), lake.root)
-    merge_updates(spark, sheets([]), lake.root)
-    refresh_lake(spark, deliver(tmp_path, ORDERS, history), lake.root).raise_if_blocked()
-    for part in (updates[::2], updates[1::2]):
-        merge_updates(spark, sheets(part), lake.root)
+    earlier, later = deliver(tmp_path / "earlier", ORDERS, [line(unit_cost=99)]), deliver(tmp_path, ORDERS, history)
+    for bronze, parts in ((earlier, [[]]), (later, [updates[::2], updates[1::2]])):
+        load_silver(spark, bronze, lake.root)
+        seed_fact(spark, bronze, lake.root)
+        for part in parts:
+            merge_updates(spark, sheets(part), lake.root)
 
     deliver(tmp_path, UPDATES, updates)
     assert_same_rows(lake.read(SILVER).drop(*LINEAGE_COLUMNS), run_statement(tmp_path, "merged_silver_rows"))
-    fact = procurement_fact(lake.read(SILVER))
-    for table, rebuilt in {FACT: fact, **all_kpi_tables(fact)}.items():
-        assert_same_rows(lake.read(table), rebuilt)
+    assert_gold_follows_from_silver(lake)
+
+
+def test_a_merge_keeps_a_gated_star_whole(spark, lake, tmp_path, sheets):
+    refresh_lake(spark, deliver(tmp_path, ORDERS, [line(), line(order_id="B", order_date="2020-01-01")]), lake.root)
+    publish_sketches(spark, lake.root)
+    news = sheet(2, "2025-02-01", line(order_id="B", supplier_name="renamed"))
+    news += sheet(3, "2025-02-01", line(order_id="C", order_date="2025-01-20", product_id="P9", supplier_id="S2"))
+    news += sheet(4, "2025-03-01", line(order_id="D"), line(warehouse_id=None))
+    late = sheet(1, "2025-01-01", line(order_id="B", supplier_name="stale", unit_cost=99))
+    with stop_before_publishing():
+        merge_updates(spark, sheets(news), lake.root)
+    assert lake.read(FACT).count() == 2
+    for rows in (news, late + news):
+        merge_updates(spark, sheets(rows), lake.root)
+
+    assert tuples(lake.read(SILVER), "order_id", "upload_id") == [("B", 2), ("C", 3), ("PO1", None)]
+    assert tuples(lake.read(REJECTED_SHEETS), "upload_id", "failed_gate") == [(4, "null_warehouse_id")] * 2
+    assert [row[:2] for row in lake.read("dim_supplier").collect()] == [("S1", "Renamed"), ("S2", "Acme Tools")]
+    assert orphan_keys(lake.read(FACT), {name: lake.read(name) for name in KEY_OF_DIMENSION}).isEmpty()
+    assert not lake.draft().has(ORDER_SKETCHES)
+    assert_gold_follows_from_silver(lake, FACT_AUDIT, DIM_DATE)
+
+
+def test_gold_waits_until_a_sheet_settles_what_the_history_contradicts(spark, lake, tmp_path, sheets):
+    refresh_lake(spark, deliver(tmp_path / "good", ORDERS, [line(order_id="good")]), lake.root)
+    refresh_lake(spark, deliver(tmp_path, ORDERS, [line(), line(supplier_country="Peru")]), lake.root)
+    other = sheets(sheet(1, "2025-01-01", line(order_id="B", supplier_id="S2")))
+    assert refresh_incrementally(spark, other, lake.root).failures == ("dim_supplier lacks the key of 2 fact row(s)",)
+    assert (lake.read(SILVER).count(), tuples(lake.read(FACT), "order_id")) == (3, [("good",)])
+
+    assert refresh_incrementally(spark, sheets(sheet(2, "2025-01-02", line(order_id="C"))), lake.root).published
+    assert tuples(lake.read("dim_supplier"), "supplier_id", "supplier_country") == [("S1", "India"), ("S2", "India")]
+    assert_gold_follows_from_silver(lake, FACT_AUDIT, DIM_DATE)
+
+
+def test_a_late_sheet_takes_its_place_in_the_history(spark, lake, tmp_path, sheets):
+    seed_history(spark, deliver(tmp_path, ORDERS, [line()]), lake.root)
+    late = sheets(sheet(1, "2025-01-01", line(supplier_name="interim")))
+    torn = sheet(3, "2025-03-01", line(supplier_name="one"), line(supplier_name="other"))
+    for path in (sheets(sheet(2, "2025-02-01", line()) + torn), late, late):
+        merge_history(spark, path, lake.root)
+    january, february = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    assert tuples(lake.read(HISTORY).where("key_value = 'S1'"), "version", "member_name", "valid_from", "valid_to") == [
+        (1, "Acme Tools", None, january),
+        (2, "Interim", january, february),
+        (3, "Acme Tools", february, None),
+    ]
+    assert tuples(lake.read(CONTRADICTIONS), "member_name") == [("One",), ("Other",)]
 
 
 def test_dimensions_follow_the_newest_sheet_that_agrees_with_itself(spark, lake, tmp_path, sheets):

@@ -1,7 +1,8 @@
 """Streams must end with the same tables however their input is ordered, cut into batches and interrupted."""
 
 import json
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.jobs.gold import refresh_gold
 from orderlake.jobs.merge import seed_fact
-from orderlake.jobs.silver import SILVER
+from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.plans.kpis import SUPPLIER_PERFORMANCE
 from orderlake.plans.star import FACT
 from orderlake.queries import streams
@@ -24,6 +25,7 @@ from orderlake.streaming.runner import Pace
 from tests.messy import messy_tables
 from tests.support import (
     assert_same_rows,
+    backdate,
     deliver,
     dicts,
     frame,
@@ -53,7 +55,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("statement", STREAMS)
-def test_shuffled_batches_and_stops_change_nothing(spark, lake, tmp_path, statement):
+def test_shuffled_batches_stops_and_files_dated_years_back_change_nothing(spark, lake, tmp_path, statement):
     job, inputs, table = STREAMS[statement]
     tables = messy_tables(seed=7)
     for fixed in (ORDERS, WORKBOOKS):
@@ -66,7 +68,7 @@ def test_shuffled_batches_and_stops_change_nothing(spark, lake, tmp_path, statem
 
     def arrive_and_run(part: int) -> None:
         for arriving in (UPDATES, NOTICES, EVENTS):
-            deliver(tmp_path, arriving, tables[arriving][part::3])
+            deliver(tmp_path, arriving, tables[arriving][part::3], days_old=365 * part)
         job(spark, *[path_of(tmp_path, name) for name in inputs], lake.root, FILE_BY_FILE).awaitTermination()
 
     with stop_after_publishing():
@@ -91,10 +93,11 @@ def test_a_running_stream_publishes_after_each_batch_with_the_recommended_settin
         query.stop()
 
 
-def test_appending_refuses_a_silver_table_from_elsewhere(spark, lake, tmp_path):
-    lake.write(SILVER, frame(spark, [line()]))
-    with pytest.raises(ValueError, match="already holds Silver rows"):
-        updates.append_to_silver(spark, deliver(tmp_path, UPDATES, []), lake.root)
+def test_appending_to_a_loaded_silver_adds_only_what_it_lacks(spark, lake, tmp_path):
+    load_silver(spark, deliver(tmp_path, ORDERS, [line()]), lake.root)
+    path = deliver(tmp_path, UPDATES, sheet(1, "2025-01-01", line(carrier="SWIFT HAUL"), line(order_id="PO2")))
+    updates.append_to_silver(spark, path, lake.root).awaitTermination()
+    assert tuples(lake.read(SILVER), "order_id") == [("PO1",), ("PO2",)]
 
 
 def record(time="2025-01-02T03:04:05.000Z", bucket="b", key="k"):
@@ -118,6 +121,8 @@ def test_a_bad_record_spoils_only_itself(spark):
         (record(key="a+b%2B%C3%A9%EF%BF%BD"), "a b+é�", moment),
         (record(time="2025-01-02T08:34:05+05:30"), "k", moment),
         (record(time="2025-01-01T22:04:05-0500"), "k", moment),
+        (record(time="20250102T030405Z"), "k", moment),
+        (record(time="2025-01-02T03:04:05,5Z"), "k", moment.replace(microsecond=500_000)),
         (record(time="2025-03-09T02:30"), "k", datetime(2025, 3, 9, 2, 30)),
     ]
     spoiled = [(bad, "bad_bucket") for bad in (None, 5, [], {"s3": "x"}, record(bucket=""), record(bucket=7))]
@@ -129,9 +134,34 @@ def test_a_bad_record_spoils_only_itself(spark):
     assert [(row["object_key"], row["event_time"]) for row in rows[len(spoiled) :]] == [case[1:] for case in usable]
 
 
+def test_a_repeated_key_does_not_spoil_a_payload(spark):
+    payload = json.dumps({"Records": [record()]}).replace("{", '{"note": 1, "note": 2, ')
+    notices = frame(spark, [(1, datetime(2025, 1, 1), payload)], UPLOAD_NOTICES)
+    assert tuples(notice_records(notices), "bucket_name", "object_key", "problem") == [("b", "k", None)]
+
+
+@pytest.mark.parametrize("as_table", [True, False], ids=["table", "folder"])
+def test_a_workbook_that_lands_after_its_notice_is_named_in_the_request(spark, lake, tmp_path, as_table):
+    moment = datetime(2025, 1, 1)
+    payload = json.dumps({"Records": [record(moment.isoformat(), "east", "orders-7.xlsx")]})
+    notices, file = deliver(tmp_path, NOTICES, [(1, moment, payload)]), tmp_path / "landing" / "east" / "orders-7.xlsx"
+    file.parent.mkdir(parents=True)
+    source = deliver(tmp_path, WORKBOOKS, []) if as_table else str(tmp_path / "landing")
+
+    def requests() -> list[tuple]:
+        uploads.dispatch_uploads(spark, notices, source, lake.root).awaitTermination()
+        return tuples(lake.read(uploads.LOAD_REQUESTS).selectExpr("deliveries", "workbook_id IS NOT NULL"))
+
+    assert requests() == [(1, False)]
+    deliver(tmp_path, WORKBOOKS, [upload(7, b"")])
+    file.touch()
+    os.utime(file, (moment.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+    assert requests() == [(1, True)]
+
+
 def test_gold_follows_silver_and_survives_bad_late_and_interrupted_loads(spark, lake, tmp_path):
-    def run(*files):
-        landing = deliver(tmp_path, WORKBOOKS, files)
+    def run(*files, days_old=0):
+        landing = deliver(tmp_path, WORKBOOKS, files, days_old)
         workbooks.ingest_workbooks(spark, landing, lake.root, gold=True, pace=FILE_BY_FILE).awaitTermination()
 
     def facts():
@@ -147,10 +177,11 @@ def test_gold_follows_silver_and_survives_bad_late_and_interrupted_loads(spark,
         run(upload(4, passing, day=3), upload(5, failing, day=3), upload(6, b"", day=9), upload(7, workbook(), "west"))
     assert facts() == [("east", 5, 1, 1, Decimal(25)), ("west", 7, 2, 1, Decimal(25))]
 
-    run(upload(8, workbook(line(order_id="late")), day=1))
+    run(upload(8, workbook(line(order_id="late")), day=1), upload(9, b"", day=1), days_old=365)
     assert facts() == [("east", 5, 4, 2, Decimal(50)), ("west", 7, 7, 0, Decimal(0))]
     assert tuples(lake.read(workbooks.BUCKET_SILVER), "bucket_name", "order_id") == [("east", "C")]
-    assert tuples(lake.read(workbooks.FAILED_LOADS), "workbook_id", "problem") == [(3, "unreadable"), (6, "unreadable")]
+    failed = tuples(lake.read(workbooks.FAILED_LOADS), "workbook_id", "problem")
+    assert failed == [(key, "unreadable") for key in (3, 6, 9)]
     assert tuples(lake.read(workbooks.FAILED_GATES), "workbook_id", "failed_gate") == [(5, "null_warehouse_id")]
 
     alone = Lake(spark, str(tmp_path / "alone"))
@@ -185,6 +216,56 @@ def test_workbooks_dropped_into_a_folder_are_loaded_once(spark, lake, tmp_path):
     assert [row[:2] for row in drop("c.xlsx", workbook(line(order_id="C")))] == [("east", "C")]
 
 
+def test_rewritten_and_empty_files_in_a_folder_are_new_uploads(spark, lake, tmp_path):
+    file = tmp_path / "landing" / "east" / "a.xlsx"
+
+    def run() -> list[list[tuple]]:
+        workbooks.ingest_workbooks(spark, str(tmp_path / "landing"), lake.root, gold=True).awaitTermination()
+        tables = (workbooks.BUCKET_SILVER, workbooks.BUCKET_GOLD[FACT])
+        return [tuples(lake.read(table), "order_id") for table in tables]
+
+    with pytest.raises(FileNotFoundError):
+        run()
+    assert not lake.catalog().tables
+    file.parent.mkdir(parents=True)
+    file.write_bytes(workbook(line(order_id="A")))
+    assert run() == [[("A",)]] * 2
+
+    file.write_bytes(workbook(line(order_id="B")))
+    backdate(file, 365)
+    file.with_name("empty.xlsx").touch()
+    with stop_before_publishing(skip=2):
+        run()
+    assert run() == [[("B",)]] * 2
+    assert tuples(lake.read(workbooks.FAILED_LOADS), "object_key", "problem") == [("empty.xlsx", "unreadable")]
+    settled = lake.catalog()
+    assert run() and lake.catalog() == settled
+
+
+def test_a_late_version_revises_the_log_of_corrections(spark, lake, tmp_path):
+    def run(*versions):
+        rows = [(day, "east", "a.xlsx", datetime(2025, 1, day), content) for day, content in versions]
+        landing = deliver(tmp_path, WORKBOOKS, rows)
+        workbooks.ingest_workbooks(spark, landing, lake.root, corrections=True).awaitTermination()
+        return tuples(workbooks.workbook_corrections(spark, lake.root).drop("bucket_name", "object_key", "in_gold"))
+
+    a, b, c = (line(order_id=name) for name in "ABC")
+    first = (1, workbook(a, b))
+    assert run(first, (3, b""), (4, workbook(b, c)), (5, workbook(c, b, b))) == [
+        (1, 1, "loadable", None, 2, 2, 0, 50, False),
+        (3, 2, "unreadable", 1, None, None, None, None, False),
+        (4, 3, "loadable", 1, 2, 1, 1, 0, False),
+        (5, 4, "loadable", 4, 2, 0, 0, 0, True),
+    ]
+    assert run((2, workbook()), first) == [
+        (1, 1, "loadable", None, 2, 2, 0, 50, False),
+        (2, 2, "loadable", 1, 0, 0, 2, -50, False),
+        (3, 3, "unreadable", 2, None, None, None, None, False),
+        (4, 4, "loadable", 2, 2, 2, 0, 50, False),
+        (5, 5, "loadable", 4, 2, 0, 0, 0, True),
+    ]
+
+
 def gold_sizes(silver: list[dict]) -> dict[str, tuple]:
     """The rows and the total cost of the nine Gold tables of some Silver rows that pass the gates."""
 
@@ -219,6 +300,11 @@ def test_sample_buckets_end_with_their_newest_fitting_workbook(spark, data_root)
 
     expected = [{"bucket_name": bucket, **row} for bucket, key in newest_loadable.items() for row in rows_of[key]]
     assert_same_rows(streams.stream_silver_ingest(spark, data_dir).drop(*LINEAGE_COLUMNS), expected)
+    in_force = tuples(streams.stream_workbook_corrections(spark, data_dir), "workbook_id", "in_silver", "in_gold")
+    assert in_force == sorted(
+        (key := file["workbook_id"], key in newest_loadable.values(), key in newest_passing.values())
+        for file in read_rows(data_dir, WORKBOOKS)
+    )
     assert tuples(streams.stream_gold_refresh(spark, data_dir)) == sorted(
         (bucket, table, newest_loadable[bucket], key, *size)
         for bucket, key in newest_passing.items()

@@ -1,11 +1,13 @@
 import uuid
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from orderlake.jobs.gold import BACKFILL_LOG, backfill
 from orderlake.jobs.silver import SILVER, WORKBOOK_LOG, WORKBOOK_SILVER, load_workbooks
+from orderlake.operators.gates import GateError
 from orderlake.plans.profiling import infer_date_layouts
 from orderlake.plans.star import FACT
 from orderlake.queries import workbooks as queries
@@ -180,6 +182,40 @@ def test_loading_again_replaces_a_workbooks_rows(spark, landing, lake):
     assert tuples(lake.read(WORKBOOK_SILVER), "order_id", "extra_cells") == first
 
 
+def test_a_wrong_source_fails_and_leaves_the_lake_as_it_was(spark, tmp_path, lake):
+    table = Path(deliver(tmp_path, WORKBOOKS, [upload(1, workbook(line()))])).rename(tmp_path / "uploads")
+    assert backfill(spark, str(table), lake.root).tables[FACT].count() == 1
+    published, other = lake.catalog(), tmp_path / "other"
+    (other / "below").mkdir(parents=True)
+    (other / "notes.txt").touch()
+    for source in (other, tmp_path / "absent"):
+        with pytest.raises(FileNotFoundError):
+            backfill(spark, str(source), lake.root)
+    (other / "empty.xlsx").touch()
+    with pytest.raises(GateError, match="no acceptable workbook"):
+        backfill(spark, str(other), lake.root)
+    assert lake.catalog() == published
+
+
+def test_iso_date_cells_and_escapes_reach_silver(spark, tmp_path):
+    stored = {"order_date": "2024-01-05T07:30:00", "actual_delivery": "2024-01-09"}
+    dates = {column: Cell('t="d"', f"<v>{value}</v>") for column, value in stored.items()}
+    texts = {"carrier": "Swift Haul_x000D_", "order_id": "_x005F_x000D__xD83D__xDC4D_"}
+    deliver(tmp_path, WORKBOOKS, [upload(1, workbook(line(**dates, **texts)))])
+    assert tuples(queries.silver_from_workbooks(spark, tmp_path), *dates, *texts) == [
+        (datetime(2024, 1, 5, 7, 30), datetime(2024, 1, 9), "Swift Haul", "_x000D_👍")
+    ]
+
+
+def test_a_sheet_wider_than_the_format_is_reported_and_a_large_one_is_not_held(spark, monkeypatch):
+    monkeypatch.setattr("orderlake.sources.workbooks.HELD_BYTES", 0)
+    tab = sheet_xml([[*ORDER_COLUMNS, "far"], *[["PO1", *[None] * 24, "x"]] * 300])
+    files = [upload(key, package(tab.replace('r="Z', f'r="{column}'))) for key, column in enumerate(["XFD", "XFE"])]
+    report = intake_report(decode_workbooks(frame(spark, files, WORKBOOK_FILES)))
+    expected = [("loadable", ["far"], 300), ("unreadable", None, None)]
+    assert tuples(report, "status", "extra_columns", "data_rows") == expected
+
+
 def test_backfill_sets_bad_files_aside_and_counts_overlaps_once(spark, tmp_path, lake):
     files = [
         workbook(line(), line(order_id="PO2")),
