@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from orderlake.llm.columns import text_of
+from orderlake.llm.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
 
@@ -20,6 +21,7 @@ def map_texts(
     frame: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str, column: str = "text"
 ) -> DataFrame:
     """Replace a text column by the columns ``added`` (in DDL) that ``compute`` makes of it. Null is the empty text."""
+    ship_package(frame.sparkSession)
     carried = [field for field in frame.schema if field.name != column]
     schema = StructType(carried + StructType.fromDDL(added).fields)
 

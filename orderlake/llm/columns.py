@@ -34,7 +34,10 @@ def running_sums(values: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - stride), F.lit(0)))
 
-    return bind(values, lambda first: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first) + 1))), first, widen))
+    def scan(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first) + 1))), first, widen)
+
+    return bind(values, scan)
 
 
 def row_key() -> Column:
@@ -48,7 +51,7 @@ def drop_rows(documents: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def keep_rows(documents: DataFrame, listed: DataFrame, once: bool = False) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is in ``listed``; with ``once``, one row for each key."""
+    """The documents, with all their columns, whose ``row_key`` is in ``listed``; with ``once``, one row per key."""
     kept = _keyed(documents).join(listed.select("row_key"), "row_key", "left_semi")
     return (kept.dropDuplicates(["row_key"]) if once else kept).select("document.*")
 

@@ -28,7 +28,7 @@ DOMAIN_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.11, "low_quality":
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder of tables, each ``<name>.parquet``. Models learn from its documents and labels, and judge any documents."""
+    """A folder of tables, each ``<name>.parquet``. Models learn from its labelled documents and may judge others."""
 
     spark: SparkSession
     folder: str
@@ -44,7 +44,7 @@ class Corpus:
 
     @staticmethod
     def held_out() -> Column:
-        """The fifth of all documents whose toxicity labels are never learnt from, so that they can measure the model."""
+        """The fifth of all documents whose toxicity labels are never learnt from, and so can measure the model."""
         return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
     def toxicity(self, documents: DataFrame) -> DataFrame:
@@ -66,4 +66,5 @@ class Corpus:
     def store_tokens(self, documents: DataFrame, folder: str | None = None) -> DataFrame:
         """Write a token store, by default in the shared folder, and list what its files hold for each document."""
         store = write_tokens(documents, self.vocabulary, folder or fresh_folder(self.spark, "tokens"), END_ID)
-        return read_tokens(self.spark, store.folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+        stored = read_tokens(self.spark, store.folder)
+        return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

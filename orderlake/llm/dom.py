@@ -46,7 +46,7 @@ class Node:
 
 
 def parse(html: str) -> list[Node]:
-    """The root, block elements, inline elements that are marked as page furniture, and texts with references decoded."""
+    """The root, block elements, inline elements marked as page furniture, and texts with their references decoded."""
     builder, at = _Builder(), 0
     while token := _TOKEN.search(html, at):
         if token.start() > at:

@@ -10,14 +10,15 @@ from orderlake.llm.batches import bounds_of
 from orderlake.llm.dom import TEXT, parse
 from orderlake.llm.markup import BLOCK_TAGS, CHROME, CONTENT, PROSE_TAGS, TOKEN_BUCKETS
 
-_SENTENCE_ENDS = tuple(".!?…。\"”")
+_SENTENCE_ENDS = tuple('.!?…。"”')
+_TAG_KINDS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol li", "table tr td th")
 
 
 class Forest:
-    """Nodes are numbered in page order, so a subtree is the range from its node to its ``end``. A root is its own parent."""
+    """Nodes are numbered in page order, so a subtree runs from its node to its ``end``. A root is its own parent."""
 
     def __init__(self, pages: Sequence[str]):
-        trees = [parse(html.removeprefix("﻿")) for html in pages]
+        trees = [parse(html.removeprefix("\ufeff")) for html in pages]
         self.nodes = [node for tree in trees for node in tree]
         self.bounds = bounds_of([len(tree) for tree in trees])
         self.number = np.arange(len(self.nodes))
@@ -50,7 +51,7 @@ class Forest:
         among = [siblings, position, following, _ratio(chars, chars[parent]), _ratio(chars[parent], siblings)]
         above = [self._above(np.ones(len(size))), link_density[parent], page_share[parent], self._in_link_list]
 
-        kinds = [self._is(*tags.split())[element] for tags in ("p", "h1", "h2 h3 h4 h5 h6", "ul ol li", "table tr td th")]
+        kinds = [self._is(*tags.split())[element] for tags in _TAG_KINDS]
         furniture, article = self._furniture & with_markup, (self.role == CONTENT) & with_markup
         core = self._core(furniture, article)
         near_core = self._above(self.number == self.parent[core]) > 0
@@ -161,12 +162,14 @@ class Forest:
         titled = self._below(self._is("h1") & ~furniture) > 0
         near_title = (titled & ~self.is_root) | (titled & ~self.is_root)[self.parent]
         is_article = article & self._is("article")
-        trust = 1 + 2 * near_title + 4 * (self._above(article) > 0) + 20 * (self._above(is_article) > 0) * (1 + near_title)
+        in_content, in_article = self._above(article) > 0, self._above(is_article) > 0
+        trust = 1 + 2 * near_title + 4 * in_content + 20 * in_article * (1 + near_title)
         densest = self._best_of_page(mass * trust)
 
         around = (self.number <= densest) & (densest < self.end) & ~self.is_root
         close = (self.number == densest) | (self.number == holder[self.parent[densest]])
-        preference = around * np.select([is_article, titled & (article | close), article, self.number == densest], [4, 3, 2, 1])
+        best_first = [is_article, titled & (article | close), article, self.number == densest]
+        preference = around * np.select(best_first, [4, 3, 2, 1])
         return self._best_of_page((preference > 0) * (preference * len(prose) + self.number))
 
 

@@ -11,6 +11,7 @@ from orderlake.llm.batches import list_array, map_texts, slices
 from orderlake.llm.boosting import BoostedTrees, fit_trees
 from orderlake.llm.columns import text_of
 from orderlake.llm.dom_features import Forest
+from orderlake.llm.shipping import ship_package
 
 # What a label counts for if it is a guess from text density, and if it is shown without the markup that gave it.
 _GUESS_WEIGHT = 0.5
@@ -37,6 +38,7 @@ def fit_extractor(
                 if len(rows := _examples(page["html"], page["known"], nodes_per_page)):
                     yield pa.record_batch({"example": list_array(rows)})
 
+    ship_package(pages.sparkSession)
     table = sample.mapInArrow(examples, "example array<float>").toArrow()
     if not len(table):
         return BoostedTrees([])
@@ -67,7 +69,8 @@ def _draw_by_layout(pages: DataFrame, count: int) -> DataFrame:
     tags = F.array_distinct(F.regexp_extract_all("html", F.lit("<([a-zA-Z]+)")))
     lots = pages.groupBy(F.xxhash64(F.sort_array(tags)).alias("layout"), F.pmod("draw", F.lit(count)))
     turn = F.row_number().over(Window.partitionBy("layout").orderBy("draw")).alias("turn")
-    return lots.agg(F.min("draw").alias("draw")).select("draw", turn).orderBy("turn", "draw").limit(count).select("draw")
+    drawn = lots.agg(F.min("draw").alias("draw")).select("draw", turn)
+    return drawn.orderBy("turn", "draw").limit(count).select("draw")
 
 
 def _examples(html: str, known: str | None, count: int) -> np.ndarray:

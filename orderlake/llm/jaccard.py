@@ -40,8 +40,8 @@ def jaccard_components(
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns each row's ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach, its own
-    included), ``n_links`` (the other rows that it links to), ``row_key``, and whether it is the ``representative`` of its
-    component, the one with the smallest key. Shingles are compared by their 64-bit hashes.
+    included), ``n_links`` (the other rows that it links to), ``row_key``, and whether it is its component's
+    ``representative``, the one with the smallest key. Shingles are compared by their 64-bit hashes.
 
     A null, empty or blank text has no shingles and links to nothing; a long one counts whole. A similarity equal to
     the threshold links. Every row gets a row back: repeated rows link to each other, and null ids link like any other
@@ -117,7 +117,8 @@ def _in_global_order(shingled: DataFrame, bar: Fraction) -> DataFrame:
     postings = shingled.select("set_id", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     rank = F.shiftleft(F.least(F.floor(F.log2("sets")), F.lit(31)), 58) + F.shiftrightunsigned("shingle", 6)
-    ranks = join_on(postings, shared, ["shingle"]).groupBy("set_id").agg(F.sort_array(F.collect_list(rank)).alias("ranks"))
+    by_set = join_on(postings, shared, ["shingle"]).groupBy("set_id")
+    ranks = by_set.agg(F.sort_array(F.collect_list(rank)).alias("ranks"))
     ordered = shingled.drop("shingles").join(ranks, "set_id")
     return ordered.where(_reaches(F.size("ranks").cast("long"), "n_shingles", bar))
 
@@ -135,7 +136,10 @@ def _prefixes(ordered: DataFrame, bar: Fraction) -> DataFrame:
     reach = F.floor(rest * (bar.numerator + bar.denominator) / bar.numerator) - size
     entries = entries.select("rank", "set_id", size, reach.alias("reach"))
     holders = entries.groupBy("rank").agg(
-        F.count("*").alias("sets"), F.min("set_id").alias("anchor"), F.min(size).alias("smallest"), F.max("reach").alias("widest")
+        F.count("*").alias("sets"),
+        F.min("set_id").alias("anchor"),
+        F.min(size).alias("smallest"),
+        F.max("reach").alias("widest"),
     )
     useful = join_on(entries, holders.where(F.col("sets") > 1), ["rank"])
     useful = useful.where((F.col("smallest") <= F.col("reach")) & (size <= F.col("widest")))
@@ -173,7 +177,7 @@ def _tiles(prefixes: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _segments(members: DataFrame, fragments: int) -> DataFrame:
-    """For each block and fragment, what each member has in it. Pivots give the fragments about equally many shingles."""
+    """For each block and fragment, what each member has in it. The pivots give all fragments about the same load."""
     ranks = members.select(F.explode("ranks").alias("rank"))
     quantiles = ranks.approxQuantile("rank", [cut / fragments for cut in range(fragments)], 0.02)[1:]
     pivots = sorted({-1, 2**63 - 1, *(min(int(each), 2**63 - 1) for each in quantiles)})
@@ -183,16 +187,20 @@ def _segments(members: DataFrame, fragments: int) -> DataFrame:
 
     cut = F.posexplode(F.array(*map(between, pivots, pivots[1:]))).alias("fragment", "shingles")
     pieces = members.select("block", "count", "place", cut).where(F.size("shingles") > 0)
-    return pieces.groupBy("block", "count", "fragment").agg(F.collect_list(F.struct("place", "shingles")).alias("segments"))
+    segments = F.collect_list(F.struct("place", "shingles")).alias("segments")
+    return pieces.groupBy("block", "count", "fragment").agg(segments)
 
 
 def _links(ordered: DataFrame, bar: Fraction, fragments: int, block_sets: int, stage: Stage) -> DataFrame:
     prefixes = stage(_prefixes(ordered, bar))
     members = stage(ordered.join(_blocks(prefixes, block_sets), "set_id"))
     segments = _segments(members, fragments)
-    work = _tiles(prefixes, members.select("set_id", "block"))
-    work = work.join(_side(segments, "left", "fragment"), "left").join(_side(segments, "right", "fragment"), ["right", "fragment"])
-    partials = work.mapInArrow(partial_overlaps, PARTIALS)
+    partials = (
+        _tiles(prefixes, members.select("set_id", "block"))
+        .join(_side(segments, "left", "fragment"), "left")
+        .join(_side(segments, "right", "fragment"), ["right", "fragment"])
+        .mapInArrow(partial_overlaps, PARTIALS)
+    )
     tiles = partials.groupBy("left", "right").agg(F.collect_list("overlaps").alias("partials"))
     roster = F.sort_array(F.collect_list(F.struct("set_id", "n_shingles", "copies"))).alias("members")
     rosters = members.groupBy("block").agg(roster)
@@ -203,7 +211,8 @@ def _links(ordered: DataFrame, bar: Fraction, fragments: int, block_sets: int, s
 def _by_document(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links, "set_id", "root").withColumnRenamed("node", "set_id")
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("to_other_sets"))
-    placed = sets.join(roots, "set_id", "left").join(degrees, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = sets.join(roots, "set_id", "left").join(degrees, "set_id", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "set_id"))
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min("row_key").alias("first_key"))
     n_links = (F.col("copies") - 1 + F.coalesce("to_other_sets", F.lit(0))).alias("n_links")
     by_set = join_on(placed, firsts, ["root"]).select("digest", "component_id", "first_key", n_links)

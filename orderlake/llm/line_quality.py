@@ -81,7 +81,8 @@ def clean_lines(
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
     )
     # Through a generator, so that a caller's filter is not pushed below it and made to compute everything again.
-    measured = documents.select("doc_id", F.inline(F.array(figures))).select("doc_id", "words.*", "lines.*", "n_symbols")
+    measured = documents.select("doc_id", F.inline(F.array(figures)))
+    measured = measured.select("doc_id", "words.*", "lines.*", "n_symbols")
 
     def removed_by(rule: str | None) -> Column:
         return F.filter("judged", lambda line: line["broken"].eqNullSafe(rule))["text"]
@@ -145,12 +146,13 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
-            return (each["words"] == F.get(windows, at - 1)["words"]) | (each["words"] == F.get(windows, at + 1)["words"])
+            return each["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        return array_sum(F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(REPEAT_WINDOW))))
+        new_words = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(REPEAT_WINDOW)))
+        return array_sum(new_words)
 
     clear = (n_windows < 2) | bind(F.transform(words, lambda word: F.xxhash64(word)), all_differ)
     return F.when(clear, 0).otherwise(bind(bind(F.sort_array(F.transform(starts, window)), repeated_starts), covered))

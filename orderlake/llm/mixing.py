@@ -36,7 +36,7 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``rates`` of all documents, and for each domain the tokens that were aimed at and that they give on average."""
+    """The ``rates`` of all documents, and for each domain the tokens aimed at and those that the rates give."""
 
     rates: DataFrame
     target_tokens: Mapping[str, float]
@@ -45,7 +45,8 @@ class Mixture:
 
 def fit_domains(labelled: DataFrame, max_rows: int = 6_000) -> DomainClassifier:
     """Fit on at most ``max_rows`` rows of ``labelled`` (``text``, ``domain``). Rows without a domain are ignored."""
-    known = labelled.select(F.xxhash64("text").alias("draw"), F.col("domain").cast("string"), "text").dropna(subset="domain")
+    known = labelled.dropna(subset="domain")
+    known = known.select(F.xxhash64("text").alias("draw"), F.col("domain").cast("string"), "text")
     profiled = map_texts(known, lambda texts: [list_array(_profiles(texts))], "profile array<float>")
     sample = profiled.orderBy("draw", "domain").limit(max_rows).toArrow()
     domains, numbers = np.unique(sample["domain"].to_pylist(), return_inverse=True)
@@ -53,7 +54,8 @@ def fit_domains(labelled: DataFrame, max_rows: int = 6_000) -> DomainClassifier:
     if len(domains):
         profiles = sample["profile"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
         centre = profiles.mean(axis=0)
-        centred, truth, optimizer = profiles - centre, np.eye(len(domains), dtype=np.float32)[numbers], Adam([weights, bias])
+        centred, truth = profiles - centre, np.eye(len(domains), dtype=np.float32)[numbers]
+        optimizer = Adam([weights, bias])
         for _ in range(150):
             errors = (softmax(centred @ weights + bias) - truth) / len(truth)
             optimizer.step([centred.T @ errors + 1e-5 * weights, errors.sum(axis=0)], 0.2)
@@ -83,7 +85,7 @@ def mix_domains(
     a warning, when the targets prove out of reach.
 
     ``rates`` has ``doc_id``, ``row_key``, ``n_tokens``, the likeliest ``domain`` (of tied ones the first by name),
-    ``posteriors`` in the classifier's order, ``rate``, and ``n_copies``: the rate rounded up or down by a hash of the row.
+    ``posteriors`` in the classifier's order, ``rate``, and ``n_copies``: the rate rounded up or down by the row's hash.
     A null or empty text has no tokens and a long one counts whole. Every row gets a row back, also if its id is null,
     and repeated rows get the same draw. An empty table gives an empty result.
     """
@@ -92,9 +94,8 @@ def mix_domains(
         counts = [len(text.split()) for text in texts.cast(pa.binary()).to_pylist()]
         return [pa.array(counts, pa.int64()), list_array(classifier.posteriors(texts).astype(float))]
 
-    domains = classifier.domains
-    rows = settle(map_texts(documents.select("doc_id", row_key(), "text"), describe, "n_tokens long, posteriors array<double>"))
-    rows = rows.withColumn("rate", F.lit(1.0))
+    domains, texts = classifier.domains, documents.select("doc_id", row_key(), "text")
+    rows = settle(map_texts(texts, describe, "n_tokens long, posteriors array<double>")).withColumn("rate", F.lit(1.0))
     targets = expected = supply = _expected_tokens(rows, len(domains))
     shares = np.array([weights.get(domain, 0.0) for domain in domains]) * (supply > 0)
     if shares.sum() > 0:
@@ -137,7 +138,8 @@ def _descend(
     for step in range(1, max_steps + 1):
         excess = (expected - targets) / np.maximum(supply, 1e-9)
         gradient = sum(_posterior(domain) * each for domain, each in enumerate(excess.tolist()))
-        rows = rows.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate))))
+        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        rows = rows.withColumn("rate", projected)
         if step % _STEPS_PER_CHECKPOINT == 0:
             rows = settle(rows)
         before, expected = expected, _expected_tokens(rows, len(supply))

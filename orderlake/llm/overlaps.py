@@ -17,8 +17,8 @@ def partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """For each tile and fragment, a matrix of the shingles that each left set shares with each right set there."""
     rows, held = [], 0
     for batch in batches:
-        tiles = zip(batch["left"].to_pylist(), batch["right"].to_pylist(), _segments(batch, "left"), _segments(batch, "right"))
-        for left, right, left_segments, right_segments in tiles:
+        lefts, rights = (zip(batch[side].to_pylist(), _segments(batch, side)) for side in ("left", "right"))
+        for (left, left_segments), (right, right_segments) in zip(lefts, rights):
             overlaps = _shared_counts(left_segments, right_segments).tobytes()
             rows.append({"left": left, "right": right, "overlaps": overlaps})
             held += len(overlaps) + 256
@@ -45,7 +45,8 @@ def tile_links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterat
             if left == right:
                 linked = np.triu(linked)
             roots, other_roots = _smallest_reached(linked, ids, other_ids)
-            found += [np.array([ids, roots, linked @ other_copies]), np.array([other_ids, other_roots, copies @ linked])]
+            found.append(np.array([ids, roots, linked @ other_copies]))
+            found.append(np.array([other_ids, other_roots, copies @ linked]))
         if found:
             links = np.hstack(found)
             yield pa.record_batch(list(links[:, links[2] > 0]), names=["set_id", "root", "n_links"])

@@ -1,4 +1,4 @@
-"""Finding personal data by weak supervision: labelers vote, their reliability is estimated, and a classifier decides."""
+"""Finding personal data by weak supervision: labelers vote, their reliability is estimated, a classifier decides."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -70,7 +70,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
         fields = [span[name].alias(name) for name in ("start", "rank", "end", "kind", "value", "proven")]
         return F.struct(*fields, (1 / (1 + F.exp(-margin))).alias("probability"))
 
-    spans = F.filter(F.transform(candidate_spans(text_of()), scored), lambda span: span["proven"] | (span["probability"] > 0.5))
+    candidates = F.transform(candidate_spans(text_of()), scored)
+    spans = F.filter(candidates, lambda span: span["proven"] | (span["probability"] > 0.5))
     # Through a generator, so that a caller's filter is not pushed below it and made to search every text again.
     return documents.select("doc_id", F.explode(F.array(F.sort_array(spans))).alias("spans"))
 
@@ -88,5 +89,5 @@ def _wording(span: Column) -> Column:
         F.regexp_extract(span["before"], r"(\p{L}++)\P{L}*+$", 1),
         F.regexp_extract(span["after"], r"\p{L}+", 0),
     ]
-    hashed = [F.pmod(F.hash(span["kind"], F.lit(number), trait), F.lit(_HASHED_FEATURES)) for number, trait in enumerate(traits)]
-    return F.array(*[_VOTE_FEATURES + each for each in hashed])
+    hashed = [F.hash(span["kind"], F.lit(number), trait) for number, trait in enumerate(traits)]
+    return F.array(*[_VOTE_FEATURES + F.pmod(each, F.lit(_HASHED_FEATURES)) for each in hashed])

@@ -87,18 +87,21 @@ _COUNTER_CUES = {
     "birth_date": r"\b(?:published|updated|posted|released|due)\b",
     "name": r"\b(?:the|in|at|under) $",
 }
+_GIVEN_NAME = rf"(?iu)^(?:{GIVEN_NAMES})[ ._@]"
+_FAMILY_NAME = rf"(?iu)[ ._](?:{FAMILY_NAMES})(?:@|$)"
+_SAID_OF_PEOPLE = r"^,? (?:said|wrote|was born|born|aged|lives)\b"
 
 LABELERS = (
     Labeler("regex_checksum", 0.97, _checksum),
     Labeler("regex_strict_form", 0.88, _matching(1, "value", _STRICT_FORMS)),
     Labeler("regex_placeholder", 0.9, _matching(-1, "value", _PLACEHOLDERS)),
-    Labeler("gazetteer_given_name", 0.85, _matching(1, "value", {"name email": rf"(?iu)^(?:{GIVEN_NAMES})[ ._@]"})),
-    Labeler("gazetteer_family_name", 0.85, _matching(1, "value", {"name email": rf"(?iu)[ ._](?:{FAMILY_NAMES})(?:@|$)"})),
+    Labeler("gazetteer_given_name", 0.85, _matching(1, "value", {"name email": _GIVEN_NAME})),
+    Labeler("gazetteer_family_name", 0.85, _matching(1, "value", {"name email": _FAMILY_NAME})),
     Labeler("gazetteer_institution", 0.9, _matching(-1, "value", {"name": rf"\b(?:{INSTITUTION_WORDS})\b"})),
     Labeler("gazetteer_street", 0.88, _matching(1, "value", {"address": rf"\p{{L}} (?:{STREET_WORDS})\b"})),
     Labeler("context_cue", 0.92, _matching(1, "before", _CUES)),
     Labeler("context_counter_cue", 0.85, _matching(-1, "before", _COUNTER_CUES)),
-    Labeler("context_person_follows", 0.8, _matching(1, "after", {"name": r"^,? (?:said|wrote|was born|born|aged|lives)\b"})),
+    Labeler("context_person_follows", 0.8, _matching(1, "after", {"name": _SAID_OF_PEOPLE})),
 )
 
 

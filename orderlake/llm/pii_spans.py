@@ -39,7 +39,7 @@ def _is_phone(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """Spans are the leftmost matches of ``pattern`` that do not overlap, looked for in texts that have what it ``needs``.
+    """Spans are the leftmost matches of ``pattern`` that do not overlap, in texts that have what it ``needs``.
 
     That is a character, or any ``digit``. A span that passes its kind's ``proof`` is personal data for certain.
     """
@@ -60,13 +60,17 @@ KINDS = (
     Kind("ip", "digit", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     Kind("card", "digit", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
-    Kind("local_phone", "digit", r"(?=[(\d])(?<![\w+])(?<!\d[ .-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)"),
+    Kind(
+        "local_phone",
+        "digit",
+        r"(?=[(\d])(?<![\w+])(?<!\d[ .-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)",
+    ),
     Kind("national_id", "digit", r"\d(?<![\w-].)\d\d-\d\d-\d{4}(?![\w-])"),
     Kind("iban", "digit", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Kind("birth_date", "digit", r"(?=\d)(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})\b"),
     Kind("address", "digit", r"\d(?<![\w.-].)\d{0,4}+(?: \p{Lu}\p{Ll}++){2,4}+"),
     Kind("secret", "digit", r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]{20,}+"),
-    Kind("name", " ", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{SALUTATIONS}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,3}}+"),
+    Kind("name", " ", r"(?=\p{Lu})(?<!\p{L})(?!(?:" + SALUTATIONS + r") )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}+"),
 )
 PROVEN_KINDS = tuple(kind.name for kind in KINDS if kind.proof)
 

@@ -1,4 +1,4 @@
-"""The operators with production settings, over a folder that holds ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The operators with production settings, over a folder of ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each query is a function of ``(spark, data_dir)`` over its whole table.
 """
@@ -18,7 +18,7 @@ from orderlake.operators.checkpoints import fresh_folder
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token ids, and give each one's place, length and checksum as read back through the index."""
+    """Write all documents as token ids, and give each one's place, length and checksum as read back by key."""
     corpus = Corpus(spark, data_dir)
     return corpus.store_tokens(corpus.table("documents"))
 
@@ -76,10 +76,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
-    return find_personal_data(documents, fit_span_model(documents)).select(
-        "doc_id", *map(count, PROVEN_KINDS), F.sha2(listed(proven), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    found, digest = find_personal_data(documents, fit_span_model(documents)), F.sha2(listed(proven), 256)
+    return found.select(
+        "doc_id", *map(count, PROVEN_KINDS), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
 
 

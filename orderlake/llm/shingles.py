@@ -10,8 +10,10 @@ from orderlake.llm.batches import hash_strings, scramble, split_words
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, hashed and ascending. Words are split at ASCII white space and A to Z
-    lower-cased. A text with fewer words has its whole sequence as one shingle, and one without words has none."""
+    """Each text's distinct runs of ``width`` words, hashed and ascending, with A to Z lower-cased.
+
+    A text with fewer words has its whole sequence as one shingle, and one without words has none.
+    """
     words = split_words(pc.ascii_lower(texts))
     # Zeros after each text keep its last shingle, if the text is too short for one, from reaching into the next.
     hashes = np.insert(hash_strings(words.vocabulary)[words.codes], np.repeat(words.bounds[1:], width - 1), 0)

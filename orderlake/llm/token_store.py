@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.batches import bounds_of, runs, slices
 from orderlake.llm.columns import text_of
+from orderlake.llm.shipping import ship_package
 from orderlake.llm.token_files import MANIFEST, TokenStore, create_file, hash_keys, index_part, write_index_part
 from orderlake.llm.tokenizing import Vocabulary, encoder_for
 from orderlake.operators.parallel import before_expanding
-from orderlake.sources.files import create_text, last_match, qualified
+from orderlake.sources.files import create_file, last_match, qualified
 
 _KEY = "doc_id long, occurrence long"
 _PLACE = f"{_KEY}, shard long, offset long, n_tokens long"
@@ -48,6 +49,7 @@ def write_tokens(
     if last_match(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
 
+    ship_package(spark)
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_shards, vocabulary=vocabulary, folder=folder, end_id=end_id, shard_tokens=shard_tokens)
@@ -60,7 +62,7 @@ def write_tokens(
     shards = {file["shard"]: (file["file"], start) for file, start in zip(files, starts)}
     parts = sum(file["keys"] for file in files) // keys_per_part + 1
     store = TokenStore(folder, dtype.str, shards, _write_index(listing.drop("file"), folder, parts))
-    if not create_text(spark, f"{folder}/{MANIFEST}", store.manifest()):
+    if not create_file(spark, f"{folder}/{MANIFEST}", store.manifest().encode()):
         raise FileExistsError(f"Another run has finished a store in {folder}")
     return store
 
@@ -71,6 +73,7 @@ def read_tokens(spark: SparkSession, folder: str, keys: DataFrame | None = None)
     Adds ``start``, the number of ids stored before the document, ``n_tokens``, and ``ids`` as little-endian unsigned
     32-bit integers. Keys that the store lacks give no row. Documents that lie close together share one read.
     """
+    ship_package(spark)
     store = TokenStore.open(qualified(spark, folder))
     wanted = _listing(spark, store.folder) if keys is None else keys
     wanted = wanted.select(F.col("doc_id").cast("long"), F.col("occurrence").cast("long")).fillna({"occurrence": 0})

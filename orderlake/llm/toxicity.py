@@ -24,7 +24,7 @@ def fit_toxicity(
     Labels other than 0 and 1 are ignored, and copies of a text count once. The text is the only input.
     """
     sample = labelled_sample(documents.select("doc_id", "text"), _usable(labels), max_rows, max_bytes)
-    examples = sample.select("text", "toxic").distinct().toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
+    examples = sample.select("text", "toxic").distinct().toArrow().sort_by("toxic").sort_by("text")
     return fit_network(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), shape)
 
 

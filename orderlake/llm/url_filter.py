@@ -73,10 +73,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel) -> D
 
 
 def _parsed(urls: DataFrame) -> DataFrame:
-    url, authority = text_of("url"), r"://([^/?#]*)([^?#]*)"
-    parts = {"url": url, "host": ascii_lower(F.regexp_extract(url, authority, 1)), "path": F.regexp_extract(url, authority, 2)}
-    extension = F.lower(F.regexp_extract("path", r"\.(\w{1,8})\z", 1))
-    return urls.withColumns(parts).withColumns({"host_suffix": F.substring_index("host", ".", -1), "path_suffix": extension})
+    host, path = (F.regexp_extract("url", r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    suffixes = [F.substring_index("host", ".", -1), F.lower(F.regexp_extract("path", r"\.(\w{1,8})\z", 1))]
+    parts = urls.withColumn("url", text_of("url")).withColumns({"host": ascii_lower(host), "path": path})
+    return parts.withColumns(dict(zip(SUFFIXES, suffixes)))
 
 
 def _with_rule(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -115,15 +115,15 @@ def _with_features(urls: DataFrame, statistics: Mapping[str, DataFrame]) -> Data
             "host_hyphens": count(host, "-"),
             "digit_ratio": digit_ratio(url),
             "host_digit_ratio": digit_ratio(host),
-            "entropy": character_entropy(url),
-            "host_entropy": character_entropy(host),
+            "entropy": _entropy(url),
+            "host_entropy": _entropy(host),
             "n_parameters": count(query, "[^&]+"),
             "n_tracking_parameters": count(query, r"(?:^|&)(?:utm_\w+|ref|fbclid|gclid)="),
         }
     )
 
 
-def character_entropy(text: Column) -> Column:
+def _entropy(text: Column) -> Column:
     """Shannon's entropy of the characters, in bits."""
 
     def bits(character: Column) -> Column:
