@@ -147,6 +147,13 @@ class Forest:
         has_prose = self._below(self.own_chars - self.own_links > 40) > 0
         return self._above(only_links & ~has_prose & ~self.is_root & (is_container | self._is("ul", "ol"))) > 0
 
+    @cached_property
+    def _serves_as_paragraph(self) -> np.ndarray:
+        """A ``div`` with a single text, beside another like it."""
+        single = self._is("div") & (self._below(self.own_chars > 0) == 1)
+        _, likeness = np.unique(self.parent << TOKEN_BUCKETS | self.tokens, return_inverse=True)
+        return single & (np.bincount(likeness, single)[likeness] > 1)
+
     def _core(self, furniture: np.ndarray, article: np.ndarray) -> np.ndarray:
         """For each node, the element of its page that most looks like the article.
 
@@ -154,7 +161,7 @@ class Forest:
         container close above that has the title.
         """
         prose = (self.own_chars - self.own_links) * ~furniture
-        is_container = self._is(*BLOCK_TAGS) & ~self._is(*PROSE_TAGS)
+        is_container = self._is(*BLOCK_TAGS) & ~self._is(*PROSE_TAGS) & ~self._serves_as_paragraph
         holder = np.where(is_container, self.number, self.parent)
         while not is_container[holder].all():
             holder = holder[holder]

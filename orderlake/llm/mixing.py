@@ -77,8 +77,8 @@ def mix_domains(
 
     Tokens are the pieces between white space. A domain's expected total is the sum of rate, tokens and posterior
     multiplied. Its target is its share of ``total_tokens``, by default nine tenths of what the scarcest domain allows,
-    and no more than the corpus has. Domains without a weight aim at zero. Weights of domains that the classifier
-    lacks are left out, and if none is left all rates stay at one.
+    and no more than the corpus has. Domains without a weight aim at zero. A domain that is no document's likeliest
+    counts as absent and loses its weight. If no weight is left, all rates stay at one.
 
     The squared misses are minimised by projected gradient descent. Each step is one aggregation that returns a number
     per domain; rates never leave the executors. It ends when all misses are within ``tolerance`` of the total, or, with
@@ -97,7 +97,8 @@ def mix_domains(
     domains, texts = classifier.domains, documents.select("doc_id", row_key(), "text")
     rows = settle(map_texts(texts, describe, "n_tokens long, posteriors array<double>")).withColumn("rate", F.lit(1.0))
     targets = expected = supply = _expected_tokens(rows, len(domains))
-    shares = np.array([weights.get(domain, 0.0) for domain in domains]) * (supply > 0)
+    (present,) = rows.where(F.col("n_tokens") > 0).agg(F.collect_set(_likeliest(domains))).first()
+    shares = np.array([weights.get(domain, 0.0) * (domain in present) for domain in domains])
     if shares.sum() > 0:
         shares = shares / shares.sum()
         if total_tokens is None:
@@ -106,8 +107,7 @@ def mix_domains(
         rows, expected = _descend(rows, supply, targets, max_rate, tolerance * total_tokens, max_steps)
 
     draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 11) / 2.0**53
-    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
-    domain = F.get(F.lit(list(domains)).cast("array<string>"), likeliest).alias("domain")
+    domain = _likeliest(domains).alias("domain")
     copies = F.floor(F.col("rate") + draw).alias("n_copies")
     rates = rows.select("doc_id", "n_tokens", domain, "posteriors", "rate", copies, "row_key")
     return Mixture(rates, dict(zip(domains, targets.tolist())), dict(zip(domains, expected.tolist())))
@@ -125,6 +125,11 @@ def _posterior(domain: int) -> Column:
     return F.col("posteriors")[domain]
 
 
+def _likeliest(domains: Sequence[str]) -> Column:
+    place = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    return F.get(F.lit(list(domains)).cast("array<string>"), place)
+
+
 def _expected_tokens(rows: DataFrame, n_domains: int) -> np.ndarray:
     totals = [F.sum(F.col("rate") * F.col("n_tokens") * _posterior(domain)) for domain in range(n_domains)]
     return np.array([total or 0.0 for total in rows.agg(*totals).first()] if totals else [])

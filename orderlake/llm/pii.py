@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import array_sum, bind, text_of
+from orderlake.llm.columns import array_sum, text_of
 from orderlake.llm.learning import logit, sigmoid
 from orderlake.llm.pii_labelers import LABELERS, votes_on
 from orderlake.llm.pii_spans import candidate_spans

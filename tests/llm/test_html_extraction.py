@@ -74,6 +74,7 @@ def test_odd_and_broken_pages(spark):
         "<p>f < g<script>'</p>'</SCRIPT >h": "f < gh",
         "<article><p>one <span class=ad>buy</span> two</p><![if x]><ul><li>3<li>4</ul>": "one two\n\n3\n\n4",
         "<article></b></div>&#" + "0" * 5000 + "53;<a": "5",
+        "<div><div>One.</div><div>And two.</div></div><div class=x>Else</div>": "One.\n\nAnd two.",
         "<div>" * 5000 + "deep": "deep",
         f"<article><p>{LONG_TEXT}" + "<p>More." * 3000: LONG_TEXT + "\n\nMore." * 3000,
     }
