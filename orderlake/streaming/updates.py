@@ -8,7 +8,7 @@ from orderlake.functions.dates import day_of
 from orderlake.functions.numbers import ratio
 from orderlake.functions.shapes import named
 from orderlake.jobs.merge import apply_updates
-from orderlake.jobs.silver import SILVER
+from orderlake.jobs.silver import NEWEST_MEMBERS, SILVER
 from orderlake.operators.checkpoints import Stage
 from orderlake.operators.cleaning import drop_duplicate_rows
 from orderlake.plans.audits import check_against_dimensions, dimension_lookups
@@ -44,7 +44,8 @@ def append_to_silver(
     def append(batch: DataFrame, draft: Draft, _: Stage) -> None:
         silver = enrich_orders(drop_duplicate_rows(standardize_orders(spread(batch), rules)), rules)
         draft.append_unseen(SILVER, silver, BY_ORDER_MONTH, ORDER_COLUMNS)
-        draft.forget(index_of(SILVER))
+        for outdated in (index_of(SILVER), NEWEST_MEMBERS):
+            draft.forget(outdated)
 
     rows = parquet_stream(spark, updates_path, ORDER_UPDATES, pace).select(*ORDER_COLUMNS)
     return start(rows, Lake(spark, root), "silver_append", append, pace)
