@@ -20,11 +20,13 @@ SELECT
     (procurement_cost + shipping_cost)::DECIMAL(38, 4) AS total_cost
 FROM (
     SELECT DISTINCT
-        order_id, order_date, expected_delivery, actual_delivery, supplier_id, supplier_country, product_id,
-        warehouse_id, quantity_ordered, quantity_received, unit_cost, shipping_cost, defect_count,
-        coalesce(COLUMNS(['supplier_name', 'product_name', 'category', 'warehouse_city', 'carrier', 'transport_mode',
-                          'order_status', 'payment_terms', 'buyer_name', 'priority', 'inspection_status', 'remarks']),
-                          'Nan')
+        order_id, order_date, expected_delivery, actual_delivery,
+        supplier_id, coalesce(supplier_name, 'Nan') AS supplier_name, supplier_country,
+        product_id, coalesce(COLUMNS(['product_name', 'category']), 'Nan'),
+        warehouse_id, coalesce(warehouse_city, 'Nan') AS warehouse_city,
+        quantity_ordered, quantity_received, unit_cost, shipping_cost, defect_count,
+        coalesce(COLUMNS(['carrier', 'transport_mode', 'order_status', 'payment_terms', 'buyer_name', 'priority',
+                          'inspection_status', 'remarks']), 'Nan')
     FROM respelled_rows
     WHERE upload_id IS NULL
 )

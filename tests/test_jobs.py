@@ -168,7 +168,9 @@ def test_dimensions_and_the_trend_come_in_order(spark, tmp_path):
 
 
 def test_every_report_gives_from_stored_tables_what_its_query_gives_from_raw_rows(spark, data_root, lake, tmp_path):
-    bronze = deliver(tmp_path, ORDERS, read_rows(data_root / "sf0.001", ORDERS))
+    # No row repeats another, because some queries count raw rows where a report can only count Silver's.
+    rows = [{**row, "remarks": str(number)} for number, row in enumerate(read_rows(data_root / "sf0.001", ORDERS))]
+    bronze = deliver(tmp_path, ORDERS, rows)
     deliver(tmp_path, UPDATES, [])
     for command in (["refresh", bronze], ["sketches"]):
         assert main([*command, lake.root]) == 0

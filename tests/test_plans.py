@@ -13,6 +13,7 @@ from orderlake.plans.narrow import narrow_silver
 from orderlake.plans.silver import build_silver
 from orderlake.plans.star import FACT, procurement_fact
 from orderlake.queries.inputs import raw
+from orderlake.sources.layout import by_key
 from tests.support import settings, tuples
 
 
@@ -51,15 +52,16 @@ def test_reports_on_stored_tables_prune_columns_and_push_filters(bronze, lake, p
     assert "PushedFilters: [IsNotNull(order_date)]" in plan_of(kpi_table(fact, MONTHLY_PROCUREMENT), "formatted")
 
 
-def test_a_few_keys_are_picked_from_a_merged_table_before_any_shuffle(spark, lake, plan_of):
+def test_a_merged_table_is_a_plain_scan_from_which_a_few_keys_are_picked_without_a_shuffle(spark, lake, plan_of):
     draft = lake.draft()
     for amount in (1, 2):
-        draft.upsert("log", spark.range(100).withColumn("amount", F.lit(amount)), ["id"])
+        draft.upsert("log", spark.range(100).withColumn("amount", F.lit(amount)), by_key("id"))
+    assert not re.search("Join|Exchange", plan_of(draft.read("log")))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         picked = draft.read("log", only=spark.range(2))
         steps = re.findall(r"[+:]- (\w+)", plan_of(picked))
-    assert "SortMergeJoin" in steps
-    assert [above for above, step in pairwise(steps) if step == "FileScan"] == ["BroadcastHashJoin"] * 2
+    assert "Exchange" not in steps
+    assert [above for above, step in pairwise(steps) if step == "FileScan"] == ["BroadcastHashJoin"]
     assert tuples(picked) == [(0, 2), (1, 2)]
 
 
