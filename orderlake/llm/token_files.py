@@ -35,7 +35,7 @@ def index_part(keys: np.ndarray, parts: int) -> np.ndarray:
     return (keys[:, 0] % np.uint64(parts)).astype(np.int64)
 
 
-def create_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:
+def open_new_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a file under a name of its own, so that a repeated or speculative task never touches another's."""
     name = f"{stem}-{uuid.uuid4().hex}.{suffix}"
     system, path = _locate(folder)
@@ -51,7 +51,7 @@ def write_index_part(folder: str, part: int, keys: np.ndarray, places: pa.Table)
     for column in SLOT.names[1:]:
         slots[column][order] = places[column].to_numpy()
     header = function.to_bytes()
-    name, file = create_file(folder, f"index-{part:06d}", "mph")
+    name, file = open_new_file(folder, f"index-{part:06d}", "mph")
     with file:
         file.write(len(header).to_bytes(8, "little") + header + slots.tobytes())
     return name

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import bounds_of, runs, slices
 from orderlake.llm.columns import text_of
 from orderlake.llm.shipping import ship_package
-from orderlake.llm.token_files import MANIFEST, TokenStore, create_file, hash_keys, index_part, write_index_part
+from orderlake.llm.token_files import MANIFEST, TokenStore, hash_keys, index_part, open_new_file, write_index_part
 from orderlake.llm.tokenizing import Vocabulary, encoder_for
 from orderlake.operators.parallel import before_expanding
 from orderlake.sources.files import create_file, last_match, qualified
@@ -112,7 +112,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     task, last_id, occurrence = TaskContext.get().partitionId(), None, -1
     for number, pieces in groupby(_encoded(batches, vocabulary, end_id, shard_tokens), itemgetter(0)):
-        name, file = create_file(folder, f"tokens-{task:06d}-{number:04d}", "bin")
+        name, file = open_new_file(folder, f"tokens-{task:06d}-{number:04d}", "bin")
         with file:
             for _, doc_ids, lengths, tokens in pieces:
                 occurrences = []
