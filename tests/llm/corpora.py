@@ -21,7 +21,8 @@ def prose(seed: int, count: int = 60, letters: str = "abcdefghijklmnop") -> str:
     return " ".join(word + "." * (at % 10 == 9 or at == count - 1) for at, word in enumerate(words))
 
 
-LONG_TEXT = prose(-1, 60_000)
+# Without vowels, or so many random words would spell the stems of real insults.
+LONG_TEXT = prose(-1, 60_000, "bcdfgjkmpqvwxz")
 # Null and repeated ids, a repeated row, and null, empty, blank, short, foreign and very long texts.
 ODD_ROWS = [
     (5, None),
