@@ -163,10 +163,10 @@ class Draft:
         return stored
 
     def append_unseen(self, table: str, rows: DataFrame, layout: Layout, identity: Sequence[str]) -> DataFrame:
-        """Add and return the rows whose ``identity`` the table lacks. It is looked for in each row's own partition."""
+        """Add and return the rows whose ``identity``, which includes the key, their partition of the table lacks."""
         if self.has(table):
             rows = settle(rows)
-            nearby = self._scan(table, _partitions_of(rows, self._tables[table]))
+            nearby = self.read(table, only=rows, key=layout.key)
             rows = join_on(rows, nearby.select(*identity), identity, "left_anti")
         return self.append(table, rows, layout)
 
@@ -210,9 +210,9 @@ class Draft:
 
     def undo(self, tables: Iterable[str]) -> None:
         """Give up this draft's changes to some tables and their indexes."""
+        before = self._base.tables
         for table in tables:
             self.forget(table)
-            before = self._base.tables
             self._tables |= {name: before[name] for name in (table, index_of(table)) if name in before}
 
     def publish(self) -> None:

@@ -8,7 +8,7 @@ from orderlake.sources import catalog
 from orderlake.sources import lake as lake_module
 from orderlake.sources.catalog import ConcurrentWriteError
 from orderlake.sources.layout import Layout, by_key
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 BY_ID = by_key("id")
 BY_TENS = Layout(("id",), "amount div 10")
@@ -76,6 +76,14 @@ def test_a_partition_that_has_grown_is_split_by_key(lake, table, monkeypatch):
     assert tuples(draft.read("log")) == sorted({**rows, "key 1": -1, "key 2": -2, "new": 0}.items())
 
 
+def test_a_large_partition_is_written_by_many_tasks(spark, lake):
+    draft, rows = lake.draft(), spark.range(50_000, numPartitions=8)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        for _ in range(2):
+            draft.upsert("log", rows, BY_ID)
+    assert len(draft.read("log").inputFiles()) > 4
+
+
 def test_a_scattered_partition_is_folded_as_it_grows_and_compacts_into_one_folder(spark, lake, table, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_FOLDERS", 2)
     monkeypatch.setattr(catalog, "_SHELF", 2)
