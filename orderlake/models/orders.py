@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import elapsed_days
-from orderlake.functions.shapes import fan_out
+from orderlake.functions.shapes import by_column
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.joins import join_on
@@ -40,8 +40,7 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
     """One row per dated order, from cleaned rows: what was known when it was placed, and how it turned out.
 
     Lines are told apart by what was known at order time alone, so neither repeats nor later entries such as remarks
-    can reach a prediction through the number of lines. ``is_past`` marks the orders placed before ``cutoff``. Each
-    trait is the set of values that the order's lines have.
+    can reach a prediction through the number of lines. ``is_past`` marks the orders placed before ``cutoff``.
     """
     inspection = F.col("inspection_status")
     lines = (
@@ -56,8 +55,6 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
     lead_time = F.max(elapsed_days(F.col("arrived_at"), F.col("order_date")))
     book = lines.groupBy("order_id").agg(
         (placed_at < F.lit(cutoff.isoformat()).cast(MOMENT)).alias("is_past"),
-        F.array(F.month(placed_at).cast("string")).alias("month"),
-        *[F.collect_set(trait).alias(trait) for trait in TRAITS],
         F.count("*").alias("lines"),
         F.sum("quantity_ordered").alias("units"),
         elapsed_days(F.max("expected_delivery"), placed_at).alias("promised_days"),
@@ -71,13 +68,13 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
 def late_delivery_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """For each order placed from ``cutoff`` on, the probability that it arrives late, learned from earlier orders."""
     book = order_book(orders, cutoff)
-    return _risk(book, "was_late", "late_probability", _DELIVERY_FACTORS, prior_orders=8)
+    return _risk(book, orders, "was_late", "late_probability", _DELIVERY_FACTORS, prior_orders=8)
 
 
 def inspection_rejection_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """For each order placed from ``cutoff`` on, the probability that it is rejected, learned from earlier orders."""
     book = order_book(orders, cutoff)
-    return _risk(book, "was_rejected", "rejection_probability", _INSPECTION_FACTORS, prior_orders=30)
+    return _risk(book, orders, "was_rejected", "rejection_probability", _INSPECTION_FACTORS, prior_orders=30)
 
 
 def lead_time_prediction(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -95,7 +92,7 @@ def lead_time_prediction(orders: DataFrame, cutoff: date) -> DataFrame:
     if limits is not None:
         overrun = actual - promised
         label = F.when(overrun.isNotNull(), F.least(F.greatest(overrun, F.lit(limits[0])), F.lit(limits[1])))
-        book = _with_features(book.withColumn("label", label), _DELIVERY_FACTORS, prior_orders=5)
+        book = _with_features(book.withColumn("label", label), orders, _DELIVERY_FACTORS, prior_orders=5)
         model = LinearRegression(solver="normal", regParam=_PENALTY).fit(keep_present(book, "label"))
         book = model.transform(book)
         leftover = book.agg(F.median(F.round(overrun - F.col("prediction"), 1))).first()[0]
@@ -104,19 +101,21 @@ def lead_time_prediction(orders: DataFrame, cutoff: date) -> DataFrame:
     return book.where(~F.col("is_past")).select("order_id", "actual_days", "promised_days", predicted)
 
 
-def _risk(book: DataFrame, outcome: str, name: str, factors: Sequence[str], prior_orders: int) -> DataFrame:
+def _risk(
+    book: DataFrame, lines: DataFrame, outcome: str, name: str, factors: Sequence[str], prior_orders: int
+) -> DataFrame:
     """Score the new orders. Without past orders of both outcomes there is only the smoothed base rate to go by."""
     book = settle(book).withColumn("label", F.when(F.col("is_past"), F.col(outcome).cast("double")))
     known, happened = book.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((happened + 1) / (known + 2))
     if 0 < happened < known:
-        book = _with_features(book, factors, prior_orders)
+        book = _with_features(book, lines, factors, prior_orders)
         model = LogisticRegression(regParam=_PENALTY, maxIter=20).fit(keep_present(book, "label"))
         book, probability = model.transform(book), vector_to_array("probability")[1]
     return book.where(~F.col("is_past")).select("order_id", outcome, probability.alias(name))
 
 
-def _with_features(book: DataFrame, factors: Sequence[str], prior_orders: int) -> DataFrame:
+def _with_features(book: DataFrame, lines: DataFrame, factors: Sequence[str], prior_orders: int) -> DataFrame:
     """Add ``features`` to an order book whose ``label`` is filled on the orders to learn from.
 
     A value's track record is how far the labels of its orders lie from the overall mean, shrunk as if it had
@@ -126,8 +125,8 @@ def _with_features(book: DataFrame, factors: Sequence[str], prior_orders: int) -
     label = F.col("label")
     deviation = (label - book.agg(F.avg(label)).first()[0]).alias("deviation")
     fold = F.when(label.isNotNull(), F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).alias("fold")
-    traits = fan_out({"factor": F.lit(factor), "values": F.col(factor)} for factor in factors)
-    levels = book.select("order_id", deviation, fold, traits).withColumn("value", F.explode("values")).drop("values")
+    traits = lines.withColumn("month", F.month("order_date")).select("order_id", by_column(factors, "factor", "value"))
+    levels = settle(traits.dropna().distinct().join(book.select("order_id", deviation, fold), "order_id"))
 
     def record_without(left_out: int) -> Column:
         others = F.when(F.col("fold") != left_out, F.col("deviation"))
@@ -139,7 +138,7 @@ def _with_features(book: DataFrame, factors: Sequence[str], prior_orders: int) -
     by_order = join_on(levels, records, ["factor", "value"]).groupBy("order_id").agg(*means)
     sizes = map(_log_size, ("lines", "units", "promised_days"))
     numbers = [*[F.zeroifnull(f"of_{factor}") for factor in factors], *sizes]
-    featured = book.drop(*TRAITS).join(by_order, "order_id", "left")
+    featured = book.join(by_order, "order_id", "left")
     return settle(featured.withColumn("features", array_to_vector(F.array(*numbers))))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import day_of
 from orderlake.functions.numbers import money_total
 from orderlake.functions.text import digest
 from orderlake.schemas import MONEY, ORDER_COLUMNS
@@ -32,12 +33,24 @@ def upload_summaries(entries: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def in_sequence(summaries: DataFrame) -> DataFrame:
-    """Number all uploads of each file, and give each the id, rows and cost of its ``previous`` loadable one."""
-    in_order = Window.partitionBy(*FILE).orderBy("uploaded_at", "workbook_id")
-    if_loadable = F.when(F.col("status") == LOADABLE, F.struct("workbook_id", "silver_rows", "cost"))
-    previous = F.last(if_loadable, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = summaries.withColumns({"version": F.row_number().over(in_order).cast("long"), "previous": previous})
-    return numbered.withColumn("previous_workbook_id", F.col("previous.workbook_id"))
+    """Number all uploads of each file, and give each the id, rows and cost of its ``previous`` loadable one.
+
+    A file may be rewritten without end, so each day's uploads are ordered apart, starting from what earlier days left.
+    """
+    file_and_day, before = [*FILE, "day"], (Window.unboundedPreceding, -1)
+    if_loadable = F.when(F.col("status") == LOADABLE, F.struct("uploaded_at", "workbook_id", "silver_rows", "cost"))
+    earlier_days = Window.partitionBy(*FILE).orderBy("day").rowsBetween(*before)
+    earlier_today = Window.partitionBy(*file_and_day).orderBy("uploaded_at", "workbook_id").rowsBetween(*before)
+    dated = summaries.withColumn("day", day_of(F.col("uploaded_at")))
+    at_dawn = dated.groupBy(*file_and_day).agg(
+        F.sum(F.count("*")).over(earlier_days).alias("uploads"),
+        F.max(F.max(if_loadable)).over(earlier_days).alias("loaded"),
+    )
+    version = F.zeroifnull("uploads") + F.count("*").over(earlier_today) + 1
+    previous = F.coalesce(F.max(if_loadable).over(earlier_today), "loaded")
+    numbered = dated.join(at_dawn, file_and_day).withColumns({"version": version, "previous": previous})
+    predecessor = F.col("previous.workbook_id").alias("previous_workbook_id")
+    return numbered.select(*summaries.columns, "version", "previous", predecessor)
 
 
 def rows_kept(pairs: DataFrame, digests: DataFrame) -> DataFrame:
