@@ -97,7 +97,7 @@ def publish_fact(spark: SparkSession, root: str) -> Outcome:
 def publish_aggregations(spark: SparkSession, root: str) -> Outcome:
     """Build and publish the four KPI tables from the stored fact. There is no key gate: null ids form groups."""
     draft = Lake(spark, root).draft()
-    tables = draft.replace_all(all_kpi_tables(draft.read(FACT)))
+    tables = build_kpis(draft)
     sums = [F.count("*").alias("row_count"), *[total(column).alias(column) for column in _SHARED_SUMS]]
     report = union_all(table.agg(F.lit(name).alias("table_name"), *sums) for name, table in tables.items())
     return _conclude(draft, Outcome(tables, report))
@@ -112,26 +112,28 @@ def publish_sketches(spark: SparkSession, root: str) -> DataFrame:
 def refresh_gold(spark: SparkSession, root: str) -> Outcome:
     """Rebuild all nine Gold tables from stored Silver and publish them together if both key gates pass."""
     draft = Lake(spark, root).draft()
-    tables = build_gold(draft)
-    gates = [partial(require_not_null, tables[FACT], DIMENSION_KEYS)]
-    gates += [partial(require_unique, tables[name], key) for name, key in KEY_OF_DIMENSION.items()]
-    failures = _run_gates(spark, gates)
+    star = build_star(draft)
+    gates = [partial(require_not_null, star[FACT], DIMENSION_KEYS)]
+    gates += [partial(require_unique, star[name], key) for name, key in KEY_OF_DIMENSION.items()]
+    failures, kpis = side_by_side(spark, [partial(_run_gates, spark, gates), partial(build_kpis, draft)])
+    tables = star | kpis
     report = table_sizes(tables).withColumn("published", is_published(failures))
     draft.set_mark(GOLD_SOURCE, draft.fingerprint(SILVER))
     return _conclude(draft, Outcome(tables, report, failures))
 
 
-def build_gold(draft: Draft) -> dict[str, DataFrame]:
-    """Replace all nine Gold tables in a draft. Returns them and Silver by name."""
+def build_star(draft: Draft) -> dict[str, DataFrame]:
+    """Replace the dimensions and the fact in a draft. Returns Silver and them by name."""
     silver = draft.read(SILVER)
+    store_fact = partial(replace_fact, draft, procurement_fact(silver), regroup=False)
+    store_dimensions = partial(draft.replace_all, all_dimensions(silver))
+    fact, dimensions = side_by_side(silver.sparkSession, [store_fact, store_dimensions])
+    return {SILVER: silver, **dimensions, FACT: fact}
 
-    def fact_and_kpis() -> dict[str, DataFrame]:
-        fact = replace_fact(draft, procurement_fact(silver), regroup=False)
-        return {FACT: fact, **draft.replace_all(all_kpi_tables(fact))}
 
-    steps = [partial(draft.replace_all, all_dimensions(silver)), fact_and_kpis]
-    dimensions, rest = side_by_side(silver.sparkSession, steps)
-    return {SILVER: silver, **dimensions, **rest}
+def build_kpis(draft: Draft) -> dict[str, DataFrame]:
+    """Replace the four KPI tables in a draft, from its fact."""
+    return draft.replace_all(all_kpi_tables(draft.read(FACT)))
 
 
 def replace_fact(draft: Draft, fact: DataFrame, regroup: bool = True) -> DataFrame:

@@ -21,7 +21,8 @@ from orderlake.jobs.gold import (
     GOLD_SOURCE,
     ORDER_SKETCHES,
     Outcome,
-    build_gold,
+    build_kpis,
+    build_star,
     is_published,
 )
 from orderlake.jobs.orders import FactChange, merge_orders
@@ -105,7 +106,10 @@ def _gate_sheets(draft: Draft, updates: DataFrame, stage: Stage, rules: Rulebook
 
 def _starting_point(draft: Draft, in_step: bool) -> dict[str, DataFrame]:
     """Silver and Gold before the merge. Gold is built if it lags behind, and what merges keep is started if absent."""
-    tables = {name: draft.read(name) for name in (SILVER, *GOLD_TABLES)} if in_step else build_gold(draft)
+    if not in_step:
+        build_star(draft)
+        build_kpis(draft)
+    tables = {name: draft.read(name) for name in (SILVER, *GOLD_TABLES)}
     kept = {
         NEWEST_MEMBERS: lambda: newest_members(statement_summary(statements_of(with_version(tables[SILVER])))),
         FACT_AUDIT: lambda: fact_audit(tables[FACT]),

@@ -60,8 +60,8 @@ def load_silver(
     run = run or Run()
     bronze = read_declared(spark, bronze_path, BRONZE)
     aliases = read_declared(spark, aliases_path, NAME_ALIASES) if aliases_path else None
-    stored = publish_silver(Lake(spark, root).draft(), build_silver(spread(bronze), rules, run, aliases))
-    rows_read, rows_written = side_by_side(spark, [bronze.count, stored.count])
+    draft, silver = Lake(spark, root).draft(), build_silver(spread(bronze), rules, run, aliases)
+    rows_read, rows_written = side_by_side(spark, [bronze.count, lambda: publish_silver(draft, silver).count()])
     load = SilverLoad(run.batch_id, rows_read, rows_read - rows_written, rows_written)
     log.info("%s", load)
     return load
