@@ -1,6 +1,6 @@
 """Working on texts inside a task, a few megabytes at a time, with Arrow and NumPy."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ def map_texts(
     return frame.withColumn(column, text_of(column)).mapInArrow(run, schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of text. A text is never cut."""
     for batch in batches:
         for start, end in runs(np.cumsum(pc.binary_length(batch[column]).to_numpy()) // SLICE_BYTES):

@@ -1,14 +1,14 @@
 """A convolutional text classifier in NumPy (Kim, EMNLP 2014) over hashed embeddings of words and their stems."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderlake.llm.batches import hash_strings, split_words
+from orderlake.llm.batches import hash_strings, slices, split_words
 from orderlake.llm.learning import Adam, logit, sigmoid
 
 STEM_LENGTHS = (4, 6)
@@ -75,10 +75,10 @@ class TextCNN:
         return pooled
 
 
-def fit_network(texts: pa.Array, labels: np.ndarray, shape: Shape = Shape(), seed: int = 0) -> TextCNN:
-    """Train all layers by backpropagation. Without any example, every text scores near zero."""
+def fit_network(examples: Iterable[pa.RecordBatch], shape: Shape = Shape(), seed: int = 0) -> TextCNN:
+    """Train all layers on rows of ``text`` and ``label``, in any order. Without rows, every text scores near zero."""
     random = np.random.default_rng(seed)
-    features, sequences = _features(texts)
+    features, sequences, labels = _training_set(examples)
     taps = np.arange(max(shape.widths) * shape.dimensions) // shape.dimensions
     used = taps[:, None] < np.repeat(shape.widths, shape.dimensions)
     network = _first_guess(features, sequences, labels, shape, used, random)
@@ -103,6 +103,22 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.column_stack([hash_strings(plain), *stems]), words.by_text()
 
 
+def _training_set(examples: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """``_features`` and labels of all examples in the order of their hashes. No text is held beyond its slice."""
+    tables, rows = [np.zeros((0, 1 + len(STEM_LENGTHS)), np.uint64)], []
+    for part in slices(examples, "text"):
+        table, sequences = _features(part["text"])
+        start = sum(map(len, tables))
+        rows += zip(hash_strings(part["text"]), part["label"].to_pylist(), [start + codes for codes in sequences])
+        tables.append(table)
+    rows.sort(key=lambda row: row[:2])
+    features = np.concatenate(tables)
+    _, firsts, merged = np.unique(features[:, 0], return_index=True, return_inverse=True)
+    for *_, codes in rows:
+        codes[:] = merged[codes]
+    return features[firsts], [codes for *_, codes in rows], np.array([label for _, label, _ in rows])
+
+
 def _output_inputs(pooled: np.ndarray, n_words: int) -> np.ndarray:
     """The length is an input too, because a longer text has more chances of a stray high response."""
     return np.append(pooled, [np.log1p(n_words) / 10, 1])

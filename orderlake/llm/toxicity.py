@@ -1,5 +1,9 @@
 """Scoring documents for toxicity with a convolutional classifier, and rejecting them by a threshold per language."""
 
+import pickle
+import zlib
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import map_texts
 from orderlake.llm.columns import row_key
 from orderlake.llm.sampling import labelled_sample
+from orderlake.llm.shipping import ship_package
 from orderlake.llm.text_cnn import Shape, TextCNN, fit_network
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.joins import join_on
@@ -21,11 +26,18 @@ def fit_toxicity(
 ) -> TextCNN:
     """Train on a sample, of at most ``max_rows`` rows and ``max_bytes``, of the texts that ``labels.toxic`` marks.
 
-    Labels other than 0 and 1 are ignored, and copies of a text count once. The text is the only input.
+    Labels other than 0 and 1 are ignored, and copies of a text count once. The text is the only input. The sample
+    stays on an executor, and only the weights come back.
     """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"network": [zlib.compress(pickle.dumps(fit_network(batches, shape)), 1)]})
+
+    ship_package(documents.sparkSession)
     sample = labelled_sample(documents.select("doc_id", "text"), _usable(labels), max_rows, max_bytes)
-    examples = sample.select("text", "toxic").distinct().toArrow().sort_by("toxic").sort_by("text")
-    return fit_network(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), shape)
+    examples = sample.select("text", F.col("toxic").alias("label")).distinct()
+    trained = examples.repartition(1).mapInArrow(train, "network binary").collect()
+    return pickle.loads(zlib.decompress(trained[0]["network"])) if trained else fit_network([], shape)
 
 
 def score_toxicity(documents: DataFrame, network: TextCNN) -> DataFrame:

@@ -24,7 +24,7 @@ def test_wider_filters_learn_what_only_the_order_of_words_tells(monkeypatch):
     fillers = [" ".join(chance.choices("abcdefgh", k=6)) for _ in range(501)]
     phrases = ["lost get", "get lost"]
     texts = pa.array([f"{fillers[at]} {phrases[label]} {fillers[at + 1]}" for at, label in enumerate(truth)])
-    network = fit_network(texts[:400], truth[:400])
+    network = fit_network([pa.record_batch({"text": texts[:400], "label": truth[:400]})])
     scores = network.score(texts[400:])
     assert np.mean((scores >= 0.5) == truth[400:]) > 0.95
     monkeypatch.setattr(text_cnn, "_POSITIONS_AT_ONCE", 7)
