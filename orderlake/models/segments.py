@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
+from orderlake.operators.parallel import before_expanding
 
 FIGURES = ("fulfillment_rate", "avg_delivery_delay_days", "avg_defect_rate", "quality_issue_rate")
 
 
 def supplier_segments(performance: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Give each supplier of the KPI table a ``segment`` from 1, by k-means on its standardized ``FIGURES``."""
-    suppliers = settle(keep_present(performance, "supplier_id").select("supplier_id", *FIGURES))
+    suppliers = keep_present(performance, "supplier_id").select("supplier_id", *FIGURES)
+    # The first centres are drawn by position, which must not depend on how the table was stored.
+    suppliers = settle(before_expanding(suppliers, "supplier_id").sortWithinPartitions("supplier_id"))
     moments = suppliers.agg(*[F.struct(F.avg(figure), F.stddev_pop(figure)) for figure in FIGURES]).first()
     scores = [(F.col(figure) - mean) / spread for figure, (mean, spread) in zip(FIGURES, moments) if spread]
     if not scores:

@@ -262,7 +262,7 @@ def test_silver_from_sample_workbooks_matches_sql_over_the_plain_rows(spark, dat
     expected = {}
     for row in run_statement(tmp_path, "enriched_rows"):
         workbook_id, sheet_row, _ = row.pop("upload_id"), row.pop("sheet_row"), row.pop("uploaded_at")
-        row |= {"workbook_id": workbook_id, "extra_cells": rows[workbook_id, sheet_row]["extra_cells"]}
+        row = {"workbook_id": workbook_id, **row, "extra_cells": rows[workbook_id, sheet_row]["extra_cells"]}
         expected[repr(row)] = row
 
     silver = queries.silver_from_workbooks(spark, data_root / "sf0.1")
