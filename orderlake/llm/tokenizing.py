@@ -18,6 +18,8 @@ from orderlake.llm.batches import bounds_of, split_words
 REMEMBERED_WORDS = 600_000
 REMEMBERED_WORD_LENGTH = 40
 
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
 _PROBE = " It's\t12 o'clock,\r\n\nhigh  time!\x0bÉté\x0c-\u0301 \u0301x "
 
 
@@ -69,20 +71,37 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoded), self.dtype), bounds_of([len(ids) for ids in encoded])
 
     def _packed_ids(self, vocabulary: pa.Array) -> list[bytes]:
-        words, remembered = vocabulary.to_numpy(zero_copy_only=False), self._remembered
-        packed = list(map(remembered.get, words))
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        packed = list(map(self._remembered.get, words))
         missing = [at for at, ids in enumerate(packed) if ids is None]
-        # Words that were met late are the rarest, so those make room.
-        while remembered and len(remembered) + len(missing) > REMEMBERED_WORDS:
-            remembered.popitem()
-        ids, bounds = self._encode_whole(words[missing].tolist())
-        content, cuts = ids.tobytes(), (bounds * ids.itemsize).tolist()
-        for at, word, start, end in zip(missing, words[missing], cuts, cuts[1:]):
-            packed[at] = content[start:end]
-            if len(word) <= REMEMBERED_WORD_LENGTH:
-                remembered[word] = packed[at]
+        unknown = words[missing].tolist()
+        groups = (unknown[start : start + _WORDS_PER_CALL] for start in range(0, len(unknown), _WORDS_PER_CALL))
+        encoded = list(chain.from_iterable(map(self._encode_words, groups)))
+        for at, ids in zip(missing, encoded):
+            packed[at] = ids
+        self._remember(unknown, encoded)
         return packed
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """One text with a sign after each word costs far less than a text per word. Words may hold that sign too."""
+        sign, joined = self._library([_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
+        ids = np.array(joined, self.dtype)
+        ends = np.flatnonzero(np.isin(ids, sign))
+        starts = np.append(0, ends[:-1] + 1)
+        if len(ends) != len(words):
+            ids, bounds = self._encode_whole(words)
+            starts, ends = bounds[:-1], bounds[1:]
+        content, width = ids.tobytes(), ids.itemsize
+        return [content[start:end] for start, end in zip((starts * width).tolist(), (ends * width).tolist())]
+
+    def _remember(self, words: list[str], encoded: list[bytes]) -> None:
+        """A full memory still takes a few new words, in place of those that it met last, which are the rarest."""
+        remembered = self._remembered
+        taken = words[: max(REMEMBERED_WORDS - len(remembered), len(words) // 8)]
+        while remembered and len(remembered) + len(taken) > REMEMBERED_WORDS:
+            remembered.popitem()
+        remembered.update((word, ids) for word, ids in zip(taken, encoded) if len(word) <= REMEMBERED_WORD_LENGTH)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:

@@ -32,7 +32,7 @@ def library(vocabulary: Vocabulary):
     return lambda text: processor.encode(text or "")
 
 
-AWKWARD = [" ", "\n", "\x0b", "\x85", " ", "́", "'s", "'", "Σ", "<|endoftext|>"]
+AWKWARD = [" ", "\n", "\x0b", "\x85", " ", "́", "'s", "'", "~", "Σ", "<|endoftext|>"]
 PIECES = st.sampled_from(AWKWARD) | st.text(max_size=3)
 
 
