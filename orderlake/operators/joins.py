@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if more than one in this many rows have it, so there are never more hot keys than this.
+HOT_KEYS = 1_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join with null equal to null, keeping the left side's key columns.
@@ -19,6 +22,23 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_on`` to ``entries``, which has one narrow row per key, that never shuffles the rows of a hot key.
+
+    One pass finds the hot keys, with or without an entry. At most ``HOT_KEYS`` entries are broadcast for them, and all
+    other rows are joined as usual. This does not depend on adaptive execution. Both frames are read more than once, so
+    they should be stored ones.
+    """
+    hashed = F.xxhash64(*keys)
+    (hot,) = rows.select(hashed.alias("hashed")).freqItems(["hashed"], 1 / HOT_KEYS).first()
+    if not hot:
+        return join_on(rows, entries, keys, "left")
+    is_hot = hashed.isin(hot)
+    entries = entries.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    in_place = join_on(rows.where(is_hot), F.broadcast(entries.where(is_hot)), keys, "left")
+    return in_place.unionByName(join_on(rows.where(~is_hot), entries.where(~is_hot), keys, "left"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by name; a column that a frame lacks is null on its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -15,6 +15,7 @@ from orderlake.operators.calendar import calendar, date_bounds, date_spine, fill
 from orderlake.operators.checkpoints import shared_folder
 from orderlake.operators.cleaning import coerce_dates, map_values_from_table, normalize_headers
 from orderlake.operators.components import connected_components
+from orderlake.operators.joins import join_on, look_up
 from orderlake.operators.lineage import Run, stamp_lineage
 from orderlake.operators.quantiles import lower_median
 from orderlake.operators.ranking import rank_descending, rank_rows
@@ -129,6 +130,18 @@ def test_lower_median_within_and_across_bands(spark):
     assert tuples(lower_median(rows, ["id"], "price")) == expected
 
 
+@pytest.mark.parametrize("hot_key", [7, -1, None])
+def test_a_hot_key_is_looked_up_in_place_with_or_without_an_entry(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(24_000, numPartitions=8).withColumn("key", key)
+    entries = frame(spark, [(None, 0), *[(key, -key) for key in range(1, 20_000, 3)]], "key int, value long")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = look_up(rows, entries, ["key"])
+        assert tuples(found) == tuples(join_on(rows, entries, ["key"], "left"))
+        assert max(count for _, count in tuples(found.groupBy(F.spark_partition_id()).count())) <= 3_000
+        assert tuples(look_up(rows.limit(0), entries, ["key"])) == []
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(4)
     chain = chance.sample(range(300), 300)
