@@ -25,9 +25,17 @@ _LATIN = f"[{_SMALL}{_CAPITAL}{_SIGN}]*"
 _ALL_LATIN = rf"\A{_LATIN}+\z"
 _ALREADY_STANDARD = rf"\A(?! )(?:[{_CAPITAL}][{_SMALL}]*+(?![{_CAPITAL}])|[{_SIGN}]++)*+(?<! )\z"
 
-_UNCASED_RUN = rf"[^ {_SMALL}{_CAPITAL}\p{{IsLowercase}}\p{{IsUppercase}}\p{{IsTitlecase}}]++"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_UNCASED_RUN = f"[^ {_SMALL}{_CAPITAL}{_CASED}]++"
 _WORD_BREAK = "- "
 
+# Every character with the Unicode Case_Ignorable property: marks, modifiers, and punctuation that occurs inside words.
+_CASE_IGNORABLE = (
+    r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}"
+    "'.:\xb7\u0387\u055f\u05f4\u2018\u2019\u2024\u2027\ufe13\ufe52\ufe55\uff07\uff0e\uff1a"
+)
+_INNER_SIGMA = f"Σ(?=[{_CASE_IGNORABLE}]*+[{_CASED}])"
+
 
 def strip(text: Column) -> Column:
     """Remove outer white space of any kind; ``trim`` alone leaves tabs, line breaks and no-break spaces."""
@@ -38,8 +46,10 @@ def title_case(text: Column) -> Column:
     """Lower every letter that follows a cased letter and capitalize the rest: ``O'Neil``, ``Net30Days``.
 
     ``initcap`` starts a word only after a space, so each run of digits and signs is lent a hyphen and a space. No
-    hyphen of the text itself is then followed by a space, and taking the loan back is exact.
+    hyphen of the text itself is then followed by a space, and taking the loan back is exact. A Greek sigma that the
+    loan would put at the end of a word is lowered beforehand, or it would take its final form.
     """
+    text = F.when(text.contains("Σ"), F.regexp_replace(text, _INNER_SIGMA, "σ")).otherwise(text)
     broken_up = F.regexp_replace(text, _UNCASED_RUN, "$0" + _WORD_BREAK)
     return F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
 

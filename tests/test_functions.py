@@ -43,6 +43,11 @@ def test_standardize_equals_python_title_case(spark, random_texts):
     assert evaluate(spark, standardize, [*random_texts, "ΟΔΟΣ ΑΣ", None]) == [*expected, "Οδος Ας", None]
 
 
+def test_a_sigma_takes_its_final_form_only_at_the_end_of_a_word(spark):
+    texts = [f"{start}Σ{sign}{end}" for start in ("", "Α") for sign in ("", *"'’.:- 1", "'.") for end in ("", "Α", "Σ")]
+    assert evaluate(spark, standardize, texts) == [text.strip().title() for text in texts]
+
+
 def test_standardize_handles_the_whole_of_a_long_text(spark):
     texts = ["Ab " * 40_000 + "x", "a1 " * 40_000, "é1ж " * 20_000, "a" + " " * 100_000 + "b\t"]
     assert evaluate(spark, standardize, texts) == [text.strip().title() for text in texts]
