@@ -25,7 +25,7 @@ from orderlake.llm.overlaps import LINKS, PARTIALS, partial_overlaps, tile_links
 from orderlake.llm.shingles import shingle_sets
 from orderlake.operators.checkpoints import Stage, settle, staging
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import join_on
+from orderlake.operators.joins import join_on, look_up
 
 # A block holds about this many sets, or fewer if they have more than BLOCK_SHINGLES together.
 BLOCK_SETS = 256
@@ -58,7 +58,7 @@ def jaccard_components(
         shingled = map_texts(contenders, lambda part: [list_array(shingle_sets(part, width))], "shingles array<long>")
         ordered = stage(_in_global_order(stage(shingled.drop("row_key")), bar))
         links = stage(_links(ordered, bar, fragments, block_sets, stage))
-        return settle(_by_document(rows, sets, links))
+        return settle(_by_document(rows, sets, links, stage))
 
 
 def drop_near_duplicates(documents: DataFrame, **join) -> DataFrame:
@@ -208,15 +208,16 @@ def _links(ordered: DataFrame, bar: Fraction, fragments: int, block_sets: int, s
     return tiles.mapInArrow(partial(tile_links, threshold=bar), LINKS)
 
 
-def _by_document(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _by_document(rows: DataFrame, sets: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
+    """A component may hold most sets, and a set most rows, so neither is joined by a plain shuffle."""
     roots = connected_components(links, "set_id", "root").withColumnRenamed("node", "set_id")
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("to_other_sets"))
     placed = sets.join(roots, "set_id", "left").join(degrees, "set_id", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "set_id"))
+    placed = stage(placed.withColumn("root", F.coalesce("root", "set_id")))
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min("row_key").alias("first_key"))
     n_links = (F.col("copies") - 1 + F.coalesce("to_other_sets", F.lit(0))).alias("n_links")
-    by_set = join_on(placed, firsts, ["root"]).select("digest", "component_id", "first_key", n_links)
-    return rows.join(by_set, "digest", "left").select(
+    by_set = stage(look_up(placed, firsts, ["root"]).select("digest", "component_id", "first_key", n_links))
+    return look_up(rows, by_set, ["digest"]).select(
         "row_key.doc_id",
         "n_shingles",
         F.coalesce("component_id", "row_key.doc_id").alias("component_id"),
