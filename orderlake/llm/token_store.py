@@ -1,6 +1,6 @@
 """Writing a corpus as shards of raw token ids under a minimal perfect hash index, and reading it back by key."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -8,7 +8,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import bounds_of, runs, slices
@@ -16,6 +16,8 @@ from orderlake.llm.columns import text_of
 from orderlake.llm.shipping import ship_package
 from orderlake.llm.token_files import MANIFEST, TokenStore, hash_keys, index_part, open_new_file, write_index_part
 from orderlake.llm.tokenizing import Vocabulary, encoder_for
+from orderlake.operators.checkpoints import staging
+from orderlake.operators.joins import join_on
 from orderlake.operators.parallel import before_expanding
 from orderlake.sources.files import create_file, last_match, qualified
 
@@ -23,6 +25,8 @@ _KEY = "doc_id long, occurrence long"
 _PLACE = f"{_KEY}, shard long, offset long, n_tokens long"
 _LISTING = f"{_PLACE}, file string"
 _READ_TOKENS = 1 << 20
+# Range bounds are sampled into one process, so a sort key has only this much of a text beside the hash of all of it.
+_SORTED_CHARACTERS = 16
 
 
 def write_tokens(
@@ -40,7 +44,8 @@ def write_tokens(
     wrote it was committed, so lost and repeated tasks leave nothing in the store but unlisted files.
 
     A null or empty text is stored as the end id alone, and a long one whole. Null ids come first. Rows with the same
-    id are all stored, in the order of their texts, as occurrences 0, 1 and so on. An empty table gives an empty store.
+    id are all stored, as occurrences 0, 1 and so on, in the order of how their texts begin and then of their hashes.
+    However many they are, they are shared among the tasks like any other rows. An empty table gives an empty store.
     """
     spark, dtype = documents.sparkSession, encoder_for(vocabulary).dtype
     if not 0 <= end_id <= np.iinfo(dtype).max:
@@ -50,18 +55,16 @@ def write_tokens(
         raise FileExistsError(f"{folder} is not empty")
 
     ship_package(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_shards, vocabulary=vocabulary, folder=folder, end_id=end_id, shard_tokens=shard_tokens)
-    ordered.mapInArrow(write, _LISTING).write.parquet(f"{folder}/documents")
+    with staging(spark) as stage:
+        written = stage(_in_stored_order(documents).mapInArrow(write, _LISTING))
+        files = _shard_files(written)
+        _numbered_across_shards(written, files).write.parquet(f"{folder}/documents")
 
-    listing = _listing(spark, folder)
-    sizes = listing.groupBy("shard", "file").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("keys"))
-    files = sorted(sizes.collect())
     starts = accumulate((file["tokens"] for file in files), initial=0)
     shards = {file["shard"]: (file["file"], start) for file, start in zip(files, starts)}
     parts = sum(file["keys"] for file in files) // keys_per_part + 1
-    store = TokenStore(folder, dtype.str, shards, _write_index(listing.drop("file"), folder, parts))
+    store = TokenStore(folder, dtype.str, shards, _write_index(_listing(spark, folder).drop("file"), folder, parts))
     if not create_file(spark, f"{folder}/{MANIFEST}", store.manifest().encode()):
         raise FileExistsError(f"Another run has finished a store in {folder}")
     return store
@@ -88,6 +91,43 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LISTING).parquet(f"{folder}/documents")
 
 
+def _in_stored_order(documents: DataFrame) -> DataFrame:
+    """Ranges may end inside an id. Rows that are equal in everything are told apart by the partition they come from."""
+    text = text_of()
+    tie = F.struct(F.left(text, F.lit(_SORTED_CHARACTERS)), F.xxhash64(text), F.spark_partition_id())
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), tie.alias("tie"))
+    return texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
+
+
+def _shard_files(written: DataFrame) -> list[Row]:
+    """A row for each shard, in order: its ``file``, its ``tokens`` and ``keys``, and its ``first`` and ``last`` key."""
+    key = F.struct("doc_id", "occurrence")
+    files = written.groupBy("shard", "file").agg(
+        F.sum("n_tokens").alias("tokens"),
+        F.count("*").alias("keys"),
+        F.min_by(key, "offset").alias("first"),
+        F.max_by(key, "offset").alias("last"),
+    )
+    return sorted(files.collect(), key=itemgetter("shard"))
+
+
+def _numbered_across_shards(written: DataFrame, files: Sequence[Row]) -> DataFrame:
+    """Each shard counts occurrences from 0. Where its first id runs on from earlier shards, add their rows of it."""
+    continued, last_id, so_far = [], None, 0
+    for file in files:
+        first_id = file["first"]["doc_id"]
+        earlier = so_far if first_id == last_id else 0
+        if earlier:
+            continued.append((file["shard"], first_id, earlier))
+        last_id, occurrence = file["last"]
+        so_far = occurrence + 1 + (earlier if last_id == first_id else 0)
+    if not continued:
+        return written
+    carried = written.sparkSession.createDataFrame(continued, "shard long, doc_id long, earlier long")
+    joined = join_on(written, F.broadcast(carried), ["shard", "doc_id"], "left")
+    return joined.withColumn("occurrence", F.col("occurrence") + F.coalesce("earlier", F.lit(0))).drop("earlier")
+
+
 def _hashed(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return hash_keys(rows["doc_id"], rows["occurrence"].to_numpy())
 
@@ -110,9 +150,10 @@ def _encoded(
 def _write_shards(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, folder: str, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    task, last_id, occurrence = TaskContext.get().partitionId(), None, -1
+    task = TaskContext.get().partitionId()
     for number, pieces in groupby(_encoded(batches, vocabulary, end_id, shard_tokens), itemgetter(0)):
         name, file = open_new_file(folder, f"tokens-{task:06d}-{number:04d}", "bin")
+        last_id, occurrence = None, -1
         with file:
             for _, doc_ids, lengths, tokens in pieces:
                 occurrences = []
