@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import map_texts
 from orderlake.llm.columns import text_of
 from orderlake.llm.tokenizing import Vocabulary, encoder_for
-from orderlake.operators.joins import join_on
+from orderlake.operators.checkpoints import settle
+from orderlake.operators.joins import join_on, look_up
 from orderlake.sources.files import last_match
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long, tokenizer_digest string"
+# A digest takes some 150 bytes in a hash table, so this many are under 100 MB.
+MAX_BROADCAST_MISSES = 500_000
+
+_KEY = ["content_digest"]
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache: str, limit: int = 2048) -> DataFrame:
@@ -19,7 +24,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache: str, limit
 
     ``cache`` is a Parquet table, partitioned by tokenizer version, that need not exist yet. The distinct texts that it
     lacks are encoded and appended to it; then all counts are read from it. Two runs that append the same text do no
-    harm. Copies are reduced to one in each task before any text is shuffled.
+    harm. The cache is asked with digests alone, so a corpus that it knows is read once and no text is shuffled.
 
     A null or empty text has no bytes and no tokens, and a long one is counted whole. Every row gets a row back, also
     if its id is null or repeated. An empty table gives an empty result.
@@ -31,15 +36,28 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache: str, limit
         _, bounds = encoder_for(vocabulary).encode(texts)
         return [pa.array(np.diff(bounds))]
 
-    contents = documents.select(digest, "text").dropDuplicates(["content_digest"])
-    misses = contents.join(cached_counts(spark, cache, vocabulary), "content_digest", "left_anti")
+    sizes = settle(documents.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), digest))
+    misses = distinct_misses(documents.select(digest, "text"), sizes, cached_counts(spark, cache, vocabulary))
     counted = map_texts(misses, count, "n_tokens long").withColumn("tokenizer_digest", F.lit(vocabulary.version))
     counted.write.mode("append").partitionBy("tokenizer_digest").parquet(cache)
 
-    counts = cached_counts(spark, cache, vocabulary).distinct()
-    sizes = documents.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), digest)
-    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
-    return join_on(sizes, counts, ["content_digest"], "left").select("doc_id", "n_bytes", "n_tokens", over_limit)
+    counts = look_up(sizes, cached_counts(spark, cache, vocabulary).dropDuplicates(_KEY), _KEY)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def distinct_misses(contents: DataFrame, digests: DataFrame, known: DataFrame) -> DataFrame:
+    """One row of ``contents`` for each ``content_digest`` that is not ``known``. ``digests`` is a narrow copy of them.
+
+    Few misses are picked out while the texts are read. Otherwise the texts are shuffled once, after each task has
+    reduced its copies to one. Both ways give the same rows.
+    """
+    missing = digests.select(*_KEY).distinct().join(known, _KEY, "left_anti")
+    n_missing = missing.count()
+    if not n_missing:
+        return contents.limit(0)
+    if n_missing <= min(MAX_BROADCAST_MISSES, digests.count() // 2):
+        return join_on(contents, F.broadcast(missing), _KEY).dropDuplicates(_KEY)
+    return contents.dropDuplicates(_KEY).join(known, _KEY, "left_anti")
 
 
 def cached_counts(spark: SparkSession, cache: str, vocabulary: Vocabulary) -> DataFrame:
