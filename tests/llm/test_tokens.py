@@ -13,12 +13,13 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries, tokenizing
+from orderlake.llm import queries, token_counts, tokenizing
 from orderlake.llm.perfect_hash import PerfectHash
-from orderlake.llm.token_counts import cached_counts, count_tokens
+from orderlake.llm.token_counts import cached_counts, count_tokens, distinct_misses
 from orderlake.llm.token_files import TokenStore
 from orderlake.llm.token_store import read_tokens, write_tokens
 from orderlake.llm.tokenizing import Encoder, Vocabulary, encoder_for
+from tests import support
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.support import frame, read_rows, tuples
 
@@ -87,6 +88,23 @@ def test_odd_rows_come_back_from_the_files_in_order_and_by_key(spark, vocabulary
         write_tokens(documents(spark, []), vocabulary, str(folder), 2)
 
 
+@pytest.mark.parametrize(("hot_id", "distinct_texts"), [(None, 400), (7, 1)])
+def test_an_id_that_most_rows_have_is_shared_among_tasks(spark, vocabulary, tmp_path, hot_id, distinct_texts):
+    hot = [(hot_id, prose(seed % distinct_texts, 12)) for seed in range(400)]
+    others = [(key, prose(key, 12)) for key in range(0, 40, 2)]
+    table = frame(spark, hot + others, "doc_id long, text string").repartition(8)
+    with support.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        store = write_tokens(table, vocabulary, str(tmp_path), 2)
+
+    sizes = [(tmp_path / name).stat().st_size for name, _ in store.shards.values()]
+    assert max(sizes) < 0.35 * sum(sizes)
+    stored = tuples(read_tokens(spark, store.folder), "start", "doc_id", "occurrence")
+    keys = [(hot_id, occurrence) for occurrence in range(400)] + [(key, 0) for key, _ in others]
+    assert [row[1:] for row in stored] == sorted(keys, key=lambda key: (key[0] is not None, key[0] or 0, key[1]))
+    by_key = [store.get(hot_id, occurrence).tolist() for occurrence in range(400)]
+    assert by_key == [[*library(vocabulary)(text), 2] for text in sorted(text for _, text in hot)]
+
+
 def test_no_documents_give_an_empty_store_and_no_counts(spark, vocabulary, tmp_path):
     store = write_tokens(documents(spark, []), vocabulary, str(tmp_path / "store"), 2)
     assert store.get(1) is None and tuples(read_tokens(spark, store.folder)) == []
@@ -110,6 +128,26 @@ def test_only_distinct_misses_join_the_cache_and_tokenizers_do_not_share_counts(
         assert cached_counts(spark, path, each).count() == entries
 
 
+def test_a_corpus_that_the_cache_knows_adds_nothing_to_it(spark, vocabulary, tmp_path):
+    rows = [(key, prose(key % 3)) for key in range(30)]
+    count_tokens(documents(spark, rows), vocabulary, str(tmp_path))
+    files = set(tmp_path.rglob("*.parquet"))
+    assert tuples(count_tokens(documents(spark, rows), vocabulary, str(tmp_path))) == counts_of(vocabulary, rows)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+@pytest.mark.parametrize(("bound", "picked_while_reading"), [(2, True), (1, False)])
+def test_misses_are_broadcast_only_if_they_are_few(spark, monkeypatch, capsys, bound, picked_while_reading):
+    monkeypatch.setattr(token_counts, "MAX_BROADCAST_MISSES", bound)
+    contents = frame(spark, [(text.encode(), text) for text in "aabbcdef"], "content_digest binary, text string")
+    known = contents.where("text > 'b'").drop("text")
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        misses = distinct_misses(contents, contents.drop("text"), known)
+        misses.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == picked_while_reading
+        assert tuples(misses, "text") == [("a",), ("b",)]
+
+
 def test_a_count_that_two_runs_have_stored_repeats_no_row(spark, vocabulary, tmp_path):
     table = documents(spark, [(1, "One")])
     count_tokens(table, vocabulary, str(tmp_path))
