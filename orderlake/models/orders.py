@@ -7,6 +7,7 @@ or warehouses are told apart, and a model has about ten coefficients at any scal
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import elapsed_days
+from orderlake.functions.numbers import total
 from orderlake.functions.shapes import by_column
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
-from orderlake.operators.joins import join_on
+from orderlake.operators.joins import HOT_KEYS
+from orderlake.operators.parallel import deal_out
 from orderlake.rules import REJECTED
 from orderlake.schemas import MOMENT
 
@@ -32,6 +35,7 @@ _ROUTE = ("supplier_country", "warehouse_id", "carrier", "transport_mode")
 _DELIVERY_FACTORS = ("supplier_id", *_ROUTE, "priority", "month")
 _INSPECTION_FACTORS = ("supplier_id", "category")
 
+_LEVEL = ["factor", "value"]
 _FOLDS = 10
 _PENALTY = 0.003
 
@@ -44,7 +48,7 @@ def order_book(orders: DataFrame, cutoff: date) -> DataFrame:
     """
     inspection = F.col("inspection_status")
     lines = (
-        keep_present(orders, "order_id")
+        deal_out(keep_present(orders, "order_id"), ["order_id"])
         .groupBy(*KNOWN_AT_ORDER_TIME)
         .agg(
             F.max("actual_delivery").alias("arrived_at"),
@@ -125,22 +129,33 @@ def _with_features(book: DataFrame, lines: DataFrame, factors: Sequence[str], pr
     label = F.col("label")
     deviation = (label - book.agg(F.avg(label)).first()[0]).alias("deviation")
     fold = F.when(label.isNotNull(), F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).alias("fold")
-    traits = lines.withColumn("month", F.month("order_date")).select("order_id", by_column(factors, "factor", "value"))
-    levels = settle(traits.dropna().distinct().join(book.select("order_id", deviation, fold), "order_id"))
+    dealt = partial(deal_out, keys=["order_id"], like=lines)
+    traits = lines.withColumn("month", F.month("order_date")).select("order_id", *factors)
+    labelled = dealt(traits).join(dealt(book.select("order_id", deviation, fold)), "order_id")
+    levels = labelled.select("order_id", by_column(factors, *_LEVEL), "deviation", "fold")
+    levels = settle(keep_present(levels, "value").distinct())
 
     def record_without(left_out: int) -> Column:
         others = F.when(F.col("fold") != left_out, F.col("deviation"))
         return F.zeroifnull(F.sum(others)) / (F.count(others) + prior_orders)
 
-    records = levels.groupBy("factor", "value").agg(F.array(*map(record_without, range(_FOLDS + 1))).alias("records"))
+    by_fold = F.array(*map(record_without, range(_FOLDS + 1)))
+    records = settle(levels.groupBy(*_LEVEL).agg(by_fold.alias("records"), F.count("*").alias("orders")))
     record = F.col("records")[F.coalesce("fold", F.lit(_FOLDS))]
     means = [F.avg(F.when(F.col("factor") == factor, record)).alias(f"of_{factor}") for factor in factors]
-    by_order = join_on(levels, records, ["factor", "value"]).groupBy("order_id").agg(*means)
+    by_order = _with_records(levels, records, lines).groupBy("order_id").agg(*means)
     sizes = map(_log_size, ("lines", "units", "promised_days"))
     numbers = [*[F.zeroifnull(f"of_{factor}") for factor in factors], *sizes]
-    featured = book.join(by_order, "order_id", "left")
+    featured = dealt(book).join(dealt(by_order), "order_id", "left")
     return settle(featured.withColumn("features", array_to_vector(F.array(*numbers))))
 
 
+def _with_records(levels: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each row its value's records. The few values that many orders share are broadcast, so they fill no task."""
+    hot = F.broadcast(records.where(F.col("orders") * HOT_KEYS > records.agg(total("orders")).first()[0]))
+    rare = deal_out(levels.join(hot, _LEVEL, "left_anti"), _LEVEL, like=lines)
+    return levels.join(hot, _LEVEL).unionByName(rare.join(deal_out(records, _LEVEL, like=lines), _LEVEL))
+
+
 def _log_size(column: str) -> Column:
     return F.log1p(F.greatest(F.col(column), F.lit(0)))

@@ -1,14 +1,22 @@
-"""Keeping the cluster busy where Spark alone would not: with small actions, and with rows about to multiply."""
+"""Keeping the cluster busy where Spark alone would not: with small actions, large inputs and multiplying rows."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.files import size_of
+
 Result = TypeVar("Result")
 
+# The Parquet bytes behind one task that holds its rows in memory, where they take some fifteen times the room.
+TASK_BYTES = 4 * 1024 * 1024
+_FILES_MEASURED = 256
+
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """The results of ``actions`` in order. They keep the caller's job group, so cancelling it reaches them."""
@@ -20,3 +28,30 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 def before_expanding(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all shuffle partitions. Adaptive execution sees only their present size and would merge them."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tasks_for(frame: DataFrame) -> int:
+    """One for each ``TASK_BYTES`` of the files that ``frame`` reads. The size of very many files is estimated."""
+    paths = [] if frame.isStreaming else sorted(frame.select().inputFiles())
+    if not paths:
+        return 1
+    measured = paths[:: math.ceil(len(paths) / _FILES_MEASURED)]
+    size = sum(size_of(frame.sparkSession, unquote(path)) for path in measured) * len(paths) / len(measured)
+    return math.ceil(size / TASK_BYTES)
+
+
+def is_large(frame: DataFrame) -> bool:
+    """Whether ``frame`` reads more than ``TASK_BYTES`` for each core."""
+    return tasks_for(frame) > frame.sparkSession.sparkContext.defaultParallelism
+
+
+def deal_out(frame: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Shuffle by ``keys`` into as many tasks as the input of ``like``, by default of ``frame``, needs if it is large.
+
+    Grouping or joining on the keys then takes no other shuffle, and a task's memory does not grow with the input.
+    Spark alone would first group each whole split of the scan, which saves nothing where most keys are distinct.
+    """
+    tasks = tasks_for(frame if like is None else like)
+    if tasks <= frame.sparkSession.sparkContext.defaultParallelism:
+        return frame
+    return frame.repartition(tasks, *[f"`{key.replace('`', '``')}`" for key in keys])
