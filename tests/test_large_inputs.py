@@ -58,7 +58,7 @@ def settled_by(module):
         yield frames
 
 
-@pytest.mark.parametrize("model", [predictions.late_delivery_risk])
+@pytest.mark.parametrize("model", [predictions.late_delivery_risk, predictions.lead_time_prediction])
 def test_a_model_spreads_its_orders_over_as_many_tasks_as_they_need(spark, data_dir, as_if_large, model):
     with as_if_large, settled_by(orders) as frames:
         scored = dicts(model(spark, data_dir))
