@@ -12,16 +12,16 @@ from orderlake.functions.numbers import total
 from orderlake.jobs.silver import SILVER, load_silver, publish_silver, with_gate_failures, workbook_log
 from orderlake.operators.checkpoints import settle, staging
 from orderlake.operators.cleaning import drop_duplicate_rows
-from orderlake.operators.gates import GateError, key_report, require_not_null, require_unique
+from orderlake.operators.gates import GateError, key_report, require_columns, require_not_null, require_unique
 from orderlake.operators.joins import join_on, union_all
 from orderlake.operators.parallel import side_by_side
 from orderlake.plans.audits import fact_audit, table_sizes
-from orderlake.plans.kpis import KPI_TABLES, all_kpi_tables
+from orderlake.plans.kpis import KPI_TABLES, all_group_totals, sorted_kpi_tables
 from orderlake.plans.silver import enrich_orders, standardize_orders
 from orderlake.plans.sketches import order_sketches
 from orderlake.plans.star import FACT, KEY_OF_DIMENSION, all_dimensions, procurement_fact
 from orderlake.rules import STANDARD, Rulebook
-from orderlake.schemas import DIMENSION_KEYS
+from orderlake.schemas import DIMENSION_KEYS, FACT_COLUMNS
 from orderlake.sources.lake import Draft, Lake
 from orderlake.sources.orders import BY_ORDER_MONTH
 from orderlake.sources.tables import spread
@@ -132,8 +132,12 @@ def build_star(draft: Draft) -> dict[str, DataFrame]:
 
 
 def build_kpis(draft: Draft) -> dict[str, DataFrame]:
-    """Replace the four KPI tables in a draft, from its fact."""
-    return draft.replace_all(all_kpi_tables(draft.read(FACT)))
+    """Replace the four KPI tables in a draft, from its fact. Their totals are stored too, for merges to revise."""
+    fact = draft.read(FACT)
+    require_columns(fact, FACT_COLUMNS, "The fact")
+    totals = all_group_totals(fact)
+    stored = draft.replace_all(sorted_kpi_tables(totals) | {kpi.totals_table: sums for kpi, sums in totals.items()})
+    return {kpi.name: stored[kpi.name] for kpi in KPI_TABLES}
 
 
 def replace_fact(draft: Draft, fact: DataFrame, regroup: bool = True) -> DataFrame:

@@ -4,7 +4,7 @@ Every measure follows from totals that add up over orders. The same definitions
 incremental merge, which subtracts what an order used to contribute and adds what it contributes now.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -183,9 +183,14 @@ def all_group_totals(
 def all_kpi_tables(fact: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The four KPI tables by name, each in the order of its key."""
     require_columns(fact, FACT_COLUMNS, "The fact")
+    return sorted_kpi_tables(all_group_totals(fact, KPI_TABLES, scope), scope)
+
+
+def sorted_kpi_tables(by_kpi: Mapping[KpiTable, DataFrame], scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The KPI tables that ``all_group_totals`` stand for, by name and each in the order of its key."""
     return {
         kpi.name: from_totals(sums, kpi, scope).orderBy(*scope, F.asc_nulls_last(kpi.key))
-        for kpi, sums in all_group_totals(fact, KPI_TABLES, scope).items()
+        for kpi, sums in by_kpi.items()
     }
 
 

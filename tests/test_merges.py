@@ -1,5 +1,6 @@
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -145,6 +146,13 @@ def test_a_merge_keeps_a_gated_star_whole(spark, lake, tmp_path, sheets):
     assert_gold_follows_from_silver(lake, FACT_AUDIT, DIM_DATE)
 
 
+def test_the_first_merge_starts_from_the_totals_of_the_refresh(spark, lake, tmp_path, sheets):
+    refresh_lake(spark, deliver(tmp_path, ORDERS, [line(), line(order_id="B")]), lake.root)
+    with mock.patch("orderlake.jobs.orders.all_group_totals", side_effect=AssertionError("the fact was summed again")):
+        merge_updates(spark, sheets(sheet(1, "2025-01-01", line(order_id="B", unit_cost=9))), lake.root)
+    assert_gold_follows_from_silver(lake)
+
+
 def test_gold_waits_until_a_sheet_settles_what_the_history_contradicts(spark, lake, tmp_path, sheets):
     refresh_lake(spark, deliver(tmp_path / "good", ORDERS, [line(order_id="good")]), lake.root)
     refresh_lake(spark, deliver(tmp_path, ORDERS, [line(), line(supplier_country="Peru")]), lake.root)
