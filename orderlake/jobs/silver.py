@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.checkpoints import staging
 from orderlake.operators.joins import join_on
 from orderlake.operators.lineage import Run
-from orderlake.operators.parallel import side_by_side
+from orderlake.operators.parallel import is_large, side_by_side
 from orderlake.plans.silver import build_silver, workbook_silver
 from orderlake.plans.star import gate_failure, key_gate_report
 from orderlake.rules import STANDARD, Rulebook
@@ -60,16 +60,19 @@ def load_silver(
     run = run or Run()
     bronze = read_declared(spark, bronze_path, BRONZE)
     aliases = read_declared(spark, aliases_path, NAME_ALIASES) if aliases_path else None
-    draft, silver = Lake(spark, root).draft(), build_silver(spread(bronze), rules, run, aliases)
-    rows_read, rows_written = side_by_side(spark, [bronze.count, lambda: publish_silver(draft, silver).count()])
+    month = BY_ORDER_MONTH.partition({}) if is_large(bronze) else None
+    draft, silver = Lake(spark, root).draft(), build_silver(spread(bronze), rules, run, aliases, month)
+    rows_read, rows_written = side_by_side(
+        spark, [bronze.count, lambda: publish_silver(draft, silver, regroup=month is None).count()]
+    )
     load = SilverLoad(run.batch_id, rows_read, rows_read - rows_written, rows_written)
     log.info("%s", load)
     return load
 
 
-def publish_silver(draft: Draft, silver: DataFrame) -> DataFrame:
+def publish_silver(draft: Draft, silver: DataFrame, regroup: bool = True) -> DataFrame:
     """Publish a draft with a new Silver. The sheets merged into the old one are forgotten along with it."""
-    stored = draft.replace(SILVER, silver, BY_ORDER_MONTH)
+    stored = draft.replace(SILVER, silver, BY_ORDER_MONTH, regroup)
     draft.forget(NEWEST_VERSIONS)
     draft.forget(NEWEST_MEMBERS)
     draft.publish()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from orderlake.functions.dates import parse_date
 from orderlake.functions.text import WHITE_SPACE, replace_whole, standardize
 from orderlake.functions.tuning import on_columns
 from orderlake.operators.checkpoints import settle
+from orderlake.operators.parallel import tasks_for
 from orderlake.rules import DATE_LAYOUTS
 from orderlake.schemas import MOMENT, TEXT
 
@@ -71,11 +73,33 @@ def fill_defaults(frame: DataFrame, defaults: Mapping[str, str | int]) -> DataFr
     return frame.fillna(dict(defaults)) if defaults else frame
 
 
-def drop_duplicate_rows(frame: DataFrame) -> DataFrame:
-    """One of each set of equal rows, nulls equal. Copies collapse within each task before the shuffle."""
+def drop_duplicate_rows(frame: DataFrame, period: Column | None = None) -> DataFrame:
+    """One of each set of equal rows, nulls equal.
+
+    ``period`` is a short text that is never null, such as a month. With it, the same shuffle gathers the rows of each
+    period, so that they can be stored by period without another.
+    """
+    if period is not None:
+        return _distinct_by_period(frame, period)
     return frame.distinct()
 
 
+def _distinct_by_period(frame: DataFrame, period: Column) -> DataFrame:
+    """The periods are counted and laid end to end. Each task gets an equal stretch, so many share a large period."""
+    counts = dict(sorted(frame.groupBy(period).count().collect()))
+    if not counts:
+        return frame
+    starts = dict(zip(counts, accumulate(counts.values(), initial=0)))
+
+    def of_period(numbers: Mapping[str, int]) -> Column:
+        entries = ",".join(f"{name}:{number}" for name, number in numbers.items())
+        return F.str_to_map(F.lit(entries)).cast("map<string, bigint>")[period]
+
+    tasks, position = tasks_for(frame), of_period(starts) + F.pmod(F.xxhash64("*"), of_period(counts))
+    placed = frame.withColumn("_task", (position * tasks / sum(counts.values())).cast("int"))
+    return placed.repartitionById(tasks, "_task").distinct().drop("_task")
+
+
 def keep_present(frame: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null."""
     for column in columns:

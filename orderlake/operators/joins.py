@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if more than one in this many rows have it, so there are never more hot keys than this.
 HOT_KEYS = 1_000
+# The most 64-bit words that ``all_but`` broadcasts, however many keys there are.
+SIEVE_WORDS = 1 << 19
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,6 +41,27 @@ def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFra
     return in_place.unionByName(join_on(rows.where(~is_hot), entries.where(~is_hot), keys, "left"))
 
 
+def all_but(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left anti ``join_on`` that leaves most of the remaining rows unshuffled.
+
+    Each unwanted key sets two bits in a broadcast sieve. A row that finds one of its own bits unset is sure to stay,
+    and only the others are joined. Both frames are read twice, so they should be stored ones.
+    """
+    unwanted = unwanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hashed = F.xxhash64(*keys)
+
+    def bit_at(offset: int) -> Column:
+        place = F.shiftright(hashed, offset).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(F.shiftright(hashed, 12), F.lit(SIEVE_WORDS)), bit_at(0).bitwiseOR(bit_at(6))
+    sieve = unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    sifted = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    is_caught = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    passed, caught = (sifted.where(condition).drop(*sieve.columns) for condition in (~is_caught, is_caught))
+    return passed.unionByName(join_on(caught, unwanted, keys, "left_anti"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by name; a column that a frame lacks is null on its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

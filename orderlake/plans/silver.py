@@ -54,17 +54,19 @@ def _present(columns: Collection[str], frame: DataFrame) -> list[str]:
     return [column for column in frame.columns if column in columns]
 
 
-def clean_orders(bronze: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
+def clean_orders(bronze: DataFrame, rules: Rulebook = STANDARD, period: Column | None = None) -> DataFrame:
     """The distinct cleaned rows. Columns beyond the 25 of an order count in the comparison."""
     require_columns(bronze, ORDER_COLUMNS, "Bronze")
-    return drop_duplicate_rows(standardize_orders(bronze, rules))
+    return drop_duplicate_rows(standardize_orders(bronze, rules), period)
 
 
-def clean_orders_with_aliases(bronze: DataFrame, aliases: DataFrame, rules: Rulebook = STANDARD) -> DataFrame:
+def clean_orders_with_aliases(
+    bronze: DataFrame, aliases: DataFrame, rules: Rulebook = STANDARD, period: Column | None = None
+) -> DataFrame:
     """``clean_orders`` with a maintained table of spellings in place of the rulebook's."""
     require_columns(bronze, ORDER_COLUMNS, "Bronze")
     respelled = map_values_from_table(standardize_text(bronze, TEXT_COLUMNS), effective_aliases(aliases))
-    return drop_duplicate_rows(apply_rules(respelled, replace(rules, spellings={})))
+    return drop_duplicate_rows(apply_rules(respelled, replace(rules, spellings={})), period)
 
 
 def effective_aliases(aliases: DataFrame) -> DataFrame:
@@ -136,11 +138,16 @@ def enrich_orders(
 
 
 def build_silver(
-    bronze: DataFrame, rules: Rulebook = STANDARD, run: Run | None = None, aliases: DataFrame | None = None
+    bronze: DataFrame,
+    rules: Rulebook = STANDARD,
+    run: Run | None = None,
+    aliases: DataFrame | None = None,
+    period: Column | None = None,
 ) -> DataFrame:
-    """The whole Silver table. Its only shuffle is the one that removes repeats."""
-    orders = clean_orders(bronze, rules) if aliases is None else clean_orders_with_aliases(bronze, aliases, rules)
-    return enrich_orders(orders, rules, run)
+    """The whole Silver table. Its only shuffle is the one that removes repeats, and gathers each ``period``."""
+    if aliases is None:
+        return enrich_orders(clean_orders(bronze, rules, period), rules, run)
+    return enrich_orders(clean_orders_with_aliases(bronze, aliases, rules, period), rules, run)
 
 
 def workbook_silver(sheet_rows: DataFrame, rules: Rulebook = STANDARD, run: Run | None = None) -> DataFrame:

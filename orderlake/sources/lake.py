@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.checkpoints import settle
-from orderlake.operators.joins import join_on, union_all
-from orderlake.operators.parallel import side_by_side
+from orderlake.operators.joins import all_but, join_on, union_all
+from orderlake.operators.parallel import is_large, side_by_side
 from orderlake.sources import files
 from orderlake.sources.catalog import Catalog, StoredTable, publish_changes, read_catalog
 from orderlake.sources.layout import ONLY_PARTITION, WHOLE, Layout, period_of
@@ -146,7 +146,7 @@ class Draft:
         return join_on(self._scan(table, _partitions_of(only, entry)), only.select(*key), key, "left_semi")
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = WHOLE, regroup: bool = True) -> DataFrame:
-        """Make ``rows`` the whole table. Rows that come from a table of the same layout need no ``regroup``."""
+        """Make ``rows`` the whole table. Rows that are gathered by period already need no ``regroup``."""
         self.forget(table)
         return self._add(table, StoredTable(layout=layout), rows, regroup and layout.period is not None)
 
@@ -186,6 +186,8 @@ class Draft:
 
         def exchange(table: str, rows: DataFrame) -> None:
             def revise(stored: DataFrame) -> DataFrame:
+                if is_large(stored):
+                    return union_all([rows, all_but(stored, groups, layout.key)])
                 return union_all([rows, join_on(stored, groups.select(*layout.key), layout.key, "left_anti")])
 
             if not self.has(table):
@@ -254,8 +256,9 @@ class Draft:
         placed = rows.withColumn(_PARTITION, entry.layout.partition(entry.buckets))
         if regroup:
             # Adaptive execution gives a small partition one file and splits a large one over many tasks.
-            order = map(F.asc_nulls_last, entry.layout.key)
-            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *order)
+            placed = placed.hint("rebalance", _PARTITION)
+        if regroup or _is_partitioned(entry):
+            placed = placed.sortWithinPartitions(_PARTITION, *map(F.asc_nulls_last, entry.layout.key))
         if _is_partitioned(entry):
             placed.write.partitionBy(_PARTITION).parquet(path)
             names = [folder.rpartition("=")[2] for folder in files.all_matches(spark, f"{path}/{_PARTITION}=*")]

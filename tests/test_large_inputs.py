@@ -1,16 +1,21 @@
 """Large inputs take other plans than small ones. Here a small table counts as large, and must give the same rows."""
 
+import re
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from orderlake.jobs.merge import merge_updates
+from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.models import orders
-from orderlake.operators import parallel
+from orderlake.operators import joins, parallel
 from orderlake.queries import predictions
-from orderlake.queries.inputs import ORDERS
-from tests.support import assert_same_rows, deliver, dicts, line
+from orderlake.queries.inputs import ORDERS, UPDATES, path_of
+from orderlake.schemas import LINEAGE_COLUMNS
+from tests.support import assert_same_rows, deliver, dicts, line, run_statement, sheet, tuples
 
 LINES = 3000
 
@@ -64,3 +69,33 @@ def test_a_model_spreads_its_orders_over_as_many_tasks_as_they_need(spark, data_
         scored = dicts(model(spark, data_dir))
     assert max(largest_share(rows) for rows in frames if "order_id" in rows.columns) < 0.15
     assert_same_rows(scored, model(spark, data_dir), tolerance=1e-9)
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_load_shuffles_by_key_once_and_a_merge_joins_few_stored_rows(spark, lake, data_dir, as_if_large):
+    news = sheet(1, "2025-01-01", *[line(order_id=f"PO{order}") for order in (1, 3, 4, 97, LINES)])
+    updates = deliver(data_dir, UPDATES, news)
+    writing = mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
+    with as_if_large:
+        with writing as write:
+            load_silver(spark, path_of(data_dir, ORDERS), lake.root)
+        written = write.call_args.args[0]._df
+        assert len(re.findall("Exchange (?!RoundRobin)", plan_of(written))) == 1
+        assert largest_share(written) < 0.15
+        with mock.patch.object(joins, "join_on", wraps=joins.join_on) as join:
+            merge_updates(spark, updates, lake.root)
+    assert any("remarks" in call.args[0].columns for call in join.call_args_list)
+    assert_same_rows(lake.read(SILVER).drop(*LINEAGE_COLUMNS), run_statement(data_dir, "merged_silver_rows"))
+
+
+@pytest.mark.parametrize(("words", "joined"), [(1, 5000), (joins.SIEVE_WORDS, 1000)])
+def test_the_sieve_spares_rows_the_join_and_is_exact_even_when_full(spark, monkeypatch, words, joined):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    unwanted = spark.range(1000).selectExpr("int(nullif(id, 0)) AS key")
+    with mock.patch.object(joins, "join_on", wraps=joins.join_on) as join:
+        assert tuples(joins.all_but(rows, unwanted, ["key"])) == [(key,) for key in range(1000, 5000)]
+    assert join.call_args.args[0].count() == joined
