@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_key
-from orderlake.functions.numbers import money_total
-from orderlake.functions.shapes import fan_out, named
+from orderlake.functions.numbers import money_total, total
+from orderlake.functions.shapes import by_column, fan_out, named
 from orderlake.operators.checkpoints import settle
 from orderlake.operators.cleaning import keep_present
 from orderlake.operators.gates import null_counters, orphans, repeat_rows
 from orderlake.operators.joins import join_on, union_all
+from orderlake.operators.parallel import deal_out
 from orderlake.plans.kpis import totals
 from orderlake.plans.star import KEY_OF_DIMENSION, MEMBER, dimension_members
 from orderlake.schemas import DIMENSION_KEYS, DIMENSIONS, MONEY, Dimension
@@ -81,17 +82,23 @@ def table_sizes(tables: Mapping[str, DataFrame], groups: DataFrame | None = None
 
 def repeated_order_ids(fact: DataFrame) -> DataFrame:
     """The orders with several rows. Rows that repeat a product may be double entries; the rest are just more lines."""
-    products = F.count_distinct("product_id")
+
+    def of(field: str, column: str) -> Column:
+        return F.when(F.col("field") == field, F.col(column))
+
+    # Several ``count_distinct`` in one aggregate would shuffle the rows again, into tasks of any size.
+    counted = {"products": "product_id", "suppliers": "supplier_id", "order_days": "date_id"}
     return (
-        keep_present(fact, "order_id")
+        deal_out(keep_present(fact, "order_id"), ["order_id"])
+        .select("order_id", by_column(counted.values(), "field", "value"), "total_cost")
+        .groupBy("order_id", "field", "value")
+        .agg(*totals("fact_rows", "total_cost"))
         .groupBy("order_id")
         .agg(
-            F.count("*").alias("row_count"),
-            products.alias("products"),
-            F.count_distinct("supplier_id").alias("suppliers"),
-            F.count_distinct("date_id").alias("order_days"),
-            (F.count("product_id") - products).alias("repeated_product_rows"),
-            *totals("total_cost"),
+            total(of("product_id", "fact_rows")).alias("row_count"),
+            *[F.count(of(field, "value")).alias(name) for name, field in counted.items()],
+            total(F.when(F.isnotnull("value"), of("product_id", "fact_rows") - 1)).alias("repeated_product_rows"),
+            money_total(of("product_id", "total_cost")).alias("total_cost"),
         )
         .where(F.col("row_count") > 1)
     )

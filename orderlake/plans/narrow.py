@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import comparison_key, comparison_key_of, digest, standardize
 from orderlake.functions.tuning import on_columns
 from orderlake.operators.gates import require_columns
+from orderlake.operators.parallel import deal_out
 from orderlake.plans.silver import add_measures, apply_rules, flag_orders
 from orderlake.rules import STANDARD, Rulebook
 from orderlake.schemas import BRONZE, DATE_COLUMNS, ORDER_COLUMNS, RULE_COLUMNS, TEXT, TEXT_COLUMNS
@@ -58,7 +59,8 @@ def collapse_repeats(orders: DataFrame, strings: Collection[str] = (), derived:
     dropped = [column for column in STRING_COLUMNS if column not in strings]
     compared = [column for column in orders.columns if column not in (*dropped, *derived)]
     return (
-        orders.groupBy(*compared, on_columns(digest, *dropped).alias("_rest"))
+        deal_out(orders.withColumn("_rest", on_columns(digest, *dropped)), [*compared, "_rest"])
+        .groupBy(*compared, "_rest")
         .agg(F.count("*").alias("copies"), *[F.max(column).alias(column) for column in derived])
         .drop("_rest")
     )

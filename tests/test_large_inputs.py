@@ -12,8 +12,8 @@ from orderlake.jobs.merge import merge_updates
 from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.models import orders
 from orderlake.operators import joins, parallel
-from orderlake.queries import predictions
-from orderlake.queries.inputs import ORDERS, UPDATES, path_of
+from orderlake.queries import audits, predictions
+from orderlake.queries.inputs import ORDERS, UPDATES, lines, path_of
 from orderlake.schemas import LINEAGE_COLUMNS
 from tests.support import assert_same_rows, deliver, dicts, line, run_statement, sheet, tuples
 
@@ -99,3 +99,10 @@ def test_the_sieve_spares_rows_the_join_and_is_exact_even_when_full(spark, monke
     with mock.patch.object(joins, "join_on", wraps=joins.join_on) as join:
         assert tuples(joins.all_but(rows, unwanted, ["key"])) == [(key,) for key in range(1000, 5000)]
     assert join.call_args.args[0].count() == joined
+
+
+def test_repeated_orders_are_counted_in_as_many_tasks_as_they_need(spark, data_dir, as_if_large):
+    with as_if_large:
+        fact, repeated = lines(spark, data_dir, "order_id"), audits.repeated_order_ids(spark, data_dir)
+    assert max(largest_share(fact), largest_share(repeated)) < 0.15
+    assert_same_rows(repeated, run_statement(data_dir, "repeated_order_ids"))
