@@ -11,7 +11,7 @@ from orderlake.functions.dates import parse_date
 from orderlake.functions.text import WHITE_SPACE, replace_whole, standardize
 from orderlake.functions.tuning import on_columns
 from orderlake.operators.checkpoints import settle
-from orderlake.operators.parallel import tasks_for
+from orderlake.operators.parallel import deal_out, tasks_for
 from orderlake.rules import DATE_LAYOUTS
 from orderlake.schemas import MOMENT, TEXT
 
@@ -74,14 +74,14 @@ def fill_defaults(frame: DataFrame, defaults: Mapping[str, str | int]) -> DataFr
 
 
 def drop_duplicate_rows(frame: DataFrame, period: Column | None = None) -> DataFrame:
-    """One of each set of equal rows, nulls equal.
+    """One of each set of equal rows, nulls equal. A large input is dealt out first, so that no task holds much of it.
 
     ``period`` is a short text that is never null, such as a month. With it, the same shuffle gathers the rows of each
     period, so that they can be stored by period without another.
     """
     if period is not None:
         return _distinct_by_period(frame, period)
-    return frame.distinct()
+    return deal_out(frame, frame.columns).distinct()
 
 
 def _distinct_by_period(frame: DataFrame, period: Column) -> DataFrame:

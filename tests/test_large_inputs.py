@@ -12,7 +12,7 @@ from orderlake.jobs.merge import merge_updates
 from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.models import orders
 from orderlake.operators import joins, parallel
-from orderlake.queries import audits, predictions
+from orderlake.queries import audits, predictions, silver
 from orderlake.queries.inputs import ORDERS, UPDATES, lines, path_of
 from orderlake.schemas import LINEAGE_COLUMNS
 from tests.support import assert_same_rows, deliver, dicts, line, run_statement, sheet, tuples
@@ -106,3 +106,13 @@ def test_repeated_orders_are_counted_in_as_many_tasks_as_they_need(spark, data_d
         fact, repeated = lines(spark, data_dir, "order_id"), audits.repeated_order_ids(spark, data_dir)
     assert max(largest_share(fact), largest_share(repeated)) < 0.15
     assert_same_rows(repeated, run_statement(data_dir, "repeated_order_ids"))
+
+
+@pytest.mark.parametrize("query", [silver.clean_orders])
+def test_repeats_are_removed_in_small_tasks_and_not_in_those_of_the_scan(spark, data_dir, as_if_large, query):
+    with as_if_large:
+        rows = query(spark, data_dir).drop(*LINEAGE_COLUMNS)
+    assert "Aggregate" not in plan_of(rows).partition("Exchange")[2]
+    assert largest_share(rows) < 0.15
+    assert rows.count() == LINES
+    assert_same_rows(rows, query(spark, data_dir).drop(*LINEAGE_COLUMNS))
