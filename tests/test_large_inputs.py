@@ -108,7 +108,7 @@ def test_repeated_orders_are_counted_in_as_many_tasks_as_they_need(spark, data_d
     assert_same_rows(repeated, run_statement(data_dir, "repeated_order_ids"))
 
 
-@pytest.mark.parametrize("query", [silver.clean_orders])
+@pytest.mark.parametrize("query", [silver.clean_orders, silver.silver_orders_literal])
 def test_repeats_are_removed_in_small_tasks_and_not_in_those_of_the_scan(spark, data_dir, as_if_large, query):
     with as_if_large:
         rows = query(spark, data_dir).drop(*LINEAGE_COLUMNS)
