@@ -6,6 +6,8 @@ values, which loses nothing that the fit needs.
 """
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ LEVEL = ["factor", "factor_value"]
 
 TOLERANCE_DAYS = 0.005
 
+# A broadcast is collected and sent anew in every step of the fit, so none holds more levels than this.
+BROADCAST_LEVELS = 1_000
+_CELLS_PER_TASK = 1_000_000
+
 
 def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_steps: int = 500) -> DataFrame:
     """Per factor and value: its rows, their plain mean delay, and its ``effect_days`` on top of ``baseline_days``.
@@ -35,22 +41,42 @@ def delay_attribution(fact: DataFrame, penalty: float = 10.0, max_steps: int = 5
     )
     baseline = cells.agg(ratio(F.sum("days"), F.sum("rows"))).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("days") - F.col("rows") * baseline)
-    with staging(fact.sparkSession) as stage:
-        effects = settle(_solve(cells, penalty, max_steps, stage))
-    averages = (
+    averages = settle(
         cells.select(_levels(*FACTORS), "rows", "days")
         .groupBy(*LEVEL)
         .agg(F.sum("rows").alias("row_count"), ratio(F.sum("days"), F.sum("rows")).alias("avg_delivery_delay_days"))
     )
+    sizes = dict.fromkeys(FACTORS, 0) | dict(averages.groupBy("factor").count().collect())
+    with staging(fact.sparkSession) as stage, _held_by(cells, max(sizes, key=sizes.get)) as held:
+        effects = _for_join(settle(_solve(held, sizes, penalty, max_steps, stage)), sum(sizes.values()))
     return join_on(averages.withColumn("baseline_days", F.lit(baseline)), effects, LEVEL)
 
 
+@contextmanager
+def _held_by(cells: DataFrame, factor: str) -> Iterator[DataFrame]:
+    """Cache the cells, partitioned and sorted for the join with one factor, so that no step shuffles them for it.
+
+    Each value's join key is an array that holds it, in which null equals null. A join would not keep a lone partition.
+    """
+    tasks = max(2, cells.sparkSession.sparkContext.defaultParallelism, cells.count() // _CELLS_PER_TASK)
+    keyed = cells.withColumns({f"{each}_key": F.array(F.col(each).cast("string")) for each in FACTORS})
+    held = keyed.repartition(tasks, f"{factor}_key").sortWithinPartitions(f"{factor}_key").persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _for_join(by_level: DataFrame, levels: int) -> DataFrame:
+    return by_level.hint("broadcast" if levels <= BROADCAST_LEVELS else "merge")
+
+
 def _levels(*factors: str) -> Column:
     """One row per factor of a cell."""
     return by_column(factors, *LEVEL)
 
 
-def _solve(cells: DataFrame, penalty: float, max_steps: int, stage: Stage) -> DataFrame:
+def _solve(cells: DataFrame, sizes: Mapping[str, int], penalty: float, max_steps: int, stage: Stage) -> DataFrame:
     """Preconditioned conjugate gradients with all vectors in a table, for any number of levels.
 
     No eigenvalue of the equations is below ``penalty``, so no effect is off by more than the residual's norm over it.
@@ -69,7 +95,7 @@ def _solve(cells: DataFrame, penalty: float, max_steps: int, stage: Stage) -> Da
         if (steps := steps + 1) > max_steps or math.isnan(norm):
             raise ArithmeticError(f"The effects may still be off by {norm / penalty:.3g} days after {steps - 1} steps")
         pushed = F.col("through_cells") + penalty * direction
-        state = stage(join_on(state, _through_cells(cells, state), LEVEL))
+        state = stage(join_on(state, _for_join(_through_cells(cells, sizes, state), sum(sizes.values())), LEVEL))
         step = energy / state.agg(F.sum(direction * pushed)).first()[0]
         moved = {"effect_days": F.col("effect_days") + step * direction, "residual": residual - step * pushed}
         state = state.withColumns(moved).drop("through_cells")
@@ -79,11 +105,11 @@ def _solve(cells: DataFrame, penalty: float, max_steps: int, stage: Stage) -> Da
     return state.select(*LEVEL, "effect_days")
 
 
-def _through_cells(cells: DataFrame, state: DataFrame) -> DataFrame:
+def _through_cells(cells: DataFrame, sizes: Mapping[str, int], state: DataFrame) -> DataFrame:
     """Per level, the sum over its rows of their three levels' ``direction``."""
-    for factor in FACTORS:
-        own = state.where(F.col("factor") == factor).select("factor_value", "direction").toDF(factor, f"of_{factor}")
-        cells = join_on(cells, own, [factor])
+    for factor in sorted(FACTORS, key=sizes.get, reverse=True):
+        own = state.where(F.col("factor") == factor).select(F.array("factor_value"), "direction")
+        cells = cells.join(_for_join(own.toDF(f"{factor}_key", f"of_{factor}"), sizes[factor]), f"{factor}_key")
     weighted = F.col("rows") * sum(F.col(f"of_{factor}") for factor in FACTORS)
     return (
         cells.select(_levels(*FACTORS), weighted.alias("weighted"))

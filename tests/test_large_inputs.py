@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.jobs.merge import merge_updates
 from orderlake.jobs.silver import SILVER, load_silver
-from orderlake.models import orders
+from orderlake.models import attribution, orders
 from orderlake.operators import joins, parallel
 from orderlake.queries import audits, predictions, silver
 from orderlake.queries.inputs import ORDERS, UPDATES, lines, path_of
@@ -116,3 +116,17 @@ def test_repeats_are_removed_in_small_tasks_and_not_in_those_of_the_scan(spark,
     assert largest_share(rows) < 0.15
     assert rows.count() == LINES
     assert_same_rows(rows, query(spark, data_dir).drop(*LINEAGE_COLUMNS))
+
+
+def test_the_effects_of_many_suppliers_are_not_broadcast(spark, data_dir, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+        effects = dicts(predictions.delay_attribution(spark, data_dir))
+    assert max(plan.count("BroadcastExchange") for plan in plans) == 2
+    monkeypatch.setattr(attribution, "BROADCAST_LEVELS", LINES)
+    assert_same_rows(effects, predictions.delay_attribution(spark, data_dir), tolerance=1e-9)
