@@ -141,12 +141,13 @@ def _with_features(book: DataFrame, lines: DataFrame, factors: Sequence[str], pr
 
     by_fold = F.array(*map(record_without, range(_FOLDS + 1)))
     records = settle(levels.groupBy(*_LEVEL).agg(by_fold.alias("records"), F.count("*").alias("orders")))
-    record = F.col("records")[F.coalesce("fold", F.lit(_FOLDS))]
-    means = [F.avg(F.when(F.col("factor") == factor, record)).alias(f"of_{factor}") for factor in factors]
-    by_order = _with_records(levels, records, lines).groupBy("order_id").agg(*means)
+    record = F.col("records")[F.coalesce("fold", F.lit(_FOLDS))].alias("record")
+    recorded = _with_records(levels, records, lines).select("order_id", "factor", record)
+    means = [F.avg(F.when(F.col("factor") == factor, F.col("record"))).alias(f"of_{factor}") for factor in factors]
+    by_order = dealt(recorded).groupBy("order_id").agg(*means)
     sizes = map(_log_size, ("lines", "units", "promised_days"))
     numbers = [*[F.zeroifnull(f"of_{factor}") for factor in factors], *sizes]
-    featured = dealt(book).join(dealt(by_order), "order_id", "left")
+    featured = dealt(book).join(by_order, "order_id", "left")
     return settle(featured.withColumn("features", array_to_vector(F.array(*numbers))))
 
 

@@ -13,9 +13,9 @@ from orderlake.jobs.silver import SILVER, load_silver
 from orderlake.models import attribution, orders
 from orderlake.operators import joins, parallel
 from orderlake.queries import audits, predictions, silver
-from orderlake.queries.inputs import ORDERS, UPDATES, lines, path_of
+from orderlake.queries.inputs import ORDERS, UPDATES, lines, path_of, raw
 from orderlake.schemas import LINEAGE_COLUMNS
-from tests.support import assert_same_rows, deliver, dicts, line, run_statement, sheet, tuples
+from tests.support import assert_same_rows, deliver, dicts, line, run_statement, settings, sheet, tuples
 
 LINES = 3000
 
@@ -75,6 +75,15 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_model_never_gathers_its_orders_in_a_fixed_number_of_tasks(spark, data_dir, as_if_large):
+    with as_if_large, mock.patch.object(orders, "settle", wraps=orders.settle) as settle:
+        needed = parallel.tasks_for(raw(spark, data_dir))
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            predictions.lead_time_prediction(spark, data_dir)
+    plans = "".join(plan_of(call.args[0]) for call in settle.call_args_list)
+    assert set(re.findall(r"Exchange hashpartitioning\(order_id#\d+, (\d+)\)", plans)) == {str(needed)}
+
+
 def test_a_load_shuffles_by_key_once_and_a_merge_joins_few_stored_rows(spark, lake, data_dir, as_if_large):
     news = sheet(1, "2025-01-01", *[line(order_id=f"PO{order}") for order in (1, 3, 4, 97, LINES)])
     updates = deliver(data_dir, UPDATES, news)
